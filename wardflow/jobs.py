@@ -60,3 +60,296 @@ def study_feed(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     """The flagship feed: one pseudonymised record per active enrolment with data."""
     t = _tables(spark, source)
     return snap.study_feed(t.readings, t.labs, t.encounters, t.roster, t.catalogue, as_of or latest_tick(t))
+
+
+def window_medians(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Per known stay, median vitals over the five minutes up to ``as_of``."""
+    from .operators.vitals import window_medians as wm
+
+    t = _tables(spark, source)
+    return wm(t.readings, t.encounters, t.catalogue, as_of or latest_tick(t))
+
+
+def skipped_enrolments(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Active enrolments that get no record at ``as_of``, with the reason."""
+    t = _tables(spark, source)
+    return snap.skipped_enrolments(t.readings, t.labs, t.encounters, t.roster, t.catalogue, as_of or latest_tick(t))
+
+
+def busiest_recent_patient(t: ClinicalTables) -> str:
+    """Default patient: the record number of the known stay with the newest reading."""
+    setting = t.spark.conf.get("wardflow.record_no", None)
+    if setting:
+        return setting
+    per_stay = t.readings.groupBy("encounter_id").agg(F.max("ts").alias("last_ts"))
+    row = (per_stay.join(t.encounters.filter(F.col("record_no").isNotNull()), "encounter_id")
+           .orderBy(F.col("last_ts").desc(), F.col("encounter_id").desc()).select("record_no").first())
+    return row.record_no if row else ""
+
+
+def patient_records(spark: SparkSession, source: str, as_of=None, record_no: str | None = None,
+                    study_id: str | None = None) -> DataFrame:
+    """All feed records of one patient's stays at ``as_of``."""
+    t = _tables(spark, source)
+    return snap.patient_records(t.readings, t.labs, t.encounters, t.catalogue,
+                                record_no if record_no is not None else busiest_recent_patient(t),
+                                as_of or latest_tick(t), study_id)
+
+
+# --- periods -----------------------------------------------------------------
+
+def _period(t: ClinicalTables, start, end):
+    if start is not None and end is not None:
+        return start, end
+    return reading_period(t)
+
+
+def periodic_snapshot(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
+    """The full snapshot at every five-minute tick of the period."""
+    from .plans import periodic
+
+    t = _tables(spark, source)
+    s, e = _period(t, start, end)
+    return periodic.periodic_snapshot(t.readings, t.labs, t.encounters, t.catalogue, s, e)
+
+
+def periodic_feed(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
+    """The feed records a run every five minutes would give over the period."""
+    from .plans import periodic
+
+    t = _tables(spark, source)
+    s, e = _period(t, start, end)
+    return periodic.periodic_feed(t.readings, t.labs, t.encounters, t.roster, t.catalogue, s, e)
+
+
+def patient_history(spark: SparkSession, source: str, record_no: str | None = None, start=None, end=None,
+                    study_id: str | None = None) -> DataFrame:
+    """One patient's records at every tick of the period."""
+    from .plans import periodic
+
+    t = _tables(spark, source)
+    s, e = _period(t, start, end)
+    return periodic.patient_history(t.readings, t.labs, t.encounters, t.catalogue,
+                                    record_no if record_no is not None else busiest_recent_patient(t), s, e,
+                                    study_id)
+
+
+def minute_ventilation_trend(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
+    """Minute ventilation per stay and tick, as the feed computes it."""
+    from .plans import periodic
+
+    t = _tables(spark, source)
+    s, e = _period(t, start, end)
+    return periodic.minute_ventilation_trend(t.readings, t.encounters, t.catalogue, s, e)
+
+
+def metric_coverage(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
+    """Share of stay-windows in which each metric has a median."""
+    from .plans import periodic
+
+    t = _tables(spark, source)
+    s, e = _period(t, start, end)
+    return periodic.metric_coverage(t.readings, t.encounters, t.catalogue, s, e)
+
+
+def feed_completeness(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
+    """Per enrolment and Montreal day: ticks active, ticks sent, fields filled."""
+    from .plans import periodic
+
+    t = _tables(spark, source)
+    s, e = _period(t, start, end)
+    return periodic.feed_completeness(t.readings, t.labs, t.encounters, t.roster, t.catalogue, s, e)
+
+
+def latest_lab_asof(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
+    """Per stay and tick, the latest blood gas within the lookback."""
+    from .plans import gases
+
+    t = _tables(spark, source)
+    s, e = _period(t, start, end)
+    return gases.latest_lab_asof(t.labs, s, e)
+
+
+def venous_masked_ticks(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
+    """Ticks where a newer non-venous sample hides a venous gas still in the lookback."""
+    from .plans import gases
+
+    t = _tables(spark, source)
+    s, e = _period(t, start, end)
+    return gases.venous_masked_ticks(t.labs, s, e)
+
+
+# --- dispatch ----------------------------------------------------------------
+
+def _dispatch_paths(spark: SparkSession, name: str) -> tuple[str, str, str]:
+    from .session import work_dir
+
+    base = work_dir(spark, name)
+    return f"{base}/ledger", f"{base}/outbox", f"{base}/audit"
+
+
+def feed_dispatch(spark: SparkSession, source: str, tick=None, paths: tuple[str, str, str] | None = None) -> DataFrame:
+    """Run one tick end to end; returns the ledger rows written for the tick."""
+    from .plans import dispatch
+
+    t = _tables(spark, source)
+    ledger, outbox, audit = paths or _dispatch_paths(spark, "feed_dispatch")
+    return dispatch.feed_dispatch(t.readings, t.labs, t.encounters, t.roster, t.catalogue,
+                                  tick or latest_tick(t), ledger, outbox, audit)
+
+
+def feed_backfill(spark: SparkSession, source: str, start=None, end=None,
+                  paths: tuple[str, str, str] | None = None) -> DataFrame:
+    """Replay the feed over a period, tick partition by tick partition."""
+    from .plans import dispatch
+
+    t = _tables(spark, source)
+    s, e = _period(t, start, end)
+    ledger, outbox, audit = paths or _dispatch_paths(spark, "feed_backfill")
+    return dispatch.feed_backfill(t.readings, t.labs, t.encounters, t.roster, t.catalogue, s, e,
+                                  ledger, outbox, audit)
+
+
+def feed_catch_up(spark: SparkSession, source: str, now=None, paths: tuple[str, str, str] | None = None) -> DataFrame:
+    """Dispatch the ticks missing from the persisted ledger up to ``now``."""
+    from .plans import dispatch
+
+    t = _tables(spark, source)
+    ledger, outbox, audit = paths or _dispatch_paths(spark, "feed_catch_up")
+    return dispatch.feed_catch_up(t.readings, t.labs, t.encounters, t.roster, t.catalogue, t.ledger,
+                                  now or latest_tick(t), ledger, outbox, audit)
+
+
+def payload_encode(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Feed records at ``as_of`` serialised as the partner's JSON array."""
+    from .functions.payloads import encode_record
+
+    feed = study_feed(spark, source, as_of)
+    return feed.select("record_no", "studyID", encode_record().alias("payload"))
+
+
+def payload_decode(spark: SparkSession, source: str) -> DataFrame:
+    """Stored payloads back to typed feed rows; unparseable ones are quarantined."""
+    from .functions.payloads import decode_payloads, unparseable_payloads
+    from .session import work_dir
+
+    t = _tables(spark, source)
+    bad = unparseable_payloads(t.ledger)
+    bad.write.mode("overwrite").parquet(f"{work_dir(spark, 'payload_decode')}/bad_payloads")
+    return decode_payloads(t.ledger)
+
+
+def outbox_write(spark: SparkSession, source: str) -> DataFrame:
+    """Write ledger rows to the outbox by tick and read back what it holds."""
+    from .session import work_dir
+    from .sinks.dispatch import read_outbox, write_outbox
+
+    t = _tables(spark, source)
+    path = f"{work_dir(spark, 'outbox_write')}/outbox"
+    write_outbox(t.ledger, path)
+    write_outbox(t.ledger, path)
+    return read_outbox(spark, path).select("study_id", "tick", "payload")
+
+
+def ledger_merge(spark: SparkSession, source: str) -> DataFrame:
+    """Merge a batch of dispatch rows into a persisted ledger; once per key."""
+    from .session import work_dir
+    from .sinks.dispatch import merge_into_ledger, read_ledger
+
+    t = _tables(spark, source)
+    path = f"{work_dir(spark, 'ledger_merge')}/ledger"
+    merge_into_ledger(t.ledger, path, exists=False)
+    merge_into_ledger(t.ledger, path, exists=True)
+    return read_ledger(spark, path).drop("tick_utc")
+
+
+# --- ledger reports ----------------------------------------------------------
+
+def dispatch_status(spark: SparkSession, source: str) -> DataFrame:
+    """Latest dispatch per study with its payload: the status page's data."""
+    from .plans import ledger
+
+    return ledger.dispatch_status(_tables(spark, source).ledger)
+
+
+def audit_log(spark: SparkSession, source: str) -> DataFrame:
+    """One audit sentence per dispatch, also appended to a text log."""
+    from .plans import ledger
+    from .session import work_dir
+
+    lines = ledger.audit_log(_tables(spark, source).ledger)
+    lines.select(F.col("line").alias("value")).write.mode("append").text(f"{work_dir(spark, 'audit_log')}/audit")
+    return lines
+
+
+def dispatch_counts_daily(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import ledger
+
+    return ledger.dispatch_counts_daily(_tables(spark, source).ledger)
+
+
+def dispatch_gaps(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import ledger
+
+    return ledger.dispatch_gaps(_tables(spark, source).ledger)
+
+
+def dispatch_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import ledger
+
+    return ledger.dispatch_duplicates(_tables(spark, source).ledger)
+
+
+def payload_validation(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import ledger
+
+    return ledger.payload_validation(_tables(spark, source).ledger)
+
+
+def ledger_period(t: ClinicalTables):
+    start = t.spark.conf.get("wardflow.start", None)
+    end = t.spark.conf.get("wardflow.end", None)
+    if start and end:
+        return start, end
+    row = t.ledger.select(F.min(F.unix_micros("sent_at")).alias("lo"),
+                          F.max(F.unix_micros("sent_at")).alias("hi")).first()
+    lo = row.lo - row.lo % TICK_US
+    hi = row.hi - row.hi % TICK_US + (TICK_US if row.hi % TICK_US else 0)
+    return as_datetime_utc(lo), as_datetime_utc(hi)
+
+
+def study_extract(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
+    """Decoded records sent over a period, written as one folder per study."""
+    from .plans import ledger
+    from .session import work_dir
+
+    t = _tables(spark, source)
+    s, e = (start, end) if start is not None and end is not None else ledger_period(t)
+    out = ledger.study_extract(t.ledger, s, e)
+    out.write.mode("overwrite").partitionBy("study_id").parquet(f"{work_dir(spark, 'study_extract')}/extract")
+    return out
+
+
+def status_history(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
+    from .plans import ledger
+
+    t = _tables(spark, source)
+    s, e = (start, end) if start is not None and end is not None else ledger_period(t)
+    return ledger.status_history(t.ledger, s, e)
+
+
+def study_summary(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import ledger
+
+    t = _tables(spark, source)
+    return ledger.study_summary(t.roster, t.ledger)
+
+
+def ledger_reconcile(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
+    """Records due per tick against the ledger, over the readings' period."""
+    from .plans import ledger, periodic
+
+    t = _tables(spark, source)
+    s, e = _period(t, start, end)
+    due = periodic.periodic_feed(t.readings, t.labs, t.encounters, t.roster, t.catalogue, s, e)
+    return ledger.ledger_reconcile(due, t.ledger, s, e)

@@ -45,29 +45,40 @@ def next_sample_time(samples: DataFrame, key: str = "encounter_id", ts: str = "t
     )
 
 
-def latest_lab_per_tick(labs: DataFrame, first_tick, last_tick, lookback_minutes: int = 3600) -> DataFrame:
+def asof_per_tick(samples: DataFrame, first_tick, last_tick, lookback_minutes: int = 3600,
+                  key: str = "encounter_id", ts: str = "ts") -> DataFrame:
     """Backward as-of join of every tick to the latest sample within the lookback.
 
-    Each pivoted sample is valid from its own time until just before the next
-    sample of the stay, and for at most ``lookback`` after it.  Validity
-    intervals of a stay do not overlap, so exploding them into ticks yields at
-    most one row per (stay, tick): the result is an equi-join input keyed on
-    (encounter_id, tick), never a range join.
+    ``samples`` holds one row per (key, ts).  Each sample is valid from its
+    own time until just before the next sample of the key, and for at most
+    ``lookback`` after it.  The validity intervals of a key do not overlap, so
+    exploding them into ticks gives at most one row per (key, tick): the
+    result feeds an equi-join on (key, tick), never a range join, and a hot
+    key spreads over its ticks.
     """
     lb = minutes(lookback_minutes)
     lo, hi = instant(first_tick), instant(last_tick)
-    samples = lab_pivot(labs.filter(F.col("ts").between(shift(lo, -lb), hi)))
-    samples = next_sample_time(samples)
-    valid_to = F.least(shift(F.col("ts"), lb),
-                       F.coalesce(shift(F.col("next_ts"), -1), shift(F.col("ts"), lb)))
-    lo_c = F.greatest(F.col("ts"), lo)
-    hi_c = F.least(valid_to, hi)
+    s = next_sample_time(samples.filter(F.col(ts).between(shift(lo, -lb), hi)), key, ts)
+    valid_to = F.least(shift(F.col(ts), lb), F.coalesce(shift(F.col("next_ts"), -1), shift(F.col(ts), lb)))
     return (
-        samples.withColumn("tick", F.explode(covered_ticks(lo_c, hi_c)))
-        .select("encounter_id", "tick", F.col("ts").alias("bloodgastime"), *LAB_COLUMN_NAMES)
+        s.withColumn("tick", F.explode(covered_ticks(F.greatest(F.col(ts), lo), F.least(valid_to, hi))))
+        .drop("next_ts")
     )
 
 
+def latest_lab_per_tick(labs: DataFrame, first_tick, last_tick, lookback_minutes: int = 3600) -> DataFrame:
+    """Per stay and tick, the latest pivoted sample of any site in the lookback.
+
+    A newer sample of any site wins, so a newer arterial sample nulls the
+    venous columns.
+    """
+    lb = minutes(lookback_minutes)
+    lo, hi = instant(first_tick), instant(last_tick)
+    samples = lab_pivot(labs.filter(F.col("ts").between(shift(lo, -lb), hi)))
+    return asof_per_tick(samples, first_tick, last_tick, lookback_minutes).select(
+        "encounter_id", "tick", F.col("ts").alias("bloodgastime"), *LAB_COLUMN_NAMES)
+
+
 def labs_per_tick(labs: DataFrame, first_tick, last_tick, lookback_minutes: int = 3600) -> DataFrame:
     """Every pivoted sample paired with each tick whose lookback holds it
     (``tick - lookback <= ts <= tick``)."""
