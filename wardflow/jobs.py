@@ -353,3 +353,210 @@ def ledger_reconcile(spark: SparkSession, source: str, start=None, end=None) ->
     s, e = _period(t, start, end)
     due = periodic.periodic_feed(t.readings, t.labs, t.encounters, t.roster, t.catalogue, s, e)
     return ledger.ledger_reconcile(due, t.ledger, s, e)
+
+
+# --- building blocks ---------------------------------------------------------
+
+def accepted_readings(spark: SparkSession, source: str) -> DataFrame:
+    """Readings whose label passes the feed's filter."""
+    from .plans import building_blocks as bb
+
+    t = _tables(spark, source)
+    return bb.accepted_readings(t.readings, t.catalogue)
+
+
+def window_readings(spark: SparkSession, source: str, as_of=None, length_minutes: int = 5) -> DataFrame:
+    """Readings in the closed window ending at ``as_of``."""
+    from .plans import building_blocks as bb
+
+    t = _tables(spark, source)
+    return bb.window_readings(t.readings, as_of or latest_tick(t), length_minutes)
+
+
+def harmonised_readings(spark: SparkSession, source: str) -> DataFrame:
+    """Readings tagged with the metric their label feeds."""
+    from .plans import building_blocks as bb
+
+    t = _tables(spark, source)
+    return bb.harmonised_readings(t.readings, t.catalogue)
+
+
+def known_stay_readings(spark: SparkSession, source: str) -> DataFrame:
+    """Readings of known stays, with the patient's record number."""
+    from .plans import building_blocks as bb
+
+    t = _tables(spark, source)
+    return bb.known_stay_readings(t.readings, t.encounters)
+
+
+def vitals_pivot(spark: SparkSession, source: str) -> DataFrame:
+    """One wide row per stay and instant."""
+    from .plans import building_blocks as bb
+
+    t = _tables(spark, source)
+    return bb.vitals_pivot(t.readings, t.catalogue)
+
+
+def lab_pivot(spark: SparkSession, source: str) -> DataFrame:
+    """One wide row per stay and sample time."""
+    from .plans import building_blocks as bb
+
+    return bb.lab_pivot(_tables(spark, source).labs)
+
+
+def active_enrolments(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Enrolments active at ``as_of``."""
+    from .plans import building_blocks as bb
+
+    t = _tables(spark, source)
+    return bb.active_enrolments(t.roster, as_of or latest_tick(t))
+
+
+def readings_with_recent_labs(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Windowed accepted readings paired with every gas sample of the lookback."""
+    from .plans import building_blocks as bb
+
+    t = _tables(spark, source)
+    return bb.readings_with_recent_labs(t.readings, t.labs, t.encounters, t.catalogue, as_of or latest_tick(t))
+
+
+# --- loaders -----------------------------------------------------------------
+
+def roster_load(spark: SparkSession, source: str) -> DataFrame:
+    """Typed enrolments; rejected rows go to a quarantine table with the reason."""
+    from .operators.enrolments import roster_load as load
+    from .operators.enrolments import roster_quarantine
+    from .session import work_dir
+
+    t = _tables(spark, source)
+    roster_quarantine(t.roster).write.mode("overwrite").parquet(f"{work_dir(spark, 'roster_load')}/quarantine")
+    return load(t.roster)
+
+
+def readings_load(spark: SparkSession, source: str) -> DataFrame:
+    """Land readings by UTC day, copies once, keyless rows quarantined."""
+    from .session import work_dir
+    from .sources.loaders import readings_landed, write_by_day
+
+    t = _tables(spark, source)
+    base = work_dir(spark, "readings_load")
+    good, bad = readings_landed(t.readings)
+    write_by_day(good, f"{base}/readings")
+    bad.write.mode("overwrite").parquet(f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/readings").select(
+        "encounter_id", "ts", "label", "value", "stored_at", "day")
+
+
+def labs_load(spark: SparkSession, source: str) -> DataFrame:
+    """Land blood-gas samples by UTC day, exact repeats removed."""
+    from .session import work_dir
+    from .sources.loaders import labs_landed, write_by_day
+
+    t = _tables(spark, source)
+    base = work_dir(spark, "labs_load")
+    good, bad = labs_landed(t.labs)
+    write_by_day(good, f"{base}/labs")
+    bad.write.mode("overwrite").parquet(f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/labs").select(
+        "encounter_id", "ts", "site", "ph", "pco2", "hco3", "po2", "day")
+
+
+def source_extract(spark: SparkSession, source: str) -> DataFrame:
+    """Copy the four clinical tables to columnar tables with declared types.
+
+    Here the source is a folder of tables; against a database the same copy
+    reads each table with :func:`wardflow.sources.loaders.extract_jdbc` in
+    parallel key ranges.
+    """
+    from .session import work_dir
+
+    t = _tables(spark, source)
+    base = work_dir(spark, "source_extract")
+    out = None
+    for name in ["readings", "labs", "encounters", "resp_orders"]:
+        t.table(name).write.mode("overwrite").parquet(f"{base}/{name}")
+        n = spark.read.parquet(f"{base}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table"), "rows")
+        out = n if out is None else out.unionByName(n)
+    return out
+
+
+# --- data quality ------------------------------------------------------------
+
+def unmapped_labels(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import quality
+
+    t = _tables(spark, source)
+    return quality.unmapped_labels(t.readings, t.catalogue)
+
+
+def label_usage(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import quality
+
+    t = _tables(spark, source)
+    return quality.label_usage(t.readings, t.catalogue)
+
+
+def duplicate_readings(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import quality
+
+    return quality.duplicate_readings(_tables(spark, source).readings)
+
+
+def conflicting_readings(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import quality
+
+    t = _tables(spark, source)
+    return quality.conflicting_readings(t.readings, t.catalogue)
+
+
+def orphan_readings(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import quality
+
+    t = _tables(spark, source)
+    return quality.orphan_readings(t.readings, t.labs, t.resp_orders, t.encounters)
+
+
+def late_readings(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import quality
+
+    return quality.late_readings(_tables(spark, source).readings)
+
+
+def lab_site_values(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import quality
+
+    return quality.lab_site_values(_tables(spark, source).labs)
+
+
+def roster_issues(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import quality
+
+    return quality.roster_issues(_tables(spark, source).roster)
+
+
+def shared_study_ids(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import quality
+
+    return quality.shared_study_ids(_tables(spark, source).roster)
+
+
+def fio2_unit_suspects(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import quality
+
+    t = _tables(spark, source)
+    return quality.fio2_unit_suspects(t.readings, t.catalogue)
+
+
+def stay_extremes(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import quality
+
+    t = _tables(spark, source)
+    return quality.stay_extremes(t.readings, t.catalogue)
+
+
+def ventilated_without_order(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import quality
+
+    t = _tables(spark, source)
+    return quality.ventilated_without_order(t.readings, t.resp_orders, t.encounters, t.catalogue)

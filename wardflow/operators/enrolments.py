@@ -28,13 +28,15 @@ def parse_roster_time(text: Column) -> Column:
     )
 
 
-def parse_roster(roster_text: DataFrame) -> DataFrame:
+def parse_roster(roster_text: DataFrame, keep: tuple = ()) -> DataFrame:
     """Typed roster rows with a rejection reason (null for usable rows).
 
-    ``end before start`` is usable but never active.
+    ``end before start`` is usable but never active.  ``keep`` names extra
+    input columns to carry along.
     """
     return (
         roster_text.select(
+            *keep,
             F.col("record_no").alias("record_no_text"),
             F.col("study_id").alias("study_id_text"),
             "start_text", "end_text",

@@ -19,8 +19,9 @@ def accepted_readings(readings: DataFrame, catalogue: Catalogue) -> DataFrame:
     return readings.filter(catalogue.is_accepted(F.col("label")))
 
 
-def scaled_value(metric: Column, value: Column = F.col("value")) -> Column:
+def scaled_value(metric: Column, value: Column | None = None) -> Column:
     """Device value in feed units: percent metrics become fractions."""
+    value = F.col("value") if value is None else value
     return F.when(metric.isin(list(PERCENT_METRICS)), value / F.lit(100.0)).otherwise(value)
 
 

@@ -12,14 +12,11 @@ from ..operators.ranking import latest_per_key
 from ..schemas import FEED_COLUMNS
 from ..sinks.dispatch import audit_line
 
-STATUS_ORDER = [F.col("sent_at").desc(), F.col("record_no").asc()]
-
-
 def dispatch_status(ledger: DataFrame) -> DataFrame:
     """Latest dispatch per study, compared as instants; ties go to the lowest
     record number (binary order)."""
     top = latest_per_key(ledger.select("study_id", "record_no", "sent_at", "payload"), ["study_id"],
-                         [*STATUS_ORDER, F.col("payload").asc()])
+                         [F.col("sent_at").desc(), F.col("record_no").asc(), F.col("payload").asc()])
     return top
 
 

@@ -21,7 +21,7 @@ from ..operators.labs import labs_per_tick, latest_lab_per_tick
 from ..operators.ranking import latest_per_key
 from ..operators.vitals import accepted_readings, median_vitals, pivot_vitals
 from ..schemas import LAB_COLUMN_NAMES, SNAPSHOT_COLUMNS, VITAL_COLUMNS
-from .snapshot import FEED_ORDER, patient_stays
+from .snapshot import feed_order, patient_stays
 
 
 def tick_medians(readings: DataFrame, encounters: DataFrame, catalogue: Catalogue, start, end,
@@ -89,7 +89,7 @@ def periodic_feed(readings: DataFrame, labs: DataFrame, encounters: DataFrame, r
     stays = enrolled_stays(roster_load(roster_text), encounters).select(
         F.col("encounter_id").alias("patient"), "record_no", "study_id", "start_ts", "end_ts")
     j = snap.join(stays, "patient").filter(F.col("tick").between(F.col("start_ts"), F.col("end_ts")))
-    top = latest_per_key(j, ["record_no", "study_id", "tick"], FEED_ORDER)
+    top = latest_per_key(j, ["record_no", "study_id", "tick"], feed_order())
     return to_feed(top, F.col("study_id"), leading=[F.col("tick"), F.col("record_no")])
 
 

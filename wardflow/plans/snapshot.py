@@ -17,7 +17,10 @@ from ..schemas import LAB_COLUMN_NAMES, SNAPSHOT_COLUMNS
 # At most this many stays of one patient are pushed into the scans as literals.
 MAX_PATIENT_STAYS = 1000
 
-FEED_ORDER = [F.col("bloodgastime").desc_nulls_last(), F.col("patient").desc()]
+def feed_order() -> list:
+    """Which stay and gas time an enrolment keeps: latest gas time (nulls
+    last), then the higher stay number."""
+    return [F.col("bloodgastime").desc_nulls_last(), F.col("patient").desc()]
 
 
 def encounter_snapshot(readings: DataFrame, labs: DataFrame, encounters: DataFrame, catalogue: Catalogue,
@@ -51,7 +54,7 @@ def study_feed(readings: DataFrame, labs: DataFrame, encounters: DataFrame, rost
     enrol = active_enrolments(roster_load(roster_text), as_of).select("record_no", "study_id").distinct()
     stays = enrolled_stays(enrol, encounters).select(F.col("encounter_id").alias("patient"), "record_no", "study_id")
     snap = encounter_snapshot(readings, labs, encounters, catalogue, as_of, window_minutes, lookback_minutes)
-    top = latest_per_key(snap.join(stays, "patient"), ["record_no", "study_id"], FEED_ORDER)
+    top = latest_per_key(snap.join(stays, "patient"), ["record_no", "study_id"], feed_order())
     return to_feed(top, F.col("study_id"), leading=[F.col("record_no")])
 
 

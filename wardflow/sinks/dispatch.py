@@ -36,7 +36,8 @@ def tick_key(ts: Column) -> Column:
 
 
 def _replace_ticks(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One task per tick partition: one file per tick rather than one per task.
+    (df.repartition("tick_utc").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("tick_utc").format(fmt).save(path))
 
 
