@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["readings", "labs", "encounters", "resp_orders", "roster", "ledger", "label_catalogue"]
@@ -37,8 +38,10 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
-    if hasattr(v, "tolist"):
+    if isinstance(v, np.ndarray):
         return tuple(v.tolist())
+    if isinstance(v, np.generic):
+        return _norm(v.item())
     if isinstance(v, list):
         return tuple(v)
     return v
@@ -47,7 +50,8 @@ def _norm(v):
 def rows(df: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple)) and not hasattr(v, "tolist") and pd.isna(v)) else v) for v in rec))
+        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple, np.ndarray)) and pd.isna(v)) else v)
+                         for v in rec))
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 

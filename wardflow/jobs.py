@@ -560,3 +560,100 @@ def ventilated_without_order(spark: SparkSession, source: str) -> DataFrame:
 
     t = _tables(spark, source)
     return quality.ventilated_without_order(t.readings, t.resp_orders, t.encounters, t.catalogue)
+
+
+# --- clinical reports --------------------------------------------------------
+
+def competing_stays(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    from .plans import clinical
+
+    t = _tables(spark, source)
+    return clinical.competing_stays(t.readings, t.labs, t.encounters, t.catalogue, as_of or latest_tick(t))
+
+
+def gas_staleness(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    from .plans import clinical
+
+    t = _tables(spark, source)
+    return clinical.gas_staleness(t.roster, t.encounters, t.labs, as_of or latest_tick(t))
+
+
+def hourly_vitals(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import clinical
+
+    t = _tables(spark, source)
+    return clinical.hourly_vitals(t.readings, t.encounters, t.catalogue)
+
+
+def daily_vitals(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import clinical
+
+    t = _tables(spark, source)
+    return clinical.daily_vitals(t.readings, t.encounters, t.catalogue)
+
+
+def setting_changes(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import clinical
+
+    t = _tables(spark, source)
+    return clinical.setting_changes(t.readings, t.catalogue)
+
+
+def patient_timeline(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import clinical
+
+    t = _tables(spark, source)
+    return clinical.patient_timeline(t.readings, t.encounters)
+
+
+def stay_summary(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import clinical
+
+    t = _tables(spark, source)
+    return clinical.stay_summary(t.readings, t.labs, t.encounters, t.resp_orders, t.catalogue)
+
+
+def enrolment_overlaps(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import clinical
+
+    return clinical.enrolment_overlaps(_tables(spark, source).roster)
+
+
+# --- approximate statistics and scores ---------------------------------------
+
+def approx_window_medians(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    from .plans import approximate
+
+    t = _tables(spark, source)
+    return approximate.approx_window_medians(t.readings, t.encounters, t.catalogue, as_of or latest_tick(t))
+
+
+def metric_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import approximate
+
+    t = _tables(spark, source)
+    return approximate.metric_quantiles(t.readings, t.catalogue)
+
+
+def approx_active_stays(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import approximate
+
+    t = _tables(spark, source)
+    return approximate.approx_active_stays(t.readings, t.encounters)
+
+
+def approx_top_labels(spark: SparkSession, source: str) -> DataFrame:
+    from .plans import approximate
+
+    return approximate.approx_top_labels(_tables(spark, source).readings)
+
+
+def vital_anomaly_scores(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
+    """Score every stay-window of the period against a robust population model."""
+    from .plans import anomaly, periodic
+
+    t = _tables(spark, source)
+    s, e = _period(t, start, end)
+    windows = periodic.tick_medians(t.readings, t.encounters, t.catalogue, s, e)
+    model = anomaly.learn_robust_scales(windows)
+    return anomaly.score_windows(windows, model, ["patient", "tick"])
