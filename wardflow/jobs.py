@@ -657,3 +657,80 @@ def vital_anomaly_scores(spark: SparkSession, source: str, start=None, end=None)
     windows = periodic.tick_medians(t.readings, t.encounters, t.catalogue, s, e)
     model = anomaly.learn_robust_scales(windows)
     return anomaly.score_windows(windows, model, ["patient", "tick"])
+
+
+# --- streams -------------------------------------------------------------------
+# Each call runs the stream over everything available and returns its output;
+# pass ``run_dir`` to resume a stream from its checkpoint.
+
+def _run(spark: SparkSession, name: str, run_dir: str | None):
+    from .session import work_dir
+    from .streaming.sources import StreamRun
+
+    return StreamRun(run_dir or work_dir(spark, name))
+
+
+def stream_feed(spark: SparkSession, source: str, delay_minutes: int = 10, run_dir: str | None = None) -> DataFrame:
+    """The feed produced continuously from the readings stream."""
+    from .streaming import ticks
+
+    use_utc(spark)
+    return ticks.stream_feed(spark, source, _run(spark, "stream_feed", run_dir), delay_minutes)
+
+
+def stream_window_medians(spark: SparkSession, source: str, delay_minutes: int = 10,
+                          run_dir: str | None = None) -> DataFrame:
+    """Per-stay window medians emitted once per final window."""
+    from .streaming import ticks
+
+    use_utc(spark)
+    return ticks.stream_window_medians(spark, source, _run(spark, "stream_window_medians", run_dir), delay_minutes)
+
+
+def stream_status(spark: SparkSession, source: str, run_dir: str | None = None) -> DataFrame:
+    """Latest dispatch per study, kept up to date from the ledger stream."""
+    from .streaming import ledger
+
+    use_utc(spark)
+    return ledger.stream_status(spark, source, _run(spark, "stream_status", run_dir))
+
+
+def stream_audit_log(spark: SparkSession, source: str, run_dir: str | None = None) -> DataFrame:
+    """Audit lines appended as dispatches reach the ledger."""
+    from .streaming import ledger
+
+    use_utc(spark)
+    return ledger.stream_audit_log(spark, source, _run(spark, "stream_audit_log", run_dir))
+
+
+def stream_dispatch_monitor(spark: SparkSession, source: str, run_dir: str | None = None) -> DataFrame:
+    """One alert per silence of a study's dispatches."""
+    from .streaming import ledger
+
+    use_utc(spark)
+    return ledger.stream_dispatch_monitor(spark, source, _run(spark, "stream_dispatch_monitor", run_dir))
+
+
+def stream_readings_load(spark: SparkSession, source: str, run_dir: str | None = None) -> DataFrame:
+    """Readings landed continuously by day, copies once."""
+    from .streaming import readings
+
+    use_utc(spark)
+    return readings.stream_readings_load(spark, source, _run(spark, "stream_readings_load", run_dir))
+
+
+def stream_late_readings(spark: SparkSession, source: str, delay_minutes: int = 0,
+                         run_dir: str | None = None) -> DataFrame:
+    """Readings that arrived too late for their tick, per stay and tick."""
+    from .streaming import readings
+
+    use_utc(spark)
+    return readings.stream_late_readings(spark, source, _run(spark, "stream_late_readings", run_dir), delay_minutes)
+
+
+def stream_label_counts(spark: SparkSession, source: str, run_dir: str | None = None) -> DataFrame:
+    """Running count of readings per raw label and UTC hour."""
+    from .streaming import readings
+
+    use_utc(spark)
+    return readings.stream_label_counts(spark, source, _run(spark, "stream_label_counts", run_dir))

@@ -127,3 +127,14 @@ LEDGER_MERGE_SQL = f"""
 SELECT record_no, study_id, sent_at, min(payload) AS payload FROM {LEDGER} l GROUP BY record_no, study_id, sent_at
 """
 
+
+STREAM_STATUS_SQL = DISPATCH_STATUS_SQL
+
+STREAM_AUDIT_LOG_SQL = AUDIT_LOG_SQL
+
+STREAM_DISPATCH_MONITOR_SQL = f"""
+SELECT study_id, sent_at AS silence_start, nxt AS resumed_at
+FROM (SELECT study_id, sent_at, lead(sent_at) OVER (PARTITION BY study_id ORDER BY sent_at) AS nxt
+      FROM (SELECT DISTINCT study_id, sent_at FROM {LEDGER} l))
+WHERE nxt IS NOT NULL AND epoch_us(nxt) - epoch_us(sent_at) > 900000000
+"""

@@ -64,28 +64,27 @@ def _dt(us: int):
     return as_datetime_utc(us)
 
 
-def latest_snapshot_per_tick(readings: DataFrame, labs: DataFrame, encounters: DataFrame, catalogue: Catalogue,
-                             start, end, window_minutes: int = WINDOW_MINUTES,
-                             lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
-    """Per stay and tick, the snapshot row with the latest gas time (the only
-    row of a stay the feed can keep)."""
-    lo, hi = tick_range(start, end)
-    med = tick_medians(readings, encounters, catalogue, start, end, window_minutes)
-    gas = latest_lab_per_tick(labs, _dt(lo), _dt(hi), lookback_minutes).withColumnRenamed("encounter_id", "patient")
-    return med.join(gas, ["patient", "tick"], "left")
-
-
 def periodic_feed(readings: DataFrame, labs: DataFrame, encounters: DataFrame, roster_text: DataFrame,
                   catalogue: Catalogue, start, end, window_minutes: int = WINDOW_MINUTES,
                   lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
-    """The records a run every five minutes would send over the period.
+    """The records a run every five minutes would send over the period."""
+    med = tick_medians(readings, encounters, catalogue, start, end, window_minutes)
+    lo, hi = tick_range(start, end)
+    return feed_from_medians(med, labs, encounters, roster_text, _dt(lo), _dt(hi), lookback_minutes)
+
+
+def feed_from_medians(med: DataFrame, labs: DataFrame, encounters: DataFrame, roster_text: DataFrame,
+                      first_tick, last_tick, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
+    """Feed records from per-(stay, tick) medians.
 
-    Enrolment intervals are joined on the stay and filtered on the tick, so
-    each tick sees the enrolments active at it; top-1 runs per (enrolment,
-    tick), which spreads a hot patient over its ticks.
+    Each (stay, tick) meets its latest gas sample by an equi-join on
+    (stay, tick).  Enrolment intervals are joined on the stay and filtered on
+    the tick, so each tick sees the enrolments active at it; top-1 runs per
+    (enrolment, tick), which spreads a hot patient over its ticks.
     """
-    snap = latest_snapshot_per_tick(readings, labs, encounters, catalogue, start, end, window_minutes,
-                                    lookback_minutes)
+    gas = latest_lab_per_tick(labs, first_tick, last_tick, lookback_minutes).withColumnRenamed(
+        "encounter_id", "patient")
+    snap = med.join(gas, ["patient", "tick"], "left")
     stays = enrolled_stays(roster_load(roster_text), encounters).select(
         F.col("encounter_id").alias("patient"), "record_no", "study_id", "start_ts", "end_ts")
     j = snap.join(stays, "patient").filter(F.col("tick").between(F.col("start_ts"), F.col("end_ts")))

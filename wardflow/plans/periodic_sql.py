@@ -27,10 +27,12 @@ LAB_ROWS = f"(SELECT encounter_id, ts, {LAB_MAXIMA.format(p='')} FROM {LABS} l G
 _LAB_IF_RECENT = ",\n    ".join(
     f"CASE WHEN lp.ts >= m.tick - INTERVAL 3600 MINUTE THEN lp.{c} END AS {c}" for c in LAB_NAMES)
 
-LATEST_SNAPSHOT = f"""(
+def latest_snapshot(medians: str) -> str:
+    """Per (stay, tick) medians with the latest gas sample of the lookback."""
+    return f"""(
   SELECT m.*, CASE WHEN lp.ts >= m.tick - INTERVAL 3600 MINUTE THEN lp.ts END AS bloodgastime,
     {_LAB_IF_RECENT}
-  FROM {TICK_MEDIANS} m ASOF LEFT JOIN {LAB_ROWS} lp ON lp.encounter_id = m.patient AND m.tick >= lp.ts)"""
+  FROM {medians} m ASOF LEFT JOIN {LAB_ROWS} lp ON lp.encounter_id = m.patient AND m.tick >= lp.ts)"""
 
 PERIODIC_SNAPSHOT_SQL = f"""
 SELECT m.tick, m.patient, m.minimumtime, {', '.join('m.' + c for c in VITAL_NAMES)},
@@ -39,17 +41,22 @@ FROM {TICK_MEDIANS} m
 LEFT JOIN {LAB_ROWS} lp ON lp.encounter_id = m.patient AND lp.ts BETWEEN m.tick - INTERVAL 3600 MINUTE AND m.tick
 """
 
-PERIODIC_FEED = f"""(
+def feed_of(medians: str) -> str:
+    """Feed records per tick from per-(stay, tick) medians."""
+    return f"""(
   SELECT tick, record_no, "studyID", {FEED_SELECT} FROM (
     SELECT s.*, st.record_no, st.study_id AS "studyID",
            row_number() OVER (PARTITION BY st.record_no, st.study_id, s.tick
                               ORDER BY s.bloodgastime DESC NULLS LAST, s.patient DESC) AS rn
-    FROM {LATEST_SNAPSHOT} s
+    FROM {latest_snapshot(medians)} s
     JOIN (SELECT e.encounter_id, r.record_no, r.study_id, r.start_ts, r.end_ts
             FROM {ROSTER_LOAD} r JOIN encounters e ON e.record_no = r.record_no) st
       ON st.encounter_id = s.patient AND s.tick BETWEEN st.start_ts AND st.end_ts)
   WHERE rn = 1)"""
 
+
+PERIODIC_FEED = feed_of(TICK_MEDIANS)
+
 PERIODIC_FEED_SQL = f"SELECT * FROM {PERIODIC_FEED} f"
 
 MINUTE_VENTILATION_TREND_SQL = f"""
@@ -104,3 +111,27 @@ SELECT s.tick, {BUSIEST_RECENT_PATIENT} AS record_no, CAST(s.patient AS VARCHAR)
 FROM ({PERIODIC_SNAPSHOT_SQL}) s
 WHERE s.patient IN (SELECT encounter_id FROM encounters WHERE record_no = {BUSIEST_RECENT_PATIENT})
 """
+
+# Streams: a reading counts for a tick when stored by tick + 10 minutes; a tick
+# is final when a reading was stored after tick + 10 minutes.
+STREAM_MEDIANS = f"""(
+  WITH w AS (
+    SELECT a.*, t.tick FROM (SELECT r.encounter_id, make_timestamp(epoch_us(r.ts)) AS ts, r.label, r.value,
+                                    make_timestamp(epoch_us(r.stored_at)) AS stored_at, c.metric
+                               FROM readings r JOIN label_catalogue c ON r.label = c.label AND c.accepted) a
+    JOIN encounters e ON e.encounter_id = a.encounter_id
+    JOIN (SELECT unnest(generate_series(
+            (SELECT make_timestamp((min(epoch_us(ts)) // 300000000) * 300000000) FROM readings),
+            (SELECT make_timestamp(max(epoch_us(stored_at))) FROM readings) - INTERVAL 10 MINUTE
+              - INTERVAL 1 MICROSECOND,
+            INTERVAL 5 MINUTE)) AS tick) t
+      ON a.ts BETWEEN t.tick - INTERVAL 5 MINUTE AND t.tick AND a.stored_at <= t.tick + INTERVAL 10 MINUTE),
+  x AS (SELECT encounter_id, tick, ts, {VITAL_MAXIMA.format(v='value')}
+        FROM w GROUP BY encounter_id, tick, ts)
+  SELECT encounter_id AS patient, tick, min(ts) AS minimumtime,
+    {VITAL_MEDIANS}
+  FROM x GROUP BY encounter_id, tick)"""
+
+STREAM_WINDOW_MEDIANS_SQL = f"SELECT * FROM {STREAM_MEDIANS} m"
+
+STREAM_FEED_SQL = f"SELECT * FROM {feed_of(STREAM_MEDIANS)} f"

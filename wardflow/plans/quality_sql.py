@@ -156,3 +156,16 @@ SELECT e.encounter_id, CASE WHEN v.encounter_id IS NOT NULL THEN 'no_order' ELSE
 FROM encounters e LEFT JOIN v USING (encounter_id) LEFT JOIN o USING (encounter_id)
 WHERE (v.encounter_id IS NOT NULL) <> (o.encounter_id IS NOT NULL)
 """
+
+STREAM_READINGS_LOAD_SQL = READINGS_LOAD_SQL
+
+STREAM_LATE_READINGS_SQL = f"""
+SELECT encounter_id, tick, count(*) AS n_late
+FROM (SELECT *, make_timestamp(((epoch_us(ts) + 299999999) // 300000000) * 300000000) AS tick FROM {READINGS} r)
+WHERE stored_at > tick GROUP BY encounter_id, tick
+"""
+
+STREAM_LABEL_COUNTS_SQL = f"""
+SELECT label, date_trunc('hour', ts) AS hour, count(*) AS n, count(*) FILTER (WHERE value IS NULL) AS n_null
+FROM {READINGS} r GROUP BY label, date_trunc('hour', ts)
+"""
