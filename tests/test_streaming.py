@@ -4,6 +4,7 @@ micro-batches, and survive a restart from the checkpoint."""
 import os
 import shutil
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import Window
@@ -36,10 +37,14 @@ def split_source(spark, src, table, schema, order, parts):
 
 
 def land(files, dst, table, upto):
+    """Land the first ``upto`` parts; modification times follow arrival order,
+    which is the order the file source reads them in."""
+    base = time.time() - 3600
     for i, f in enumerate(files[:upto]):
         target = os.path.join(dst, f"{table}.parquet", f"part-{i:03d}.parquet")
         if not os.path.exists(target):
             shutil.copy(f, target)
+            os.utime(target, (base + i * 10, base + i * 10))
 
 
 def as_rows(df):

@@ -1,0 +1,16 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension with at most this many rows is shipped to every task.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``dim`` for broadcast when a count proves it small; otherwise leave
+    the choice to adaptive execution (sort-merge join with skew splitting)."""
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim

@@ -74,6 +74,18 @@ def median_vitals(pivot: DataFrame, keys: list[str], ts_col: str = "ts") -> Data
     )
 
 
+def known_stays_only(per_stay: DataFrame, encounters: DataFrame, key: str = "encounter_id") -> DataFrame:
+    """Keep rows of stays present in the encounter table.
+
+    Written as an inner join with the distinct stay numbers rather than a
+    semi-join: the optimizer pushes a semi-join below an aggregation on the
+    same key, which would join every raw reading with the encounter table;
+    an inner join stays where it is written, after readings are reduced.
+    """
+    ids = encounters.select(F.col("encounter_id").alias(key)).filter(F.col(key).isNotNull()).distinct()
+    return per_stay.join(ids, key)
+
+
 def window_medians(readings: DataFrame, encounters: DataFrame, catalogue: Catalogue, as_of,
                    length_minutes: int = 5) -> DataFrame:
     """Per known stay, median vitals over the closed window ending at ``as_of``.
@@ -87,5 +99,5 @@ def window_medians(readings: DataFrame, encounters: DataFrame, catalogue: Catalo
     )
     piv = pivot_vitals(r, catalogue, ["encounter_id", "ts"])
     med = median_vitals(piv, ["encounter_id"])
-    med = med.join(encounters.select("encounter_id"), "encounter_id", "left_semi")
+    med = known_stays_only(med, encounters)
     return med.select(F.col("encounter_id").alias("patient"), "minimumtime", *VITAL_COLUMNS)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ..catalogue import Catalogue
 from ..functions.timefns import minutes
-from ..operators.vitals import accepted_readings, harmonised_readings, in_closed_window, pivot_vitals
+from ..operators.vitals import (accepted_readings, harmonised_readings, in_closed_window, known_stays_only,
+                               pivot_vitals)
 from ..schemas import VITAL_COLUMNS
 
 QUANTILE_ACCURACY = 10_000  # rank error 1e-4
@@ -29,7 +30,7 @@ def approx_window_medians(readings, encounters, catalogue: Catalogue, as_of, win
     med = piv.groupBy("encounter_id").agg(
         F.min("ts").alias("minimumtime"),
         *[F.percentile_approx(c, 0.5, accuracy).alias(c) for c in VITAL_COLUMNS])
-    med = med.join(encounters.select("encounter_id"), "encounter_id", "left_semi")
+    med = known_stays_only(med, encounters)
     return med.select(F.col("encounter_id").alias("patient"), "minimumtime", *VITAL_COLUMNS)
 
 
@@ -46,7 +47,8 @@ def approx_active_stays(readings, encounters, rsd: float = 0.005) -> DataFrame:
     """Distinct stays and patients charting per UTC hour (HyperLogLog++)."""
     r = readings.select("encounter_id", F.date_trunc("hour", F.col("ts")).alias("hour"))
     stays = r.groupBy("hour").agg(F.approx_count_distinct("encounter_id", rsd).alias("stays"))
-    known = r.join(encounters.filter(F.col("record_no").isNotNull()), "encounter_id")
+    stay_hours = r.distinct()
+    known = stay_hours.join(encounters.filter(F.col("record_no").isNotNull()), "encounter_id")
     patients = known.groupBy("hour").agg(F.approx_count_distinct("record_no", rsd).alias("patients"))
     return stays.join(patients, "hour", "left").select(
         "hour", "stays", F.coalesce("patients", F.lit(0)).cast("bigint").alias("patients"))

@@ -11,10 +11,11 @@ from ..catalogue import Catalogue
 from ..functions.timefns import LOOKBACK_MINUTES, WINDOW_MINUTES, minutes
 from ..operators.enrolments import active_enrolments as _active, roster_load
 from ..operators.labs import lab_pivot as _lab_pivot
+from ..operators.joins import broadcast_if_small
 from ..operators.labs import labs_in_lookback
 from ..operators.vitals import accepted_readings as _accepted
 from ..operators.vitals import harmonised_readings as _harmonised
-from ..operators.vitals import in_closed_window, pivot_vitals
+from ..operators.vitals import in_closed_window, known_stays_only, pivot_vitals
 
 READING_COLUMNS = ["encounter_id", "ts", "label", "value"]
 
@@ -32,10 +33,12 @@ def harmonised_readings(readings: DataFrame, catalogue: Catalogue) -> DataFrame:
 
 
 def known_stay_readings(readings: DataFrame, encounters: DataFrame) -> DataFrame:
-    """Readings of known stays with the patient's record number (inner join;
-    adaptive execution broadcasts the encounter table when it is small and
-    splits a skewed stay otherwise)."""
-    return readings.select(*READING_COLUMNS).join(encounters, "encounter_id")
+    """Readings of known stays with the patient's record number (inner join).
+
+    The encounter table is broadcast when a count proves it small, so raw
+    readings are never shuffled by stay; beyond that bound adaptive execution
+    splits a skewed stay across tasks."""
+    return readings.select(*READING_COLUMNS).join(broadcast_if_small(encounters), "encounter_id")
 
 
 def vitals_pivot(readings: DataFrame, catalogue: Catalogue) -> DataFrame:
@@ -56,7 +59,8 @@ def readings_with_recent_labs(readings: DataFrame, labs: DataFrame, encounters:
     """Each accepted windowed reading of a known stay with every sample of its
     stay from the lookback (left join; repeats multiply)."""
     r = (_accepted(readings, catalogue).filter(in_closed_window(F.col("ts"), as_of, minutes(window_minutes)))
-         .select(*READING_COLUMNS).join(encounters.select("encounter_id"), "encounter_id", "left_semi"))
+         .select(*READING_COLUMNS))
+    r = known_stays_only(r, encounters)
     b = labs_in_lookback(labs, as_of, lookback_minutes).select(
         "encounter_id", F.col("ts").alias("lab_ts"), "site", "ph", "pco2", "hco3", "po2")
     return r.join(b, "encounter_id", "left")

@@ -10,7 +10,7 @@ from ..catalogue import VENTILATOR_METRICS, Catalogue
 from ..functions.timefns import LOOKBACK_MINUTES, instant, local_date, minutes, whole_minutes_between
 from ..operators.enrolments import active_enrolments, roster_load
 from ..operators.sequences import previous_in_sequence
-from ..operators.vitals import accepted_readings, pivot_vitals
+from ..operators.vitals import accepted_readings, known_stays_only, pivot_vitals
 from ..schemas import VITAL_COLUMNS
 from .snapshot import encounter_snapshot, feed_order
 
@@ -53,7 +53,7 @@ def hourly_vitals(readings, encounters, catalogue: Catalogue) -> DataFrame:
     piv = pivot_vitals(r, catalogue, ["encounter_id", "hour", "ts"])
     med = piv.groupBy("encounter_id", "hour").agg(
         F.count(F.lit(1)).alias("n_instants"), *[F.median(c).alias(c) for c in VITAL_COLUMNS])
-    med = med.join(encounters.select("encounter_id"), "encounter_id", "left_semi")
+    med = known_stays_only(med, encounters)
     return med.select(F.col("encounter_id").alias("patient"), "hour", "n_instants", *VITAL_COLUMNS)
 
 
@@ -85,16 +85,17 @@ def patient_timeline(readings, encounters, gap_minutes: int = 30) -> DataFrame:
     """Per patient, the periods with charted data across stays, merged when the
     gap between consecutive instants is at most ``gap_minutes``.
 
-    Readings are first reduced to (patient, gap-sized bucket, stay) rows: a
-    gap larger than the bucket cannot lie inside one bucket, so periods are
-    found from bucket ends alone and no task ever holds a patient's readings.
+    Readings are first reduced to (stay, gap-sized bucket) rows, before the
+    join to patients: a gap larger than the bucket cannot lie inside one
+    bucket, so periods are found from bucket ends alone and no task ever
+    holds a patient's readings.
     """
     gap = minutes(gap_minutes)
-    r = readings.join(encounters.filter(F.col("record_no").isNotNull()), "encounter_id")
     us = F.unix_micros("ts")
-    r = r.withColumn("_bucket", us - F.pmod(us, F.lit(gap)))
-    per_stay = r.groupBy("record_no", "_bucket", "encounter_id").agg(
-        F.min("ts").alias("_lo"), F.max("ts").alias("_hi"), F.count(F.lit(1)).alias("_n"))
+    per_stay = (readings.withColumn("_bucket", us - F.pmod(us, F.lit(gap)))
+                .groupBy("encounter_id", "_bucket")
+                .agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"), F.count(F.lit(1)).alias("_n"))
+                .join(encounters.filter(F.col("record_no").isNotNull()), "encounter_id"))
     buckets = per_stay.groupBy("record_no", "_bucket").agg(
         F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"), F.sum("_n").alias("_n"))
     w = Window.partitionBy("record_no").orderBy("_bucket")

@@ -19,13 +19,13 @@ from ..operators.enrolments import enrolled_stays, roster_load
 from ..operators.feed import to_feed
 from ..operators.labs import labs_per_tick, latest_lab_per_tick
 from ..operators.ranking import latest_per_key
-from ..operators.vitals import accepted_readings, median_vitals, pivot_vitals
+from ..operators.vitals import accepted_readings, known_stays_only, median_vitals, pivot_vitals
 from ..schemas import LAB_COLUMN_NAMES, SNAPSHOT_COLUMNS, VITAL_COLUMNS
 from .snapshot import feed_order, patient_stays
 
 
 def tick_medians(readings: DataFrame, encounters: DataFrame, catalogue: Catalogue, start, end,
-                 window_minutes: int = WINDOW_MINUTES) -> DataFrame:
+                 window_minutes: int = WINDOW_MINUTES, prepartition: bool = False) -> DataFrame:
     """Per known stay and tick in ``[start, end]``: window medians and ``minimumtime``.
 
     Both groupings share the (stay, tick) prefix; the first one is
@@ -38,9 +38,11 @@ def tick_medians(readings: DataFrame, encounters: DataFrame, catalogue: Catalogu
     r = accepted_readings(readings, catalogue).filter(F.col("ts").between(shift(lo_ts, -length), hi_ts))
     r = r.withColumn("tick", F.explode(window_ticks(F.col("ts"), length))).filter(
         F.col("tick").between(lo_ts, hi_ts))
+    if prepartition:
+        r = r.repartition("encounter_id", "tick")
     piv = pivot_vitals(r, catalogue, ["encounter_id", "tick", "ts"])
     med = median_vitals(piv, ["encounter_id", "tick"])
-    med = med.join(encounters.select("encounter_id"), "encounter_id", "left_semi")
+    med = known_stays_only(med, encounters)
     return med.select(F.col("encounter_id").alias("patient"), "tick", "minimumtime", *VITAL_COLUMNS)
 
 

@@ -68,12 +68,14 @@ def orphan_readings(readings: DataFrame, labs: DataFrame, resp_orders: DataFrame
     Each source is pre-aggregated per stay before the anti-join, so only one
     row per stay meets the encounter table.
     """
-    known = encounters.select("encounter_id")
+    known = encounters.select("encounter_id").distinct().withColumn("_known", F.lit(True))
 
     def per_stay(df: DataFrame, source: str, ts: str) -> DataFrame:
         agg = df.groupBy("encounter_id").agg(F.count(F.lit(1)).alias("n_rows"), F.min(ts).alias("first_ts"),
                                              F.max(ts).alias("last_ts"))
-        return agg.join(known, "encounter_id", "left_anti").select(
+        # An outer join plus a null test, not an anti-join: the optimizer would
+        # push an anti-join below the per-stay aggregation.
+        return agg.join(known, "encounter_id", "left").filter(F.col("_known").isNull()).select(
             F.lit(source).alias("source"), "encounter_id", "n_rows", "first_ts", "last_ts")
 
     return (per_stay(readings, "readings", "ts")

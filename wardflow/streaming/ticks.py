@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from ..catalogue import Catalogue
 from ..functions.timefns import TICK_US, WINDOW_MINUTES, minutes, shift, window_ticks
-from ..operators.vitals import accepted_readings, median_vitals, pivot_vitals
+from ..operators.vitals import accepted_readings, known_stays_only, median_vitals, pivot_vitals
 from ..schemas import VITAL_COLUMNS
 from .sources import StreamRun, read_batches, run_to_end, stream_table, write_batch
 
@@ -125,7 +125,7 @@ def medians_of_staged(rows: DataFrame, encounters: DataFrame, catalogue: Catalog
     """Per known stay and tick, the window medians of the staged rows."""
     piv = pivot_vitals(rows, catalogue, ["encounter_id", "tick", "ts"])
     med = median_vitals(piv, ["encounter_id", "tick"])
-    med = med.join(encounters.select("encounter_id"), "encounter_id", "left_semi")
+    med = known_stays_only(med, encounters)
     return med.select(F.col("encounter_id").alias("patient"), "tick", "minimumtime", *VITAL_COLUMNS)
 
 
