@@ -734,3 +734,20 @@ def stream_label_counts(spark: SparkSession, source: str, run_dir: str | None =
 
     use_utc(spark)
     return readings.stream_label_counts(spark, source, _run(spark, "stream_label_counts", run_dir))
+
+
+# --- further reports ---------------------------------------------------------
+
+def dispatch_latency(spark: SparkSession, source: str) -> DataFrame:
+    """Per study and day, seconds from each tick to its dispatch."""
+    from .plans import ledger
+
+    return ledger.dispatch_latency(_tables(spark, source).ledger)
+
+
+def ventilation_episodes(spark: SparkSession, source: str) -> DataFrame:
+    """Per stay, the periods in which ventilator metrics were charted."""
+    from .plans import clinical
+
+    t = _tables(spark, source)
+    return clinical.ventilation_episodes(t.readings, t.encounters, t.catalogue)

@@ -32,3 +32,44 @@ def previous_in_sequence(df: DataFrame, keys: list[str], ts: str, value: str,
             .withColumn("prev_value", F.when(F.col("_pos") == 1, F.col("_prev_bucket_last"))
                         .otherwise(F.col("_prev_in")))
             .drop("_bucket", "_prev_in", "_pos", "_prev_bucket_last"))
+
+
+def bucket_extents(events: DataFrame, keys: list[str], ts: str, gap_us: int) -> DataFrame:
+    """First and last instant and row count per key and gap-sized time bucket."""
+    us = F.unix_micros(F.col(ts))
+    return (events.withColumn("_bucket", us - F.pmod(us, F.lit(gap_us)))
+            .groupBy(*keys, "_bucket")
+            .agg(F.min(ts).alias("_lo"), F.max(ts).alias("_hi"), F.count(F.lit(1)).alias("_n")))
+
+
+def periods_from_extents(fine: DataFrame, keys: list[str], gap_us: int, distinct_of: str | None = None) -> DataFrame:
+    """Merge bucket extents (``_bucket``, ``_lo``, ``_hi``, ``_n`` per key and
+    bucket, optionally split by ``distinct_of``) into periods whose
+    consecutive instants are at most ``gap_us`` apart.
+
+    A gap larger than the bucket cannot lie inside one bucket, so periods
+    follow from bucket ends alone; the window runs over a few rows per key
+    and bucket, never over a hot key's events.
+    """
+    buckets = fine.groupBy(*keys, "_bucket").agg(
+        F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"), F.sum("_n").alias("_n"))
+    w = Window.partitionBy(*keys).orderBy("_bucket")
+    prev_hi = F.lag("_hi").over(w)
+    starts = F.when(prev_hi.isNull() | ((F.unix_micros("_lo") - F.unix_micros(prev_hi)) > F.lit(gap_us)), 1) \
+        .otherwise(0)
+    buckets = buckets.withColumn("_start", starts).withColumn(
+        "_period", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    periods = buckets.groupBy(*keys, "_period").agg(
+        F.min("_lo").alias("period_start"), F.max("_hi").alias("period_end"),
+        F.sum("_n").cast("bigint").alias("n_rows"))
+    if distinct_of:
+        d = (fine.join(buckets.select(*keys, "_bucket", "_period"), [*keys, "_bucket"])
+             .groupBy(*keys, "_period").agg(F.count_distinct(distinct_of).alias("n_distinct")))
+        periods = periods.join(d, [*keys, "_period"])
+    return periods.drop("_period")
+
+
+def merged_periods(events: DataFrame, keys: list[str], ts: str, gap_us: int) -> DataFrame:
+    """Periods of activity per key: instants merged while consecutive ones are
+    at most ``gap_us`` apart (``period_start``, ``period_end``, ``n_rows``)."""
+    return periods_from_extents(bucket_extents(events, keys, ts, gap_us), keys, gap_us)

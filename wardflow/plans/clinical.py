@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ..catalogue import VENTILATOR_METRICS, Catalogue
 from ..functions.timefns import LOOKBACK_MINUTES, instant, local_date, minutes, whole_minutes_between
+from ..operators.joins import broadcast_if_small
 from ..operators.enrolments import active_enrolments, roster_load
-from ..operators.sequences import previous_in_sequence
+from ..operators.sequences import bucket_extents, merged_periods, periods_from_extents, previous_in_sequence
 from ..operators.vitals import accepted_readings, known_stays_only, pivot_vitals
 from ..schemas import VITAL_COLUMNS
 from .snapshot import encounter_snapshot, feed_order
@@ -65,7 +66,7 @@ def _unpivot(df: DataFrame, keys: list[str], columns: list[str], name: str = "me
 def daily_vitals(readings, encounters, catalogue: Catalogue) -> DataFrame:
     """Per patient, Montreal day and metric: median, minimum, maximum, instants."""
     piv = pivot_vitals(accepted_readings(readings, catalogue), catalogue, ["encounter_id", "ts"])
-    piv = piv.join(encounters.filter(F.col("record_no").isNotNull()), "encounter_id")
+    piv = piv.join(broadcast_if_small(encounters.filter(F.col("record_no").isNotNull())), "encounter_id")
     long = _unpivot(piv.withColumn("day", local_date(F.col("ts"))), ["record_no", "day"], VITAL_COLUMNS)
     return (long.filter(F.col("value").isNotNull()).groupBy("record_no", "day", "metric")
             .agg(F.median("value").alias("median"), F.min("value").alias("min"), F.max("value").alias("max"),
@@ -85,31 +86,28 @@ def patient_timeline(readings, encounters, gap_minutes: int = 30) -> DataFrame:
     """Per patient, the periods with charted data across stays, merged when the
     gap between consecutive instants is at most ``gap_minutes``.
 
-    Readings are first reduced to (stay, gap-sized bucket) rows, before the
-    join to patients: a gap larger than the bucket cannot lie inside one
-    bucket, so periods are found from bucket ends alone and no task ever
-    holds a patient's readings.
+    Readings are reduced per stay and gap-sized bucket before meeting the
+    encounter table, then merged into periods per patient.
     """
     gap = minutes(gap_minutes)
-    us = F.unix_micros("ts")
-    per_stay = (readings.withColumn("_bucket", us - F.pmod(us, F.lit(gap)))
-                .groupBy("encounter_id", "_bucket")
-                .agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"), F.count(F.lit(1)).alias("_n"))
-                .join(encounters.filter(F.col("record_no").isNotNull()), "encounter_id"))
-    buckets = per_stay.groupBy("record_no", "_bucket").agg(
-        F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"), F.sum("_n").alias("_n"))
-    w = Window.partitionBy("record_no").orderBy("_bucket")
-    prev_hi = F.lag("_hi").over(w)
-    starts = F.when(prev_hi.isNull() | ((F.unix_micros("_lo") - F.unix_micros(prev_hi)) > F.lit(gap)), 1) \
-        .otherwise(0)
-    buckets = buckets.withColumn("_start", starts).withColumn(
-        "_period", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    periods = buckets.groupBy("record_no", "_period").agg(
-        F.min("_lo").alias("period_start"), F.max("_hi").alias("period_end"), F.sum("_n").alias("n_rows"))
-    stays = (per_stay.join(buckets.select("record_no", "_bucket", "_period"), ["record_no", "_bucket"])
-             .groupBy("record_no", "_period").agg(F.count_distinct("encounter_id").alias("n_stays")))
-    return periods.join(stays, ["record_no", "_period"]).select(
-        "record_no", "period_start", "period_end", F.col("n_rows").cast("bigint").alias("n_rows"), "n_stays")
+    per_stay = bucket_extents(readings, ["encounter_id"], "ts", gap).join(
+        encounters.filter(F.col("record_no").isNotNull()), "encounter_id")
+    periods = periods_from_extents(per_stay, ["record_no"], gap, distinct_of="encounter_id")
+    return periods.select("record_no", "period_start", "period_end", "n_rows",
+                          F.col("n_distinct").alias("n_stays"))
+
+
+def ventilation_episodes(readings, encounters, catalogue: Catalogue, gap_minutes: int = 60) -> DataFrame:
+    """Per known stay, the periods in which ventilator metrics were charted,
+    merged while gaps are at most ``gap_minutes``: when and how long each
+    stay was ventilated, for research extracts and order reconciliation."""
+    vent_labels = sorted({lab for lab, m, _ in catalogue.entries if m in VENTILATOR_METRICS})
+    vent = readings.filter(F.col("label").isin(vent_labels))
+    periods = merged_periods(vent, ["encounter_id"], "ts", minutes(gap_minutes))
+    periods = known_stays_only(periods, encounters)
+    return periods.select("encounter_id", F.col("period_start").alias("episode_start"),
+                          F.col("period_end").alias("episode_end"), "n_rows",
+                          whole_minutes_between(F.col("period_end"), F.col("period_start")).alias("duration_min"))
 
 
 def stay_summary(readings, labs, encounters, resp_orders, catalogue: Catalogue) -> DataFrame:

@@ -96,3 +96,21 @@ APPROX_TOP_LABELS_SQL = """
 SELECT label, count(*) AS "count" FROM readings GROUP BY label
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM readings)
 """
+
+VENTILATION_EPISODES_SQL = f"""
+WITH v AS (SELECT DISTINCT r.encounter_id, r.ts FROM {READINGS} r
+           JOIN label_catalogue c ON c.label = r.label
+           WHERE c.metric IN ('peep', 'setvte', 'vt', 'inspiratory_time', 'p01', 'pip', 'ventrate')
+             AND r.encounter_id IN (SELECT encounter_id FROM encounters)),
+n AS (SELECT r.encounter_id, r.ts, count(*) AS k FROM {READINGS} r
+      JOIN label_catalogue c ON c.label = r.label
+      WHERE c.metric IN ('peep', 'setvte', 'vt', 'inspiratory_time', 'p01', 'pip', 'ventrate')
+      GROUP BY r.encounter_id, r.ts),
+g AS (SELECT encounter_id, ts,
+             CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 60 MINUTE THEN 1 ELSE 0 END AS s
+      FROM v WINDOW w AS (PARTITION BY encounter_id ORDER BY ts)),
+p AS (SELECT encounter_id, ts, sum(s) OVER (PARTITION BY encounter_id ORDER BY ts) AS episode FROM g)
+SELECT p.encounter_id, min(p.ts) AS episode_start, max(p.ts) AS episode_end, sum(n.k) AS n_rows,
+       CAST(floor((epoch_us(max(p.ts)) - epoch_us(min(p.ts))) / 60e6) AS BIGINT) AS duration_min
+FROM p JOIN n USING (encounter_id, ts) GROUP BY p.encounter_id, p.episode
+"""

@@ -133,3 +133,16 @@ def ledger_reconcile(due: DataFrame, ledger: DataFrame, start, end) -> DataFrame
                     F.when(F.col("_due") & F.col("_sent"), F.lit("both"))
                     .when(F.col("_due"), F.lit("due_only")).otherwise(F.lit("sent_only")).alias("status"))
 
+
+
+def dispatch_latency(ledger: DataFrame, late_seconds: int = 60) -> DataFrame:
+    """Per study and UTC day of the tick: how long after its five-minute tick
+    each dispatch was sent (mean and maximum seconds, and how many were more
+    than ``late_seconds`` late), to watch the feed's punctuality."""
+    tick = floor_tick(F.col("sent_at"))
+    delay = (F.unix_micros("sent_at") - F.unix_micros(tick)) / F.lit(1_000_000.0)
+    return (ledger.withColumn("_delay", delay).withColumn("day", F.to_date(tick))
+            .groupBy("study_id", "day")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("_delay").alias("mean_delay_s"),
+                 F.max("_delay").alias("max_delay_s"),
+                 F.count(F.when(F.col("_delay") > late_seconds, 1)).alias("n_late")))

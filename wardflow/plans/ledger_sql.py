@@ -138,3 +138,11 @@ FROM (SELECT study_id, sent_at, lead(sent_at) OVER (PARTITION BY study_id ORDER
       FROM (SELECT DISTINCT study_id, sent_at FROM {LEDGER} l))
 WHERE nxt IS NOT NULL AND epoch_us(nxt) - epoch_us(sent_at) > 900000000
 """
+
+DISPATCH_LATENCY_SQL = """
+WITH l AS (SELECT study_id, make_timestamp((epoch_us(sent_at) // 300000000) * 300000000) AS tick,
+                  (epoch_us(sent_at) % 300000000) / 1e6 AS delay FROM ledger)
+SELECT study_id, CAST(tick AS DATE) AS day, count(*) AS n, avg(delay) AS mean_delay_s, max(delay) AS max_delay_s,
+       count(*) FILTER (WHERE delay > 60) AS n_late
+FROM l GROUP BY study_id, CAST(tick AS DATE)
+"""

@@ -87,17 +87,22 @@ def dispatch(rows: DataFrame, ledger_path: str, outbox_path: str, audit_path: st
 def merge_into_ledger(batch: DataFrame, ledger_path: str, exists: bool) -> None:
     """Upsert: add the batch rows whose (record_no, study_id, sent_at) is not
     yet in the ledger, one row per key.  Merging the same batch again adds
-    nothing.  Only the partitions the batch touches are read."""
+    nothing.
+
+    Only the tick partitions the batch touches are read (the semi-join on the
+    partition column prunes the others at run time) and rewritten, through a
+    staging folder so no partition is read while it is replaced.
+    """
     keys = ["record_no", "study_id", "sent_at"]
-    new = batch.groupBy(*keys).agg(F.min("payload").alias("payload"))
-    if exists:
-        spark = batch.sparkSession
-        touched = [r.k for r in new.select(tick_key(F.col("sent_at")).alias("k")).distinct().collect()]
-        current = read_ledger(spark, ledger_path).filter(F.col("tick_utc").isin(touched))
-        merged = current.drop("tick_utc").unionByName(new.join(current.select(*keys), keys, "left_anti"))
-        staged = f"{ledger_path}.__merge"
-        (merged.select(*keys, "payload", tick_key(F.col("sent_at")).alias("tick_utc"))
-         .write.mode("overwrite").partitionBy("tick_utc").parquet(staged))
-        _replace_ticks(spark.read.schema(LEDGER_STORED).parquet(staged), ledger_path)
-    else:
-        write_ledger(new, ledger_path)
+    new = batch.groupBy(*keys).agg(F.min("payload").alias("payload")).withColumn(
+        "tick_utc", tick_key(F.col("sent_at")))
+    if not exists:
+        _replace_ticks(new, ledger_path)
+        return
+    spark = batch.sparkSession
+    touched = new.select("tick_utc").distinct()
+    current = read_ledger(spark, ledger_path).join(touched, "tick_utc", "left_semi")
+    merged = current.unionByName(new.join(current.select(*keys), keys, "left_anti"))
+    staged = f"{ledger_path.rstrip('/')}_merge_staging"
+    merged.repartition("tick_utc").write.mode("overwrite").partitionBy("tick_utc").parquet(staged)
+    _replace_ticks(spark.read.schema(LEDGER_STORED).parquet(staged), ledger_path)
