@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardflow import jobs
-from wardflow.catalogue import Catalogue
 from wardflow.operators.vitals import accepted_readings, harmonised_readings, in_closed_window, pivot_vitals
 from wardflow.plans import anomaly
 from wardflow.schemas import VITAL_COLUMNS

@@ -137,3 +137,19 @@ def shift(ts: Column, delta_us: int) -> Column:
 
 def as_datetime_utc(us: int) -> datetime:
     return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=us)
+
+
+def within(df: DataFrame, lo, hi, ts: str = "ts") -> DataFrame:
+    """Rows with ``lo <= ts <= hi`` (instants or epoch microseconds).
+
+    On a table landed by UTC day (a ``day`` partition column) the matching
+    day range is added too, so whole day folders are pruned before any file
+    is opened; the instant range still reaches the Parquet row groups.
+    """
+    lo_us = lo if isinstance(lo, int) else epoch_micros(lo)
+    hi_us = hi if isinstance(hi, int) else epoch_micros(hi)
+    out = df.filter(F.col(ts).between(F.timestamp_micros(F.lit(lo_us)), F.timestamp_micros(F.lit(hi_us))))
+    if "day" in df.columns:
+        out = out.filter(F.col("day").between(F.lit(as_datetime_utc(lo_us).date()),
+                                              F.lit(as_datetime_utc(hi_us).date())))
+    return out

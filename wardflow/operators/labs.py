@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.timefns import covered_ticks, instant, minutes, shift
+from ..functions.timefns import covered_ticks, epoch_micros, instant, minutes, shift, within
 from ..schemas import LAB_COLUMN_NAMES, LAB_COLUMNS
 
 
@@ -18,8 +18,8 @@ def lab_pivot(labs: DataFrame) -> DataFrame:
 
 
 def labs_in_lookback(labs: DataFrame, as_of, lookback_minutes: int) -> DataFrame:
-    end = instant(as_of)
-    return labs.filter(F.col("ts").between(shift(end, -minutes(lookback_minutes)), end))
+    end = epoch_micros(as_of)
+    return within(labs, end - minutes(lookback_minutes), end)
 
 
 def next_sample_time(samples: DataFrame, key: str = "encounter_id", ts: str = "ts",
@@ -74,7 +74,7 @@ def latest_lab_per_tick(labs: DataFrame, first_tick, last_tick, lookback_minutes
     """
     lb = minutes(lookback_minutes)
     lo, hi = instant(first_tick), instant(last_tick)
-    samples = lab_pivot(labs.filter(F.col("ts").between(shift(lo, -lb), hi)))
+    samples = lab_pivot(within(labs, epoch_micros(first_tick) - lb, epoch_micros(last_tick)))
     return asof_per_tick(samples, first_tick, last_tick, lookback_minutes).select(
         "encounter_id", "tick", F.col("ts").alias("bloodgastime"), *LAB_COLUMN_NAMES)
 
@@ -84,7 +84,7 @@ def labs_per_tick(labs: DataFrame, first_tick, last_tick, lookback_minutes: int
     (``tick - lookback <= ts <= tick``)."""
     lb = minutes(lookback_minutes)
     lo, hi = instant(first_tick), instant(last_tick)
-    samples = lab_pivot(labs.filter(F.col("ts").between(shift(lo, -lb), hi)))
+    samples = lab_pivot(within(labs, epoch_micros(first_tick) - lb, epoch_micros(last_tick)))
     lo_c = F.greatest(F.col("ts"), lo)
     hi_c = F.least(shift(F.col("ts"), lb), hi)
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..catalogue import METRIC_COLUMN, PERCENT_METRICS, Catalogue
-from ..functions.timefns import minutes, shift
+from ..functions.timefns import epoch_micros, minutes, shift, within
 from ..schemas import VITAL_COLUMNS
 
 
@@ -94,9 +94,8 @@ def window_medians(readings: DataFrame, encounters: DataFrame, catalogue: Catalo
     to one row per stay before the (semi) join with the encounter table, which
     is safe because membership is per stay.
     """
-    r = accepted_readings(readings, catalogue).filter(
-        in_closed_window(F.col("ts"), as_of, minutes(length_minutes))
-    )
+    end = epoch_micros(as_of)
+    r = within(accepted_readings(readings, catalogue), end - minutes(length_minutes), end)
     piv = pivot_vitals(r, catalogue, ["encounter_id", "ts"])
     med = median_vitals(piv, ["encounter_id"])
     med = known_stays_only(med, encounters)

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..catalogue import Catalogue
-from ..functions.timefns import minutes
-from ..operators.vitals import (accepted_readings, harmonised_readings, in_closed_window, known_stays_only,
-                               pivot_vitals)
+from ..functions.timefns import epoch_micros, minutes, within
+from ..operators.vitals import accepted_readings, harmonised_readings, known_stays_only, pivot_vitals
 from ..schemas import VITAL_COLUMNS
 
 QUANTILE_ACCURACY = 10_000  # rank error 1e-4
@@ -25,7 +24,8 @@ def approx_window_medians(readings, encounters, catalogue: Catalogue, as_of, win
                           accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per known stay, approximate window medians (a value of the data within
     rank error 1/accuracy of the middle)."""
-    r = accepted_readings(readings, catalogue).filter(in_closed_window(F.col("ts"), as_of, minutes(window_minutes)))
+    end = epoch_micros(as_of)
+    r = within(accepted_readings(readings, catalogue), end - minutes(window_minutes), end)
     piv = pivot_vitals(r, catalogue, ["encounter_id", "ts"])
     med = piv.groupBy("encounter_id").agg(
         F.min("ts").alias("minimumtime"),

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..catalogue import Catalogue
-from ..functions.timefns import LOOKBACK_MINUTES, WINDOW_MINUTES, minutes
+from ..functions.timefns import LOOKBACK_MINUTES, WINDOW_MINUTES, epoch_micros, minutes, within
 from ..operators.enrolments import active_enrolments as _active, roster_load
 from ..operators.labs import lab_pivot as _lab_pivot
 from ..operators.joins import broadcast_if_small
 from ..operators.labs import labs_in_lookback
 from ..operators.vitals import accepted_readings as _accepted
 from ..operators.vitals import harmonised_readings as _harmonised
-from ..operators.vitals import in_closed_window, known_stays_only, pivot_vitals
+from ..operators.vitals import known_stays_only, pivot_vitals
 
 READING_COLUMNS = ["encounter_id", "ts", "label", "value"]
 
@@ -25,7 +25,8 @@ def accepted_readings(readings: DataFrame, catalogue: Catalogue) -> DataFrame:
 
 
 def window_readings(readings: DataFrame, as_of, length_minutes: int = WINDOW_MINUTES) -> DataFrame:
-    return readings.filter(in_closed_window(F.col("ts"), as_of, minutes(length_minutes))).select(*READING_COLUMNS)
+    end = epoch_micros(as_of)
+    return within(readings, end - minutes(length_minutes), end).select(*READING_COLUMNS)
 
 
 def harmonised_readings(readings: DataFrame, catalogue: Catalogue) -> DataFrame:
@@ -58,8 +59,8 @@ def readings_with_recent_labs(readings: DataFrame, labs: DataFrame, encounters:
                               lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """Each accepted windowed reading of a known stay with every sample of its
     stay from the lookback (left join; repeats multiply)."""
-    r = (_accepted(readings, catalogue).filter(in_closed_window(F.col("ts"), as_of, minutes(window_minutes)))
-         .select(*READING_COLUMNS))
+    end = epoch_micros(as_of)
+    r = within(_accepted(readings, catalogue), end - minutes(window_minutes), end).select(*READING_COLUMNS)
     r = known_stays_only(r, encounters)
     b = labs_in_lookback(labs, as_of, lookback_minutes).select(
         "encounter_id", F.col("ts").alias("lab_ts"), "site", "ph", "pco2", "hco3", "po2")

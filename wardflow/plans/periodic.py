@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..catalogue import Catalogue
-from ..functions.timefns import (LOOKBACK_MINUTES, WINDOW_MINUTES, covered_ticks, instant, local_date, minutes,
-                                 shift, tick_range, window_ticks)
+from ..functions.timefns import (LOOKBACK_MINUTES, WINDOW_MINUTES, covered_ticks, local_date, minutes, tick_range,
+                                 window_ticks, within)
 from ..operators.enrolments import enrolled_stays, roster_load
 from ..operators.feed import to_feed
 from ..operators.labs import labs_per_tick, latest_lab_per_tick
 from ..operators.ranking import latest_per_key
 from ..operators.vitals import accepted_readings, known_stays_only, median_vitals, pivot_vitals
-from ..schemas import LAB_COLUMN_NAMES, SNAPSHOT_COLUMNS, VITAL_COLUMNS
+from ..schemas import SNAPSHOT_COLUMNS, VITAL_COLUMNS
 from .snapshot import feed_order, patient_stays
 
 
@@ -35,7 +35,7 @@ def tick_medians(readings: DataFrame, encounters: DataFrame, catalogue: Catalogu
     lo, hi = tick_range(start, end)
     lo_ts, hi_ts = instant_us(lo), instant_us(hi)
     length = minutes(window_minutes)
-    r = accepted_readings(readings, catalogue).filter(F.col("ts").between(shift(lo_ts, -length), hi_ts))
+    r = within(accepted_readings(readings, catalogue), lo - length, hi)
     r = r.withColumn("tick", F.explode(window_ticks(F.col("ts"), length))).filter(
         F.col("tick").between(lo_ts, hi_ts))
     if prepartition:

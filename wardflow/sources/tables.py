@@ -5,14 +5,24 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ..catalogue import Catalogue
 from ..schemas import SOURCE_SCHEMAS
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with the table's declared schema (no inference)."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, landed: bool = False) -> DataFrame:
+    """Read a source table with its declared schema (no inference).
+
+    A plain table is ``<folder>/<name>.parquet``.  A landed table is the
+    loaders' output, ``<folder>/<name>/day=.../``: it carries the ``day``
+    partition column, which time filters use to prune whole days.
+    """
+    base = folder.rstrip("/")
+    if landed:
+        schema = T.StructType([*SOURCE_SCHEMAS[name].fields, T.StructField("day", T.DateType())])
+        return spark.read.schema(schema).parquet(f"{base}/{name}")
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{base}/{name}.parquet")
 
 
 @dataclass
@@ -25,10 +35,11 @@ class ClinicalTables:
 
     spark: SparkSession
     folder: str
+    landed: tuple = ()
     _catalogue: Catalogue | None = field(default=None, repr=False)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        return read_table(self.spark, self.folder, name, landed=name in self.landed)
 
     @property
     def readings(self) -> DataFrame:
@@ -65,5 +76,6 @@ class ClinicalTables:
         return self._catalogue
 
 
-def load_tables(spark: SparkSession, folder: str) -> ClinicalTables:
-    return ClinicalTables(spark, folder)
+def load_tables(spark: SparkSession, folder: str, landed: tuple = ()) -> ClinicalTables:
+    """Tables of ``folder``; ``landed`` names those stored by day by the loaders."""
+    return ClinicalTables(spark, folder, tuple(landed))
