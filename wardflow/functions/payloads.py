@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schemas import FEED_COLUMNS, FEED_FIELDS, FEED_RECORD_JSON
+from ..schemas import FEED_FIELDS, FEED_RECORD_JSON
 
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
@@ -65,6 +65,3 @@ def unparseable_payloads(ledger: DataFrame) -> DataFrame:
     """Ledger rows whose payload is not a JSON array of records."""
     return ledger.filter(parsed_records(F.col("payload")).isNull())
 
-
-__all__ = ["FEED_COLUMNS", "decode_payloads", "encode_record", "encode_records", "record_struct",
-           "unparseable_payloads"]

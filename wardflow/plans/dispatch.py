@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..catalogue import Catalogue
 from ..functions.payloads import encode_record
 from ..functions.timefns import TICK_US, as_datetime_utc, epoch_micros, instant, tick_range
-from ..sinks.dispatch import TICK_KEY_FORMAT, dispatch, read_ledger
+from ..sinks.dispatch import dispatch, read_ledger, tick_key_of
 from .periodic import periodic_feed
 from .snapshot import study_feed
 
@@ -21,12 +21,8 @@ from .snapshot import study_feed
 TICKS_PER_STEP = 288
 
 
-def _key(us: int) -> str:
-    return as_datetime_utc(us).strftime("%Y%m%d_%H%M")
-
-
 def _tick_keys(first_us: int, last_us: int) -> list[str]:
-    return [_key(u) for u in range(first_us, last_us + 1, TICK_US)]
+    return [tick_key_of(u) for u in range(first_us, last_us + 1, TICK_US)]
 
 
 def payload_rows(feed: DataFrame, sent_at) -> DataFrame:
@@ -40,7 +36,7 @@ def feed_dispatch(readings, labs, encounters, roster_text, catalogue: Catalogue,
     """Run one feed tick: records, payloads, ledger, outbox and audit."""
     feed = study_feed(readings, labs, encounters, roster_text, catalogue, tick)
     us = epoch_micros(tick)
-    return dispatch(payload_rows(feed, instant(tick)), ledger_path, outbox_path, audit_path, [_key(us)])
+    return dispatch(payload_rows(feed, instant(tick)), ledger_path, outbox_path, audit_path, [tick_key_of(us)])
 
 
 def progress_path(ledger_path: str) -> str:
@@ -116,5 +112,3 @@ def _empty_ledger(spark: SparkSession) -> DataFrame:
 
     return spark.createDataFrame([], LEDGER)
 
-
-__all__ = ["TICK_KEY_FORMAT", "feed_backfill", "feed_catch_up", "feed_dispatch", "payload_rows"]

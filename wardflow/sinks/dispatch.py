@@ -17,7 +17,9 @@ from pyspark.sql import types as T
 from ..functions.timefns import floor_tick, local_time
 from ..schemas import LEDGER
 
+# Partition value of a tick, as a Spark pattern and as the same text built in Python.
 TICK_KEY_FORMAT = "yyyyMMdd'_'HHmm"
+TICK_KEY_STRFTIME = "%Y%m%d_%H%M"
 AUDIT_TEMPLATE = "%s avec StudyID %s a envoyé un JSON le %s"
 
 LEDGER_STORED = T.StructType([*LEDGER.fields, T.StructField("tick_utc", T.StringType())])
@@ -35,6 +37,13 @@ def tick_key(ts: Column) -> Column:
     return F.date_format(floor_tick(ts), TICK_KEY_FORMAT)
 
 
+def tick_key_of(tick_us: int) -> str:
+    """Partition value of the tick at ``tick_us`` epoch microseconds."""
+    from ..functions.timefns import as_datetime_utc
+
+    return as_datetime_utc(tick_us).strftime(TICK_KEY_STRFTIME)
+
+
 def _replace_ticks(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     # One task per tick partition: one file per tick rather than one per task.
     (df.repartition("tick_utc").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

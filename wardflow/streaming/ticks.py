@@ -157,7 +157,7 @@ def stream_feed(spark: SparkSession, source: str, run: StreamRun, delay_minutes:
     to the outbox and ledger (by tick) and to the stream's output."""
     from ..plans.dispatch import payload_rows
     from ..plans.periodic import feed_from_medians
-    from ..sinks.dispatch import dispatch
+    from ..sinks.dispatch import dispatch, tick_key_of
     from ..sources.tables import load_tables
 
     catalogue = load_tables(spark, source).catalogue
@@ -168,7 +168,7 @@ def stream_feed(spark: SparkSession, source: str, run: StreamRun, delay_minutes:
         feed = feed_from_medians(med, t.labs, t.encounters, t.roster, _dt(first), _dt(last))
         write_batch(feed, run.out("feed"), batch_id)
         written = read_batches(spark, f"{run.out('feed')}/batch_id={batch_id}")
-        keys = [_dt(u).strftime("%Y%m%d_%H%M") for u in range(first, last + 1, TICK_US)]
+        keys = [tick_key_of(u) for u in range(first, last + 1, TICK_US)]
         dispatch(payload_rows(written, F.col("tick")), run.out("ledger"), run.out("outbox"), run.out("audit"), keys)
 
     readings = stream_table(spark, source, "readings", max_files_per_trigger)
