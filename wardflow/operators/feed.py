@@ -43,3 +43,17 @@ def feed_columns(study: Column) -> list[Column]:
 
 def to_feed(snapshot: DataFrame, study: Column, leading: list[Column] = (), trailing: list[Column] = ()) -> DataFrame:
     return snapshot.select(*leading, *feed_columns(study), *trailing)
+
+
+def sort_records(df: DataFrame) -> DataFrame:
+    """Study ascending, gas time descending with nulls last: the order in which
+    records are reviewed (only for presentation; top-1 uses a window)."""
+    return df.orderBy(F.col("studyID").asc_nulls_last(), F.col("BloodGasTime").desc_nulls_last())
+
+
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """Union by column name; a column missing from one side becomes null."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d, allowMissingColumns=True)
+    return out

@@ -115,3 +115,17 @@ def merge_into_ledger(batch: DataFrame, ledger_path: str, exists: bool) -> None:
     staged = f"{ledger_path.rstrip('/')}_merge_staging"
     merged.repartition("tick_utc").write.mode("overwrite").partitionBy("tick_utc").parquet(staged)
     _replace_ticks(spark.read.schema(LEDGER_STORED).parquet(staged), ledger_path)
+
+
+def deliver(outbox: DataFrame, send) -> None:
+    """Hand each outbox entry to a caller-supplied sender, from the executors.
+
+    ``send(study_id, tick, payload)`` is called once per entry; it must be
+    idempotent for a (study_id, tick) pair, since a retried task sends its
+    entries again.  The patient's record number is never passed.
+    """
+    def per_partition(rows):
+        for r in rows:
+            send(r.study_id, r.tick, r.payload)
+
+    outbox.select("study_id", "tick", "payload").foreachPartition(per_partition)

@@ -79,3 +79,15 @@ class ClinicalTables:
 def load_tables(spark: SparkSession, folder: str, landed: tuple = ()) -> ClinicalTables:
     """Tables of ``folder``; ``landed`` names those stored by day by the loaders."""
     return ClinicalTables(spark, folder, tuple(landed))
+
+
+def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The enrolment roster as typed into a spreadsheet and saved as CSV with a
+    header (patient number, study pseudonym, start, end).
+
+    Every field is read as text under a declared schema, so record numbers
+    keep their leading zeros; parsing and validation are the loader's job.
+    A missing file is an error, as the roster is read afresh on every run.
+    """
+    return (spark.read.schema(SOURCE_SCHEMAS["roster"]).option("header", True).option("mode", "PERMISSIVE")
+            .option("enforceSchema", True).csv(path))
