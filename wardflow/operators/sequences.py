@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_US = 86_400_000_000
+HOUR_US = 3_600_000_000
 
 
 def previous_in_sequence(df: DataFrame, keys: list[str], ts: str, value: str,

@@ -10,7 +10,7 @@ from ..catalogue import VENTILATOR_METRICS, Catalogue
 from ..functions.timefns import LOOKBACK_MINUTES, instant, local_date, minutes, whole_minutes_between
 from ..operators.joins import broadcast_if_small
 from ..operators.enrolments import active_enrolments, roster_load
-from ..operators.sequences import bucket_extents, merged_periods, periods_from_extents, previous_in_sequence
+from ..operators.sequences import HOUR_US, bucket_extents, merged_periods, periods_from_extents, previous_in_sequence
 from ..operators.vitals import accepted_readings, known_stays_only, pivot_vitals
 from ..schemas import VITAL_COLUMNS
 from .snapshot import encounter_snapshot, feed_order
@@ -77,7 +77,7 @@ def setting_changes(readings, catalogue: Catalogue) -> DataFrame:
     """Each change of a ventilator setting per stay (NaN equals NaN)."""
     piv = pivot_vitals(accepted_readings(readings, catalogue), catalogue, ["encounter_id", "ts"])
     long = _unpivot(piv, ["encounter_id", "ts"], SETTINGS, "setting").filter(F.col("value").isNotNull())
-    seq = previous_in_sequence(long, ["encounter_id", "setting"], "ts", "value")
+    seq = previous_in_sequence(long, ["encounter_id", "setting"], "ts", "value", bucket_us=HOUR_US)
     return (seq.filter(F.col("prev_value").isNotNull() & ~F.col("prev_value").eqNullSafe(F.col("value")))
             .select("encounter_id", "setting", "ts", "prev_value", F.col("value").alias("new_value")))
 
