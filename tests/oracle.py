@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections import Counter
 import math
 import os
 
@@ -70,8 +71,9 @@ def assert_same(sdf, folder: str, sql: str) -> int:
     d_cols, d_rows = duck_rows(folder, sql)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
     if s_rows != d_rows:
-        only_s = [r for r in s_rows if r not in d_rows][:5]
-        only_d = [r for r in d_rows if r not in s_rows][:5]
+        s_count, d_count = Counter(s_rows), Counter(d_rows)
+        only_s = list((s_count - d_count).elements())[:5]
+        only_d = list((d_count - s_count).elements())[:5]
         raise AssertionError(
             f"{len(s_rows)} spark rows vs {len(d_rows)} sql rows\nonly spark: {only_s}\nonly sql: {only_d}")
     return len(s_rows)

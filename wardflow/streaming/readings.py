@@ -20,32 +20,39 @@ DEFAULT_DUPLICATE_HORIZON = "2 days"
 def stream_readings_load(spark: SparkSession, source: str, run: StreamRun,
                          duplicate_horizon: str = DEFAULT_DUPLICATE_HORIZON,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Land readings by UTC day as they arrive; a re-sent copy lands once.
-
-    De-duplication keeps one state entry per reading key until the event-time
-    watermark (``ts`` minus ``duplicate_horizon``) passes it, so state stays
-    bounded.  Keyless rows are quarantined in the same micro-batch.  Both
-    outputs are written per batch id and replaced on replay.
+    """Land readings by UTC day as they arrive; re-sent copies collapse to one
+    row per (encounter_id, ts, label, value) with the earliest ``stored_at``.
+
+    Keyed streaming state holds the earliest ``stored_at`` per reading key;
+    each micro-batch writes the keys it changed, under its batch id, and the
+    landed table is the earliest row per key over those writes, so the result
+    does not depend on arrival order or batch boundaries.  The event-time
+    watermark (``ts`` minus ``duplicate_horizon``) bounds the state; a copy
+    arriving after its key left the state only rewrites the same key.
+    Keyless rows are quarantined.  Batch folders are replaced on replay.
     """
     readings = stream_table(spark, source, "readings", max_files_per_trigger)
     keyed = readings.filter(F.col("encounter_id").isNotNull() & F.col("ts").isNotNull())
-    landed = (keyed.withWatermark("ts", duplicate_horizon).dropDuplicatesWithinWatermark(READING_KEY)
-              .withColumn("day", utc_date(F.col("ts"))))
+    earliest = (keyed.withWatermark("ts", duplicate_horizon).groupBy(*READING_KEY)
+                .agg(F.min("stored_at").alias("stored_at")))
     bad = readings.filter(F.col("encounter_id").isNull() | F.col("ts").isNull())
 
     def land(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, run.out("readings"), batch_id, partition_by=["day"])
+        write_batch(df.withColumn("day", utc_date(F.col("ts"))), run.out("readings"), batch_id,
+                    partition_by=["day"])
 
     def quarantine(df: DataFrame, batch_id: int) -> None:
         write_batch(df, run.out("quarantine"), batch_id)
 
-    run_to_end(landed.writeStream.option("checkpointLocation", f"{run.checkpoint}/landed").foreachBatch(land))
+    run_to_end(earliest.writeStream.outputMode("update").option("checkpointLocation", f"{run.checkpoint}/landed")
+               .foreachBatch(land))
     run_to_end(bad.writeStream.option("checkpointLocation", f"{run.checkpoint}/quarantine").foreachBatch(quarantine))
     out = read_batches(spark, run.out("readings"))
     if out is None:
         return spark.createDataFrame([], "encounter_id bigint, ts timestamp, label string, value double, "
                                          "stored_at timestamp, day date")
-    return out.select("encounter_id", "ts", "label", "value", "stored_at", "day")
+    return (out.groupBy(*READING_KEY).agg(F.min("stored_at").alias("stored_at"))
+            .withColumn("day", utc_date(F.col("ts"))))
 
 
 def _partial_counts(spark: SparkSession, stream: DataFrame, run: StreamRun, name: str, keys: list[str],
