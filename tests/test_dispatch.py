@@ -49,3 +49,15 @@ def test_catch_up_dispatches_only_missing_ticks(spark, sf001):
     last = jobs._tables(spark, sf001).ledger.agg(F.max("sent_at")).first()[0]
     assert new.filter(F.col("sent_at") <= last).count() == 0
     assert new.count() > 0
+
+
+def test_outbox_rewrite_replaces_ticks(spark, sf001):
+    from wardflow.sinks.dispatch import write_outbox
+
+    path = tempfile.mkdtemp(prefix="outbox-") + "/outbox"
+    ledger = jobs._tables(spark, sf001).ledger
+    write_outbox(ledger, path)
+    first = read_outbox(spark, path).count()
+    write_outbox(ledger, path)
+    assert read_outbox(spark, path).count() == first
+    assert first == ledger.select("study_id", "sent_at", "payload").distinct().count()

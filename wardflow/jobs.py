@@ -240,14 +240,14 @@ def payload_decode(spark: SparkSession, source: str) -> DataFrame:
 
 
 def outbox_write(spark: SparkSession, source: str) -> DataFrame:
-    """Write ledger rows to the outbox by tick and read back what it holds."""
+    """Write ledger rows to the outbox by tick (replacing those ticks) and read
+    back what it holds."""
     from .session import work_dir
     from .sinks.dispatch import read_outbox, write_outbox
 
     t = _tables(spark, source)
     path = f"{work_dir(spark, 'outbox_write')}/outbox"
     write_outbox(t.ledger, path)
-    write_outbox(t.ledger, path)
     return read_outbox(spark, path).select("study_id", "tick", "payload")
 
 
