@@ -36,11 +36,6 @@ def encode_record(row_struct: Column | None = None) -> Column:
     return F.to_json(F.array(row_struct if row_struct is not None else record_struct()), JSON_OPTIONS)
 
 
-def encode_records(records: Column) -> Column:
-    """A JSON array of several records (an array of feed structs)."""
-    return F.to_json(records, JSON_OPTIONS)
-
-
 def parsed_records(payload: Column) -> Column:
     """Array of feed structs with times still as text; null when the payload
     is not a JSON array."""
@@ -64,4 +59,3 @@ def decode_payloads(ledger: DataFrame, keep: list[str] = ("record_no", "study_id
 def unparseable_payloads(ledger: DataFrame) -> DataFrame:
     """Ledger rows whose payload is not a JSON array of records."""
     return ledger.filter(parsed_records(F.col("payload")).isNull())
-
