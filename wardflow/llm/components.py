@@ -14,26 +14,29 @@ from wardflow.llm.common import written
 LINKS = "a long, b long"
 
 
+def roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some links and, for each, the smallest that the links lead to."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[:len(a)], ends[len(a):]
+    root = np.arange(len(nodes))
+    while True:
+        low = np.minimum(root[a], root[b])
+        new = root.copy()
+        for end in (a, b):
+            np.minimum.at(new, root[end], low)
+        while (new[new] != new).any():
+            new = new[new]
+        if (new == root).all():
+            return nodes, nodes[root]
+        root = new
+
+
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links of one batch as stars around each component's smallest member."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        nodes, ends = np.unique(np.concatenate([c.to_numpy() for c in batch.columns]), return_inverse=True)
-        a, b = ends[:batch.num_rows], ends[batch.num_rows:]
-        root = np.arange(len(nodes))
-        while True:
-            low = np.minimum(root[a], root[b])
-            new = root.copy()
-            for end in (a, b):
-                np.minimum.at(new, root[end], low)
-            while (new[new] != new).any():
-                new = new[new]
-            if (new == root).all():
-                break
-            root = new
-        moved = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[root[moved]])], ["a", "b"])
+        nodes, root = roots(*(c.to_numpy() for c in batch.columns))
+        moved = nodes != root
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(root[moved])], ["a", "b"])
 
 
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
