@@ -13,8 +13,8 @@ _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8
 _TURN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word, A-Z lower-cased, and each text's bounds among them."""
+def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes with A-Z lower-cased, each word's start and end, and each text's bounds among the words."""
     solid = np.zeros(len(data) + 2, bool)
     solid[1:-1] = ~_GAP[data]
     starts = solid[1:-1] & ~solid[:-2]
@@ -25,12 +25,13 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     cut = bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(data))]
     cut = np.unique(cut[solid[1:-1][cut] & solid[1:-1][cut - 1]])  # texts that meet without white space
     ends = np.sort(np.concatenate([ends, cut])) if len(cut) else ends
-    return span_hashes(_LOWER[data], starts, ends), np.searchsorted(starts, bounds)
+    return _LOWER[data], starts, ends, np.searchsorted(starts, bounds)
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, n: int) -> Iterator[np.ndarray]:
     """Each text's distinct n-grams, sorted.  Fewer words count as one n-gram."""
-    words, at = word_hashes(data, bounds)
+    data, starts, ends, at = word_spans(data, bounds)
+    words = span_hashes(data, starts, ends)
     rolled = words
     parts = [words]
     for k in range(1, n):
