@@ -161,7 +161,7 @@ class _Join:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """Add-on columns per document: doc_id, n_shingles, component_id.
+    """Per document: doc_id, n_shingles, component_id.
 
     Documents link when ``percent`` of their joint n-grams are common to both;
     ``component_id`` is the smallest doc_id that links lead to.  Texts without
@@ -188,3 +188,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, n: int = 5, percent: i
     smallest = owned.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     named = owned.join(smallest, "component").select("set_id", "component_id")
     return found.join(named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def keep_one(spark: SparkSession, docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """The documents that name their component, and those without words.
+
+    Of rows with the same id and text one stays.
+    """
+    first = near_duplicates(spark, docs, n, percent).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
+    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "text"])
