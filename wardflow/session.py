@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -30,7 +29,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not master.startswith("local[") and master != "local":
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
         )
@@ -49,6 +48,4 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     base = f"{checkpoint_root(spark)}/wardflow/{name}"
     if fresh:
         base = f"{base}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in base:
-        os.makedirs(base, exist_ok=True)
     return base
