@@ -38,6 +38,16 @@ def words(text: str | Column) -> Column:
     return F.filter(parts, lambda w: w != "")
 
 
+def settled(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same rows, with ``columns`` computed before any later filter.
+
+    A filter on an array expression would otherwise be moved below it and
+    evaluate its parts anew for every element.
+    """
+    rest = [c for c in df.columns if c not in columns]
+    return df.select(*(F.col(f"`{c}`") for c in rest), F.inline(F.array(F.struct(*columns))))
+
+
 def hash_range(column: str) -> Column:
     """The range, of ``RANGES`` equal ones, in which a signed 64-bit hash lies."""
     return F.shiftright(F.col(column), 52) + RANGES // 2

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import RANGES, WORD_GAP, hash_range, total_before, written
+from wardflow.llm.common import RANGES, WORD_GAP, hash_range, settled, total_before, written
 
 #: A document: repeated rows with the same id and text are one.
 KEY = ["_doc", "_text"]
@@ -87,6 +87,6 @@ def delete_repeats(spark: SparkSession, docs: DataFrame, min_lines: int = 4, min
     lines = joined.withColumn("_lines", F.split("text", "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_deleted")
     text = F.when(F.col("_deleted").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n"))
-    return (lines.withColumns({"text": text, "n_lines": F.coalesce(F.size("_lines"), F.lit(0)).cast("long"),
-                               "n_deleted": F.coalesce(F.size("_deleted"), F.lit(0)).cast("long")})
-            .select(*rows.drop(*KEY).columns, "n_lines", "n_deleted"))
+    cut = lines.withColumns({"text": text, "n_lines": F.coalesce(F.size("_lines"), F.lit(0)).cast("long"),
+                             "n_deleted": F.coalesce(F.size("_deleted"), F.lit(0)).cast("long")})
+    return settled(cut.drop(*KEY, "_lines", "_deleted"), ["text", "n_lines", "n_deleted"]).select(*rows.drop(*KEY).columns, "n_lines", "n_deleted")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import WORD_GAP, words
+from wardflow.llm.common import WORD_GAP, settled, words
 
 #: Frequent function words of English, French, Spanish and German.
 STOP_WORDS = (
@@ -24,6 +24,7 @@ STOP_WORDS = (
 
 _ANY_CASE = [form for w in STOP_WORDS for form in {w, w.capitalize(), w.upper()}]
 
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_text_lines", "n_dup_lines", "n_stop_words", "n_repeat_words")
 WINDOW = 8  # words in a repeated passage
 
 
@@ -76,7 +77,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     covered = F.aggregate(
         starts, F.struct(F.lit(0).alias("n"), F.lit(-WINDOW).alias("last")),
         lambda a, i: F.struct((a["n"] + F.least(F.lit(WINDOW), i - a["last"])).alias("n"), i.alias("last")), lambda a: a["n"])
-    return d.withColumn("n_repeat_words", covered.cast("long")).drop("_sorted")
+    return settled(d.withColumn("n_repeat_words", covered.cast("long")).drop("_sorted"), STATISTICS)
 
 
 def passes(rules: Sequence[Rule] = RULES) -> Column:
