@@ -65,6 +65,8 @@ def total_before(df: DataFrame, keys: Sequence[str], spread: Column, order: Sequ
     before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(*(F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)), F.col("_range").alias("_at"),
                            F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_start"))
+    # Otherwise the join would adopt these rows' partitioning, by key alone.
+    starts = starts.repartition(*(f"_k{i}" for i in range(len(keys))), "_at")
     same = F.col("_range") == F.col("_at")
     for i, k in enumerate(keys):
         same &= F.col(k).eqNullSafe(F.col(f"_k{i}"))
