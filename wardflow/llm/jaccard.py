@@ -21,12 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from wardflow.llm.common import mixed, text_blocks, written
+from wardflow.llm.common import mixed, ragged, text_blocks, written
 from wardflow.llm.components import components
 from wardflow.llm.shingles import shingle_sets
 
 FREQUENT = 0.001  # share of the documents from which an n-gram is ordered by frequency
 SIGNATURE = 512  # bits
+BUCKETS = 1024  # of n-grams, by hash; tasks get whole buckets
+
+POSTING = np.dtype([("shingle", "<u8"), ("set", "<i8"), ("place", "<i4")])
 
 
 def frequent_shingles(docs: DataFrame, n: int) -> DataFrame:
@@ -80,6 +83,38 @@ def prefixes(docs: DataFrame, n: int, percent: int, frequent: tuple[np.ndarray,
         take, "doc_id long, n_shingles long, set_id long, signature binary, head array<long>")
 
 
+def repeated_postings(found: DataFrame) -> DataFrame:
+    """(shingle, set_id, place) of the n-grams that begin several different sets."""
+
+    def unique(rows: np.ndarray) -> np.ndarray:
+        rows = rows[np.lexsort((rows["set"], rows["shingle"]))]
+        return rows[np.append(True, (rows["shingle"][1:] != rows["shingle"][:-1]) | (rows["set"][1:] != rows["set"][:-1]))] if len(rows) else rows
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            heads = batch.column(1)
+            counts = np.diff(heads.offsets.to_numpy())
+            rows = np.empty(int(counts.sum()), POSTING)
+            rows["shingle"] = heads.flatten().to_numpy().view(np.uint64)
+            rows["set"] = np.repeat(batch.column(0).to_numpy(), counts)
+            rows["place"] = ragged(np.zeros(len(counts), np.int64), counts)
+            rows = unique(rows)
+            bucket = (mixed(rows["shingle"]) % np.uint64(BUCKETS)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            rows, cuts = rows[order], np.searchsorted(bucket[order], np.arange(BUCKETS + 1))
+            full = np.flatnonzero(np.diff(cuts))
+            yield pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), pa.array([rows[cuts[k]:cuts[k + 1]].tobytes() for k in full.tolist()], pa.binary())], ["bucket", "rows"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = unique(np.frombuffer(b"".join(b for batch in batches for b in batch.column(1).to_pylist()), POSTING))
+        same = np.append(False, rows["shingle"][1:] == rows["shingle"][:-1]) if len(rows) else np.zeros(0, bool)
+        rows = rows[same | np.append(same[1:], False)[:len(rows)]]
+        yield pa.RecordBatch.from_arrays([pa.array(rows["shingle"].view(np.int64)), pa.array(rows["set"]), pa.array(rows["place"])], ["shingle", "set_id", "place"])
+
+    return (found.where("set_id is not null").select("set_id", "head").mapInArrow(deal, "bucket int, rows binary")
+            .repartition("bucket").mapInArrow(meet, "shingle long, set_id long, place int"))
+
+
 def whole_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     """(set_id, shingles) of the documents in ``wanted`` (doc_id, set_id)."""
 
@@ -171,15 +206,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, n: int = 5, percent: i
     counts = frequent_shingles(docs, n).orderBy("n", "shingle").select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(counts)
     found = written(spark, prefixes(docs, n, percent, (counts[order], order)), "prefixes")
-    owners = found.where("set_id is not null").groupBy("set_id").agg(
+    owners = found.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_doc"), F.min("n_shingles").alias("n"))
-    heads = found.where("set_id is not null and doc_id is not null").join(owners, "set_id").where("doc_id = first_doc").dropDuplicates(["set_id"])
-    postings = heads.select("set_id", "first_doc", "n", F.posexplode("head").alias("place", "shingle"))
-    twice = postings.groupBy("shingle").count().where("count > 1").select("shingle")
-    postings = written(spark, postings.join(twice, "shingle"), "postings")
+    postings = written(spark, repeated_postings(found).join(owners, "set_id"), "postings")
     met = postings.select(F.col("first_doc").alias("doc_id"), "set_id").distinct()
     sets = written(spark, whole_sets(docs, met, n).dropDuplicates(["set_id"]), "sets")
-    signs = heads.select("set_id", "signature")
+    signs = found.where("set_id is not null").groupBy("set_id").agg(F.min("signature").alias("signature"))
     join = _Join(spark, percent, postings, signs, sets)
     join.with_pivots()
     join.across()

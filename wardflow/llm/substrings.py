@@ -25,11 +25,13 @@ from wardflow.llm.common import mixed, ragged, span_hashes, text_blocks, written
 ANCHOR = 24  # bytes
 BUCKETS = 1024  # by hash; tasks get whole buckets
 NO_ID = -(1 << 63)  # stands for a null document id
-SETTLED = -1  # the bucket of spans that are known to be later copies
 
 #: Starts ``first`` to ``last`` of a document, and what they are compared by.
 RUN = np.dtype([("key", "<u8"), ("all", "<u8"), ("doc", "<i8"), ("first", "<i4"), ("last", "<i4")])
 
+#: One start, compared by its string alone.
+START = np.dtype([("key", "<u8"), ("doc", "<i8"), ("first", "<i4")])
+
 
 def anchors(data: np.ndarray, bounds: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(anchor, first, last): the runs of starts whose strings share an anchor.
@@ -53,37 +55,43 @@ def anchors(data: np.ndarray, bounds: np.ndarray, least: int) -> tuple[np.ndarra
 
 
 def _order(runs: np.ndarray) -> np.ndarray:
-    return runs[np.lexsort((runs["first"], runs["doc"], runs["all"], runs["key"]))]
+    return runs[np.lexsort([runs[k] for k in ("first", "doc", "all", "key") if k in runs.dtype.names])]
 
 
 def later(runs: np.ndarray) -> np.ndarray:
     """Of ordered runs, which equal one at an earlier place."""
-    same = np.append(False, (runs["all"][1:] == runs["all"][:-1]) & (runs["key"][1:] == runs["key"][:-1]))
+    same = np.append(False, runs["key"][1:] == runs["key"][:-1])
+    if "all" in runs.dtype.names:
+        same[1:] &= runs["all"][1:] == runs["all"][:-1]
     begin = np.maximum.accumulate(np.where(same, 0, np.arange(len(runs))))
     return (runs["doc"] != runs["doc"][begin]) | (runs["first"] != runs["first"][begin])
 
 
-def dealt(runs: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """Runs by bucket.  Of equal ones only the first is passed on; the others are settled."""
+def dealt(runs: np.ndarray) -> Iterator[tuple[int, bool, bytes]]:
+    """(bucket, settled, runs).  Of equal runs only the first is still to be compared;
+    the others are settled as copies and go along with any bucket."""
     runs = _order(runs)
     copy = later(runs)
-    yield SETTLED, runs[copy].tobytes()
+    if copy.any():
+        yield int(runs["key"][0] % np.uint64(BUCKETS)), True, runs[copy].tobytes()
     runs = runs[~copy]
     bucket = (mixed(runs["key"]) % np.uint64(BUCKETS)).astype(np.int64)
     runs = runs[np.argsort(bucket, kind="stable")]
     cuts = np.searchsorted(np.sort(bucket), np.arange(BUCKETS + 1))
     for k in np.flatnonzero(np.diff(cuts)).tolist():
-        yield k, runs[cuts[k]:cuts[k + 1]].tobytes()
+        yield k, False, runs[cuts[k]:cuts[k + 1]].tobytes()
 
 
-def _rows(found: list[tuple[int, bytes]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int32()), pa.array([b for _, b in found], pa.binary())], ["bucket", "runs"])
+def _rows(found: list[tuple[int, bool, bytes]]) -> pa.RecordBatch:
+    buckets, settled, runs = zip(*found, strict=True) if found else ((), (), ())
+    return pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), pa.array(settled, pa.bool_()), pa.array(runs, pa.binary())], ["bucket", "settled", "runs"])
 
 
-def _spans(runs: np.ndarray, copy: np.ndarray, least: int) -> pa.RecordBatch:
-    """Later copies as (doc, start, end) and other runs, still open, with end null."""
+def _spans(runs: np.ndarray, copy: np.ndarray) -> pa.RecordBatch:
+    """Runs as rows, with whether they are later copies."""
+    last = runs["last" if "last" in runs.dtype.names else "first"]
     return pa.RecordBatch.from_arrays(
-        [pa.array(runs["doc"]), pa.array(runs["first"].astype(np.int64)), pa.array(runs["last"].astype(np.int64)), pa.array(copy)], ["doc", "first", "last", "copy"])
+        [pa.array(runs["doc"]), pa.array(runs["first"].astype(np.int64)), pa.array(last.astype(np.int64)), pa.array(copy)], ["doc", "first", "last", "copy"])
 
 
 def anchored(docs: DataFrame, least: int) -> DataFrame:
@@ -102,7 +110,7 @@ def anchored(docs: DataFrame, least: int) -> DataFrame:
             if held:
                 yield _rows(list(dealt(np.concatenate(held))))
 
-    return docs.mapInArrow(find, "bucket int, runs binary")
+    return docs.mapInArrow(find, "bucket int, settled boolean, runs binary")
 
 
 def strings(docs: DataFrame, least: int) -> DataFrame:
@@ -120,43 +128,42 @@ def strings(docs: DataFrame, least: int) -> DataFrame:
                 start = ragged(a, b - a + 1)
                 inside = bounds[row] + start + least <= bounds[row + 1]
                 row, start = row[inside], start[inside]
-                runs = np.zeros(len(start), RUN)
+                runs = np.empty(len(start), START)
                 runs["key"] = span_hashes(data, bounds[row] + start, bounds[row] + start + least)
-                runs["doc"], runs["first"], runs["last"] = names[first + row], start, start
+                runs["doc"], runs["first"] = names[first + row], start
                 yield _rows(list(dealt(runs)))
 
-    return docs.mapInArrow(find, "bucket int, runs binary")
+    return docs.mapInArrow(find, "bucket int, settled boolean, runs binary")
 
 
-def decided(found: DataFrame, least: int, whole: bool) -> DataFrame:
+def decided(found: DataFrame, kind: np.dtype) -> DataFrame:
     """Compare the runs of each bucket: (doc, first, last, copy).
 
-    With ``whole``, runs that share an anchor but aren't equal come back as open.
+    Of kind RUN, those that share an anchor but aren't equal come back as open.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b.as_py() for batch in batches for b in batch.column(1)]
-        runs = _order(np.frombuffer(b"".join(held), RUN))
+        held = []
+        for batch in batches:
+            for settled, b in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                if settled:
+                    runs = np.frombuffer(b, kind)
+                    yield _spans(runs, np.ones(len(runs), bool))
+                else:
+                    held.append(b)
+        runs = _order(np.frombuffer(b"".join(held), kind))
         if not len(runs):
             return
         copy = later(runs)
-        if whole:
+        if kind == RUN:
             group = np.cumsum(np.append(False, runs["key"][1:] != runs["key"][:-1]))
             kinds = np.bincount(group, ~copy)
             chosen = copy | (kinds[group] > 1)
         else:
             chosen = copy
-        yield _spans(runs[chosen], copy[chosen], least)
-
-    def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for b in batch.column(1):
-                runs = np.frombuffer(b.as_py(), RUN)
-                yield _spans(runs, np.ones(len(runs), bool), least)
+        yield _spans(runs[chosen], copy[chosen])
 
-    schema = "doc long, first long, last long, copy boolean"
-    known = found.where(F.col("bucket") == SETTLED).mapInArrow(settled, schema)
-    return found.where(F.col("bucket") != SETTLED).repartition("bucket").mapInArrow(compare, schema).union(known)
+    return found.repartition("bucket").mapInArrow(compare, "doc long, first long, last long, copy boolean")
 
 
 def per_document(runs: DataFrame) -> DataFrame:
@@ -173,10 +180,11 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, least: int = 100) -> Da
     doc_id count as one document: a string removed from one goes from all.
     """
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
-    first = written(spark, decided(written(spark, anchored(texts, least), "anchors"), least, True), "runs")
+    first = written(spark, decided(anchored(texts, least), RUN), "runs")
+    # The texts are shuffled once: both joins below are part of one query and need them alike.
     open_runs = per_document(first.where("not copy"))
-    second = written(spark, strings(texts.join(open_runs, "doc").select("doc", "text", "runs"), least), "strings")
-    copies = first.where("copy").union(decided(second, least, False).where("copy"))
+    second = decided(strings(texts.join(open_runs, "doc").select("doc", "text", "runs"), least), START)
+    copies = first.where("copy").union(second.where("copy"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
