@@ -52,6 +52,12 @@ def frequent_shingles(docs: DataFrame, n: int) -> DataFrame:
             .where(F.col("n") >= max(2, FREQUENT * total)))
 
 
+def identity(shingles: np.ndarray) -> int:
+    """A set's number, the same for equal sets."""
+    total = mixed(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))
+    return int(mixed(np.array([total], np.uint64)).view(np.int64)[0])
+
+
 def prefixes(docs: DataFrame, n: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """Per document: size and identity of its set, a signature and the first n-grams in order.
 
@@ -68,7 +74,7 @@ def prefixes(docs: DataFrame, n: int, percent: int, frequent: tuple[np.ndarray,
                 sizes, sets, signs, heads = [], [], [], []
                 for s in shingle_sets(data, bounds, n):
                     sizes.append(len(s))
-                    sets.append(int(mixed(np.array([mixed(s).sum(dtype=np.uint64) + np.uint64(len(s))]))[0].view(np.int64)) if len(s) else None)
+                    sets.append(identity(s) if len(s) else None)
                     signs.append(np.packbits(np.bincount((s >> np.uint64(20)).astype(np.int64) % SIGNATURE, minlength=SIGNATURE) & 1).tobytes())
                     if len(known) and len(s):
                         at = np.minimum(np.searchsorted(known, s), len(known) - 1)
@@ -116,16 +122,16 @@ def repeated_postings(found: DataFrame) -> DataFrame:
 
 
 def whole_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """(set_id, shingles) of the documents in ``wanted`` (doc_id, set_id)."""
+    """(set_id, shingles) of the documents in ``wanted`` (doc_id)."""
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, data, bounds in text_blocks(batch, "text"):
-                found = [s.tobytes() for s in shingle_sets(data, bounds, n)]
-                yield pa.RecordBatch.from_arrays([batch.column(1).slice(first, last - first), pa.array(found, pa.binary())], ["set_id", "shingles"])
+            for _, _, data, bounds in text_blocks(batch, "text"):
+                found = [s for s in shingle_sets(data, bounds, n) if len(s)]
+                yield pa.RecordBatch.from_arrays([pa.array([identity(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], ["set_id", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id")
-    return texts.select("text", "set_id").mapInArrow(take, "set_id long, shingles binary")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi")
+    return texts.select("text").mapInArrow(take, "set_id long, shingles binary")
 
 
 @F.pandas_udf(LongType())
@@ -146,8 +152,8 @@ def differing_bits(a: pd.Series, b: pd.Series) -> pd.Series:
 class _Join:
     """One run: postings (shingle, set_id, n, place), what has been verified, and the links."""
 
-    def __init__(self, spark: SparkSession, percent: int, postings: DataFrame, signs: DataFrame, sets: DataFrame):
-        self.spark, self.percent, self.postings, self.signs, self.sets = spark, percent, postings, signs, sets
+    def __init__(self, spark: SparkSession, docs: DataFrame, n: int, percent: int, postings: DataFrame, owners: DataFrame):
+        self.spark, self.docs, self.n, self.percent, self.postings, self.owners = spark, docs, n, percent, postings, owners
         self.links = spark.createDataFrame([], "a long, b long")
 
     def enough(self, inter: Column, n: Column, m: Column) -> Column:
@@ -155,10 +161,13 @@ class _Join:
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, n, b, m) that are similar enough."""
-        sign = lambda k: self.signs.select(F.col("set_id").alias(k), F.col("signature").alias(f"sign_{k}"))
+        sign = lambda k: self.owners.select(F.col("set_id").alias(k), F.col("signature").alias(f"sign_{k}"))
         near = pairs.join(sign("a"), "a").join(sign("b"), "b").withColumn("bits", differing_bits("sign_a", "sign_b"))
         near = near.where(self.enough(F.floor((F.col("n") + F.col("m") - F.col("bits")) / 2), F.col("n"), F.col("m"))).select("a", "n", "b", "m")
-        whole = lambda k: self.sets.select(F.col("set_id").alias(k), F.col("shingles").alias(f"set_{k}"))
+        near = written(self.spark, near, "near-pairs")
+        members = near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(self.owners, "set_id")
+        sets = written(self.spark, whole_sets(self.docs, members.select(F.col("first_doc").alias("doc_id")), self.n), "sets")
+        whole = lambda k: sets.select(F.col("set_id").alias(k), F.col("shingles").alias(f"set_{k}"))
         return near.join(whole("a"), "a").join(whole("b"), "b").where(self.enough(common("set_a", "set_b"), F.col("n"), F.col("m"))).select("a", "b")
 
     def possible(self, n: Column, i: Column, m: Column, j: Column) -> Column:
@@ -207,12 +216,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, n: int = 5, percent: i
     order = np.argsort(counts)
     found = written(spark, prefixes(docs, n, percent, (counts[order], order)), "prefixes")
     owners = found.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_doc"), F.min("n_shingles").alias("n"))
-    postings = written(spark, repeated_postings(found).join(owners, "set_id"), "postings")
-    met = postings.select(F.col("first_doc").alias("doc_id"), "set_id").distinct()
-    sets = written(spark, whole_sets(docs, met, n).dropDuplicates(["set_id"]), "sets")
-    signs = found.where("set_id is not null").groupBy("set_id").agg(F.min("signature").alias("signature"))
-    join = _Join(spark, percent, postings, signs, sets)
+        F.min("doc_id").alias("first_doc"), F.min("n_shingles").alias("n"), F.min("signature").alias("signature"))
+    owners = written(spark, owners, "owners")
+    postings = written(spark, repeated_postings(found).join(owners.drop("signature"), "set_id"), "postings")
+    join = _Join(spark, docs, n, percent, postings, owners)
     join.with_pivots()
     join.across()
     groups = components(spark, join.links).select(F.col("node").alias("set_id"), "component")
