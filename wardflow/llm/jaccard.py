@@ -26,7 +26,7 @@ from wardflow.llm.components import components
 from wardflow.llm.shingles import shingle_sets
 
 FREQUENT = 0.001  # share of the documents from which an n-gram is ordered by frequency
-SIGNATURE = 512  # bits
+SIGNATURE = 512  # bits at least; twice the size of the set otherwise
 BUCKETS = 1024  # of n-grams, by hash; tasks get whole buckets
 
 POSTING = np.dtype([("shingle", "<u8"), ("set", "<i8"), ("place", "<i4")])
@@ -58,11 +58,17 @@ def identity(shingles: np.ndarray) -> int:
     return int(mixed(np.array([total], np.uint64)).view(np.int64)[0])
 
 
+def signature(shingles: np.ndarray) -> bytes:
+    """The parity of the number of n-grams that fall on each bit."""
+    bits = max(SIGNATURE, 1 << (2 * len(shingles)).bit_length())
+    at = (shingles >> np.uint64(20)).astype(np.int64) % bits
+    return np.packbits(np.bincount(at, minlength=bits) & 1).tobytes()
+
+
 def prefixes(docs: DataFrame, n: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """Per document: size and identity of its set, a signature and the first n-grams in order.
 
-    A signature has the parity of the number of n-grams that fall on each bit,
-    so two sets differ in as many n-grams as their signatures in bits, or more.
+    Two sets differ in as many n-grams as their signatures in bits, or more.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
@@ -75,7 +81,7 @@ def prefixes(docs: DataFrame, n: int, percent: int, frequent: tuple[np.ndarray,
                 for s in shingle_sets(data, bounds, n):
                     sizes.append(len(s))
                     sets.append(identity(s) if len(s) else None)
-                    signs.append(np.packbits(np.bincount((s >> np.uint64(20)).astype(np.int64) % SIGNATURE, minlength=SIGNATURE) & 1).tobytes())
+                    signs.append(signature(s))
                     if len(known) and len(s):
                         at = np.minimum(np.searchsorted(known, s), len(known) - 1)
                         s = s[np.argsort(np.where(known[at] == s, rank[at], -1), kind="stable")]
@@ -143,10 +149,14 @@ def common(a: pd.Series, b: pd.Series) -> pd.Series:
 
 @F.pandas_udf(LongType())
 def differing_bits(a: pd.Series, b: pd.Series) -> pd.Series:
-    if not len(a):
-        return pd.Series([], dtype="int64")
-    x, y = (np.frombuffer(b"".join(s), np.uint64).reshape(len(s), -1) for s in (a, b))
-    return pd.Series(np.bitwise_count(x ^ y).sum(axis=1).astype(np.int64))
+    """In how many bits two signatures differ, the longer one folded to the other's length."""
+    found = []
+    for x, y in zip(a, b, strict=True):
+        x, y = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
+        while len(y) > len(x):
+            y = y[:len(y) // 2] ^ y[len(y) // 2:]
+        found.append(int(np.bitwise_count(x ^ y).sum()))
+    return pd.Series(found, dtype="int64")
 
 
 class _Join:
