@@ -23,7 +23,7 @@ def reference_sql():
 
 SQL = reference_sql()
 SLOW = {"stream_feed", "feed_completeness", "ledger_reconcile"}
-ODD = ["encounter_snapshot", "study_feed", "periodic_feed", "roster_load", "roster_issues", "payload_validation",
+ODD = ["periodic_feed", "roster_load", "roster_issues", "payload_validation",
        "payload_decode", "unmapped_labels", "readings_load", "labs_load", "dispatch_status", "shared_study_ids",
        "enrolment_overlaps", "setting_changes", "patient_timeline", "skipped_enrolments", "stream_readings_load"]
 

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from ..schemas import FEED_FIELDS, FEED_RECORD_JSON
 
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
+READ_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS][XXX]"  # without a zone: UTC
 TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
 DECIMALS = 10
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": TIME_FORMAT}
@@ -36,10 +37,16 @@ def encode_record(row_struct: Column | None = None) -> Column:
     return F.to_json(F.array(row_struct if row_struct is not None else record_struct()), JSON_OPTIONS)
 
 
+def one_json_value(payload: Column) -> Column:
+    """Whether the text is a single JSON value with nothing after it."""
+    wrapped = F.concat(F.lit("["), payload, F.lit("]"))
+    return F.coalesce(F.try_parse_json(wrapped).isNotNull() & (F.json_array_length(wrapped) == 1), F.lit(False))
+
+
 def parsed_records(payload: Column) -> Column:
     """Array of feed structs with times still as text; null when the payload
     is not a JSON array."""
-    return F.when(F.json_array_length(payload).isNotNull(),
+    return F.when(one_json_value(payload) & F.json_array_length(payload).isNotNull(),
                   F.from_json(payload, T.ArrayType(FEED_RECORD_JSON)))
 
 
@@ -51,7 +58,7 @@ def decode_payloads(ledger: DataFrame, keep: list[str] = ("record_no", "study_id
     for name, dtype in FEED_FIELDS:
         c = F.col(f"_r.{name}")
         if isinstance(dtype, T.TimestampType):
-            c = F.try_to_timestamp(c, F.lit(TIME_FORMAT))
+            c = F.try_to_timestamp(c, F.lit(READ_TIME_FORMAT))
         out.append(c.cast(dtype).alias(name))
     return rows.select(*keep, *out)
 

@@ -14,7 +14,7 @@ ROSTER_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss][XXX]"
 
 
 def blank_to_null(c: Column) -> Column:
-    t = F.trim(c)
+    t = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
     return F.when(t == F.lit(""), F.lit(None).cast("string")).otherwise(t)
 
 

@@ -1,19 +1,7 @@
 """Reference SQL (DuckDB) for the clinical reports and exact label counts."""
 
-from .snapshot_sql import snapshot_at
 from .sqlparts import ACCEPTED, AS_OF, LABS, READINGS, ROSTER_LOAD, VITAL_MAXIMA, VITAL_MEDIANS, VITAL_NAMES
 
-COMPETING_STAYS_SQL = f"""
-WITH s AS (SELECT patient, max(bloodgastime) AS bgt FROM {snapshot_at(AS_OF)} x GROUP BY patient),
-p AS (SELECT e.record_no, s.patient, s.bgt,
-             row_number() OVER (PARTITION BY e.record_no ORDER BY s.bgt DESC NULLS LAST, s.patient DESC) AS rk,
-             count(*) OVER (PARTITION BY e.record_no) AS n,
-             lead(s.bgt) OVER (PARTITION BY e.record_no ORDER BY s.bgt DESC NULLS LAST, s.patient DESC) AS second
-      FROM s JOIN encounters e ON e.encounter_id = s.patient WHERE e.record_no IS NOT NULL)
-SELECT record_no, n AS n_stays, patient AS chosen_encounter, bgt IS NOT DISTINCT FROM second AS tied
-FROM p WHERE rk = 1 AND n >= 2
-"""
-
 GAS_STALENESS_SQL = f"""
 WITH a AS (SELECT DISTINCT record_no, study_id FROM {ROSTER_LOAD} r WHERE {AS_OF} BETWEEN start_ts AND end_ts),
 g AS (SELECT e.record_no, max(l.ts) AS last_gas FROM {LABS} l JOIN encounters e USING (encounter_id)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..catalogue import Catalogue
 from ..functions.payloads import encode_record
 from ..functions.timefns import TICK_US, as_datetime_utc, epoch_micros, instant, tick_range
-from ..sinks.dispatch import dispatch, read_ledger, tick_key_of
+from ..sinks.dispatch import dispatch, is_table, read_ledger, tick_key_of
 from .periodic import periodic_feed
 from .snapshot import study_feed
 
@@ -43,46 +43,37 @@ def progress_path(ledger_path: str) -> str:
     return f"{ledger_path.rstrip('/')}_ticks_done"
 
 
-def last_tick_done(spark: SparkSession, ledger_path: str):
-    """Latest tick a replay finished, from its progress table (None if none)."""
-    from pyspark.sql.utils import AnalysisException
-
-    try:
-        row = spark.read.parquet(progress_path(ledger_path)).agg(F.max("tick").alias("t")).first()
-    except AnalysisException:
-        return None
-    return row.t
+def ticks_to_do(spark: SparkSession, ledger_path: str, first_us: int, last_us: int) -> DataFrame:
+    """The ticks of a period that no replay has finished."""
+    ticks = spark.range(first_us, last_us + 1, TICK_US).select(F.timestamp_micros("id").alias("tick"))
+    if not is_table(spark, progress_path(ledger_path)):
+        return ticks
+    return ticks.join(spark.read.parquet(progress_path(ledger_path)), "tick", "left_anti")
 
 
 def feed_backfill(readings, labs, encounters, roster_text, catalogue: Catalogue, start, end,
                   ledger_path: str, outbox_path: str, audit_path: str,
                   ticks_per_step: int = TICKS_PER_STEP) -> DataFrame:
-    """Replay the feed over ``[start, end]``, resuming after the last tick done.
+    """Replay the feed over ``[start, end]``, leaving out the ticks already done.
 
-    Each step computes the records of many ticks in one plan and replaces
-    those ticks' ledger, outbox and audit partitions, then records the ticks
-    as done.  Rerunning the period, or an overlapping one, rewrites the same
-    partitions and adds no duplicate.
+    Each step computes the records of many ticks in one plan, adds them to the
+    ledger, writes those ticks' outbox and audit entries and records the ticks as
+    done.  Periods can come in any order and overlap; no tick is left out or
+    recorded twice.
     """
     spark = readings.sparkSession
     lo, hi = tick_range(start, end)
-    done = last_tick_done(spark, ledger_path)
-    first = lo
-    if done is not None:
-        first = max(lo, epoch_micros(done) + TICK_US)
     step_us = ticks_per_step * TICK_US
-    s = first
-    while s <= hi:
+    for s in range(lo, hi + 1, step_us):
         e = min(hi, s + step_us - TICK_US)
-        feed = periodic_feed(readings, labs, encounters, roster_text, catalogue, as_datetime_utc(s),
-                             as_datetime_utc(e))
-        dispatch(payload_rows(feed, F.col("tick")), ledger_path, outbox_path, audit_path, _tick_keys(s, e))
-        n = (e - s) // TICK_US + 1
-        (spark.range(0, n).select(F.timestamp_micros(F.lit(s) + F.col("id") * F.lit(TICK_US)).alias("tick"))
-         .write.mode("append").parquet(progress_path(ledger_path)))
-        s = e + TICK_US
-    keys = _tick_keys(lo, hi)
-    return read_ledger(spark, ledger_path).filter(F.col("tick_utc").isin(keys)).drop("tick_utc")
+        todo = ticks_to_do(spark, ledger_path, s, e).collect()  # at most ``ticks_per_step`` rows
+        if not todo:
+            continue
+        ticks = spark.createDataFrame(todo, "tick timestamp")
+        feed = periodic_feed(readings, labs, encounters, roster_text, catalogue, as_datetime_utc(s), as_datetime_utc(e))
+        dispatch(payload_rows(feed.join(ticks, "tick", "left_semi"), F.col("tick")), ledger_path, outbox_path, audit_path, _tick_keys(s, e))
+        ticks.write.mode("append").parquet(progress_path(ledger_path))
+    return read_ledger(spark, ledger_path).filter(F.col("tick_utc").between(tick_key_of(lo), tick_key_of(hi))).drop("tick_utc")
 
 
 def catch_up_range(ledger: DataFrame, now) -> tuple[int, int]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.payloads import TIME_FORMAT, TIME_SHAPE, decode_payloads
+from ..functions.payloads import TIME_FORMAT, TIME_SHAPE, decode_payloads, one_json_value
 from ..functions.timefns import covered_ticks, floor_tick, instant, local_date, tick_range
 from ..operators.enrolments import roster_load
 from ..operators.ranking import latest_per_key
@@ -55,7 +55,7 @@ def dispatch_duplicates(ledger: DataFrame) -> DataFrame:
 def payload_validation(ledger: DataFrame) -> DataFrame:
     """The first fault of each stored payload against the 18-field contract."""
     p = F.col("payload")
-    valid = F.expr("try_parse_json(payload)").isNotNull()
+    valid = one_json_value(p)
     n = F.json_array_length(p)
     keys = F.expr("transform(from_json(payload, 'array<map<string,string>>'), e -> map_keys(e))")
     objects = F.expr("from_json(payload, 'array<map<string,string>>')")

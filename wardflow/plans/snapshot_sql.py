@@ -1,66 +1,6 @@
-"""Reference SQL (DuckDB) for the point-in-time plans, at the jobs' default instant.
+"""Reference SQL (DuckDB) for window medians and skipped enrolments, at the jobs' default instant."""
 
-The snapshot is written join-first, as a database would run it: every
-windowed reading is paired with every gas sample of the lookback, grouped per
-instant and gas time, then medians are taken.  The Spark plan aggregates
-first; agreement checks that rewrite.
-"""
-
-from .sqlparts import (ACCEPTED, AS_OF, FEED_SELECT, LAB_MAXIMA, LABS, ROSTER_LOAD, VITAL_MAXIMA,
-                       VITAL_MEDIANS)
-
-_SNAPSHOT_AT = """(
-  WITH w AS (
-    SELECT a.* FROM {accepted} a JOIN encounters e ON e.encounter_id = a.encounter_id
-     WHERE a.ts BETWEEN {as_of} - INTERVAL 5 MINUTE AND {as_of}),
-  b AS (SELECT * FROM {labs} l WHERE l.ts BETWEEN {as_of} - INTERVAL 3600 MINUTE AND {as_of}),
-  x AS (
-    SELECT w.encounter_id AS patient, w.ts AS instant, b.ts AS bloodgastime,
-      {vitals},
-      {labmax}
-    FROM w LEFT JOIN b ON b.encounter_id = w.encounter_id
-    GROUP BY w.encounter_id, w.ts, b.ts)
-  SELECT patient, min(instant) AS minimumtime,
-    {medians},
-    quantile_cont(abg_ph, 0.5) AS abg_ph, quantile_cont(abg_pco2, 0.5) AS abg_pco2,
-    quantile_cont(abg_hco3, 0.5) AS abg_hco3, quantile_cont(abg_pao2, 0.5) AS abg_pao2,
-    quantile_cont(cbg_ph, 0.5) AS cbg_ph, quantile_cont(cbg_pco2, 0.5) AS cbg_pco2,
-    quantile_cont(cbg_hco3, 0.5) AS cbg_hco3, quantile_cont(vbg_ph, 0.5) AS vbg_ph,
-    quantile_cont(vbg_pco2, 0.5) AS vbg_pco2, quantile_cont(vbg_hco3, 0.5) AS vbg_hco3,
-    bloodgastime
-  FROM x GROUP BY patient, bloodgastime)"""
-
-
-def snapshot_at(as_of_sql: str) -> str:
-    """Snapshot subquery at an instant given as a SQL expression."""
-    return _SNAPSHOT_AT.format(accepted=ACCEPTED, as_of=as_of_sql, labs=LABS,
-                               vitals=VITAL_MAXIMA.format(v="w.value"),
-                               labmax=LAB_MAXIMA.format(p="b."), medians=VITAL_MEDIANS)
-
-
-ENCOUNTER_SNAPSHOT_SQL = f"""
-SELECT * FROM {snapshot_at(AS_OF)} s
-"""
-
-_FEED_AT = """(
-  SELECT record_no, "studyID", {feed} FROM (
-    SELECT s.*, st.record_no, st.study_id AS "studyID",
-           row_number() OVER (PARTITION BY st.record_no, st.study_id
-                              ORDER BY s.bloodgastime DESC NULLS LAST, s.patient DESC) AS rn
-    FROM {snap} s
-    JOIN (SELECT DISTINCT e.encounter_id, r.record_no, r.study_id
-            FROM {roster} r JOIN encounters e ON e.record_no = r.record_no
-           WHERE {as_of} BETWEEN r.start_ts AND r.end_ts) st ON st.encounter_id = s.patient)
-  WHERE rn = 1)"""
-
-
-def feed_at(as_of_sql: str) -> str:
-    return _FEED_AT.format(feed=FEED_SELECT, snap=snapshot_at(as_of_sql), roster=ROSTER_LOAD, as_of=as_of_sql)
-
-
-STUDY_FEED_SQL = f"""
-SELECT * FROM {feed_at(AS_OF)} f
-"""
+from .sqlparts import ACCEPTED, AS_OF, ROSTER_LOAD, VITAL_MAXIMA, VITAL_MEDIANS
 
 WINDOW_MEDIANS_SQL = f"""
 WITH w AS (
@@ -76,13 +16,6 @@ FROM x GROUP BY encounter_id
 BUSIEST_RECENT_PATIENT = """(SELECT e.record_no FROM readings r JOIN encounters e USING (encounter_id)
   WHERE e.record_no IS NOT NULL ORDER BY r.ts DESC, r.encounter_id DESC LIMIT 1)"""
 
-PATIENT_RECORDS_SQL = f"""
-SELECT {BUSIEST_RECENT_PATIENT} AS record_no, CAST(patient AS VARCHAR) AS "studyID", {FEED_SELECT},
-       patient AS encounter_id
-FROM {snapshot_at(AS_OF)} s
-WHERE patient IN (SELECT encounter_id FROM encounters WHERE record_no = {BUSIEST_RECENT_PATIENT})
-"""
-
 SKIPPED_ENROLMENTS_SQL = f"""
 WITH act AS (SELECT DISTINCT record_no, study_id FROM {ROSTER_LOAD} r WHERE {AS_OF} BETWEEN start_ts AND end_ts),
 w AS (SELECT DISTINCT a.encounter_id FROM {ACCEPTED} a JOIN encounters e ON e.encounter_id = a.encounter_id

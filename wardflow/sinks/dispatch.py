@@ -1,15 +1,16 @@
 """Outbox, ledger and audit log as partitioned tables.
 
 The ledger is the record of what was sent: one row per dispatch, kept in a
-Parquet table partitioned by tick.  Writing a tick replaces that tick's
-partition (dynamic partition overwrite), so rerunning a tick, or replaying it
-after an executor or driver failure, leaves exactly one copy.  Outbox entries
+Parquet table partitioned by tick.  Rows are merged in by patient, study and
+send time and never removed, so rerunning a tick, or replaying it after an
+executor or driver failure, leaves exactly one copy.  Outbox entries
 and audit lines are derived from the ledger rows of the tick and written the
 same way.  The outbox never carries the patient's record number.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,10 +57,18 @@ def audit_line(record_no: Column, study_id: Column, sent_at: Column) -> Column:
                            F.date_format(local_time(sent_at), "yyyy-MM-dd HH:mm:ss"))
 
 
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table can be read at ``path``, in any store Spark reaches."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def write_ledger(rows: DataFrame, ledger_path: str) -> None:
-    """Replace the ledger partitions of the ticks in ``rows`` with ``rows``."""
-    _replace_ticks(rows.select("record_no", "study_id", "sent_at", "payload",
-                               tick_key(F.col("sent_at")).alias("tick_utc")), ledger_path)
+    """Add the rows that the ledger doesn't have yet; nothing in it is removed."""
+    merge_into_ledger(rows, ledger_path, is_table(rows.sparkSession, ledger_path))
 
 
 def write_outbox(rows: DataFrame, outbox_path: str) -> None:
@@ -87,7 +96,7 @@ def dispatch(rows: DataFrame, ledger_path: str, outbox_path: str, audit_path: st
     from what the ledger holds for those ticks.  Returns those ledger rows."""
     spark = rows.sparkSession
     write_ledger(rows, ledger_path)
-    written = read_ledger(spark, ledger_path).filter(F.col("tick_utc").isin(tick_keys))
+    written = read_ledger(spark, ledger_path).filter(F.col("tick_utc").between(min(tick_keys), max(tick_keys)))
     write_outbox(written, outbox_path)
     write_audit(written, audit_path)
     return written.drop("tick_utc")

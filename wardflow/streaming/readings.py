@@ -14,37 +14,30 @@ from ..functions.timefns import ceil_tick, minutes, shift, utc_date
 from ..sources.loaders import READING_KEY
 from .sources import StreamRun, read_batches, run_to_end, stream_table, write_batch
 
-DEFAULT_DUPLICATE_HORIZON = "2 days"
-
 
 def stream_readings_load(spark: SparkSession, source: str, run: StreamRun,
-                         duplicate_horizon: str = DEFAULT_DUPLICATE_HORIZON,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Land readings by UTC day as they arrive; re-sent copies collapse to one
     row per (encounter_id, ts, label, value) with the earliest ``stored_at``.
 
-    Keyed streaming state holds the earliest ``stored_at`` per reading key;
-    each micro-batch writes the keys it changed, under its batch id, and the
-    landed table is the earliest row per key over those writes, so the result
-    does not depend on arrival order or batch boundaries.  The event-time
-    watermark (``ts`` minus ``duplicate_horizon``) bounds the state; a copy
-    arriving after its key left the state only rewrites the same key.
+    Each micro-batch writes its own earliest rows under its batch id, and the
+    landed table is the earliest row per key over those writes.  So the result
+    doesn't depend on arrival order or delay, and no state is kept.
     Keyless rows are quarantined.  Batch folders are replaced on replay.
     """
     readings = stream_table(spark, source, "readings", max_files_per_trigger)
     keyed = readings.filter(F.col("encounter_id").isNotNull() & F.col("ts").isNotNull())
-    earliest = (keyed.withWatermark("ts", duplicate_horizon).groupBy(*READING_KEY)
-                .agg(F.min("stored_at").alias("stored_at")))
     bad = readings.filter(F.col("encounter_id").isNull() | F.col("ts").isNull())
 
     def land(df: DataFrame, batch_id: int) -> None:
-        write_batch(df.withColumn("day", utc_date(F.col("ts"))), run.out("readings"), batch_id,
+        earliest = df.groupBy(*READING_KEY).agg(F.min("stored_at").alias("stored_at"))
+        write_batch(earliest.withColumn("day", utc_date(F.col("ts"))), run.out("readings"), batch_id,
                     partition_by=["day"])
 
     def quarantine(df: DataFrame, batch_id: int) -> None:
         write_batch(df, run.out("quarantine"), batch_id)
 
-    run_to_end(earliest.writeStream.outputMode("update").option("checkpointLocation", f"{run.checkpoint}/landed")
+    run_to_end(keyed.writeStream.option("checkpointLocation", f"{run.checkpoint}/landed")
                .foreachBatch(land))
     run_to_end(bad.writeStream.option("checkpointLocation", f"{run.checkpoint}/quarantine").foreachBatch(quarantine))
     out = read_batches(spark, run.out("readings"))
