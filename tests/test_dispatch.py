@@ -51,7 +51,7 @@ def test_catch_up_dispatches_only_missing_ticks(spark, sf001):
     assert new.count() > 0
 
 
-def test_outbox_rewrite_replaces_ticks(spark, sf001):
+def test_outbox_holds_each_entry_once(spark, sf001):
     from wardflow.sinks.dispatch import write_outbox
 
     path = tempfile.mkdtemp(prefix="outbox-") + "/outbox"
@@ -61,3 +61,23 @@ def test_outbox_rewrite_replaces_ticks(spark, sf001):
     write_outbox(ledger, path)
     assert read_outbox(spark, path).count() == first
     assert first == ledger.select("study_id", "sent_at", "payload").distinct().count()
+
+
+def test_a_complete_run_leaves_everything_on_disk_once(spark, sf001):
+    target = tempfile.mkdtemp(prefix="run-")
+    records = jobs.study_feed(spark, sf001, target=target).count()
+    skipped = jobs.skipped_enrolments(spark, sf001).count()
+    assert records > 0
+    for _ in range(2):
+        assert read_ledger(spark, f"{target}/ledger").count() == records
+        assert read_outbox(spark, f"{target}/outbox").count() == records
+        assert spark.read.text(f"{target}/audit").count() == records
+        assert spark.read.parquet(f"{target}/skipped").count() == skipped
+        jobs.study_feed(spark, sf001, target=target)
+
+
+def test_audit_log_keeps_earlier_lines(spark, sf001):
+    target = tempfile.mkdtemp(prefix="audit-") + "/log"
+    lines = jobs.audit_log(spark, sf001, target=target).count()
+    jobs.audit_log(spark, sf001, target=target)
+    assert spark.read.text(target).count() == 2 * lines

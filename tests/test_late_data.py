@@ -11,6 +11,8 @@ from wardflow.operators.enrolments import blank_to_null
 from wardflow.plans.ledger import payload_validation
 from wardflow.sinks.dispatch import read_ledger, write_ledger
 from wardflow.sources.loaders import readings_landed, write_by_day
+from wardflow.streaming.ledger import stream_dispatch_monitor
+from wardflow.streaming.sources import StreamRun
 
 LEDGER = "record_no string, study_id string, sent_at timestamp, payload string"
 NOON = dt.datetime(2025, 11, 2, 12, 0, 3)
@@ -52,3 +54,15 @@ def test_payload_with_text_after_it_is_invalid(spark):
 def test_any_white_space_is_trimmed(spark):
     rows = spark.createDataFrame([("\t",), (" 12\t",)], "c string").select(blank_to_null(F.col("c")).alias("c"))
     assert [r.c for r in rows.collect()] == [None, "12"]
+
+
+def test_a_late_send_ends_the_silence_it_falls_in(spark):
+    folder = tempfile.mkdtemp(prefix="sends-")
+    at = lambda minute: NOON + dt.timedelta(minutes=minute)
+    for minutes in [(0, 20, 60), (10,)]:  # made-up sends; the last one arrives late
+        rows = [("1", "s", at(m), "[]") for m in minutes]
+        spark.createDataFrame(rows, LEDGER).coalesce(1).write.mode("append").parquet(f"{folder}/ledger.parquet")
+    run = StreamRun(tempfile.mkdtemp(prefix="run-"))
+    found = stream_dispatch_monitor(spark, folder, run, max_files_per_trigger=1).selectExpr(
+        "unix_seconds(resumed_at) - unix_seconds(silence_start) AS seconds").collect()
+    assert [r.seconds for r in found] == [2400]

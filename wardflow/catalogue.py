@@ -85,8 +85,7 @@ class Catalogue:
         rows = df.select("label", "metric", "accepted").limit(MAX_LITERAL_LABELS + 1).collect()
         if len(rows) > MAX_LITERAL_LABELS:
             raise ValueError(
-                f"label catalogue has more than {MAX_LITERAL_LABELS} rows; "
-                "use harmonise_by_join for catalogues of that size"
+                f"label catalogue has more than {MAX_LITERAL_LABELS} rows; it is configuration written by hand"
             )
         return Catalogue(tuple((r.label, r.metric, bool(r.accepted)) for r in rows if r.label is not None))
 

@@ -56,10 +56,19 @@ def encounter_snapshot(spark: SparkSession, source: str, as_of=None) -> DataFram
     return snap.encounter_snapshot(t.readings, t.labs, t.encounters, t.catalogue, as_of or latest_tick(t))
 
 
-def study_feed(spark: SparkSession, source: str, as_of=None) -> DataFrame:
-    """The flagship feed: one pseudonymised record per active enrolment with data."""
+def study_feed(spark: SparkSession, source: str, as_of=None, target: str | None = None) -> DataFrame:
+    """The complete run: one pseudonymised record per active enrolment with data.
+
+    The records are also handed to the outbox, entered in the ledger and the
+    audit log, and enrolments without a record are reported, all under
+    ``target`` (a new working folder if not given).
+    """
+    from .plans import dispatch
+    from .session import work_dir
+
     t = _tables(spark, source)
-    return snap.study_feed(t.readings, t.labs, t.encounters, t.roster, t.catalogue, as_of or latest_tick(t))
+    return dispatch.study_run(t.readings, t.labs, t.encounters, t.roster, t.catalogue, as_of or latest_tick(t),
+                              target or work_dir(spark, "study_feed"))
 
 
 def window_medians(spark: SparkSession, source: str, as_of=None) -> DataFrame:
@@ -224,7 +233,8 @@ def payload_encode(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     """Feed records at ``as_of`` serialised as the partner's JSON array."""
     from .functions.payloads import encode_record
 
-    feed = study_feed(spark, source, as_of)
+    t = _tables(spark, source)
+    feed = snap.study_feed(t.readings, t.labs, t.encounters, t.roster, t.catalogue, as_of or latest_tick(t))
     return feed.select("record_no", "studyID", encode_record().alias("payload"))
 
 
@@ -240,8 +250,7 @@ def payload_decode(spark: SparkSession, source: str) -> DataFrame:
 
 
 def outbox_write(spark: SparkSession, source: str) -> DataFrame:
-    """Write ledger rows to the outbox by tick (replacing those ticks) and read
-    back what it holds."""
+    """Add ledger rows to the outbox by tick and read back what it holds."""
     from .session import work_dir
     from .sinks.dispatch import read_outbox, write_outbox
 
@@ -254,12 +263,12 @@ def outbox_write(spark: SparkSession, source: str) -> DataFrame:
 def ledger_merge(spark: SparkSession, source: str) -> DataFrame:
     """Merge a batch of dispatch rows into a persisted ledger; once per key."""
     from .session import work_dir
-    from .sinks.dispatch import merge_into_ledger, read_ledger
+    from .sinks.dispatch import read_ledger, write_ledger
 
     t = _tables(spark, source)
     path = f"{work_dir(spark, 'ledger_merge')}/ledger"
-    merge_into_ledger(t.ledger, path, exists=False)
-    merge_into_ledger(t.ledger, path, exists=True)
+    write_ledger(t.ledger, path)
+    write_ledger(t.ledger, path)
     return read_ledger(spark, path).drop("tick_utc")
 
 
@@ -272,13 +281,13 @@ def dispatch_status(spark: SparkSession, source: str) -> DataFrame:
     return ledger.dispatch_status(_tables(spark, source).ledger)
 
 
-def audit_log(spark: SparkSession, source: str) -> DataFrame:
-    """One audit sentence per dispatch, also appended to a text log."""
+def audit_log(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """One audit sentence per dispatch, also appended to the text log ``target``."""
     from .plans import ledger
     from .session import work_dir
 
     lines = ledger.audit_log(_tables(spark, source).ledger)
-    lines.select(F.col("line").alias("value")).write.mode("append").text(f"{work_dir(spark, 'audit_log')}/audit")
+    lines.select(F.col("line").alias("value")).write.mode("append").text(target or f"{work_dir(spark, 'audit_log')}/audit")
     return lines
 
 

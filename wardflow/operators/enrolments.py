@@ -79,6 +79,11 @@ def active_enrolments(enrolments: DataFrame, as_of) -> DataFrame:
     return enrolments.filter(instant(as_of).between(F.col("start_ts"), F.col("end_ts")))
 
 
+def of_stays(rows: DataFrame, stays: DataFrame) -> DataFrame:
+    """The readings or samples of some stays, picked before anything is computed from them."""
+    return rows.join(stays.select("encounter_id").distinct(), "encounter_id", "left_semi")
+
+
 def enrolled_stays(enrolments: DataFrame, encounters: DataFrame) -> DataFrame:
     """Every stay of each enrolled patient: the roster loop as one equi-join on
     the record number (exact text)."""

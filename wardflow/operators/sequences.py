@@ -74,3 +74,11 @@ def merged_periods(events: DataFrame, keys: list[str], ts: str, gap_us: int) ->
     """Periods of activity per key: instants merged while consecutive ones are
     at most ``gap_us`` apart (``period_start``, ``period_end``, ``n_rows``)."""
     return periods_from_extents(bucket_extents(events, keys, ts, gap_us), keys, gap_us)
+
+
+def silences(events: DataFrame, keys: list[str], ts: str, gap_us: int) -> DataFrame:
+    """Per key, each stretch of more than ``gap_us`` between two instants (``silence_start``, ``resumed_at``)."""
+    periods = merged_periods(events.filter(F.col(ts).isNotNull()), keys, ts, gap_us)
+    resumed = F.lead("period_start").over(Window.partitionBy(*keys).orderBy("period_start"))
+    return (periods.select(*keys, F.col("period_end").alias("silence_start"), resumed.alias("resumed_at"))
+            .filter(F.col("resumed_at").isNotNull()))

@@ -11,7 +11,6 @@ from ..catalogue import Catalogue
 from ..functions.timefns import LOOKBACK_MINUTES, WINDOW_MINUTES, epoch_micros, minutes, within
 from ..operators.enrolments import active_enrolments as _active, roster_load
 from ..operators.labs import lab_pivot as _lab_pivot
-from ..operators.joins import broadcast_if_small
 from ..operators.labs import labs_in_lookback
 from ..operators.vitals import accepted_readings as _accepted
 from ..operators.vitals import harmonised_readings as _harmonised
@@ -36,10 +35,9 @@ def harmonised_readings(readings: DataFrame, catalogue: Catalogue) -> DataFrame:
 def known_stay_readings(readings: DataFrame, encounters: DataFrame) -> DataFrame:
     """Readings of known stays with the patient's record number (inner join).
 
-    The encounter table is broadcast when a count proves it small, so raw
-    readings are never shuffled by stay; beyond that bound adaptive execution
-    splits a skewed stay across tasks."""
-    return readings.select(*READING_COLUMNS).join(broadcast_if_small(encounters), "encounter_id")
+    Adaptive execution broadcasts a small encounter table and otherwise splits
+    a skewed stay across tasks."""
+    return readings.select(*READING_COLUMNS).join(encounters, "encounter_id")
 
 
 def vitals_pivot(readings: DataFrame, catalogue: Catalogue) -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from ..catalogue import Catalogue
 from ..functions.payloads import encode_record
 from ..functions.timefns import TICK_US, as_datetime_utc, epoch_micros, instant, tick_range
-from ..sinks.dispatch import dispatch, is_table, read_ledger, tick_key_of
+from ..session import work_dir
+from ..sinks.dispatch import dispatch, is_table, read_ledger, tick_key_of, write_skipped
 from .periodic import periodic_feed
-from .snapshot import study_feed
+from .snapshot import skipped_enrolments, study_feed
 
 # A replay writes this many ticks per step; a stop loses at most one step.
 TICKS_PER_STEP = 288
@@ -36,7 +37,25 @@ def feed_dispatch(readings, labs, encounters, roster_text, catalogue: Catalogue,
     """Run one feed tick: records, payloads, ledger, outbox and audit."""
     feed = study_feed(readings, labs, encounters, roster_text, catalogue, tick)
     us = epoch_micros(tick)
-    return dispatch(payload_rows(feed, instant(tick)), ledger_path, outbox_path, audit_path, [tick_key_of(us)])
+    return dispatch(payload_rows(feed, instant(tick)), ledger_path, outbox_path, audit_path, [tick_key_of(us - us % TICK_US)])
+
+
+def study_run(readings, labs, encounters, roster_text, catalogue: Catalogue, as_of, folder: str) -> DataFrame:
+    """One complete run of the feed; returns its records.
+
+    Under ``folder`` it adds the payloads to ``outbox``, one row per payload to
+    ``ledger``, one line each to ``audit`` and the active enrolments without a
+    record to ``skipped``.  Running the same instant again adds nothing.
+    """
+    spark = readings.sparkSession
+    feed = study_feed(readings, labs, encounters, roster_text, catalogue, as_of)
+    stored = f"{work_dir(spark, 'study_run')}/records"  # computed once, then read by every step
+    feed.write.parquet(stored)
+    records = spark.read.schema(feed.schema).parquet(stored)
+    us = epoch_micros(as_of)
+    dispatch(payload_rows(records, instant(as_of)), f"{folder}/ledger", f"{folder}/outbox", f"{folder}/audit", [tick_key_of(us - us % TICK_US)])
+    write_skipped(skipped_enrolments(readings, labs, encounters, roster_text, catalogue, as_of), instant(as_of), f"{folder}/skipped")
+    return records
 
 
 def progress_path(ledger_path: str) -> str:

@@ -9,6 +9,7 @@ from ..functions.payloads import TIME_FORMAT, TIME_SHAPE, decode_payloads, one_j
 from ..functions.timefns import covered_ticks, floor_tick, instant, local_date, tick_range
 from ..operators.enrolments import roster_load
 from ..operators.ranking import latest_per_key
+from ..operators.sequences import silences
 from ..schemas import FEED_COLUMNS
 from ..sinks.dispatch import audit_line
 
@@ -36,13 +37,10 @@ def dispatch_counts_daily(ledger: DataFrame) -> DataFrame:
 
 def dispatch_gaps(ledger: DataFrame, gap_seconds: int = 450) -> DataFrame:
     """Consecutive distinct send times of an enrolment more than ``gap_seconds`` apart."""
-    d = ledger.select("record_no", "study_id", "sent_at").distinct()
-    w = Window.partitionBy("record_no", "study_id").orderBy("sent_at")
-    d = d.withColumn("gap_end", F.lead("sent_at").over(w))
-    secs = (F.unix_micros("gap_end") - F.unix_micros("sent_at")) / F.lit(1_000_000.0)
-    return (d.filter(F.col("gap_end").isNotNull() & (secs > gap_seconds))
-            .select("record_no", "study_id", F.col("sent_at").alias("gap_start"), "gap_end",
-                    (F.floor(secs / F.lit(300.0) + F.lit(0.5)) - 1).cast("bigint").alias("missed_ticks")))
+    gaps = silences(ledger, ["record_no", "study_id"], "sent_at", gap_seconds * 1_000_000)
+    secs = (F.unix_micros("resumed_at") - F.unix_micros("silence_start")) / F.lit(1_000_000.0)
+    return gaps.select("record_no", "study_id", F.col("silence_start").alias("gap_start"), F.col("resumed_at").alias("gap_end"),
+                       (F.floor(secs / F.lit(300.0) + F.lit(0.5)) - 1).cast("bigint").alias("missed_ticks"))
 
 
 def dispatch_duplicates(ledger: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..catalogue import Catalogue
 from ..functions.timefns import (LOOKBACK_MINUTES, WINDOW_MINUTES, covered_ticks, local_date, minutes, tick_range,
                                  window_ticks, within)
-from ..operators.enrolments import enrolled_stays, roster_load
+from ..operators.enrolments import enrolled_stays, of_stays, roster_load
 from ..operators.feed import to_feed
 from ..operators.labs import labs_per_tick, latest_lab_per_tick
 from ..operators.ranking import latest_per_key
@@ -70,7 +70,8 @@ def periodic_feed(readings: DataFrame, labs: DataFrame, encounters: DataFrame, r
                   catalogue: Catalogue, start, end, window_minutes: int = WINDOW_MINUTES,
                   lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """The records a run every five minutes would send over the period."""
-    med = tick_medians(readings, encounters, catalogue, start, end, window_minutes)
+    stays = enrolled_stays(roster_load(roster_text), encounters)
+    med = tick_medians(of_stays(readings, stays), encounters, catalogue, start, end, window_minutes)
     lo, hi = tick_range(start, end)
     return feed_from_medians(med, labs, encounters, roster_text, _dt(lo), _dt(hi), lookback_minutes)
 
@@ -84,12 +85,13 @@ def feed_from_medians(med: DataFrame, labs: DataFrame, encounters: DataFrame, ro
     the tick, so each tick sees the enrolments active at it; top-1 runs per
     (enrolment, tick), which spreads a hot patient over its ticks.
     """
-    gas = latest_lab_per_tick(labs, first_tick, last_tick, lookback_minutes).withColumnRenamed(
+    stays = enrolled_stays(roster_load(roster_text), encounters)
+    gas = latest_lab_per_tick(of_stays(labs, stays), first_tick, last_tick, lookback_minutes).withColumnRenamed(
         "encounter_id", "patient")
     snap = med.join(gas, ["patient", "tick"], "left")
-    stays = enrolled_stays(roster_load(roster_text), encounters).select(
+    named = stays.select(
         F.col("encounter_id").alias("patient"), "record_no", "study_id", "start_ts", "end_ts")
-    j = snap.join(stays, "patient").filter(F.col("tick").between(F.col("start_ts"), F.col("end_ts")))
+    j = snap.join(named, "patient").filter(F.col("tick").between(F.col("start_ts"), F.col("end_ts")))
     top = latest_per_key(j, ["record_no", "study_id", "tick"], feed_order())
     return to_feed(top, F.col("study_id"), leading=[F.col("tick"), F.col("record_no")])
 
@@ -99,8 +101,7 @@ def patient_history(readings: DataFrame, labs: DataFrame, encounters: DataFrame,
                     window_minutes: int = WINDOW_MINUTES, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """One patient's records at every tick of the period (all gas times)."""
     stays = patient_stays(encounters, record_no)
-    own = F.col("encounter_id").isin(stays)
-    snap = periodic_snapshot(readings.filter(own), labs.filter(own), encounters.filter(own), catalogue,
+    snap = periodic_snapshot(of_stays(readings, stays), of_stays(labs, stays), stays, catalogue,
                              start, end, window_minutes, lookback_minutes)
     study = F.lit(study_id) if study_id is not None else F.col("patient").cast("string")
     return to_feed(snap, study, leading=[F.col("tick"), F.lit(record_no).alias("record_no")],

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from ..catalogue import Catalogue
 from ..functions.timefns import LOOKBACK_MINUTES, WINDOW_MINUTES
-from ..operators.enrolments import active_enrolments, enrolled_stays, roster_load
+from ..operators.enrolments import active_enrolments, enrolled_stays, of_stays, roster_load
 from ..operators.feed import to_feed
 from ..operators.labs import lab_pivot, labs_in_lookback
 from ..operators.ranking import latest_per_key
 from ..operators.vitals import window_medians
 from ..schemas import LAB_COLUMN_NAMES, SNAPSHOT_COLUMNS
 
-# At most this many stays of one patient are pushed into the scans as literals.
-MAX_PATIENT_STAYS = 1000
 
 def feed_order() -> list:
     """Which stay and gas time an enrolment keeps: latest gas time (nulls
@@ -52,9 +50,10 @@ def study_feed(readings: DataFrame, labs: DataFrame, encounters: DataFrame, rost
     id each give a row; repeated enrolments collapse.
     """
     enrol = active_enrolments(roster_load(roster_text), as_of).select("record_no", "study_id").distinct()
-    stays = enrolled_stays(enrol, encounters).select(F.col("encounter_id").alias("patient"), "record_no", "study_id")
-    snap = encounter_snapshot(readings, labs, encounters, catalogue, as_of, window_minutes, lookback_minutes)
-    top = latest_per_key(snap.join(stays, "patient"), ["record_no", "study_id"], feed_order())
+    stays = enrolled_stays(enrol, encounters)
+    snap = encounter_snapshot(of_stays(readings, stays), of_stays(labs, stays), encounters, catalogue, as_of, window_minutes, lookback_minutes)
+    named = stays.select(F.col("encounter_id").alias("patient"), "record_no", "study_id")
+    top = latest_per_key(snap.join(named, "patient"), ["record_no", "study_id"], feed_order())
     return to_feed(top, F.col("study_id"), leading=[F.col("record_no")])
 
 
@@ -63,8 +62,8 @@ def skipped_enrolments(readings: DataFrame, labs: DataFrame, encounters: DataFra
     """Active enrolments that get no record, with ``no_stay`` or ``no_readings``."""
     enrol = active_enrolments(roster_load(roster_text), as_of).select("record_no", "study_id").distinct()
     stays = enrolled_stays(enrol, encounters)
-    med = window_medians(readings, encounters, catalogue, as_of, window_minutes)
-    with_data = stays.join(med, stays.encounter_id == med.patient, "left_semi").select("record_no", "study_id")
+    med = window_medians(of_stays(readings, stays), encounters, catalogue, as_of, window_minutes)
+    with_data = stays.join(med.select(F.col("patient").alias("encounter_id")), "encounter_id", "left_semi").select("record_no", "study_id")
     known = encounters.filter(F.col("record_no").isNotNull()).select("record_no")
     return (
         enrol.join(with_data, ["record_no", "study_id"], "left_anti")
@@ -74,13 +73,9 @@ def skipped_enrolments(readings: DataFrame, labs: DataFrame, encounters: DataFra
     )
 
 
-def patient_stays(encounters: DataFrame, record_no: str) -> list[int]:
-    """The stays of one patient, collected with a bound (a patient has few)."""
-    rows = (encounters.filter(F.col("record_no") == F.lit(record_no)).select("encounter_id")
-            .limit(MAX_PATIENT_STAYS + 1).collect())
-    if len(rows) > MAX_PATIENT_STAYS:
-        raise ValueError(f"more than {MAX_PATIENT_STAYS} stays for one record number")
-    return sorted({r.encounter_id for r in rows})
+def patient_stays(encounters: DataFrame, record_no: str) -> DataFrame:
+    """The stays of one patient."""
+    return encounters.filter(F.col("record_no") == F.lit(record_no))
 
 
 def patient_records(readings: DataFrame, labs: DataFrame, encounters: DataFrame, catalogue: Catalogue,
@@ -88,12 +83,10 @@ def patient_records(readings: DataFrame, labs: DataFrame, encounters: DataFrame,
                     window_minutes: int = WINDOW_MINUTES, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """Every feed record of one patient's stays, one per stay and gas time.
 
-    The patient's stay numbers are pushed into the reading and lab scans as an
-    ``IN`` list.  Without a study id the stay number goes out as ``studyID``.
+    Readings and samples of other stays are left out first.  Without a study id the stay number goes out as ``studyID``.
     """
     stays = patient_stays(encounters, record_no)
-    own = F.col("encounter_id").isin(stays)
-    snap = encounter_snapshot(readings.filter(own), labs.filter(own), encounters.filter(own), catalogue,
+    snap = encounter_snapshot(of_stays(readings, stays), of_stays(labs, stays), stays, catalogue,
                               as_of, window_minutes, lookback_minutes)
     study = F.lit(study_id) if study_id is not None else F.col("patient").cast("string")
     return to_feed(snap, study, leading=[F.lit(record_no).alias("record_no")],

@@ -1,9 +1,9 @@
 """Outbox, ledger and audit log as partitioned tables.
 
 The ledger is the record of what was sent: one row per dispatch, kept in a
-Parquet table partitioned by tick.  Rows are merged in by patient, study and
-send time and never removed, so rerunning a tick, or replaying it after an
-executor or driver failure, leaves exactly one copy.  Outbox entries
+Parquet table partitioned by tick.  Every table here only grows: rows are added
+when their patient, study and send time are new, so rerunning a tick, or
+replaying it after an executor or driver failure, leaves exactly one copy.  Outbox entries
 and audit lines are derived from the ledger rows of the tick and written the
 same way.  The outbox never carries the patient's record number.
 """
@@ -21,6 +21,7 @@ from ..schemas import LEDGER
 # Partition value of a tick, as a Spark pattern and as the same text built in Python.
 TICK_KEY_FORMAT = "yyyyMMdd'_'HHmm"
 TICK_KEY_STRFTIME = "%Y%m%d_%H%M"
+NO_TICK = "none"  # partition of rows without a send time
 AUDIT_TEMPLATE = "%s avec StudyID %s a envoyé un JSON le %s"
 
 LEDGER_STORED = T.StructType([*LEDGER.fields, T.StructField("tick_utc", T.StringType())])
@@ -30,12 +31,17 @@ OUTBOX_STORED = T.StructType([
     T.StructField("payload", T.StringType()),
     T.StructField("tick_utc", T.StringType()),
 ])
+SKIPPED_STORED = T.StructType([
+    *(T.StructField(c, T.StringType()) for c in ("record_no", "study_id", "reason")),
+    T.StructField("as_of", T.TimestampType()),
+    T.StructField("tick_utc", T.StringType()),
+])
 AUDIT_STORED = T.StructType([T.StructField("value", T.StringType()), T.StructField("tick_utc", T.StringType())])
 
 
 def tick_key(ts: Column) -> Column:
     """Partition value of the tick holding ``ts`` (text, so it is never re-typed)."""
-    return F.date_format(floor_tick(ts), TICK_KEY_FORMAT)
+    return F.coalesce(F.date_format(floor_tick(ts), TICK_KEY_FORMAT), F.lit(NO_TICK))
 
 
 def tick_key_of(tick_us: int) -> str:
@@ -45,10 +51,21 @@ def tick_key_of(tick_us: int) -> str:
     return as_datetime_utc(tick_us).strftime(TICK_KEY_STRFTIME)
 
 
-def _replace_ticks(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    # One task per tick partition: one file per tick rather than one per task.
-    (df.repartition("tick_utc").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("tick_utc").format(fmt).save(path))
+def _add_missing(rows: DataFrame, path: str, stored: T.StructType, keys: list[str], fmt: str = "parquet") -> None:
+    """Append the rows whose ``keys`` the table at ``path`` lacks; nothing in it is removed.
+
+    Only the ticks that ``rows`` touches are read.  One task writes a tick, so
+    that it gets one file.
+    """
+    spark = rows.sparkSession
+    if is_table(spark, path, fmt):
+        there = spark.read.schema(stored).format(fmt).load(path).join(rows.select("tick_utc").distinct(), "tick_utc", "left_semi")
+        there = there.select(*(F.col(k).alias(f"_{k}") for k in ["tick_utc", *keys]))
+        same = F.col("tick_utc") == F.col("_tick_utc")
+        for k in keys:
+            same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
+        rows = rows.join(there, same, "left_anti")
+    rows.repartition("tick_utc").write.mode("append").partitionBy("tick_utc").format(fmt).save(path)
 
 
 def audit_line(record_no: Column, study_id: Column, sent_at: Column) -> Column:
@@ -57,30 +74,39 @@ def audit_line(record_no: Column, study_id: Column, sent_at: Column) -> Column:
                            F.date_format(local_time(sent_at), "yyyy-MM-dd HH:mm:ss"))
 
 
-def is_table(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table can be read at ``path``, in any store Spark reaches."""
+def is_table(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """Whether a table can be read at ``path``, in any store Spark reaches."""
     try:
-        spark.read.parquet(path)
+        spark.read.format(fmt).load(path)
     except AnalysisException:
         return False
     return True
 
 
 def write_ledger(rows: DataFrame, ledger_path: str) -> None:
-    """Add the rows that the ledger doesn't have yet; nothing in it is removed."""
-    merge_into_ledger(rows, ledger_path, is_table(rows.sparkSession, ledger_path))
+    """Add the rows whose (record_no, study_id, sent_at) the ledger lacks, one per key."""
+    keys = ["record_no", "study_id", "sent_at"]
+    new = rows.groupBy(*keys).agg(F.min("payload").alias("payload")).withColumn("tick_utc", tick_key(F.col("sent_at")))
+    _add_missing(new, ledger_path, LEDGER_STORED, keys)
 
 
 def write_outbox(rows: DataFrame, outbox_path: str) -> None:
     """One payload entry per enrolment and tick; record numbers stay out."""
-    _replace_ticks(rows.select("study_id", F.col("sent_at").alias("tick"), "payload",
-                               tick_key(F.col("sent_at")).alias("tick_utc")).distinct(), outbox_path)
+    new = rows.select("study_id", F.col("sent_at").alias("tick"), "payload", tick_key(F.col("sent_at")).alias("tick_utc")).distinct()
+    _add_missing(new, outbox_path, OUTBOX_STORED, ["study_id", "tick", "payload"])
 
 
 def write_audit(rows: DataFrame, audit_path: str) -> None:
     """Audit lines of the ledger rows, as UTF-8 text partitioned by tick."""
-    _replace_ticks(rows.select(audit_line(F.col("record_no"), F.col("study_id"), F.col("sent_at")).alias("value"),
-                               tick_key(F.col("sent_at")).alias("tick_utc")), audit_path, "text")
+    new = rows.select(audit_line(F.col("record_no"), F.col("study_id"), F.col("sent_at")).alias("value"),
+                      tick_key(F.col("sent_at")).alias("tick_utc"))
+    _add_missing(new, audit_path, AUDIT_STORED, ["value"], "text")
+
+
+def write_skipped(rows: DataFrame, as_of: Column, path: str) -> None:
+    """Report enrolments left out at ``as_of``; the first reason reported stays."""
+    new = rows.select("record_no", "study_id", "reason", as_of.alias("as_of"), tick_key(as_of).alias("tick_utc"))
+    _add_missing(new, path, SKIPPED_STORED, ["record_no", "study_id", "as_of"])
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
@@ -102,30 +128,6 @@ def dispatch(rows: DataFrame, ledger_path: str, outbox_path: str, audit_path: st
     return written.drop("tick_utc")
 
 
-def merge_into_ledger(batch: DataFrame, ledger_path: str, exists: bool) -> None:
-    """Upsert: add the batch rows whose (record_no, study_id, sent_at) is not
-    yet in the ledger, one row per key.  Merging the same batch again adds
-    nothing.
-
-    Only the tick partitions the batch touches are read (the semi-join on the
-    partition column prunes the others at run time) and rewritten, through a
-    staging folder so no partition is read while it is replaced.
-    """
-    keys = ["record_no", "study_id", "sent_at"]
-    new = batch.groupBy(*keys).agg(F.min("payload").alias("payload")).withColumn(
-        "tick_utc", tick_key(F.col("sent_at")))
-    if not exists:
-        _replace_ticks(new, ledger_path)
-        return
-    spark = batch.sparkSession
-    touched = new.select("tick_utc").distinct()
-    current = read_ledger(spark, ledger_path).join(touched, "tick_utc", "left_semi")
-    merged = current.unionByName(new.join(current.select(*keys), keys, "left_anti"))
-    staged = f"{ledger_path.rstrip('/')}_merge_staging"
-    merged.repartition("tick_utc").write.mode("overwrite").partitionBy("tick_utc").parquet(staged)
-    _replace_ticks(spark.read.schema(LEDGER_STORED).parquet(staged), ledger_path)
-
-
 def deliver(outbox: DataFrame, send) -> None:
     """Hand each outbox entry to a caller-supplied sender, from the executors.
 

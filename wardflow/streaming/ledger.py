@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ..operators.sequences import silences
 from ..plans.ledger import audit_log, dispatch_status
 from .sources import StreamRun, read_batches, run_to_end, stream_table, write_batch
 
@@ -68,28 +65,7 @@ SILENCE = T.StructType([
     T.StructField("silence_start", T.TimestampType()),
     T.StructField("resumed_at", T.TimestampType()),
 ])
-LAST_SENT = T.StructType([T.StructField("last_us", T.LongType())])
-
-
-def _silences(gap_us: int):
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        times = []
-        for pdf in pdfs:
-            times.extend(pd.to_datetime(pdf["sent_at"], utc=True).astype("int64") // 1000)
-        last = state.get[0] if state.exists else None
-        seq = sorted(set(int(t) for t in times if last is None or int(t) > last))
-        if last is not None:
-            seq = [last] + seq
-        out = [(a, b) for a, b in zip(seq, seq[1:]) if b - a > gap_us]
-        if seq:
-            state.update((seq[-1],))
-        if out:
-            yield pd.DataFrame({
-                "study_id": [key[0]] * len(out),
-                "silence_start": pd.to_datetime([a for a, _ in out], unit="us", utc=True),
-                "resumed_at": pd.to_datetime([b for _, b in out], unit="us", utc=True),
-            })
-    return fn
+SEND = T.StructType([T.StructField("study_id", T.StringType()), T.StructField("sent_at", T.TimestampType())])
 
 
 def stream_dispatch_monitor(spark: SparkSession, source: str, run: StreamRun, silence_seconds: int = 900,
@@ -97,18 +73,17 @@ def stream_dispatch_monitor(spark: SparkSession, source: str, run: StreamRun, si
     """One alert per silence: a study's dispatch followed by none within
     ``silence_seconds``, reported when the study resumes.
 
-    Keyed state per study holds only its last send instant; the ledger
-    arrives in send order.
+    Each batch stores its distinct sends, and the silences follow from all of
+    them, so a send that arrives late ends or splits the silence it falls in.
     """
-    ledger = stream_table(spark, source, "ledger", max_files_per_trigger).select("study_id", "sent_at")
-    alerts = ledger.groupBy("study_id").applyInPandasWithState(
-        _silences(silence_seconds * 1_000_000), SILENCE, LAST_SENT, "append", GroupStateTimeout.NoTimeout)
+    sends = stream_table(spark, source, "ledger", max_files_per_trigger).select("study_id", "sent_at")
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, run.out("alerts"), batch_id)
+        write_batch(df.distinct(), run.out("sends"), batch_id)
 
-    run_to_end(alerts.writeStream.outputMode("append").option("checkpointLocation", run.checkpoint)
+    run_to_end(sends.writeStream.outputMode("append").option("checkpointLocation", run.checkpoint)
                .foreachBatch(sink))
-    out = read_batches(spark, run.out("alerts"), SILENCE)
-    return out.select(*SILENCE.names) if out is not None else spark.createDataFrame([], SILENCE)
-
+    out = read_batches(spark, run.out("sends"), SEND)
+    if out is None:
+        return spark.createDataFrame([], SILENCE)
+    return silences(out, ["study_id"], "sent_at", silence_seconds * 1_000_000).select(*SILENCE.names)
