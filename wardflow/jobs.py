@@ -4,7 +4,8 @@ These are the entry points a scheduler calls.  Instants default to the data
 itself, so a job run without parameters reports on the newest data landed:
 
 * ``as_of`` defaults to the latest tick at or before the newest reading;
-* a period (``start``, ``end``) defaults to every tick the readings cover.
+* a period (``start``, ``end``) defaults to every tick the readings cover, and
+  for reports on blood gases alone also every tick the gases cover.
 
 Either can be given explicitly, or through the session settings
 ``wardflow.as_of``, ``wardflow.start`` and ``wardflow.end``.
@@ -35,14 +36,19 @@ def latest_tick(t: ClinicalTables):
     return as_datetime_utc(us - us % TICK_US)
 
 
-def reading_period(t: ClinicalTables):
+def reading_period(t: ClinicalTables, gases: bool = False):
     """Every tick whose window can hold a reading: from the first reading's
-    tick to the tick closing on the last reading."""
+    tick to the tick closing on the last reading.
+
+    With ``gases`` the period is widened to the first and last blood gas, which
+    may come days before the readings.
+    """
     start = t.spark.conf.get("wardflow.start", None)
     end = t.spark.conf.get("wardflow.end", None)
     if start and end:
         return start, end
-    row = t.readings.select(F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")).first()
+    times = t.readings.select("ts").union(t.labs.select("ts")) if gases else t.readings
+    row = times.select(F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")).first()
     lo = row.lo - row.lo % TICK_US
     hi = row.hi - row.hi % TICK_US + (TICK_US if row.hi % TICK_US else 0)
     return as_datetime_utc(lo), as_datetime_utc(hi)
@@ -107,10 +113,10 @@ def patient_records(spark: SparkSession, source: str, as_of=None, record_no: str
 
 # --- periods -----------------------------------------------------------------
 
-def _period(t: ClinicalTables, start, end):
+def _period(t: ClinicalTables, start, end, gases: bool = False):
     if start is not None and end is not None:
         return start, end
-    return reading_period(t)
+    return reading_period(t, gases)
 
 
 def periodic_snapshot(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
@@ -175,7 +181,7 @@ def latest_lab_asof(spark: SparkSession, source: str, start=None, end=None) -> D
     from .plans import gases
 
     t = _tables(spark, source)
-    s, e = _period(t, start, end)
+    s, e = _period(t, start, end, gases=True)
     return gases.latest_lab_asof(t.labs, s, e)
 
 
@@ -184,7 +190,7 @@ def venous_masked_ticks(spark: SparkSession, source: str, start=None, end=None)
     from .plans import gases
 
     t = _tables(spark, source)
-    s, e = _period(t, start, end)
+    s, e = _period(t, start, end, gases=True)
     return gases.venous_masked_ticks(t.labs, s, e)
 
 

@@ -6,10 +6,11 @@ Spark plans, which explode readings and samples into ticks.
 """
 
 from .snapshot_sql import BUSIEST_RECENT_PATIENT
-from .sqlparts import (ACCEPTED, FEED_SELECT, LAB_MAXIMA, LAB_NAMES, LABS, P_END, P_START, ROSTER_LOAD,
-                       VITAL_MAXIMA, VITAL_MEDIANS, VITAL_NAMES)
+from .sqlparts import (ACCEPTED, FEED_SELECT, GAS_END, GAS_START, LAB_MAXIMA, LAB_NAMES, LABS, P_END, P_START,
+                       ROSTER_LOAD, VITAL_MAXIMA, VITAL_MEDIANS, VITAL_NAMES)
 
 TICKS = f"(SELECT unnest(generate_series({P_START}, {P_END}, INTERVAL 5 MINUTE)) AS tick)"
+GAS_TICKS = f"(SELECT unnest(generate_series({GAS_START}, {GAS_END}, INTERVAL 5 MINUTE)) AS tick)"
 
 TICK_MEDIANS = f"""(
   WITH w AS (
@@ -90,7 +91,7 @@ FROM a LEFT JOIN f USING (record_no, study_id, day)
 LATEST_LAB_ASOF_SQL = f"""
 SELECT t.encounter_id, t.tick, lp.ts AS bloodgastime, {', '.join('lp.' + c for c in LAB_NAMES)}
 FROM (SELECT DISTINCT l.encounter_id, t.tick FROM {LABS} l
-        JOIN {TICKS} t ON l.ts BETWEEN t.tick - INTERVAL 3600 MINUTE AND t.tick) t
+        JOIN {GAS_TICKS} t ON l.ts BETWEEN t.tick - INTERVAL 3600 MINUTE AND t.tick) t
 ASOF JOIN {LAB_ROWS} lp ON lp.encounter_id = t.encounter_id AND t.tick >= lp.ts
 """
 

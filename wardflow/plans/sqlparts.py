@@ -13,6 +13,10 @@ AS_OF = "(SELECT make_timestamp((max(epoch_us(ts)) // 300000000) * 300000000) FR
 P_START = "(SELECT make_timestamp((min(epoch_us(ts)) // 300000000) * 300000000) FROM readings)"
 P_END = "(SELECT make_timestamp(((max(epoch_us(ts)) + 299999999) // 300000000) * 300000000) FROM readings)"
 
+# Every tick the readings or the blood gases cover: the default period of reports on gases alone.
+GAS_START = P_START.replace("readings", "(SELECT ts FROM readings UNION ALL SELECT ts FROM labs)")
+GAS_END = P_END.replace("readings", "(SELECT ts FROM readings UNION ALL SELECT ts FROM labs)")
+
 # Roster rows parsed as the loader does: trimmed text, blank as null, times in
 # the roster format with an optional zone, UTC without one.
 _TIME = """CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?')
