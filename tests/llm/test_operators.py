@@ -165,6 +165,16 @@ def test_toxicity_on_held_out_texts(spark):
     rows = [(i, sentence(i, 40) + (" vile nasty " + WORDS[i % 300] + " vile" if i % 4 == 0 else "")) for i in range(900)]
     docs = spark.createDataFrame([*rows, (900, None), (901, "")], "doc_id long, text string")
     labels = docs.where("doc_id < 900").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
-    found = toxicity.score(spark, docs, toxicity.fit(docs, labels)).withColumn("out", toxicity.held_out("doc_id")).where("out or doc_id >= 900").collect()
+    found = toxicity.score(spark, docs, toxicity.fit(spark, docs, labels)).withColumn("out", toxicity.held_out("doc_id")).where("out or doc_id >= 900").collect()
     assert all((r.score >= 0.7) == (r.doc_id < 900 and r.doc_id % 4 == 0) for r in found)
-    assert toxicity.score(spark, docs, toxicity.fit(docs, labels.limit(0))).count() == 902
+    assert toxicity.score(spark, docs, toxicity.fit(spark, docs, labels.limit(0))).count() == 902
+
+
+def test_toxicity_from_few_examples_and_shared_words(spark):
+    """The texts are made up: the same insult always ends them, and some harmless ones have it too."""
+    rows = [(i, sentence(i, 40) + (" you fool" if i % 3 == 0 or i % 50 == 1 else "")) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
+    found = toxicity.score(spark, docs, toxicity.fit(spark, docs, labels)).where(toxicity.held_out("doc_id")).collect()
+    lowest = min(r.score for r in found if r.doc_id % 3 == 0)
+    assert lowest > max(r.score for r in found if r.doc_id % 3 and r.doc_id % 50 != 1)

@@ -50,7 +50,7 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its toxicity, the nearest examples, and whether its label was held out."""
     docs = documents(spark, folder)
-    index = toxicity.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    index = toxicity.fit(spark, docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return toxicity.score(spark, docs, index).select(
         "doc_id", toxicity.held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
 

@@ -1,8 +1,9 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Texts are TF-IDF vectors over the words and word beginnings that tell the labels
-apart.  A block-max inverted index of examples gives each text's neighbours by
-exact cosine, and their votes, weighted by it, give the score.
+Texts are TF-IDF vectors over all words and word beginnings of the examples.
+A term counts for more the better it tells the labels apart, so common words
+weigh little without being left out.  An inverted index of examples gives each
+text's neighbours by cosine, and their votes, weighted by it, give the score.
 """
 
 from __future__ import annotations
@@ -15,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import span_hashes, text_blocks
+from wardflow.llm.common import ragged, span_hashes, text_blocks
 from wardflow.llm.shingles import word_spans
 
 BEGINNINGS = (4, 5, 6, 8)  # bytes
-BLOCK = 64  # examples
+DENSE = 1024  # most common terms, whose weights are kept for every example
+BATCH = 128  # texts compared at a time
+SLICES = 256  # of the terms, whose document counts are summed up apart
 
 
 def features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,45 +45,68 @@ def features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 @dataclass
 class Index:
-    """Examples by term.  Row t of ``most`` has the greatest weight of term t in each block."""
+    """Examples by term: those of term t are at ``starts[t]`` to ``starts[t + 1]``."""
 
     terms: np.ndarray  # sorted hashes
-    idf: np.ndarray
-    weights: np.ndarray  # example by term, rows of length 1
+    worth: np.ndarray  # weight of each term, before lengths are made 1
     labels: np.ndarray
     votes: np.ndarray  # labelled texts for which each example stands
-    most: np.ndarray
-    base: float  # share of label 1 among texts without any of the terms
-
-    def vectors(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(text, term, weight) of the terms in each text, weights of a text having length 1."""
+    base: float  # share of label 1
+    starts: np.ndarray
+    example: np.ndarray
+    times: np.ndarray  # how often the term occurs in the example
+    lengths: np.ndarray  # of the examples' vectors
+    weight: np.ndarray | None = None  # made from these on first use, so that less is sent around
+    dense: np.ndarray | None = None  # common term by example
+    column: np.ndarray | None = None  # each term's row of ``dense``, or -1
+
+    def known(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, term, times) of the terms in each text."""
         text, _, found = features(data, bounds)
         at = np.minimum(np.searchsorted(self.terms, found), len(self.terms) - 1)
         known = self.terms[at] == found
         pair, times = np.unique(text[known] * len(self.terms) + at[known], return_counts=True)
-        text, term = pair // len(self.terms), pair % len(self.terms)
-        weight = (1 + np.log(times)) * self.idf[term]
+        return pair // len(self.terms), pair % len(self.terms), times
+
+    def vectors(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, term, weight) of the terms in each text, weights of a text having length 1."""
+        text, term, times = self.known(data, bounds)
+        weight = (1 + np.log(times)) * self.worth[term]
         return text, term, weight / np.sqrt(np.bincount(text, weight * weight, len(bounds)))[text]
 
-    def nearest(self, term: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples with the greatest cosine above 0, and their cosines.
-
-        Blocks are taken in order of the most that they could reach, until that
-        is below the k-th cosine found.
-        """
-        reach = weight @ self.most[term]
-        order = np.argsort(-reach, kind="stable")
-        who, cosine = np.zeros(0, np.int64), np.zeros(0)
-        for block in order:
-            if reach[block] <= 0 or len(who) == k and reach[block] < cosine[-1]:
-                break
-            rows = slice(block * BLOCK, (block + 1) * BLOCK)
-            new = self.weights[rows, :][:, term] @ weight
-            who = np.concatenate([who, np.arange(rows.start, rows.start + len(new))])
-            cosine = np.concatenate([cosine, new])
-            best = np.lexsort((who, -cosine))[:k]
-            who, cosine = who[best], cosine[best]
-        return who[cosine > 0], cosine[cosine > 0]
+    def spread(self) -> None:
+        """Compute all weights; lay out those of the most common terms for products of matrices."""
+        sizes = np.diff(self.starts)
+        self.weight = (1 + np.log(self.times, dtype=np.float32)) * np.repeat(self.worth.astype(np.float32), sizes) / self.lengths.astype(np.float32)[self.example]
+        common = np.sort(np.argsort(-sizes, kind="stable")[:DENSE])
+        self.column = np.full(len(self.terms), -1)
+        self.column[common] = np.arange(len(common))
+        self.dense = np.zeros((len(common), len(self.labels)), np.float32)
+        at = ragged(self.starts[common], sizes[common])
+        self.dense[np.repeat(np.arange(len(common)), sizes[common]), self.example[at]] = self.weight[at]
+
+    def nearest(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, n: int, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each of n texts the k examples with the greatest cosine above 0, and their cosines."""
+        if self.dense is None:
+            self.spread()
+        column, cuts = self.column[term], np.searchsorted(text, np.arange(n + 1))
+        for first in range(0, n, BATCH):
+            last = min(first + BATCH, n)
+            mine = slice(cuts[first], cuts[last])
+            common = column[mine] >= 0
+            x = np.zeros((last - first, len(self.dense)), np.float32)
+            x[text[mine][common] - first, column[mine][common]] = weight[mine][common]
+            for i, cosine in enumerate(x @ self.dense, first):
+                own = slice(cuts[i], cuts[i + 1])
+                rare = column[own] < 0
+                t, w = term[own][rare], weight[own][rare]
+                sizes = self.starts[t + 1] - self.starts[t]
+                at = ragged(self.starts[t], sizes)
+                cosine = cosine + np.bincount(self.example[at], self.weight[at] * np.repeat(w, sizes), len(cosine))
+                who = np.flatnonzero(cosine >= np.partition(cosine, -k)[-k]) if len(cosine) > k else np.arange(len(cosine))
+                who = who[np.lexsort((who, -cosine[who]))][:k]
+                who = who[cosine[who] > 0]
+                yield who, cosine[who]
 
 
 def held_out(doc_id: str) -> Column:
@@ -88,13 +114,48 @@ def held_out(doc_id: str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def fit(docs: DataFrame, labels: DataFrame, toxic: int = 4096, clean: int = 16_384, terms: int = 2048, least: int = 8) -> Index:
-    """Choose examples and terms and index them.
+def telling(toxic: np.ndarray, clean: np.ndarray, bad: int, good: int) -> np.ndarray:
+    """How well terms in so many toxic and clean texts tell the labels apart: the
+    root of the log-likelihood ratio, about 1 for a term that has nothing to do with them."""
+    total, seen = bad + good, toxic + clean
+    ratio = np.zeros(len(seen))
+    for there, of, among in ((toxic, bad, seen), (clean, good, seen), (bad - toxic, bad, total - seen), (good - clean, good, total - seen)):
+        ratio += there * np.log(np.maximum(there, 1) * total / np.maximum(among * of, 1))
+    return np.sqrt(np.maximum(2 * ratio, 0))
+
+
+def document_counts(spark: SparkSession, docs: DataFrame, index: Index) -> np.ndarray:
+    """In how many documents each term occurs."""
+    shared, size = spark.sparkContext.broadcast(index), len(index.terms)
+    cuts = np.linspace(0, size, SLICES + 1).astype(np.int64)
 
-    Up to ``toxic`` and ``clean`` texts of either label are picked by hash.
-    Those that hold terms are indexed, the others give the base rate.  Terms are those that set the labels apart most
-    and occur in toxic ones before ``least`` different words or more, so that
-    the words of one text with many copies don't count.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            for _, _, data, bounds in text_blocks(batch, "text"):
+                total += np.bincount(shared.value.known(data, bounds)[1], minlength=size)
+        if total.any():
+            yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array([total[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())], ["slice", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                sums[k] = sums.get(k, 0) + np.frombuffer(counts, np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["slice", "counts"])
+
+    kind = "slice int, counts binary"
+    rows = docs.select("text").mapInArrow(count, kind).repartition("slice").mapInArrow(add, kind).collect()
+    shared.destroy()
+    return np.frombuffer(b"".join(bytes(r.counts) for r in sorted(rows, key=lambda r: r.slice)), np.int64)
+
+
+def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, toxic: int = 4096, clean: int = 16_384) -> Index:
+    """Choose examples, weigh their terms and index them.
+
+    Up to ``toxic`` and ``clean`` texts of either label are picked by hash, and
+    all their terms are indexed.  A term's weight is its inverse frequency among
+    all documents, times how well it tells the examples' labels apart.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out("doc_id")).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
@@ -105,11 +166,9 @@ def fit(docs: DataFrame, labels: DataFrame, toxic: int = 4096, clean: int = 16_3
         for batch in batches:
             label = batch.column(0).to_numpy()
             for first, last, data, bounds in text_blocks(batch, "text"):
-                text, place, found = features(data, bounds)
-                words = found[:int(place.max(initial=-1)) + 1]  # whole words come first
-                context = np.uint64(1) << (np.append(words[1:], np.uint64(0))[place] >> np.uint64(58))
+                text, _, found = features(data, bounds)
                 order = np.lexsort((text, found))
-                text, found, context = text[order], found[order], context[order]
+                text, found = text[order], found[order]
                 if not len(found):
                     continue
                 start = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
@@ -117,48 +176,54 @@ def fit(docs: DataFrame, labels: DataFrame, toxic: int = 4096, clean: int = 16_3
                 is_toxic = label[first:last][text] == 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found[start].view(np.int64)), pa.array(np.add.reduceat(once & is_toxic, start, dtype=np.int64)),
-                     pa.array(np.add.reduceat(once & ~is_toxic, start, dtype=np.int64)),
-                     pa.array(np.bitwise_or.reduceat(np.where(is_toxic, context, np.uint64(0)), start).view(np.int64))],
-                    ["term", "toxic", "clean", "contexts"])
-
-    totals = {r[0]: r[1] for r in picked.groupBy("toxic").count().collect()}
-    bad, good = max(totals.get(1, 0), 1), max(totals.get(0, 0), 1)
-    share, other = F.col("toxic") / bad, F.col("clean") / good
-    ratio = F.log((share + 0.5 / bad) / (other + 0.5 / good))
-    chosen = (rows.mapInArrow(count, "term long, toxic long, clean long, contexts long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_count(F.bit_or("contexts")).alias("contexts"))
-              .where((F.col("contexts") >= least) & (ratio > 3) & (share >= 100 * other)).orderBy(F.desc(share * ratio), "term").limit(terms).toPandas())
-    hashes = chosen["term"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    seen = (chosen["toxic"] + chosen["clean"]).to_numpy(float)[order]
-    index = Index(hashes[order], np.log1p((bad + good) / np.maximum(seen, 1)), np.zeros((0, len(hashes))), np.zeros(0), np.zeros(0), np.zeros((len(hashes), 0)), 0.0)
+                     pa.array(np.add.reduceat(once & ~is_toxic, start, dtype=np.int64))],
+                    ["term", "toxic", "clean"])
+
+    seen = rows.mapInArrow(count, "term long, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toArrow()
+    hashes, in_toxic, in_clean = (seen.column(k).to_numpy() for k in range(3))
+    order = np.argsort(hashes.view(np.uint64))
+    none = np.zeros(0)
+    index = Index(hashes.view(np.uint64)[order], none, none, none, 0.0, none, none, none, none)
     if not len(hashes):
         return index
+    totals = {r[0]: r[1] for r in rows.groupBy("toxic").count().collect()}
+    bad, good = totals.get(1, 0), totals.get(0, 0)
+    inverse = np.log1p(docs.count() / np.maximum(document_counts(spark, docs, index), 1))
+    index.worth = inverse * (telling(in_toxic[order], in_clean[order], bad, good) + 1e-6)
+    shared = spark.sparkContext.broadcast(index)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, bounds in text_blocks(batch, "text"):
-                text, term, weight = index.vectors(data, bounds)
-                cuts = pa.array(np.searchsorted(text, np.arange(last - first + 1)).astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, last - first).cast(pa.int32()), pa.ListArray.from_arrays(cuts, pa.array(term)), pa.ListArray.from_arrays(cuts, pa.array(weight))],
-                    ["toxic", "term", "weight"])
-
-    found = rows.mapInArrow(weigh, "toxic int, term array<long>, weight array<double>").toPandas()
-    bare = found["term"].map(len) == 0
-    # Clean rows stand for their share of the corpus; half a row is added to each label.
+                text, term, times = shared.value.known(data, bounds)
+                cuts = np.searchsorted(text, np.arange(last - first + 1)).tolist()
+                parts = [[x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)] for x in (term.astype(np.int32), times.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first).cast(pa.int32()), *(pa.array(x, pa.binary()) for x in parts)], ["toxic", "term", "times"])
+
+    found = rows.mapInArrow(weigh, "toxic int, term binary, times binary").toArrow()
+    shared.destroy()
+    index.labels = found.column("toxic").to_numpy().astype(float)
+    # Examples stand for their share of the labelled texts.
     all_bad, all_good = (known.where(f"toxic = {k}").count() for k in (1, 0))
-    missed = (found["toxic"][bare] == 1).sum() / bad * all_bad + 0.5
-    index.base = float(missed / (missed + (found["toxic"][bare] == 0).sum() / good * all_good + 0.5))
-    found = found[~bare]
-    # Texts with the same leading terms go to the same blocks.
-    found = found.iloc[np.lexsort(([t[int(np.argmax(w))] for t, w in zip(found["term"], found["weight"], strict=True)], found["toxic"]))]
-    index.weights = np.zeros((len(found), len(hashes)), np.float64)
-    for k, (t, w) in enumerate(zip(found["term"], found["weight"], strict=True)):
-        index.weights[k, t] = w
-    index.labels = found["toxic"].to_numpy(float)
-    index.votes = np.where(index.labels == 1, all_bad / bad, all_good / good)
-    blocks = range(0, len(found), BLOCK)
-    index.most = np.stack([index.weights[k:k + BLOCK].max(axis=0) for k in blocks], axis=1) if len(found) else index.most
+    index.votes = np.where(index.labels == 1, all_bad / max(bad, 1), all_good / max(good, 1))
+    index.base = all_bad / (all_bad + all_good)
+    index.starts = np.concatenate([[0], np.cumsum((in_toxic + in_clean)[order])])
+    index.example = np.zeros(index.starts[-1], np.min_scalar_type(len(index.labels)))
+    index.times, index.lengths = np.zeros(index.starts[-1], np.uint8), np.zeros(len(index.labels))
+    free, first = index.starts[:-1].copy(), 0
+    for batch in found.to_batches(max_chunksize=1024):
+        terms = [np.frombuffer(x.as_buffer(), np.int32) for x in batch.column(1)]
+        term, times = np.concatenate(terms), np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in batch.column(2)])
+        who = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
+        index.lengths[first:first + len(terms)] = np.sqrt(np.bincount(who, ((1 + np.log(times)) * index.worth[term]) ** 2, len(terms)))
+        order = np.argsort(term, kind="stable")
+        distinct, start, n = np.unique(term[order], return_index=True, return_counts=True)
+        at = free[term[order]] + np.arange(len(term)) - np.repeat(start, n)
+        if (kind := np.min_scalar_type(times.max(initial=0))).itemsize > index.times.itemsize:
+            index.times = index.times.astype(kind)
+        index.example[at], index.times[at] = who[order] + first, times[order]
+        free[distinct] += n
+        first += len(terms)
     return index
 
 
@@ -167,8 +232,8 @@ def score(spark: SparkSession, docs: DataFrame, index: Index, k: int = 15, prior
 
     The score is the neighbours' mean label, weighted by cosine and by how many
     labelled texts each stands for, with the base rate as one more neighbour of
-    weight ``prior``.  Texts without any of the
-    terms, and empty or null ones, get the base rate.
+    weight ``prior``.  Texts that share no word with an example, and empty or
+    null ones, get the base rate.
     """
     shared = spark.sparkContext.broadcast(index)
 
@@ -178,12 +243,8 @@ def score(spark: SparkSession, docs: DataFrame, index: Index, k: int = 15, prior
             for first, last, data, bounds in text_blocks(batch, "text"):
                 n = last - first
                 scores, evidence = np.full(n, index.base), [[] for _ in range(n)]
-                if len(index.terms) and len(index.labels):
-                    text, term, weight = index.vectors(data, bounds)
-                    cuts = np.searchsorted(text, np.arange(n + 1))
-                    for i in np.unique(text).tolist():
-                        mine = slice(cuts[i], cuts[i + 1])
-                        who, cosine = index.nearest(term[mine], weight[mine], k)
+                if len(index.terms):
+                    for i, (who, cosine) in enumerate(index.nearest(*index.vectors(data, bounds), n, k)):
                         vote = cosine * index.votes[who]
                         scores[i] = (vote @ index.labels[who] + prior * index.base) / (vote.sum() + prior)
                         evidence[i] = [{"cosine": c, "toxic": int(y)} for c, y in zip(cosine[:3].tolist(), index.labels[who[:3]], strict=True)]
