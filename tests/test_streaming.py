@@ -15,7 +15,7 @@ from wardflow import jobs
 from wardflow.schemas import LEDGER, READINGS
 from wardflow.streaming import ledger as sledger
 from wardflow.streaming import ticks
-from wardflow.streaming.sources import StreamRun
+from wardflow.streaming.sources import StreamRun, run_to_end, stream_table
 
 TABLES = ["encounters", "labs", "roster", "label_catalogue", "resp_orders"]
 
@@ -88,3 +88,25 @@ def test_feed_stream_equals_its_batch_meaning(spark, sf001, split_readings):
     cut = ticks.stream_feed(spark, dst, run, max_files_per_trigger=2)
     whole = jobs.stream_feed(spark, sf001)
     assert as_rows(cut) == as_rows(whole)
+
+
+def test_table_folder_that_only_spark_can_open(spark, sf001):
+    """The default file system maps /tables to a folder that this machine has elsewhere."""
+    home = tempfile.mkdtemp(prefix="store-")
+    labs = spark.read.parquet(os.path.join(sf001, "labs.parquet"))
+    labs.repartition(2).write.parquet(f"{home}/labs.parquet")
+    shutil.copy(os.path.join(sf001, "encounters.parquet"), home)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    settings = {"fs.defaultFS": "viewfs://tables/", "fs.viewfs.mounttable.tables.link./tables": f"file://{home}"}
+    out = tempfile.mkdtemp(prefix="out-")
+    try:
+        for k, v in settings.items():
+            conf.set(k, v)
+        for name in ("labs", "encounters"):
+            stream = stream_table(spark, "/tables", name)
+            run_to_end(stream.writeStream.format("parquet").option("checkpointLocation", f"file://{out}/{name}-state").option("path", f"file://{out}/{name}"))
+    finally:
+        conf.set("fs.defaultFS", before)
+    for name in ("labs", "encounters"):
+        assert spark.read.parquet(f"file://{out}/{name}").count() == spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).count()
