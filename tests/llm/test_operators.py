@@ -64,21 +64,25 @@ def test_statistics(docs):
 
 
 def test_lines(spark, docs):
-    seen, runs, want = set(), set(), {}
+    runs, want = set(), {}
     for i, t in enumerate(texts()):
         cut, gone = (t or "").split("\n"), set()
-        for a, line in enumerate(cut):
-            if len(line.split()) >= 20:
-                gone |= {a} if line in seen else set()
-                seen.add(line)
-            run = tuple(cut[a:a + 4])
-            if len(run) == 4:
-                gone |= set(range(a, a + 4)) if run in runs else set()
+        for a, n in itertools.product(range(len(cut)), range(1, 5)):
+            run = tuple(cut[a:a + n])
+            if len(run) == n and (n == 4 or len(" ".join(run).split()) >= 20):
+                gone |= set(range(a, a + n)) if run in runs else set()
                 runs.add(run)
         want[i] = None if t is None else "\n".join(x for a, x in enumerate(cut) if a not in gone)
     assert {r.doc_id: r.text for r in lines.delete_repeats(spark, docs).collect()} == want
 
 
+def test_short_runs_of_short_lines(spark):
+    passage = [sentence(k, 18) for k in range(3)]
+    rows = [(0, "\n".join(["top", *passage])), (1, "\n".join([*passage, "end"])), (2, "\n".join(["one", *passage[1:], "two"])), (3, passage[0])]
+    found = {r.doc_id: r.text for r in lines.delete_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {0: rows[0][1], 1: "end", 2: "one\ntwo", 3: passage[0]}
+
+
 def test_mix_meets_targets(docs):
     rows = mixing.plan_mix(docs).collect()
     assert sum(r.taken for r in rows) == pytest.approx(sum(r.size for r in rows), abs=3)

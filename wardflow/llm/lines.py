@@ -2,13 +2,15 @@
 
 A suffix array over the documents' line ids is built by prefix doubling, as
 joins and running sums: in each round a suffix's rank by its first k lines and
-the rank of the suffix k lines on give the rank by 2k lines.  Suffixes of equal
+the rank by m lines of the suffix k lines on give the rank by k + m lines.  Suffixes of equal
 rank form an interval with a common prefix of that many lines; all of an
 interval but its first suffix begin later copies.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,17 +42,18 @@ def first_ranks(spark: SparkSession, lines: DataFrame) -> DataFrame:
     return written(spark, lines.join(ranks, ["id", "id2"]).select(*KEY, "i", "words", "rank"), "line-ranks")
 
 
-def doubled(spark: SparkSession, ranks: DataFrame, length: int, shift: int) -> DataFrame:
-    """From ranks by ``length`` lines to ranks by ``length + shift`` lines.
+def doubled(spark: SparkSession, ranks: DataFrame, following: DataFrame, length: int) -> DataFrame:
+    """From ranks by ``length`` lines, and those of the lines after them, to ranks by both together.
 
-    Suffixes that end or meet an unrepeated line before that drop out.
+    ``words`` are added up likewise.  Suffixes that occur once, end or meet an
+    unrepeated line before that drop out.
     """
-    later = ranks.select(*KEY, (F.col("i") - shift).alias("i"), F.col("rank").alias("next"))
+    later = following.select(*KEY, (F.col("i") - length).alias("i"), F.col("rank").alias("next"), F.col("words").alias("more"))
     pairs = ranks.join(later, [*KEY, "i"])
-    counts = pairs.groupBy("rank", "next").agg(F.count("*").alias("n"))
-    top = ranks.agg(F.max("rank")).first()[0] or 0
+    counts = pairs.groupBy("rank", "next").agg(F.count("*").alias("n")).where("n > 1")
+    top = following.agg(F.max("rank")).first()[0] or 0
     new = total_before(counts, ["rank"], F.floor(F.col("next") * RANGES / (top + 1)), ["next"], "n", "smaller").select("rank", "next", (F.col("rank") + F.col("smaller")).alias("new"))
-    return written(spark, pairs.join(new, ["rank", "next"]).select(*KEY, "i", "words", F.col("new").alias("rank")), "line-ranks")
+    return written(spark, pairs.join(new, ["rank", "next"]).select(*KEY, "i", (F.col("words") + F.col("more")).alias("words"), F.col("new").alias("rank")), "line-ranks")
 
 
 def later_copies(ranks: DataFrame, length: int) -> DataFrame:
@@ -63,21 +66,20 @@ def later_copies(ranks: DataFrame, length: int) -> DataFrame:
 
 def deleted_lines(spark: SparkSession, docs: DataFrame, min_lines: int = 4, min_words: int = 20) -> DataFrame:
     """Per document (KEY) the sorted places of the lines to delete."""
-    single = first_ranks(spark, repeated_lines(docs))
-    found = later_copies(single.where(F.col("words") >= min_words), 1)
-    ranks, length = single, 1
-    while length < min_lines:
-        shift = min(length, min_lines - length)  # the last round may overlap
-        ranks, length = doubled(spark, ranks, length, shift), length + shift
-    return found.union(later_copies(ranks, length)).groupBy(*KEY).agg(F.sort_array(F.collect_set("i")).alias("_deleted"))
+    ranks = {1: first_ranks(spark, repeated_lines(docs))}
+    for length in range(2, min_lines + 1):
+        half = (length + 1) // 2
+        ranks[length] = doubled(spark, ranks[half], ranks[length - half], half)
+    found = [later_copies(r if length >= min_lines else r.where(F.col("words") >= min_words), length) for length, r in ranks.items()]
+    return reduce(DataFrame.union, found).groupBy(*KEY).agg(F.sort_array(F.collect_set("i")).alias("_deleted"))
 
 
 def delete_repeats(spark: SparkSession, docs: DataFrame, min_lines: int = 4, min_words: int = 20) -> DataFrame:
     """The documents without later copies of repeated lines.
 
-    Deleted is every line within a run of ``min_lines`` lines, and every line of
-    ``min_words`` words, that occurs earlier: in a document with a smaller id or
-    further up.  The first copy stays.  Added are ``n_lines`` and ``n_deleted``
+    Deleted is every line within a run of ``min_lines`` lines, or of fewer lines
+    with ``min_words`` words together, that occurs earlier: in a document with a
+    smaller id or further up.  The first copy stays.  Added are ``n_lines`` and ``n_deleted``
     (of a null text 0); existing columns of these names are replaced.  Rows
     repeated with the same id and text count as one document and are treated
     alike; a text of which nothing is left becomes empty.
