@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wardflow.llm import jaccard, lines, mixing, packing, quality, records, sharding, substrings, toxicity, vectors
-from wardflow.llm.tokens import encoder, tokenizer_file
+from wardflow.llm import jaccard, lines, mixing, packing, quality, records, sharding, substrings, tokens, toxicity, vectors
+from wardflow.llm.tokens import Encoder, encoder, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, kept string"
 WORDS = [f"word{k}" for k in range(400)]
@@ -128,6 +128,15 @@ def test_pieces_cover_all_ids(spark, docs):
         assert end <= 64
 
 
+def test_more_pieces_than_the_table_holds(monkeypatch):
+    monkeypatch.setattr(tokens, "SLOTS", 64)
+    rows = [(t or "").encode() for t in texts()]
+    e = Encoder(tokenizer_file())
+    ids, bounds = e.encode(np.frombuffer(b"".join(rows), np.uint8), np.cumsum([0, *map(len, rows)]))
+    for k, row in enumerate(rows):
+        assert ids[bounds[k]:bounds[k + 1]].tolist() == e.tokenizer.encode(row.decode(), add_special_tokens=False).ids
+
+
 def test_records_come_back(spark, docs):
     e, start = encoder(tokenizer_file()).tokenizer, 0
     found = {r.doc_id: r for r in records.store_records(spark, docs, tokenizer_file()).collect()}

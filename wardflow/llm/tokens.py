@@ -136,9 +136,9 @@ class Encoder:
             new, first = np.unique(keys[missing], return_index=True)
             if self.entries + len(new) > SLOTS // 2:
                 self.forget()
-                if len(new) > SLOTS // 2:
-                    raise ValueError("a block of text has too many different pieces; use smaller blocks")
                 new, first = np.unique(keys, return_index=True)
+                if len(new) > SLOTS // 2:
+                    return self.encode_slices(data, bounds, [*starts[::SLOTS // 2].tolist(), len(data)])
                 missing = np.arange(len(keys))
             raw = data.tobytes()
             chosen = missing[first]
@@ -149,6 +149,11 @@ class Encoder:
         before = np.concatenate([[0], np.cumsum(lengths)])
         return self.ids[ragged(self.start[entry], lengths)], before[np.searchsorted(starts, bounds)]
 
+    def encode_slices(self, data: np.ndarray, bounds: np.ndarray, cuts: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode``, for more different pieces than the table holds: slice by slice, cut between pieces."""
+        parts = [self.encode(data[a:b], np.clip(bounds, a, b) - a) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        return np.concatenate([ids for ids, _ in parts]), np.sum([ends for _, ends in parts], axis=0)
+
 
 def encoder(path: str) -> Encoder:
     """The worker's encoder for this file, which later tasks find warm."""
