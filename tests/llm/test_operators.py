@@ -174,6 +174,12 @@ def test_vectors(spark):
     assert vectors.near_vectors(spark, rows.limit(0)).count() == 0
 
 
+def test_vectors_of_two_lengths(spark):
+    rows = [(0, [1.0, 2.0, 3.0]), (1, [2.0, 4.0, 6.0]), (2, [3.0, -1.0, 0.0]), (3, [1.0, 5.0]), (4, [1.0, 5.0])]
+    found = vectors.near_vectors(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (1, 3), 4: (1, 3)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     rows = [(i, sentence(i, 40) + (" vile nasty " + WORDS[i % 300] + " vile" if i % 4 == 0 else "")) for i in range(900)]
     docs = spark.createDataFrame([*rows, (900, None), (901, "")], "doc_id long, text string")

@@ -10,6 +10,7 @@ meet.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ TILE = 2048  # vectors compared at a time
 SLACK = 1e-9  # for rounding in bounds, never in the final cosine
 
 
-def usable(column: str, size: int) -> Column:
+def usable(column: str, size: int | Column) -> Column:
     """Whether a vector has this size, only finite components, and one that isn't 0."""
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     return (F.size(column) == size) & ~F.exists(column, lambda x: F.coalesce(bad(x), F.lit(True))) & F.exists(column, lambda x: x != 0)
@@ -66,22 +67,8 @@ def similar(x: np.ndarray, y: np.ndarray, axes: np.ndarray, least: float) -> tup
     return tuple(np.concatenate(c) for c in zip(*found, strict=True)) if found else (i, j)
 
 
-def near_vectors(spark: SparkSession, vectors: DataFrame, least: float = 0.95) -> DataFrame:
-    """Per ``vec_id``: n_links, component_id, kept.
-
-    Vectors link when their cosine, in double precision, is ``least`` or more.
-    Null, zero and non-finite vectors, and those of another size than most, link
-    with nothing.  Rows that share a vec_id count as one, with the smallest of
-    their vectors; a null vec_id is left out.
-    """
-    rows = vectors.where("vec_id is not null").groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
-    rows = written(spark, rows, "vectors")
-    size = rows.where(F.size("embedding") > 0).select(F.mode(F.size("embedding"), True)).first()[0]
-    if size is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    good = rows.where(usable("embedding", size))
-    if good.isEmpty():
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+def linked(spark: SparkSession, good: DataFrame, size: int, least: float) -> DataFrame:
+    """Links (a, b) that join the groups among usable vectors of one size, and the number n of all links of a."""
     axes = spark.sparkContext.broadcast(principal_axes(good, size))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +116,24 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, least: float = 0.95) -
 
     data = tiles.select("tile", "ids", "units")
     sides = pairs.join(data, "tile").join(data.toDF("tile_b", "ids_b", "units_b"), "tile_b").select("tile", "tile_b", "ids", "units", "ids_b", "units_b")
-    found = written(spark, sides.mapInArrow(compare, "a long, b long, n long"), "vector-links")
+    return written(spark, sides.mapInArrow(compare, "a long, b long, n long"), "vector-links")
+
+
+def near_vectors(spark: SparkSession, vectors: DataFrame, least: float = 0.95) -> DataFrame:
+    """Per ``vec_id``: n_links, component_id, kept.
+
+    Vectors of the same size link when their cosine, in double precision, is
+    ``least`` or more.  Null, zero and non-finite vectors link with nothing.
+    Rows that share a vec_id count as one, with the smallest of their vectors;
+    a null vec_id is left out.
+    """
+    rows = vectors.where("vec_id is not null").groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
+    rows = written(spark, rows, "vectors")
+    good = rows.where(usable("embedding", F.size("embedding")))
+    sizes = [r[0] for r in good.groupBy(F.size("embedding")).count().where("count > 1").collect()]
+    if not sizes:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    found = reduce(DataFrame.union, [linked(spark, good.where(F.size("embedding") == size), size, least) for size in sizes])
     counts = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
     groups = components(spark, found.select("a", "b")).select(F.col("node").alias("vec_id"), "component")
     return (rows.select("vec_id").join(counts, "vec_id", "left").join(groups, "vec_id", "left")
