@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import jaccard, lines, mixing, packing, quality, records, sharding, substrings, toxicity, vectors
+from wardflow.llm import jaccard, lines, mixing, packing, quality, records, sharding, substrings, token_counts, toxicity, vectors
 from wardflow.llm.common import documents
 from wardflow.llm.tokens import tokenizer_file
 
+TOKEN_LIMIT = 1024
 SHARDS = tuple(f"shard-{k:04}" for k in range(256))
 
 
@@ -69,3 +70,8 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per vector: its near-duplicates at a cosine of 0.95, their group, and whether it represents it."""
     return vectors.near_vectors(spark, spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its bytes and tokens, and whether it has more tokens than a sequence holds."""
+    return token_counts.count_tokens(documents(spark, folder), tokenizer_file()).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
