@@ -8,7 +8,7 @@ import pytest
 from oracle import assert_same
 from wardflow import jobs
 
-SQL_MODULES = ["snapshot_sql", "periodic_sql", "ledger_sql", "quality_sql", "clinical_sql"]
+SQL_MODULES = ["snapshot_sql", "periodic_sql", "ledger_sql", "quality_sql", "clinical_sql", "research_sql"]
 
 
 def reference_sql():
@@ -25,7 +25,8 @@ SQL = reference_sql()
 SLOW = {"stream_feed", "feed_completeness", "ledger_reconcile"}
 ODD = ["periodic_feed", "roster_load", "roster_issues", "payload_validation",
        "payload_decode", "unmapped_labels", "readings_load", "labs_load", "dispatch_status", "shared_study_ids",
-       "enrolment_overlaps", "setting_changes", "patient_timeline", "skipped_enrolments", "stream_readings_load"]
+       "enrolment_overlaps", "setting_changes", "patient_timeline", "skipped_enrolments", "stream_readings_load",
+       "gas_with_vitals", "gas_turnaround", "desaturation_episodes", "enrolment_coverage", "study_readings", "vitals_refresh", "feed_corrections"]
 
 
 @pytest.mark.parametrize("name", sorted(n for n in SQL if n not in SLOW))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions.timefns import TICK_US, as_datetime_utc
+from .functions.timefns import TICK_US, as_datetime_utc, to_utc_datetime
 from .plans import snapshot as snap
 from .session import use_utc
 from .sources.tables import ClinicalTables, load_tables
@@ -32,10 +32,16 @@ def latest_tick(t: ClinicalTables):
     setting = t.spark.conf.get("wardflow.as_of", None)
     if setting:
         return setting
-    us = t.readings.select(F.max(F.unix_micros("ts")).alias("m")).first().m
+    us = t.readings.select(F.max(F.unix_micros("ts")).alias("m")).first().m or 0
     return as_datetime_utc(us - us % TICK_US)
 
 
+def readings_span(t: ClinicalTables, ts: str = "ts"):
+    """The first and last instant of the readings; without readings the epoch, where nothing is found."""
+    row = t.readings.select(F.min(F.unix_micros(ts)).alias("lo"), F.max(F.unix_micros(ts)).alias("hi")).first()
+    return as_datetime_utc(row.lo or 0), as_datetime_utc(row.hi or 0)
+
+
 def reading_period(t: ClinicalTables, gases: bool = False):
     """Every tick whose window can hold a reading: from the first reading's
     tick to the tick closing on the last reading.
@@ -49,9 +55,13 @@ def reading_period(t: ClinicalTables, gases: bool = False):
         return start, end
     times = t.readings.select("ts").union(t.labs.select("ts")) if gases else t.readings
     row = times.select(F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")).first()
-    lo = row.lo - row.lo % TICK_US
-    hi = row.hi - row.hi % TICK_US + (TICK_US if row.hi % TICK_US else 0)
-    return as_datetime_utc(lo), as_datetime_utc(hi)
+    return _ticks_around(row)
+
+
+def _ticks_around(row):
+    """The ticks at or around the instants ``lo`` and ``hi``; the epoch, where nothing is found, for an empty table."""
+    lo, hi = row.lo or 0, row.hi or 0
+    return as_datetime_utc(lo - lo % TICK_US), as_datetime_utc(hi + -hi % TICK_US)
 
 
 # --- point in time -----------------------------------------------------------
@@ -328,20 +338,21 @@ def ledger_period(t: ClinicalTables):
         return start, end
     row = t.ledger.select(F.min(F.unix_micros("sent_at")).alias("lo"),
                           F.max(F.unix_micros("sent_at")).alias("hi")).first()
-    lo = row.lo - row.lo % TICK_US
-    hi = row.hi - row.hi % TICK_US + (TICK_US if row.hi % TICK_US else 0)
-    return as_datetime_utc(lo), as_datetime_utc(hi)
+    return _ticks_around(row)
 
 
-def study_extract(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
-    """Decoded records sent over a period, written as one folder per study."""
+def study_extract(spark: SparkSession, source: str, start=None, end=None, target: str | None = None) -> DataFrame:
+    """Decoded records sent over a period, written to ``target`` as one folder per study, in time order."""
     from .plans import ledger
     from .session import work_dir
 
     t = _tables(spark, source)
     s, e = (start, end) if start is not None and end is not None else ledger_period(t)
     out = ledger.study_extract(t.ledger, s, e)
-    out.write.mode("overwrite").partitionBy("study_id").parquet(f"{work_dir(spark, 'study_extract')}/extract")
+    path = target or f"{work_dir(spark, 'study_extract')}/extract"
+    # Ranges of time, each sorted: a study's files follow one another, and a large study has several.
+    (out.repartitionByRange("study_id", "sent_at").sortWithinPartitions("study_id", "sent_at", F.col("BloodGasTime").desc_nulls_last())
+     .write.partitionBy("study_id").parquet(path))
     return out
 
 
@@ -766,3 +777,129 @@ def ventilation_episodes(spark: SparkSession, source: str) -> DataFrame:
 
     t = _tables(spark, source)
     return clinical.ventilation_episodes(t.readings, t.encounters, t.catalogue)
+
+
+# --- research and upkeep -------------------------------------------------------
+
+def gas_with_vitals(spark: SparkSession, source: str) -> DataFrame:
+    """Each blood gas with the stay's median vitals of the five minutes before it."""
+    from .plans import gases
+
+    t = _tables(spark, source)
+    return gases.gas_with_vitals(t.readings, t.labs, t.encounters, t.catalogue)
+
+
+def gas_turnaround(spark: SparkSession, source: str) -> DataFrame:
+    """Minutes between consecutive blood gases of ventilated patients."""
+    from .plans import gases
+
+    t = _tables(spark, source)
+    return gases.gas_turnaround(t.readings, t.labs, t.encounters, t.catalogue)
+
+
+def vitals_refresh(spark: SparkSession, source: str, since=None, until=None, landed: str | None = None,
+                   table: str | None = None) -> DataFrame:
+    """Bring the hourly vitals at ``table`` up to date; returns the hours that changed.
+
+    ``landed`` is the folder that ``readings_load`` keeps; without it the readings are
+    landed first.  By default the last 24 hours' arrivals are taken in.
+    """
+    from datetime import timedelta
+
+    from .plans.refresh import refresh
+    from .session import work_dir
+    from .sources.loaders import readings_landed, write_by_day
+
+    t = _tables(spark, source)
+    base = work_dir(spark, "vitals_refresh")
+    if landed is None:
+        landed = f"{base}/landed"
+        write_by_day(readings_landed(t.readings)[0], f"{landed}/readings")
+    rows = load_tables(spark, landed, landed=("readings",)).readings
+    if until is None:
+        until = as_datetime_utc(rows.agg(F.max(F.unix_micros("stored_at")).alias("m")).first().m or 0)
+    since = since if since is not None else to_utc_datetime(until) - timedelta(hours=24)
+    return refresh(spark, rows, t.encounters, t.catalogue, since, until, table or f"{base}/hourly")
+
+
+def feed_corrections(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
+    """Fields of sent records that late readings would have changed."""
+    from .plans import corrections
+
+    t = _tables(spark, source)
+    s, e = (start, end) if start is not None and end is not None else readings_span(t)
+    return corrections.feed_corrections(t.readings, t.labs, t.encounters, t.roster, t.catalogue, s, e)
+
+
+def pco2_estimate(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
+    """Blood pCO2 estimated from bedside vitals, each stay by a model that hasn't seen it; saves one of all stays at ``model``."""
+    from .plans import estimates, gases
+    from .session import work_dir
+
+    t = _tables(spark, source)
+    rows = gases.gas_with_vitals(t.readings, t.labs, t.encounters, t.catalogue)
+    return estimates.pco2_estimates(spark, rows, model or f"{work_dir(spark, 'pco2_estimate')}/model")
+
+
+def desaturation_episodes(spark: SparkSession, source: str, limit: float = 90.0, gap_minutes: int = 10) -> DataFrame:
+    """Per stay, the periods of low oxygen saturation."""
+    from .plans import clinical
+
+    t = _tables(spark, source)
+    return clinical.desaturation_episodes(t.readings, t.catalogue, limit, gap_minutes)
+
+
+def enrolment_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """Per enrolment, the share of its active ticks with a dispatch."""
+    from .plans import ledger
+
+    t = _tables(spark, source)
+    return ledger.enrolment_coverage(t.roster, t.ledger)
+
+
+def study_readings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Each study's readings without patient identifiers, written to ``target`` as one folder per study."""
+    from .plans import research
+    from .schemas import STUDY_READINGS
+    from .session import work_dir
+
+    t = _tables(spark, source)
+    path = target or f"{work_dir(spark, 'study_readings')}/studies"
+    research.write_study_readings(research.study_readings(t.readings, t.encounters, t.roster, t.catalogue), path)
+    return spark.read.schema(STUDY_READINGS).parquet(path).select(*STUDY_READINGS.names)
+
+
+def audit_log_import(spark: SparkSession, log: str, target: str | None = None) -> DataFrame:
+    """Dispatches recovered from the text log at ``log``; lines that can't be read go to ``quarantine`` under ``target``."""
+    from .session import work_dir
+    from .sources.audit_log import parse_audit_log, read_audit_log
+
+    use_utc(spark)
+    good, bad = parse_audit_log(read_audit_log(spark, log))
+    bad.write.mode("append").text(f"{target or work_dir(spark, 'audit_log_import')}/quarantine")
+    return good
+
+
+def feed_run(spark: SparkSession, source: str, roster: str, as_of=None, target: str | None = None) -> DataFrame:
+    """Run the feed once from the roster's CSV file and account for every enrolment.
+
+    Under ``target`` it adds to ``outbox``, ``ledger``, ``audit``, ``skipped`` and
+    ``rejected``; running the same instant again adds nothing.
+    """
+    from .plans import dispatch
+    from .session import work_dir
+    from .sources.tables import read_roster_csv
+
+    t = _tables(spark, source)
+    return dispatch.feed_run(t.readings, t.labs, t.encounters, read_roster_csv(spark, roster), t.catalogue, as_of or latest_tick(t),
+                             target or work_dir(spark, "feed_run"))
+
+
+def feed_own_status(spark: SparkSession, source: str, start=None, end=None, target: str | None = None) -> DataFrame:
+    """Run the feed over a period and show each study's latest dispatch from the ledger it keeps under ``target``."""
+    from .plans import dispatch
+    from .session import work_dir
+
+    t = _tables(spark, source)
+    s, e = (start, end) if start is not None and end is not None else readings_span(t)
+    return dispatch.own_status(t.readings, t.labs, t.encounters, t.roster, t.catalogue, s, e, target or work_dir(spark, "feed_own_status"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,31 +12,23 @@ from ..schemas import FEED_FIELDS
 ML_PER_L = 1000.0
 
 
+def feed_values(get: Callable[[str], Column] = F.col) -> dict[str, Column]:
+    """The measurements of a feed record from those of the snapshot, which ``get`` looks up.
+
+    ``vt`` leaves in litres; ``mve`` is the product of the median rate and the
+    median volume (a product of medians, not a median of products).
+    """
+    vt_l = get("vt") / F.lit(ML_PER_L)
+    same = ("etco2", "fio2", "hr", "map_value", "peep", "pip", "spo2", "vbg_pco2", "vbg_ph")
+    return {c: get(c) for c in same} | {"mve": get("resp_rate") * vt_l, "rr": get("resp_rate"), "vt": vt_l}
+
+
 def feed_columns(study: Column) -> list[Column]:
     """The 18 feed fields, in contract order, from snapshot columns.
 
-    ``vt`` leaves in litres; ``mve`` is the product of the median rate and the
-    median volume (a product of medians, not a median of products); the three
-    venous fields the snapshot never computes are typed nulls.
+    The three venous fields the snapshot never computes are typed nulls.
     """
-    vt_l = F.col("vt") / F.lit(ML_PER_L)
-    exprs = {
-        "studyID": study,
-        "minimumTime": F.col("minimumtime"),
-        "etco2": F.col("etco2"),
-        "fio2": F.col("fio2"),
-        "hr": F.col("hr"),
-        "map_value": F.col("map_value"),
-        "mve": F.col("resp_rate") * vt_l,
-        "peep": F.col("peep"),
-        "pip": F.col("pip"),
-        "rr": F.col("resp_rate"),
-        "spo2": F.col("spo2"),
-        "vt": vt_l,
-        "BloodGasTime": F.col("bloodgastime"),
-        "vbg_pco2": F.col("vbg_pco2"),
-        "vbg_ph": F.col("vbg_ph"),
-    }
+    exprs = feed_values() | {"studyID": study, "minimumTime": F.col("minimumtime"), "BloodGasTime": F.col("bloodgastime")}
     return [
         (exprs[name] if name in exprs else F.lit(None)).cast(dtype).alias(name)
         for name, dtype in FEED_FIELDS

@@ -9,7 +9,7 @@ key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_US = 86_400_000_000
@@ -82,3 +82,50 @@ def silences(events: DataFrame, keys: list[str], ts: str, gap_us: int) -> DataFr
     resumed = F.lead("period_start").over(Window.partitionBy(*keys).orderBy("period_start"))
     return (periods.select(*keys, F.col("period_end").alias("silence_start"), resumed.alias("resumed_at"))
             .filter(F.col("resumed_at").isNotNull()))
+
+
+def running_total(df: DataFrame, keys: list[str], order: list[Column | str], bucket: Column, value: str) -> DataFrame:
+    """Add ``running_total``: the sum of ``value`` over the rows of the keys up to and including each one.
+
+    ``bucket`` numbers stretches of the order, ascending.  Stretches are summed up on
+    their own and moved by the total of those before, so a task holds one stretch of
+    one key.  Give rows that share their place in the order a further order column.
+    """
+    b = df.withColumn("_bucket", bucket)
+    totals = b.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*keys, "_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    within_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (b.join(totals.repartition(*keys, "_bucket"), [*keys, "_bucket"])
+            .withColumn("running_total", F.col("_before") + F.sum(value).over(within_bucket))
+            .drop("_bucket", "_before"))
+
+
+def runs_where(events: DataFrame, key: str, ts: str, holds: Column, gap_us: int, extra: dict[str, tuple[str, str]],
+               bucket_us: int = HOUR_US) -> DataFrame:
+    """Longest runs of consecutive instants of a key at which ``holds`` is true.
+
+    An instant at which it isn't ends a run, and so does a gap longer than ``gap_us``.
+    ``events`` has one row per key and instant.  Gives ``run_start``, ``run_end``,
+    ``n_instants`` and the columns of ``extra`` (name: aggregate, column), whose
+    aggregate must be min, max or sum.
+
+    Runs are first cut at the ends of buckets, then the pieces are joined: what one
+    task sorts is a bucket of a key, or a key's pieces, never all its events.
+    """
+    marked = events.withColumn("_now", F.struct(F.col(ts).alias("at"), F.coalesce(holds, F.lit(False)).alias("holds")))
+    seq = previous_in_sequence(marked, [key], ts, "_now", bucket_us).filter(F.col("_now.holds"))
+    near = F.unix_micros(ts) - F.unix_micros("prev_value.at") <= F.lit(gap_us)
+    starts = F.when(F.col("prev_value.holds") & near, 0).otherwise(1)
+    us = F.unix_micros(ts)
+    seq = seq.withColumns({"_bucket": us - F.pmod(us, F.lit(bucket_us)), "_start": starts})
+    seq = seq.withColumn("_piece", F.sum("_start").over(
+        Window.partitionBy(key, "_bucket").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = seq.groupBy(key, "_bucket", "_piece").agg(
+        F.min(ts).alias("run_start"), F.max(ts).alias("run_end"), F.count(F.lit(1)).alias("n_instants"), F.max("_start").alias("_start"),
+        *[getattr(F, how)(column).alias(name) for name, (how, column) in extra.items()])
+    pieces = pieces.withColumn("_run", F.sum("_start").over(
+        Window.partitionBy(key).orderBy("run_start").rowsBetween(Window.unboundedPreceding, 0)))
+    return pieces.groupBy(key, "_run").agg(
+        F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"), F.sum("n_instants").alias("n_instants"),
+        *[getattr(F, how)(name).alias(name) for name, (how, _) in extra.items()]).drop("_run")

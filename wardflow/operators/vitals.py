@@ -44,18 +44,19 @@ def in_closed_window(ts: Column, as_of, length_us: int) -> Column:
     return ts.between(shift(end, -length_us), end)
 
 
-def vital_aggregates(catalogue: Catalogue) -> list[Column]:
+def vital_aggregates(catalogue: Catalogue, of: Column | None = None, prefix: str = "") -> list[Column]:
     """One ``max(CASE label ...)`` per snapshot metric: synonyms and repeats
     resolve to the maximum (NaN ranks above every number); percent metrics are
-    scaled before the maximum."""
+    scaled before the maximum.  ``of`` restricts them to some readings."""
     out = []
     for metric, column in METRIC_COLUMN.items():
         labels = catalogue.labels_for(metric, accepted_only=True)
         value = F.col("value") / F.lit(100.0) if metric in PERCENT_METRICS else F.col("value")
         if labels:
-            out.append(F.max(F.when(F.col("label").isin(labels), value)).alias(column))
+            wanted = F.col("label").isin(labels)
+            out.append(F.max(F.when(wanted if of is None else wanted & of, value)).alias(prefix + column))
         else:
-            out.append(F.lit(None).cast("double").alias(column))
+            out.append(F.lit(None).cast("double").alias(prefix + column))
     return out
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..catalogue import VENTILATOR_METRICS, Catalogue
 from ..functions.timefns import LOOKBACK_MINUTES, instant, local_date, minutes, whole_minutes_between
 from ..operators.enrolments import active_enrolments, roster_load
-from ..operators.sequences import HOUR_US, bucket_extents, merged_periods, periods_from_extents, previous_in_sequence
+from ..operators.sequences import HOUR_US, bucket_extents, merged_periods, periods_from_extents, previous_in_sequence, runs_where
 from ..operators.vitals import accepted_readings, known_stays_only, pivot_vitals
 from ..schemas import VITAL_COLUMNS
 from .snapshot import encounter_snapshot, feed_order
@@ -141,3 +141,16 @@ def enrolment_overlaps(roster_text) -> DataFrame:
             .select("record_no", F.col("a_study_id").alias("study_a"), F.col("b_study_id").alias("study_b"),
                     lo.alias("overlap_start"), hi.alias("overlap_end")))
 
+
+
+def desaturation_episodes(readings, catalogue: Catalogue, limit: float = 90.0, gap_minutes: int = 10) -> DataFrame:
+    """Per stay, the periods in which every oxygen saturation was below ``limit``.
+
+    Saturations of 0 and below, above 100, NaN and null count as not charted.  A value
+    at the limit ends an episode, and so do more than ``gap_minutes`` without one.
+    """
+    labels = catalogue.labels_for("spo2", accepted_only=True)
+    spo2 = (readings.filter(F.col("label").isin(labels)).groupBy("encounter_id", "ts").agg(F.max("value").alias("spo2"))
+            .filter((F.col("spo2") > 0) & (F.col("spo2") <= 100)))
+    runs = runs_where(spo2, "encounter_id", "ts", F.col("spo2") < F.lit(limit), minutes(gap_minutes), {"lowest_spo2": ("min", "spo2")})
+    return runs.select("encounter_id", F.col("run_start").alias("started"), F.col("run_end").alias("ended"), "n_instants", "lowest_spo2")

@@ -14,9 +14,11 @@ from ..catalogue import Catalogue
 from ..functions.payloads import encode_record
 from ..functions.timefns import TICK_US, as_datetime_utc, epoch_micros, instant, tick_range
 from ..session import work_dir
-from ..sinks.dispatch import dispatch, is_table, read_ledger, tick_key_of, write_skipped
+from ..operators.enrolments import active_enrolments, roster_load, roster_quarantine
+from ..sinks.dispatch import dispatch, is_table, read_ledger, tick_key_of, write_rejected, write_skipped
+from .ledger import dispatch_status
 from .periodic import periodic_feed
-from .snapshot import skipped_enrolments, study_feed
+from .snapshot import study_feed, without_record
 
 # A replay writes this many ticks per step; a stop loses at most one step.
 TICKS_PER_STEP = 288
@@ -54,10 +56,42 @@ def study_run(readings, labs, encounters, roster_text, catalogue: Catalogue, as_
     records = spark.read.schema(feed.schema).parquet(stored)
     us = epoch_micros(as_of)
     dispatch(payload_rows(records, instant(as_of)), f"{folder}/ledger", f"{folder}/outbox", f"{folder}/audit", [tick_key_of(us - us % TICK_US)])
-    write_skipped(skipped_enrolments(readings, labs, encounters, roster_text, catalogue, as_of), instant(as_of), f"{folder}/skipped")
+    active = active_enrolments(roster_load(roster_text), as_of).select("record_no", "study_id").distinct()
+    served = records.select("record_no", F.col("studyID").alias("study_id"))
+    write_skipped(without_record(active, served, encounters), instant(as_of), f"{folder}/skipped")
     return records
 
 
+def feed_run(readings, labs, encounters, roster_text, catalogue: Catalogue, as_of, folder: str) -> DataFrame:
+    """One complete run that accounts for every enrolment of the roster.
+
+    Does what ``study_run`` does and adds the roster rows that can't be used to
+    ``rejected``.  Returns each patient and study of the usable rows with its outcome:
+    ``inactive`` at ``as_of``, ``sent``, ``no_stay`` or ``no_readings``.
+    """
+    records = study_run(readings, labs, encounters, roster_text, catalogue, as_of, folder)
+    write_rejected(roster_quarantine(roster_text), instant(as_of), f"{folder}/rejected")
+    keys = ["record_no", "study_id"]
+    now = instant(as_of)
+    listed = roster_load(roster_text).groupBy(*keys).agg(F.max(now.between(F.col("start_ts"), F.col("end_ts"))).alias("active"))
+    served = records.select("record_no", F.col("studyID").alias("study_id")).withColumn("sent_at", now)
+    left_out = without_record(listed.filter("active").select(*keys), served, encounters)
+    return (listed.join(served, keys, "left").join(left_out, keys, "left")
+            .select(*keys, F.when(~F.col("active"), F.lit("inactive")).when(F.col("sent_at").isNotNull(), F.lit("sent")).otherwise(F.col("reason")).alias("outcome"),
+                    F.when(F.col("active"), F.col("sent_at")).alias("sent_at")))
+
+
+def own_status(readings, labs, encounters, roster_text, catalogue: Catalogue, start, end, folder: str) -> DataFrame:
+    """Run the feed at every tick of a period, then each study's latest dispatch from the ledger these runs keep.
+
+    The ledger, outbox and audit log are those under ``folder``.  Ticks done before, by
+    this call or an earlier one, aren't sent again but count.
+    """
+    sent = feed_backfill(readings, labs, encounters, roster_text, catalogue, start, end, f"{folder}/ledger", f"{folder}/outbox", f"{folder}/audit")
+    n = sent.groupBy("study_id").agg(F.count(F.lit(1)).alias("n_sent"))
+    return dispatch_status(sent).join(n, "study_id").select("study_id", "record_no", "sent_at", "n_sent", "payload")
+
+
 def progress_path(ledger_path: str) -> str:
     return f"{ledger_path.rstrip('/')}_ticks_done"
 
@@ -92,6 +126,8 @@ def feed_backfill(readings, labs, encounters, roster_text, catalogue: Catalogue,
         feed = periodic_feed(readings, labs, encounters, roster_text, catalogue, as_datetime_utc(s), as_datetime_utc(e))
         dispatch(payload_rows(feed.join(ticks, "tick", "left_semi"), F.col("tick")), ledger_path, outbox_path, audit_path, _tick_keys(s, e))
         ticks.write.mode("append").parquet(progress_path(ledger_path))
+    if not is_table(spark, ledger_path):  # no tick of the period has had a record yet
+        return _empty_ledger(spark)
     return read_ledger(spark, ledger_path).filter(F.col("tick_utc").between(tick_key_of(lo), tick_key_of(hi))).drop("tick_utc")
 
 
@@ -108,8 +144,14 @@ def catch_up_range(ledger: DataFrame, now) -> tuple[int, int]:
 
 def feed_catch_up(readings, labs, encounters, roster_text, catalogue: Catalogue, ledger: DataFrame, now,
                   ledger_path: str, outbox_path: str, audit_path: str) -> DataFrame:
-    """Dispatch, in order, every tick missing from ``ledger`` up to ``now``;
-    returns only the new ledger rows."""
+    """Dispatch, in order, every tick after the last dispatch up to ``now``; returns
+    only the new ledger rows.
+
+    The last dispatch is the latest of ``ledger``, which earlier runs kept, and of the
+    ledger at ``ledger_path``, which this one writes.
+    """
+    if is_table(ledger.sparkSession, ledger_path):
+        ledger = ledger.select("sent_at").union(read_ledger(ledger.sparkSession, ledger_path).select("sent_at"))
     first, last = catch_up_range(ledger, now)
     if first > last:
         return _empty_ledger(readings.sparkSession)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.payloads import TIME_FORMAT, TIME_SHAPE, decode_payloads, one_json_value
-from ..functions.timefns import covered_ticks, floor_tick, instant, local_date, tick_range
+from ..functions.timefns import TICK_US, covered_ticks, floor_tick, floor_tick_us, instant, local_date, tick_range
 from ..operators.enrolments import roster_load
 from ..operators.ranking import latest_per_key
-from ..operators.sequences import silences
+from ..operators.sequences import DAY_US, running_total, silences
 from ..schemas import FEED_COLUMNS
 from ..sinks.dispatch import audit_line
 
@@ -144,3 +144,30 @@ def dispatch_latency(ledger: DataFrame, late_seconds: int = 60) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.avg("_delay").alias("mean_delay_s"),
                  F.max("_delay").alias("max_delay_s"),
                  F.count(F.when(F.col("_delay") > late_seconds, 1)).alias("n_late")))
+
+
+def enrolment_coverage(roster_text: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per enrolment, the share of its active ticks at which a record was sent.
+
+    Sent ticks are counted once, by running totals over each patient and study; an
+    enrolment takes the total at its end less the total before its start.  So it costs
+    two rows, however long it is and however many enrolments overlap.
+    """
+    keys = ["record_no", "study_id"]
+    enrolments = roster_load(roster_text)
+    sent = ledger.filter(F.col("sent_at").isNotNull()).select(*keys, floor_tick(F.col("sent_at")).alias("at")).distinct()
+    # At one instant a start comes before the tick and an end after it.
+    ends = enrolments.select(*keys, "start_ts", "end_ts", F.inline(F.array(
+        F.struct(F.col("start_ts").alias("at"), F.lit(0).alias("place"), F.lit(-1).alias("sign")),
+        F.struct(F.col("end_ts").alias("at"), F.lit(2).alias("place"), F.lit(1).alias("sign")))))
+    events = (sent.withColumns({"place": F.lit(1), "n": F.lit(1)})
+              .unionByName(ends.withColumn("n", F.lit(0)), allowMissingColumns=True))
+    us = F.unix_micros("at")
+    totals = running_total(events, keys, ["at", "place"], us - F.pmod(us, F.lit(DAY_US)), "n").filter(F.col("place") != 1)
+    counted = totals.groupBy(*keys, "start_ts", "end_ts").agg(F.sum(F.col("sign") * F.col("running_total")).alias("n"))
+    first = floor_tick_us(F.unix_micros("start_ts") + F.lit(TICK_US - 1))
+    active = F.greatest(F.lit(0), (floor_tick_us(F.unix_micros("end_ts")) - first) / F.lit(TICK_US) + 1).cast("bigint")
+    return (counted.withColumn("ticks_active", active)
+            .withColumn("ticks_sent", F.when(F.col("ticks_active") > 0, F.col("n")).otherwise(0).cast("bigint"))
+            .select(*keys, "start_ts", "end_ts", "ticks_active", "ticks_sent",
+                    F.when(F.col("ticks_active") > 0, F.col("ticks_sent") / F.col("ticks_active")).alias("share")))

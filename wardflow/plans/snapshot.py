@@ -64,10 +64,14 @@ def skipped_enrolments(readings: DataFrame, labs: DataFrame, encounters: DataFra
     stays = enrolled_stays(enrol, encounters)
     med = window_medians(of_stays(readings, stays), encounters, catalogue, as_of, window_minutes)
     with_data = stays.join(med.select(F.col("patient").alias("encounter_id")), "encounter_id", "left_semi").select("record_no", "study_id")
-    known = encounters.filter(F.col("record_no").isNotNull()).select("record_no")
+    return without_record(enrol, with_data, encounters)
+
+
+def without_record(enrolments: DataFrame, served: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Enrolments that aren't among those served, with the reason: ``no_stay`` or ``no_readings``."""
+    known = encounters.filter(F.col("record_no").isNotNull()).select("record_no").distinct().withColumn("_known", F.lit(True))
     return (
-        enrol.join(with_data, ["record_no", "study_id"], "left_anti")
-        .join(known.distinct().withColumn("_known", F.lit(True)), "record_no", "left")
+        enrolments.join(served, ["record_no", "study_id"], "left_anti").join(known, "record_no", "left")
         .select("record_no", "study_id",
                 F.when(F.col("_known"), F.lit("no_readings")).otherwise(F.lit("no_stay")).alias("reason"))
     )

@@ -58,6 +58,15 @@ LABEL_CATALOGUE = T.StructType([
     T.StructField("accepted", T.BooleanType()),
 ])
 
+# A study's readings as handed to researchers: stays are numbered within the study.
+STUDY_READINGS = T.StructType([
+    T.StructField("study_id", T.StringType()),
+    T.StructField("stay_no", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("metric", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+])
+
 SOURCE_SCHEMAS = {
     "readings": READINGS,
     "labs": LABS,

@@ -1,11 +1,11 @@
 """Outbox, ledger and audit log as partitioned tables.
 
 The ledger is the record of what was sent: one row per dispatch, kept in a
-Parquet table partitioned by tick.  Every table here only grows: rows are added
-when their patient, study and send time are new, so rerunning a tick, or
-replaying it after an executor or driver failure, leaves exactly one copy.  Outbox entries
-and audit lines are derived from the ledger rows of the tick and written the
-same way.  The outbox never carries the patient's record number.
+Parquet table partitioned by tick.  It only grows: rows are added when their
+patient, study and send time are new, so rerunning a tick, or replaying it after
+an executor or driver failure, leaves exactly one copy.  The audit log grows in the
+same way.  The outbox holds what the ledger has for each tick, and is replaced tick
+by tick; it never carries the patient's record number.
 """
 
 from __future__ import annotations
@@ -91,9 +91,14 @@ def write_ledger(rows: DataFrame, ledger_path: str) -> None:
 
 
 def write_outbox(rows: DataFrame, outbox_path: str) -> None:
-    """One payload entry per enrolment and tick; record numbers stay out."""
-    new = rows.select("study_id", F.col("sent_at").alias("tick"), "payload", tick_key(F.col("sent_at")).alias("tick_utc")).distinct()
-    _add_missing(new, outbox_path, OUTBOX_STORED, ["study_id", "tick", "payload"])
+    """One payload entry per enrolment and tick; record numbers stay out.
+
+    ``rows`` are all dispatches of their ticks: what the outbox held for these ticks is
+    replaced, other ticks stay.
+    """
+    entries = rows.select("study_id", F.col("sent_at").alias("tick"), "payload", tick_key(F.col("sent_at")).alias("tick_utc")).distinct()
+    (entries.repartition("tick_utc").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("tick_utc").parquet(outbox_path))
 
 
 def write_audit(rows: DataFrame, audit_path: str) -> None:
@@ -109,6 +114,12 @@ def write_skipped(rows: DataFrame, as_of: Column, path: str) -> None:
     _add_missing(new, path, SKIPPED_STORED, ["record_no", "study_id", "as_of"])
 
 
+def write_rejected(rows: DataFrame, as_of: Column, path: str) -> None:
+    """Report roster rows that a run at ``as_of`` couldn't use, each with its reason, once."""
+    new = rows.distinct().select("*", as_of.alias("as_of"), tick_key(as_of).alias("tick_utc"))
+    _add_missing(new, path, new.schema, new.columns[:-1])
+
+
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     return spark.read.schema(LEDGER_STORED).parquet(ledger_path)
 
