@@ -90,6 +90,17 @@ def test_feed_stream_equals_its_batch_meaning(spark, sf001, split_readings):
     assert as_rows(cut) == as_rows(whole)
 
 
+def test_order_of_rows_changes_nothing(spark, sf001):
+    """The later half of the readings comes in the first file."""
+    dst, files = split_source(spark, sf001, "readings", READINGS, F.col("stored_at").desc(), 4)
+    land(files, dst, "readings", 4)
+    for one in (ticks.stream_feed, ticks.stream_window_medians):
+        run = StreamRun(tempfile.mkdtemp(prefix="run-"))
+        turned = as_rows(one(spark, dst, run, max_files_per_trigger=1))
+        assert turned == as_rows(getattr(jobs, one.__name__)(spark, sf001))
+        assert turned == as_rows(one(spark, dst, run))  # nothing new, nothing twice
+
+
 def test_table_folder_that_only_spark_can_open(spark, sf001):
     """The default file system maps /tables to a folder that this machine has elsewhere."""
     home = tempfile.mkdtemp(prefix="store-")

@@ -1,18 +1,17 @@
 """Tick-finalising streams: window medians and the feed, produced continuously.
 
-Readings arrive in ``stored_at`` order.  A reading counts for a tick only if
-it was stored no later than ``tick + delay``; a tick is final once the stream
-has seen a reading stored after ``tick + delay``.  Both rules depend only on
-the rows, never on how the stream is cut into micro-batches, so the output
-equals the batch plans run over the rows each tick could have seen.
-
-Each micro-batch (1) stages its readings, already assigned to their ticks and
-filtered by the delay rule, in a table partitioned by tick day and batch;
-(2) advances the stream's high-water mark of ``stored_at``; (3) computes every
-tick that has become final with the batch plans over the staged rows of
-those ticks only; (4) writes that output under its batch id.  A replayed
-batch rewrites the same folders, and state lives in those tables and the
-stream checkpoint, so a restart repeats and loses nothing.
+A reading counts for a tick only if it was stored no later than ``tick + delay``;
+a tick is final once the stream has seen a reading stored after ``tick + delay``.
+Both rules depend only on the rows, not on their order or on how the stream is cut
+into micro-batches.
+
+Each micro-batch only stages its readings, assigned to their ticks and filtered by
+the delay rule, in a table partitioned by tick day and batch.  When a run has read
+all input that is there, it closes the ticks that have become final: the batch plans
+compute them together from the staged rows.  So later rows of the same input can't
+come too late for a tick.  Progress is noted after the output is written, and a close
+that is repeated after a failure replaces its own output, so a restart repeats and
+loses nothing.
 """
 
 from __future__ import annotations
@@ -29,9 +28,12 @@ from .sources import StreamRun, read_batches, run_to_end, stream_table, write_ba
 
 DEFAULT_DELAY_MINUTES = 10
 
-PROGRESS = T.StructType([
+SEEN = T.StructType([
     T.StructField("high_water", T.TimestampType()),
-    T.StructField("emitted_to", T.TimestampType()),
+    T.StructField("batch_id", T.LongType()),
+])
+CLOSED = T.StructType([
+    T.StructField("closed_to", T.TimestampType()),
     T.StructField("batch_id", T.LongType()),
 ])
 
@@ -58,51 +60,56 @@ def stage_readings(readings: DataFrame, catalogue: Catalogue, delay_minutes: int
 
 
 class TickFinaliser:
-    """The micro-batch function of a tick-finalising stream."""
+    """Stages the micro-batches of a stream and closes ticks at the end of a run."""
 
-    def __init__(self, spark: SparkSession, run: StreamRun, catalogue: Catalogue, delay_minutes: int, emit):
+    def __init__(self, spark: SparkSession, run: StreamRun, catalogue: Catalogue, delay_minutes: int):
         self.spark = spark
         self.run = run
         self.catalogue = catalogue
-        self.delay_us = minutes(delay_minutes)
         self.delay_minutes = delay_minutes
-        self.emit = emit  # (staged rows of final ticks, first tick, last tick, batch_id) -> None
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def stage(self, batch: DataFrame, batch_id: int) -> None:
+        """Keep a micro-batch's readings; a replayed batch replaces its own."""
         staged = stage_readings(batch, self.catalogue, self.delay_minutes)
-        (staged.withColumn("batch_id", F.lit(batch_id)).repartition("tick_day").write
+        (staged.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "tick_day").write
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("tick_day", "batch_id").parquet(self.run.out("staged")))
-        batch_high = batch.agg(F.max("stored_at").alias("m")).first().m
-        prev = read_batches(self.spark, self.run.out("progress"), PROGRESS)
-        prev_high, emitted_to = None, None
-        if prev is not None:
-            row = prev.filter(F.col("batch_id") < batch_id).agg(
-                F.max("high_water").alias("h"), F.max("emitted_to").alias("e")).first()
-            prev_high, emitted_to = row.h, row.e
-        high = max([x for x in (batch_high, prev_high) if x is not None], default=None)
-        new_to = emitted_to
-        if high is not None:
-            hi_us = _us(high) - self.delay_us - 1  # ticks with tick + delay < high
-            last_final = hi_us - hi_us % TICK_US
-            first = None
-            if emitted_to is not None:
-                first = _us(emitted_to) + TICK_US
-            else:
-                all_staged = read_batches(self.spark, self.run.out("staged"), STAGED)
-                row = all_staged.filter(F.col("batch_id") <= batch_id).agg(
-                    F.min(F.unix_micros("tick")).alias("m")).first()
-                first = row.m
-            if first is not None and first <= last_final:
-                rows = (read_batches(self.spark, self.run.out("staged"), STAGED)
-                        .filter(F.col("batch_id") <= batch_id)
-                        .filter(F.col("tick_day").between(_day(first), _day(last_final)))
-                        .filter(F.col("tick").between(F.timestamp_micros(F.lit(first)),
-                                                      F.timestamp_micros(F.lit(last_final)))))
-                self.emit(rows, first, last_final, batch_id)
-                new_to = _dt(last_final)
-        progress = self.spark.createDataFrame([(high, new_to, batch_id)], PROGRESS)
-        write_batch(progress.drop("batch_id"), self.run.out("progress"), batch_id)
+        write_batch(batch.agg(F.max("stored_at").alias("high_water")), self.run.out("seen"), batch_id)
+
+    def close(self, emit) -> None:
+        """Call ``emit(rows, first, last, close_id)`` with the staged rows of the ticks that are final and not yet closed.
+
+        A close is named by its first tick, so a repeated one has the same name.
+        """
+        seen = read_batches(self.spark, self.run.out("seen"), SEEN)
+        staged = read_batches(self.spark, self.run.out("staged"), STAGED)
+        if seen is None or staged is None:
+            return
+        high = seen.agg(F.max("high_water").alias("m")).first().m
+        closed = read_batches(self.spark, self.run.out("closed"), CLOSED)
+        if closed is not None:
+            first = _us(closed.agg(F.max("closed_to").alias("m")).first().m) + TICK_US
+        else:
+            first = staged.agg(F.min(F.unix_micros("tick")).alias("m")).first().m
+        if high is None or first is None:
+            return
+        before = _us(high) - minutes(self.delay_minutes) - 1  # ticks with tick + delay < high
+        last = before - before % TICK_US
+        if first > last:
+            return
+        rows = staged.filter(F.col("tick_day").between(_day(first), _day(last))).filter(F.unix_micros("tick").between(first, last))
+        emit(rows, first, last, first // TICK_US)
+        write_batch(self.spark.createDataFrame([(_dt(last),)], "closed_to timestamp"), self.run.out("closed"), first // TICK_US)
+
+
+def finalise(spark: SparkSession, source: str, run: StreamRun, delay_minutes: int, max_files_per_trigger: int | None, emit) -> None:
+    """Stage all readings that have arrived, then close the ticks that are final."""
+    from ..sources.tables import load_tables
+
+    finaliser = TickFinaliser(spark, run, load_tables(spark, source).catalogue, delay_minutes)
+    readings = stream_table(spark, source, "readings", max_files_per_trigger)
+    run_to_end(readings.writeStream.option("checkpointLocation", run.checkpoint).foreachBatch(finaliser.stage))
+    finaliser.close(emit)
 
 
 def _us(ts) -> int:
@@ -138,13 +145,10 @@ def stream_window_medians(spark: SparkSession, source: str, run: StreamRun,
     t = load_tables(spark, source)
     catalogue = t.catalogue
 
-    def emit(rows, first, last, batch_id):
-        out = medians_of_staged(rows, load_tables(spark, source).encounters, catalogue)
-        write_batch(out, run.out("medians"), batch_id)
+    def emit(rows, first, last, close_id):
+        write_batch(medians_of_staged(rows, t.encounters, catalogue), run.out("medians"), close_id)
 
-    readings = stream_table(spark, source, "readings", max_files_per_trigger)
-    run_to_end(readings.writeStream.option("checkpointLocation", run.checkpoint)
-               .foreachBatch(TickFinaliser(spark, run, catalogue, delay_minutes, emit)))
+    finalise(spark, source, run, delay_minutes, max_files_per_trigger, emit)
     out = read_batches(spark, run.out("medians"))
     if out is None:
         return medians_of_staged(spark.createDataFrame([], STAGED), t.encounters, catalogue)
@@ -162,18 +166,16 @@ def stream_feed(spark: SparkSession, source: str, run: StreamRun, delay_minutes:
 
     catalogue = load_tables(spark, source).catalogue
 
-    def emit(rows, first, last, batch_id):
+    def emit(rows, first, last, close_id):
         t = load_tables(spark, source)  # roster, labs and encounters as they are now
         med = medians_of_staged(rows, t.encounters, catalogue)
         feed = feed_from_medians(med, t.labs, t.encounters, t.roster, _dt(first), _dt(last))
-        write_batch(feed, run.out("feed"), batch_id)
-        written = read_batches(spark, f"{run.out('feed')}/batch_id={batch_id}")
+        write_batch(feed, run.out("feed"), close_id)
+        written = read_batches(spark, f"{run.out('feed')}/batch_id={close_id}")
         keys = [tick_key_of(u) for u in range(first, last + 1, TICK_US)]
         dispatch(payload_rows(written, F.col("tick")), run.out("ledger"), run.out("outbox"), run.out("audit"), keys)
 
-    readings = stream_table(spark, source, "readings", max_files_per_trigger)
-    run_to_end(readings.writeStream.option("checkpointLocation", run.checkpoint)
-               .foreachBatch(TickFinaliser(spark, run, catalogue, delay_minutes, emit)))
+    finalise(spark, source, run, delay_minutes, max_files_per_trigger, emit)
     out = read_batches(spark, run.out("feed"))
     if out is None:
         return spark.createDataFrame([], _feed_schema())
