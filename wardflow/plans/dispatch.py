@@ -20,8 +20,8 @@ from .ledger import dispatch_status
 from .periodic import periodic_feed
 from .snapshot import study_feed, without_record
 
-# A replay writes this many ticks per step; a stop loses at most one step.
-TICKS_PER_STEP = 288
+# A replay computes a week of ticks per step; a stop loses at most one step.
+TICKS_PER_STEP = 2016
 
 
 def _tick_keys(first_us: int, last_us: int) -> list[str]:
@@ -34,6 +34,13 @@ def payload_rows(feed: DataFrame, sent_at) -> DataFrame:
                        encode_record().alias("payload"))
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written to a working folder: computed once, then read by every sink."""
+    path = f"{work_dir(rows.sparkSession, name)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def feed_dispatch(readings, labs, encounters, roster_text, catalogue: Catalogue, tick,
                   ledger_path: str, outbox_path: str, audit_path: str) -> DataFrame:
     """Run one feed tick: records, payloads, ledger, outbox and audit."""
@@ -51,9 +58,7 @@ def study_run(readings, labs, encounters, roster_text, catalogue: Catalogue, as_
     """
     spark = readings.sparkSession
     feed = study_feed(readings, labs, encounters, roster_text, catalogue, as_of)
-    stored = f"{work_dir(spark, 'study_run')}/records"  # computed once, then read by every step
-    feed.write.parquet(stored)
-    records = spark.read.schema(feed.schema).parquet(stored)
+    records = _stored(feed, "study_run")
     us = epoch_micros(as_of)
     dispatch(payload_rows(records, instant(as_of)), f"{folder}/ledger", f"{folder}/outbox", f"{folder}/audit", [tick_key_of(us - us % TICK_US)])
     active = active_enrolments(roster_load(roster_text), as_of).select("record_no", "study_id").distinct()
@@ -124,7 +129,7 @@ def feed_backfill(readings, labs, encounters, roster_text, catalogue: Catalogue,
             continue
         ticks = spark.createDataFrame(todo, "tick timestamp")
         feed = periodic_feed(readings, labs, encounters, roster_text, catalogue, as_datetime_utc(s), as_datetime_utc(e))
-        dispatch(payload_rows(feed.join(ticks, "tick", "left_semi"), F.col("tick")), ledger_path, outbox_path, audit_path, _tick_keys(s, e))
+        dispatch(_stored(payload_rows(feed.join(ticks, "tick", "left_semi"), F.col("tick")), "feed_backfill"), ledger_path, outbox_path, audit_path, _tick_keys(s, e))
         ticks.write.mode("append").parquet(progress_path(ledger_path))
     if not is_table(spark, ledger_path):  # no tick of the period has had a record yet
         return _empty_ledger(spark)

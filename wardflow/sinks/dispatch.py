@@ -51,11 +51,19 @@ def tick_key_of(tick_us: int) -> str:
     return as_datetime_utc(tick_us).strftime(TICK_KEY_STRFTIME)
 
 
+def _by_tick(rows: DataFrame) -> DataFrame:
+    """A tick's rows in one task, so that it gets one file.
+
+    The number of tasks is given, as Spark would otherwise merge small ones and write a
+    long replay's files one after another.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "tick_utc")
+
+
 def _add_missing(rows: DataFrame, path: str, stored: T.StructType, keys: list[str], fmt: str = "parquet") -> None:
     """Append the rows whose ``keys`` the table at ``path`` lacks; nothing in it is removed.
 
-    Only the ticks that ``rows`` touches are read.  One task writes a tick, so
-    that it gets one file.
+    Only the ticks that ``rows`` touches are read.
     """
     spark = rows.sparkSession
     if is_table(spark, path, fmt):
@@ -65,7 +73,7 @@ def _add_missing(rows: DataFrame, path: str, stored: T.StructType, keys: list[st
         for k in keys:
             same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
         rows = rows.join(there, same, "left_anti")
-    rows.repartition("tick_utc").write.mode("append").partitionBy("tick_utc").format(fmt).save(path)
+    _by_tick(rows).write.mode("append").partitionBy("tick_utc").format(fmt).save(path)
 
 
 def audit_line(record_no: Column, study_id: Column, sent_at: Column) -> Column:
@@ -97,7 +105,7 @@ def write_outbox(rows: DataFrame, outbox_path: str) -> None:
     replaced, other ticks stay.
     """
     entries = rows.select("study_id", F.col("sent_at").alias("tick"), "payload", tick_key(F.col("sent_at")).alias("tick_utc")).distinct()
-    (entries.repartition("tick_utc").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_by_tick(entries).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("tick_utc").parquet(outbox_path))
 
 
