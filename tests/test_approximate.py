@@ -91,3 +91,23 @@ def test_anomaly_scores_match_brute_force(spark):
     assert max(scores.values(), key=lambda r: r.score).patient == 3
     assert scores[3].worst_metric == "hr"
     assert scores[3].score == pytest.approx(abs(200.0 - med) / scale)
+
+
+def test_nan_ranks_above_numbers_in_sketches(spark):
+    from wardflow.plans.approximate import sketched_median
+
+    rows = [(k, v) for k in range(300) for v in (1.0, 2.0, 3.0, 4.0, float("nan"))] + [(-1, float("nan")), (-2, None)]
+    got = spark.createDataFrame(rows, "k long, v double").repartition(8).groupBy("k").agg(sketched_median("v").alias("m"))
+    found = {r.k: r.m for r in got.collect()}
+    assert {found[k] for k in range(300)} == {3.0}
+    assert found[-1] != found[-1] and found[-2] is None
+
+
+def test_a_catalogue_of_many_labels(spark):
+    from wardflow.catalogue import Catalogue
+    from wardflow.operators.vitals import harmonised_readings
+
+    table = spark.range(6000).selectExpr("concat('label ', id) AS label", "element_at(array('hr', 'fio2', null), int(id % 3) + 1) AS metric", "id % 2 = 0 AS accepted")
+    readings = spark.range(6001).selectExpr("id AS encounter_id", "concat('label ', id) AS label", "100.0D AS value")
+    got = harmonised_readings(readings, Catalogue.from_table(table)).groupBy("metric").agg({"value": "sum"}).collect()
+    assert sorted(map(tuple, got)) == [("fio2", 2000.0), ("hr", 200000.0)]

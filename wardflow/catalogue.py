@@ -67,9 +67,9 @@ PERCENT_METRICS = ("fio2",)
 # Metrics that only a ventilated patient produces.
 VENTILATOR_METRICS = ("peep", "setvte", "vt", "inspiratory_time", "p01", "pip", "ventrate")
 
-# A catalogue is configuration: it is held as literals in the plan (an IN
-# filter pushed to the scan and a CASE expression), which needs a bound.
-MAX_LITERAL_LABELS = 5000
+# A catalogue is configuration: its labels are literals in the plan, one set per
+# metric that Spark looks a label up in.  That needs a bound, far above what people write.
+MAX_LITERAL_LABELS = 50_000
 
 
 @dataclass(frozen=True)
@@ -105,14 +105,13 @@ class Catalogue:
         return sorted({m for _, m, _ in self.entries if m is not None})
 
     def metric_of(self, label_col: Column, accepted_only: bool = False) -> Column:
-        """CASE expression giving the metric a label feeds, or null."""
-        expr = None
-        for lab, m, ok in self.entries:
-            if m is None or (accepted_only and not ok):
-                continue
-            cond = label_col == F.lit(lab)
-            expr = F.when(cond, F.lit(m)) if expr is None else expr.when(cond, F.lit(m))
-        return F.lit(None).cast("string") if expr is None else expr
+        """The metric a label feeds, or null: one branch per metric, however many labels there are."""
+        expr = F.lit(None).cast("string")
+        for metric in self.metrics:
+            labels = self.labels_for(metric, accepted_only)
+            if labels:
+                expr = F.when(label_col.isin(labels), F.lit(metric)).otherwise(expr)
+        return expr
 
     def is_accepted(self, label_col: Column) -> Column:
         return label_col.isin(self.accepted_labels)

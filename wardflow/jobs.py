@@ -9,6 +9,9 @@ itself, so a job run without parameters reports on the newest data landed:
 
 Either can be given explicitly, or through the session settings
 ``wardflow.as_of``, ``wardflow.start`` and ``wardflow.end``.
+
+Jobs that write take ``target``, the folder to write to; without it they use a new
+working folder.
 """
 
 from __future__ import annotations
@@ -254,35 +257,35 @@ def payload_encode(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     return feed.select("record_no", "studyID", encode_record().alias("payload"))
 
 
-def payload_decode(spark: SparkSession, source: str) -> DataFrame:
+def payload_decode(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Stored payloads back to typed feed rows; unparseable ones are quarantined."""
     from .functions.payloads import decode_payloads, unparseable_payloads
     from .session import work_dir
 
     t = _tables(spark, source)
     bad = unparseable_payloads(t.ledger)
-    bad.write.mode("overwrite").parquet(f"{work_dir(spark, 'payload_decode')}/bad_payloads")
+    bad.write.mode("append").parquet(f"{target or work_dir(spark, 'payload_decode')}/bad_payloads")
     return decode_payloads(t.ledger)
 
 
-def outbox_write(spark: SparkSession, source: str) -> DataFrame:
-    """Add ledger rows to the outbox by tick and read back what it holds."""
+def outbox_write(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Put ledger rows into the outbox tick by tick and read back what it holds."""
     from .session import work_dir
     from .sinks.dispatch import read_outbox, write_outbox
 
     t = _tables(spark, source)
-    path = f"{work_dir(spark, 'outbox_write')}/outbox"
+    path = f"{target or work_dir(spark, 'outbox_write')}/outbox"
     write_outbox(t.ledger, path)
     return read_outbox(spark, path).select("study_id", "tick", "payload")
 
 
-def ledger_merge(spark: SparkSession, source: str) -> DataFrame:
+def ledger_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge a batch of dispatch rows into a persisted ledger; once per key."""
     from .session import work_dir
     from .sinks.dispatch import read_ledger, write_ledger
 
     t = _tables(spark, source)
-    path = f"{work_dir(spark, 'ledger_merge')}/ledger"
+    path = f"{target or work_dir(spark, 'ledger_merge')}/ledger"
     write_ledger(t.ledger, path)
     write_ledger(t.ledger, path)
     return read_ledger(spark, path).drop("tick_utc")
@@ -448,46 +451,46 @@ def readings_with_recent_labs(spark: SparkSession, source: str, as_of=None) -> D
 
 # --- loaders -----------------------------------------------------------------
 
-def roster_load(spark: SparkSession, source: str) -> DataFrame:
+def roster_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Typed enrolments; rejected rows go to a quarantine table with the reason."""
     from .operators.enrolments import roster_load as load
     from .operators.enrolments import roster_quarantine
     from .session import work_dir
 
     t = _tables(spark, source)
-    roster_quarantine(t.roster).write.mode("overwrite").parquet(f"{work_dir(spark, 'roster_load')}/quarantine")
+    roster_quarantine(t.roster).write.mode("append").parquet(f"{target or work_dir(spark, 'roster_load')}/quarantine")
     return load(t.roster)
 
 
-def readings_load(spark: SparkSession, source: str) -> DataFrame:
+def readings_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Land readings by UTC day, copies once, keyless rows quarantined."""
     from .session import work_dir
     from .sources.loaders import readings_landed, write_by_day
 
     t = _tables(spark, source)
-    base = work_dir(spark, "readings_load")
+    base = target or work_dir(spark, "readings_load")
     good, bad = readings_landed(t.readings)
     write_by_day(good, f"{base}/readings")
-    bad.write.mode("overwrite").parquet(f"{base}/quarantine")
+    bad.write.mode("append").parquet(f"{base}/quarantine")
     return spark.read.parquet(f"{base}/readings").select(
         "encounter_id", "ts", "label", "value", "stored_at", "day")
 
 
-def labs_load(spark: SparkSession, source: str) -> DataFrame:
+def labs_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Land blood-gas samples by UTC day, exact repeats removed."""
     from .session import work_dir
     from .sources.loaders import labs_landed, write_by_day
 
     t = _tables(spark, source)
-    base = work_dir(spark, "labs_load")
+    base = target or work_dir(spark, "labs_load")
     good, bad = labs_landed(t.labs)
     write_by_day(good, f"{base}/labs")
-    bad.write.mode("overwrite").parquet(f"{base}/quarantine")
+    bad.write.mode("append").parquet(f"{base}/quarantine")
     return spark.read.parquet(f"{base}/labs").select(
         "encounter_id", "ts", "site", "ph", "pco2", "hco3", "po2", "day")
 
 
-def source_extract(spark: SparkSession, source: str) -> DataFrame:
+def source_extract(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Copy the four clinical tables to columnar tables with declared types.
 
     Here the source is a folder of tables; against a database the same copy
@@ -497,10 +500,10 @@ def source_extract(spark: SparkSession, source: str) -> DataFrame:
     from .session import work_dir
 
     t = _tables(spark, source)
-    base = work_dir(spark, "source_extract")
+    base = target or work_dir(spark, "source_extract")
     out = None
     for name in ["readings", "labs", "encounters", "resp_orders"]:
-        t.table(name).write.mode("overwrite").parquet(f"{base}/{name}")
+        t.table(name).write.parquet(f"{base}/{name}")
         n = spark.read.parquet(f"{base}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), "rows")
         out = n if out is None else out.unionByName(n)
@@ -677,10 +680,14 @@ def approx_top_labels(spark: SparkSession, source: str) -> DataFrame:
 def vital_anomaly_scores(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
     """Score every stay-window of the period against a robust population model."""
     from .plans import anomaly, periodic
+    from .session import work_dir
 
     t = _tables(spark, source)
     s, e = _period(t, start, end)
-    windows = periodic.tick_medians(t.readings, t.encounters, t.catalogue, s, e)
+    medians = periodic.tick_medians(t.readings, t.encounters, t.catalogue, s, e)
+    path = f"{work_dir(spark, 'vital_anomaly_scores')}/windows"  # learning takes two passes and scoring one
+    medians.write.parquet(path)
+    windows = spark.read.schema(medians.schema).parquet(path)
     model = anomaly.learn_robust_scales(windows)
     return anomaly.score_windows(windows, model, ["patient", "tick"])
 

@@ -22,10 +22,11 @@ ACCURACY = 10_000
 
 
 def learn_robust_scales(windows: DataFrame, columns: list[str] = VITAL_COLUMNS) -> dict:
-    """Per metric (median, scale) over the windows; a small model held on the driver."""
-    meds = windows.agg(*[F.percentile_approx(c, 0.5, ACCURACY).alias(c) for c in columns]).first().asDict()
-    dev = windows.agg(*[F.percentile_approx(F.abs(F.col(c) - F.lit(meds[c])), 0.5, ACCURACY).alias(c)
-                        for c in columns if meds[c] is not None]).first().asDict()
+    """Per metric (median, scale) over the windows; a small model held on the driver.  NaN medians don't count."""
+    number = {c: F.when(~F.isnan(c), F.col(c)) for c in columns}
+    meds = windows.agg(*[F.percentile_approx(number[c], 0.5, ACCURACY).alias(c) for c in columns]).first().asDict()
+    dev = windows.agg(*[F.percentile_approx(F.abs(number[c] - F.lit(meds[c])), 0.5, ACCURACY).alias(c)
+                        for c in columns if meds[c] is not None] or [F.lit(0)]).first().asDict()
     model = {}
     for c in columns:
         if meds.get(c) is None or dev.get(c) is None:
@@ -40,6 +41,7 @@ def score_windows(windows: DataFrame, model: dict, keys: list[str]) -> DataFrame
     zs = [F.struct(F.abs((F.col(c) - F.lit(m)) / F.lit(s)).alias("z"), F.lit(c).alias("metric"))
           for c, (m, s) in sorted(model.items())]
     zs = [F.when(F.col(c).isNotNull() & ~F.isnan(c), z) for (c, _), z in zip(sorted(model.items()), zs)]
+    zs = zs or [F.lit(None).cast("struct<z:double,metric:string>")]
     worst = F.array_max(F.filter(F.array(*zs), lambda x: x.isNotNull()))
     artifact = F.greatest(*[F.coalesce(F.col(c).isin(ARTIFACT_CODES) | F.isnan(c), F.lit(False))
                             for c in VITAL_COLUMNS])

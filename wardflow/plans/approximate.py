@@ -8,7 +8,9 @@ hot a stay or an hour is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import sys
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..catalogue import Catalogue
@@ -20,6 +22,16 @@ QUANTILE_ACCURACY = 10_000  # rank error 1e-4
 QUANTILES = [0.05, 0.25, 0.5, 0.75, 0.95]
 
 
+def sketched_median(column: str, accuracy: int = QUANTILE_ACCURACY) -> Column:
+    """The approximate median, with NaN above every number.
+
+    The sketch can't order NaN, so the largest double stands for it.
+    """
+    most = F.lit(sys.float_info.max)
+    middle = F.percentile_approx(F.when(F.isnan(column), most).otherwise(F.col(column)), 0.5, accuracy)
+    return F.when(middle == most, F.lit(float("nan"))).otherwise(middle)
+
+
 def approx_window_medians(readings, encounters, catalogue: Catalogue, as_of, window_minutes: int = 5,
                           accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per known stay, approximate window medians (a value of the data within
@@ -29,7 +41,7 @@ def approx_window_medians(readings, encounters, catalogue: Catalogue, as_of, win
     piv = pivot_vitals(r, catalogue, ["encounter_id", "ts"])
     med = piv.groupBy("encounter_id").agg(
         F.min("ts").alias("minimumtime"),
-        *[F.percentile_approx(c, 0.5, accuracy).alias(c) for c in VITAL_COLUMNS])
+        *[sketched_median(c, accuracy).alias(c) for c in VITAL_COLUMNS])
     med = known_stays_only(med, encounters)
     return med.select(F.col("encounter_id").alias("patient"), "minimumtime", *VITAL_COLUMNS)
 
