@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardflow import jobs
 from wardflow.catalogue import Catalogue
 from wardflow.operators.sequences import running_total
-from wardflow.plans import clinical, corrections, estimates, gases, ledger, refresh, research
+from wardflow.plans import clinical, corrections, estimates, gases, ledger, privacy, refresh, research, roster_slips
 from wardflow.plans.dispatch import feed_run, own_status
 from wardflow.schemas import ENCOUNTERS, LABS, LEDGER, READINGS, ROSTER_TEXT
 from wardflow.sinks.dispatch import read_ledger, read_outbox, write_outbox
@@ -164,6 +164,48 @@ def test_audit_lines_back_to_instants(spark):
     assert sorted(r.value for r in bad.collect()) == sorted(lines[5:])
 
 
+def test_suggestions_for_mistyped_record_numbers(spark):
+    day = ("2024-03-01T00:00", "2024-03-01T12:00")
+    typed = ["0123", "1243", "1235", "234", "12345", "9999", "1234", "aB", "1"]
+    roster = spark.createDataFrame([(t, "s", *day) for t in typed * 2] + [("9999", "s2", *day)], ROSTER_TEXT)
+    stays = spark.createDataFrame([(1, "1234"), (2, "1234"), (3, "123"), (4, "ab"), (5, None), (6, "1324")], ENCOUNTERS)
+    r = readings(spark, [(2, "11:00:00", "FC", 1.0, 0), (2, "11:00:00", "FC", 1.0, 0), (3, "13:00:00", "FC", 1.0, 0)])
+    got = {(a, b, c, d) for a, _, b, c, d in roster_slips.roster_suggestions(roster, stays, r).collect()}
+    assert got == {("0123", "123", "zeros", False), ("1243", "1234", "swapped", True), ("1243", "123", "extra", False), ("1235", "1234", "replaced", True),
+                   ("1235", "123", "extra", False), ("234", "1234", "missing", True), ("12345", "1234", "extra", True), ("9999", None, None, None),
+                   ("aB", "ab", "replaced", False), ("1", None, None, None)}
+    assert roster_slips.roster_suggestions(roster, stays, r).count() == 11
+
+
+def test_dispatches_that_broke_privacy(spark):
+    roster = spark.createDataFrame([("R1", "s", "2024-03-01T12:00", "2024-03-01T12:05")], ROSTER_TEXT)
+    stays = spark.createDataFrame([(70001, "R1"), (70002, None)], ENCOUNTERS)
+    rows = [("R1", "s", at("12:09:59"), '[{"studyID":"s"}]'), ("R1", "s", at("12:10:00"), "[]"), ("R1", "s", at("12:10:00"), "broken"),
+            ("R1", "s", at("12:01:00"), '[{"studyID":" 70002 "}]'), ("R2", "s", at("12:01:00"), '[{"studyID":"R1"}]')]
+    got = privacy.privacy_audit(spark.createDataFrame(rows, LEDGER), roster, stays)
+    assert found(got) == sorted([("R1", "s", at("12:10:00"), "not_enrolled", 2), ("R1", "s", at("12:01:00"), "identifier", 1),
+                                 ("R2", "s", at("12:01:00"), "not_enrolled", 1), ("R2", "s", at("12:01:00"), "identifier", 1)], key=str)
+
+
+def test_responses_to_a_setting(spark):
+    r = readings(spark, [(1, t, "PEEP Setting", v, 0) for t, v in [("10:00:00", 5.0), ("10:10:00", 8.0), ("10:25:00", 6.0)] * 2]
+                 + [(1, t, "SpO2", v, 0) for t, v in [("10:05:00", 90.0), ("10:10:00", 92.0), ("10:25:00", 97.0)]] + [(9, "10:00:00", "PEEP Setting", 1.0, 0), (9, "10:01:00", "PEEP Setting", 2.0, 0)])
+    stays = spark.createDataFrame([(1, "R1")], ENCOUNTERS)
+    got = research.setting_response(clinical.setting_changes(r, CAT), r, stays, CAT).select("ts", "n_other", "spo2_before", "spo2_after", "hr_before")
+    assert found(got) == [(at("10:10:00"), 1, 91.0, 97.0, None), (at("10:25:00"), 0, 97.0, None, None)]
+
+
+def test_grid_in_pieces_equals_the_whole(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="grid-")
+    readings_by_day = f"{folder}/landed"
+    write_by_day(readings_landed(spark.read.parquet(f"{sf001}/readings.parquet"))[0], f"{readings_by_day}/readings")
+    build = lambda lo, hi, table: jobs.vitals_grid(spark, sf001, at(lo, "2025-11-01"), at(hi, "2025-11-01"), landed=readings_by_day, table=table)
+    whole = build("06:00:00", "09:00:00", f"{folder}/whole").collect()
+    for lo, hi in [("07:32:00", "09:00:00"), ("06:00:00", "07:30:00"), ("07:00:00", "08:00:00")]:  # one piece twice
+        build(lo, hi, f"{folder}/pieces")
+    assert sorted(map(str, whole)) == sorted(map(str, spark.read.parquet(f"{folder}/pieces").drop("day").collect())) != []
+
+
 def gas_rows(spark, own_value):
     columns = ["patient long", "bloodgastime timestamp", *(f"{c} double" for c in (*estimates.PLAUSIBLE, *estimates.SITE_PCO2.values()))]
     rows = []

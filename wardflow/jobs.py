@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions.timefns import TICK_US, as_datetime_utc, to_utc_datetime
+from .functions.timefns import TICK_US, as_datetime_utc, instant, to_utc_datetime
 from .plans import snapshot as snap
 from .session import use_utc
 from .sources.tables import ClinicalTables, load_tables
@@ -804,6 +804,16 @@ def gas_turnaround(spark: SparkSession, source: str) -> DataFrame:
     return gases.gas_turnaround(t.readings, t.labs, t.encounters, t.catalogue)
 
 
+def _landed_readings(t: ClinicalTables, landed: str | None, base: str) -> DataFrame:
+    """The day-partitioned readings of the folder ``landed``; without one they are landed under ``base`` first."""
+    from .sources.loaders import readings_landed, write_by_day
+
+    if landed is None:
+        landed = f"{base}/landed"
+        write_by_day(readings_landed(t.readings)[0], f"{landed}/readings")
+    return load_tables(t.spark, landed, landed=("readings",)).readings
+
+
 def vitals_refresh(spark: SparkSession, source: str, since=None, until=None, landed: str | None = None,
                    table: str | None = None) -> DataFrame:
     """Bring the hourly vitals at ``table`` up to date; returns the hours that changed.
@@ -815,14 +825,10 @@ def vitals_refresh(spark: SparkSession, source: str, since=None, until=None, lan
 
     from .plans.refresh import refresh
     from .session import work_dir
-    from .sources.loaders import readings_landed, write_by_day
 
     t = _tables(spark, source)
     base = work_dir(spark, "vitals_refresh")
-    if landed is None:
-        landed = f"{base}/landed"
-        write_by_day(readings_landed(t.readings)[0], f"{landed}/readings")
-    rows = load_tables(spark, landed, landed=("readings",)).readings
+    rows = _landed_readings(t, landed, base)
     if until is None:
         until = as_datetime_utc(rows.agg(F.max(F.unix_micros("stored_at")).alias("m")).first().m or 0)
     since = since if since is not None else to_utc_datetime(until) - timedelta(hours=24)
@@ -910,3 +916,67 @@ def feed_own_status(spark: SparkSession, source: str, start=None, end=None, targ
     t = _tables(spark, source)
     s, e = (start, end) if start is not None and end is not None else readings_span(t)
     return dispatch.own_status(t.readings, t.labs, t.encounters, t.roster, t.catalogue, s, e, target or work_dir(spark, "feed_own_status"))
+
+
+def vitals_grid(spark: SparkSession, source: str, start=None, end=None, hold_minutes: int = 60, landed: str | None = None,
+                table: str | None = None) -> DataFrame:
+    """Vitals on an even five-minute grid with their ages, written by day to ``table`` in place of the period's earlier rows.
+
+    ``landed`` is the folder that ``readings_load`` keeps, of which only the days that
+    the period needs are read; without it the readings are landed first.
+    """
+    from datetime import timedelta
+
+    from .functions.timefns import utc_date
+    from .plans import grid
+    from .session import work_dir
+    from .sources.loaders import replace_period
+
+    t = _tables(spark, source)
+    base = work_dir(spark, "vitals_grid")
+    rows = _landed_readings(t, landed, base)
+    if start is None or end is None:
+        first, last = readings_span(t)
+        start, end = first, last + timedelta(minutes=hold_minutes)  # values are held after the last reading
+    out = grid.vitals_grid(rows, t.encounters, t.catalogue, start, end, hold_minutes)
+    path = table or f"{base}/grid"
+    replace_period(out.withColumn("day", utc_date(F.col("tick"))), path, "tick", start, end)
+    written = spark.read.schema(out.schema).parquet(path).select(*out.columns)
+    return written.filter(F.col("tick").between(instant(start), instant(end)))
+
+
+def setting_response(spark: SparkSession, source: str, delay_minutes: int = 15) -> DataFrame:
+    """How the patient's vitals responded to each change of a ventilator setting."""
+    from .plans import clinical, research
+    from .session import work_dir
+
+    t = _tables(spark, source)
+    path = f"{work_dir(spark, 'setting_response')}/changes"  # they are read several times
+    changes = clinical.setting_changes(t.readings, t.catalogue)
+    changes.write.parquet(path)
+    return research.setting_response(spark.read.schema(changes.schema).parquet(path), t.readings, t.encounters, t.catalogue, delay_minutes)
+
+
+def catalogue_impact(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
+    """What the feed would send differently with a mended label catalogue."""
+    from .plans import corrections
+
+    t = _tables(spark, source)
+    s, e = (start, end) if start is not None and end is not None else readings_span(t)
+    return corrections.catalogue_impact(t.readings, t.labs, t.encounters, t.roster, t.catalogue, s, e)
+
+
+def privacy_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Dispatches without a valid enrolment, or with an identifier where the pseudonym belongs."""
+    from .plans import privacy
+
+    t = _tables(spark, source)
+    return privacy.privacy_audit(t.ledger, t.roster, t.encounters)
+
+
+def roster_suggestions(spark: SparkSession, source: str) -> DataFrame:
+    """For enrolments whose record number matches no patient, the patients probably meant."""
+    from .plans import roster_slips
+
+    t = _tables(spark, source)
+    return roster_slips.roster_suggestions(t.roster, t.encounters, t.readings)

@@ -1,17 +1,19 @@
-"""Corrections: what late readings would have changed in the records already sent."""
+"""What the feed would have sent otherwise: with late readings, or with a mended label catalogue."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..catalogue import Catalogue
+from ..catalogue import MAX_LITERAL_LABELS, Catalogue
 from ..functions.timefns import LOOKBACK_MINUTES, WINDOW_MINUTES, as_datetime_utc, minutes, tick_range, window_ticks, within
 from ..operators.enrolments import enrolled_stays, of_stays, roster_load
 from ..operators.feed import feed_values
 from ..operators.labs import latest_lab_per_tick
 from ..operators.vitals import accepted_readings, known_stays_only, vital_aggregates
 from ..schemas import VITAL_COLUMNS
+from .periodic import periodic_feed
+from .quality import unmapped_labels
 
 
 def feed_corrections(readings: DataFrame, labs: DataFrame, encounters: DataFrame, roster_text: DataFrame, catalogue: Catalogue,
@@ -49,3 +51,33 @@ def feed_corrections(readings: DataFrame, labs: DataFrame, encounters: DataFrame
     return (records.select("tick", "record_no", "studyID", F.col("sent").isNotNull().alias("record_sent"), F.inline(fields))
             .filter(~F.col("sent_value").eqNullSafe(F.col("final_value")))
             .select("tick", "record_no", "studyID", "field", "sent_value", "final_value", "record_sent"))
+
+
+def mended_catalogue(readings: DataFrame, catalogue: Catalogue) -> Catalogue:
+    """The catalogue with every mapped label accepted, and with the misspelt labels that
+    occur in the readings standing for the label that was probably meant.
+
+    A catalogue has a limit; more misspellings than it allows are an error.
+    """
+    known = {label: (metric, ok or metric is not None) for label, metric, ok in catalogue.entries}
+    slips = unmapped_labels(readings, catalogue).filter(F.col("near_label").isNotNull()).select("label", "near_label")
+    found = slips.limit(MAX_LITERAL_LABELS + 1).collect()
+    if len(found) + len(known) > MAX_LITERAL_LABELS:
+        raise ValueError(f"more than {MAX_LITERAL_LABELS} labels and misspellings")
+    return Catalogue(tuple((label, *facts) for label, facts in (known | {r.label: known[r.near_label] for r in found}).items()))
+
+
+def catalogue_impact(readings: DataFrame, labs: DataFrame, encounters: DataFrame, roster_text: DataFrame, catalogue: Catalogue, start, end) -> DataFrame:
+    """Per enrolment and feed field, the ticks at which the mended catalogue would add, remove or change a value."""
+    keys = ["tick", "record_no", "studyID"]
+    names = sorted(feed_values())
+
+    def values(c: Catalogue, name: str) -> DataFrame:
+        feed = periodic_feed(readings, labs, encounters, roster_text, c, start, end)
+        return feed.select(*keys, F.struct(*names).alias(name))
+
+    both = values(catalogue, "old").join(values(mended_catalogue(readings, catalogue), "new"), keys, "full")
+    fields = F.array(*[F.struct(F.lit(n).alias("field"), F.col(f"old.{n}").alias("old"), F.col(f"new.{n}").alias("new")) for n in names])
+    old, new = F.col("old"), F.col("new")
+    return (both.select(*keys, F.inline(fields)).filter(~old.eqNullSafe(new)).groupBy("record_no", "studyID", "field")
+            .agg(F.count_if(old.isNull()).alias("n_added"), F.count_if(new.isNull()).alias("n_removed"), F.count_if(old.isNotNull() & new.isNotNull()).alias("n_changed")))

@@ -1,4 +1,4 @@
-"""Research data sets: readings under a study's pseudonym."""
+"""Research data sets: readings under a study's pseudonym, responses to ventilator settings."""
 
 from __future__ import annotations
 
@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..catalogue import Catalogue
+from ..functions.timefns import WINDOW_MINUTES, minutes, shift
 from ..operators.enrolments import enrolled_stays, roster_load
-from ..operators.vitals import harmonised_readings
+from ..operators.timejoins import rows_up_to
+from ..operators.vitals import harmonised_readings, known_stays_only, pivot_vitals
+
+RESPONSE_VITALS = ["spo2", "resp_rate", "hr", "vt", "etco2"]
 
 
 def study_readings(readings: DataFrame, encounters: DataFrame, roster_text: DataFrame, catalogue: Catalogue) -> DataFrame:
@@ -30,3 +34,32 @@ def study_readings(readings: DataFrame, encounters: DataFrame, roster_text: Data
 def write_study_readings(rows: DataFrame, path: str) -> None:
     """Write one folder per study to a new place, in several files where a study has many rows."""
     rows.hint("rebalance", "study_id").write.partitionBy("study_id").parquet(path)
+
+
+def setting_response(changes: DataFrame, readings: DataFrame, encounters: DataFrame, catalogue: Catalogue, delay_minutes: int = 15) -> DataFrame:
+    """Each change of a ventilator setting with the stay's vitals before it and some time after.
+
+    ``changes`` are rows of ``setting_changes``.  Vitals are medians of the five minutes up
+    to the change, and up to ``delay_minutes`` later.  ``n_other`` counts the stay's other
+    changes in between.
+    """
+    delay = minutes(delay_minutes)
+    changes = known_stays_only(changes, encounters)
+    later = shift(F.col("ts"), delay)
+    points = changes.select("encounter_id", F.explode(F.array("ts", later)).alias("at")).distinct()
+    labels = sorted(lab for v in RESPONSE_VITALS for lab in catalogue.labels_for(v))
+    near = rows_up_to(points, readings.filter(F.col("label").isin(labels)).select("encounter_id", "ts", "label", "value"), "encounter_id", "at", "ts",
+                      minutes(WINDOW_MINUTES))
+    medians = pivot_vitals(near, catalogue, ["encounter_id", "at", "ts"]).groupBy("encounter_id", "at").agg(*[F.median(v).alias(v) for v in RESPONSE_VITALS])
+
+    def at(moment: str) -> DataFrame:
+        return medians.select("encounter_id", F.col("at").alias(f"_{moment}"), *[F.col(v).alias(f"{v}_{moment}") for v in RESPONSE_VITALS])
+
+    spans = changes.select("encounter_id", "setting", "ts", later.alias("_until"))
+    others = (rows_up_to(spans, changes.select("encounter_id", F.col("ts").alias("_ts")), "encounter_id", "_until", "_ts", delay)
+              .groupBy("encounter_id", "setting", "ts").agg((F.count(F.lit(1)) - 1).alias("n_other")))
+    both = [F.col(f"{v}_{moment}") for v in RESPONSE_VITALS for moment in ("before", "after")]
+    return (changes.withColumns({"_before": F.col("ts"), "_after": later})
+            .join(others, ["encounter_id", "setting", "ts"])
+            .join(at("before"), ["encounter_id", "_before"], "left").join(at("after"), ["encounter_id", "_after"], "left")
+            .select("encounter_id", "setting", "ts", "prev_value", "new_value", "n_other", *both))

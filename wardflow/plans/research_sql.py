@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB) for gases with vitals, desaturations, coverage, corrections and research data sets."""
 
+from .ledger_sql import PAYLOAD_DECODE_SQL
 from .sqlparts import (ACCEPTED, HARMONISED, LAB_MAXIMA, LAB_NAMES, LABS, LEDGER, READINGS, ROSTER_LOAD, VITAL_MAXIMA,
                        VITAL_MEDIANS, VITAL_NAMES)
 
@@ -68,13 +69,13 @@ SELECT encounter_id AS patient, hour, count(*) AS n_instants, {VITAL_MEDIANS} FR
 """
 
 
-def _records(known: str) -> str:
-    """The feed's records at every tick of the readings' span, from the readings that satisfy ``known``."""
+def _records(known: str, accepted: str = "(SELECT * FROM label_catalogue WHERE accepted)") -> str:
+    """The feed's records at every tick of the readings' span, from the readings that satisfy ``known`` under the labels ``accepted``."""
     return f"""(
   WITH s AS (SELECT make_timestamp((min(epoch_us(ts)) + 299999999) // 300000000 * 300000000) AS lo, max(ts) AS hi FROM readings),
   t AS (SELECT unnest(generate_series(lo, hi::TIMESTAMP, INTERVAL 5 MINUTE)) AS tick FROM s),
   en AS (SELECT r.record_no, r.study_id, e.encounter_id, r.start_ts, r.end_ts FROM {ROSTER_LOAD} r JOIN encounters e ON e.record_no = r.record_no),
-  a AS (SELECT r.*, c.metric FROM {READINGS} r JOIN label_catalogue c ON c.label = r.label AND c.accepted),
+  a AS (SELECT r.*, c.metric FROM {READINGS} r JOIN {accepted} c ON c.label = r.label),
   x AS (SELECT a.encounter_id, t.tick, a.ts, {VITAL_MAXIMA.format(v='a.value')} FROM a JOIN t ON a.ts BETWEEN t.tick - INTERVAL 5 MINUTE AND t.tick
         WHERE {known} AND a.encounter_id IN (SELECT encounter_id FROM en) GROUP BY a.encounter_id, t.tick, a.ts),
   m AS (SELECT encounter_id, tick, {VITAL_MEDIANS} FROM x GROUP BY encounter_id, tick),
@@ -93,3 +94,39 @@ SELECT tick, record_no, study_id AS "studyID", field, s.v AS sent_value, f.v AS
 FROM {_records('true')} f LEFT JOIN {_records('a.stored_at <= t.tick')} s USING (tick, record_no, study_id, field)
 WHERE s.v IS DISTINCT FROM f.v
 """
+
+_MENDED = """(
+  SELECT label, metric FROM label_catalogue WHERE accepted OR metric IS NOT NULL
+  UNION ALL SELECT u.label, c.metric
+  FROM (SELECT DISTINCT label FROM readings WHERE label NOT IN (SELECT label FROM label_catalogue)) u
+  JOIN (SELECT lower(nfc_normalize(trim(label))) AS k, min(label) AS label FROM label_catalogue GROUP BY k) n ON n.k = lower(nfc_normalize(trim(u.label)))
+  JOIN label_catalogue c ON c.label = n.label AND (c.accepted OR c.metric IS NOT NULL))"""
+
+CATALOGUE_IMPACT_SQL = f"""
+SELECT record_no, study_id AS "studyID", field, count(*) FILTER (WHERE o.v IS NULL) AS n_added, count(*) FILTER (WHERE n.v IS NULL) AS n_removed,
+       count(*) FILTER (WHERE o.v IS NOT NULL AND n.v IS NOT NULL) AS n_changed
+FROM {_records('true')} o FULL JOIN {_records('true', _MENDED)} n USING (tick, record_no, study_id, field)
+WHERE o.v IS DISTINCT FROM n.v GROUP BY ALL
+"""
+
+_HELD = ", ".join(f"arg_max(x.{c}, x.ts) FILTER (WHERE x.{c} IS NOT NULL AND NOT isnan(x.{c})) AS {c}" for c in VITAL_NAMES)
+_AGES = ", ".join(f"(epoch_us(tick) - epoch_us(max(x.ts) FILTER (WHERE x.{c} IS NOT NULL AND NOT isnan(x.{c})))) // 1000000 AS {c}_age" for c in VITAL_NAMES)
+
+VITALS_GRID_SQL = f"""
+WITH x AS (SELECT a.encounter_id, a.ts, {VITAL_MAXIMA.format(v='a.value')} FROM {ACCEPTED} a JOIN encounters e ON e.encounter_id = a.encounter_id GROUP BY a.encounter_id, a.ts),
+t AS (SELECT unnest(generate_series(make_timestamp(min(epoch_us(ts)) // 300000000 * 300000000), make_timestamp(max(epoch_us(ts)) + 3600000000), INTERVAL 5 MINUTE)) AS tick FROM readings)
+SELECT x.encounter_id AS patient, tick, {_HELD}, {_AGES}
+FROM x JOIN t ON x.ts BETWEEN t.tick - INTERVAL 60 MINUTE AND t.tick GROUP BY x.encounter_id, tick
+"""
+
+PRIVACY_AUDIT_SQL = f"""
+WITH d AS (SELECT record_no, study_id, sent_at, count(*) AS n_rows FROM {LEDGER} l GROUP BY ALL),
+p AS ({PAYLOAD_DECODE_SQL}),
+i AS (SELECT record_no AS id FROM encounters UNION SELECT CAST(encounter_id AS VARCHAR) FROM encounters)
+SELECT record_no, study_id, sent_at, 'not_enrolled' AS finding, n_rows FROM d WHERE NOT EXISTS (
+  SELECT 1 FROM {ROSTER_LOAD} r WHERE r.record_no = d.record_no AND r.study_id = d.study_id
+  AND make_timestamp(epoch_us(d.sent_at) // 300000000 * 300000000) BETWEEN r.start_ts AND r.end_ts)
+UNION ALL
+SELECT record_no, study_id, sent_at, 'identifier', n_rows FROM d WHERE EXISTS (
+  SELECT 1 FROM p WHERE p.record_no = d.record_no AND p.study_id = d.study_id AND p.sent_at = d.sent_at AND trim(p."studyID") IN (SELECT id FROM i WHERE id IS NOT NULL))
+"""
