@@ -223,11 +223,31 @@ def test_estimates_learn_from_other_stays_alone(spark):
     assert all(a[k].estimate == b[k].estimate for k in a if k[0] == 0)
     errors = [abs(r.estimate - r.pco2) for k, r in a.items() if k[0]]
     assert sum(errors) / len(errors) < 2
-    assert LinearRegressionModel.load(f"{folder}/35.0").numFeatures == len(estimates.model_inputs())
+    assert LinearRegressionModel.load(f"{folder}/35.0").numFeatures == len(estimates.site_inputs() | estimates.vital_inputs())
     alone = gas_rows(spark, 35.0).filter("patient = 1")
     assert [r.estimate for r in estimates.pco2_estimates(spark, alone, f"{folder}/alone").collect()] == [None] * 10
 
 
+def test_risk_of_desaturation(spark):
+    """Stays whose saturation is near the limit desaturate 30 minutes later, others never."""
+    grid, episodes = [], []
+    for stay in range(30):
+        low = stay % 3 == 0
+        for k in range(12):
+            grid.append((stay, at("10:00:00") + timedelta(minutes=5 * k), *(None if c != "spo2" else 91.0 if low else 98.0 for c in estimates.PLAUSIBLE)))
+        if low:
+            episodes.append((stay, at("10:30:00")))
+    ticks = spark.createDataFrame(grid, "patient long, tick timestamp, " + ", ".join(f"{c} double" for c in estimates.PLAUSIBLE))
+    seen = spark.createDataFrame([(s, at("11:15:00")) for s in range(30)], "encounter_id long, last_ts timestamp")
+    starts = spark.createDataFrame(episodes, "encounter_id long, started timestamp")
+    got = {(r.patient, r.tick): r for r in estimates.desaturation_risks(spark, ticks, starts, seen, tempfile.mkdtemp(prefix="model-") + "/m", 30).collect()}
+    assert len(got) == 360
+    happened = [got[0, at("10:00:00") + timedelta(minutes=5 * k)].happened for k in range(12)]
+    assert happened == [True] * 6 + [False] * 4 + [None] * 2
+    assert {r.happened for (stay, _), r in got.items() if stay % 3} == {False, None}
+    assert min(r.risk for (stay, _), r in got.items() if stay % 3 == 0) > 0.3 > 0.1 > max(r.risk for (stay, _), r in got.items() if stay % 3)
+
+
 @pytest.fixture(scope="module")
 def empty_tables(spark, sf001):
     folder = tempfile.mkdtemp(prefix="empty-")
@@ -238,6 +258,7 @@ def empty_tables(spark, sf001):
 
 
 @pytest.mark.parametrize("name", ["study_feed", "periodic_feed", "latest_lab_asof", "study_extract", "feed_corrections", "gas_with_vitals", "vitals_refresh",
-                                  "pco2_estimate", "desaturation_episodes", "enrolment_coverage", "study_readings", "feed_own_status", "feed_catch_up", "status_history"])
+                                  "pco2_estimate", "desaturation_episodes", "enrolment_coverage", "study_readings", "feed_own_status", "feed_catch_up", "status_history",
+                                  "vitals_grid", "setting_response", "catalogue_impact", "privacy_audit", "roster_suggestions", "desaturation_risk"])
 def test_empty_tables_give_no_rows(spark, empty_tables, name):
     assert getattr(jobs, name)(spark, empty_tables).count() == 0

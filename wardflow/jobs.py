@@ -980,3 +980,19 @@ def roster_suggestions(spark: SparkSession, source: str) -> DataFrame:
 
     t = _tables(spark, source)
     return roster_slips.roster_suggestions(t.roster, t.encounters, t.readings)
+
+
+def desaturation_risk(spark: SparkSession, source: str, horizon_minutes: int = 60, model: str | None = None) -> DataFrame:
+    """At every tick, how likely a stay's oxygen saturation is to fall within the horizon; saves the model at ``model``."""
+    from datetime import timedelta
+
+    from .operators.vitals import accepted_readings
+    from .plans import clinical, estimates, grid
+    from .session import work_dir
+
+    t = _tables(spark, source)
+    first, last = readings_span(t)
+    ticks = grid.vitals_grid(t.readings, t.encounters, t.catalogue, first, last + timedelta(minutes=60))
+    last_seen = accepted_readings(t.readings, t.catalogue).groupBy("encounter_id").agg(F.max("ts").alias("last_ts"))
+    return estimates.desaturation_risks(spark, ticks, clinical.desaturation_episodes(t.readings, t.catalogue), last_seen,
+                                        model or f"{work_dir(spark, 'desaturation_risk')}/model", horizon_minutes)
