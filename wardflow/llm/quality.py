@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.common import WORD_GAP, settled, words
 
-#: Frequent function words of English, French, Spanish and German.
+LANGUAGES = ("en", "fr", "es", "de")
+#: Frequent function words of these languages.
 STOP_WORDS = (
     "the of and to in a is that it for on was with as by are be this "
     "de la le les et un une des en du que qui dans pour est "
@@ -24,7 +25,10 @@ STOP_WORDS = (
 
 _ANY_CASE = [form for w in STOP_WORDS for form in {w, w.capitalize(), w.upper()}]
 
-STATISTICS = ("n_words", "word_chars", "n_symbols", "n_text_lines", "n_dup_lines", "n_stop_words", "n_repeat_words")
+#: Scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]+"
+
+STATISTICS = ("n_words", "word_chars", "spaced_chars", "n_listed_words", "n_symbols", "n_text_lines", "n_dup_lines", "n_stop_words", "n_repeat_words")
 WINDOW = 8  # words in a repeated passage
 
 
@@ -40,9 +44,10 @@ class Rule:
 
 #: Wide bounds: they refuse junk and leave unusual but readable text.
 RULES = (
-    Rule("word_length", "word_chars / n_words", 2, 16),
+    Rule("short_words", "word_chars / n_words", 2, None),
+    Rule("long_words", "spaced_chars / n_words", None, 16),
     Rule("symbols", "n_symbols / n_words", None, 0.25),
-    Rule("stop_words", "n_stop_words / n_words", 0.01, None),
+    Rule("stop_words", "n_stop_words / n_listed_words", 0.01, None),
     Rule("repeated_lines", "n_dup_lines / n_text_lines", None, 0.5),
 )
 
@@ -50,16 +55,22 @@ RULES = (
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Add counts over the whole ``text`` (null: none of anything).
 
-    ``n_repeat_words`` counts the words in windows of eight words that the text
+    ``n_listed_words`` is the number of words where the column ``lang`` names a
+    language with a list of stop words, else null: nothing can be said of other
+    languages.  ``spaced_chars`` leaves out scripts without spaces, in which a
+    whole sentence is one word.  ``n_repeat_words`` counts the words in windows of eight words that the text
     holds twice or more.  Windows are compared by a 64-bit hash, and only texts
     with an equal pair are sorted.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(f"{WORD_GAP[0]}^{WORD_GAP[1:]}"))
+    listed = F.lower(F.substring(F.col("lang").cast("string"), 1, 2)).isin(*LANGUAGES) if "lang" in docs.columns else F.lit(False)
     d = docs.withColumns({"_words": words("text"), "_lines": lines})
     d = d.withColumns({
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+        "spaced_chars": F.length(F.regexp_replace(F.array_join("_words", ""), UNSPACED, "")).cast("long"),
+        "n_listed_words": F.when(listed, F.size("_words").cast("long")),
         "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long"),
         "n_text_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
