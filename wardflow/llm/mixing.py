@@ -26,7 +26,8 @@ def source_targets(sizes: DataFrame, schedule: Sequence[tuple[float, float]] = S
     The targets add up to all sizes.  None is above ``most`` times its source's
     size: sources are ordered by size per weight, and those that would be above
     it are filled to the brim, the rest share what is left by weight.  Sources
-    are dealt the schedule in order of code points, null last.
+    are dealt the schedule in order of code points, null last.  A source whose
+    weight is 0 throughout has the target 0.
     """
     ranked = (sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
               .withColumn("_turn", F.row_number().over(Window.orderBy(F.col("source").isNull(), F.col("source"))) - 1))
@@ -34,25 +35,26 @@ def source_targets(sizes: DataFrame, schedule: Sequence[tuple[float, float]] = S
     ends = [F.element_at(F.array(*(F.lit(float(s[k])) for s in schedule)), pick) for k in (0, 1)]
     d = ranked.withColumns({"_from": ends[0], "_to": ends[1]}).withColumn("weight", (F.col("_from") + F.col("_to")) / 2)
     everything = Window.partitionBy()
-    upward = Window.orderBy(F.col("source_size") / F.col("weight"), "_turn")
+    upward = Window.orderBy(F.try_divide("source_size", "weight").asc_nulls_last(), "_turn")
     d = d.withColumns({
         "_all": F.sum("source_size").over(everything),
         "_full_before": F.coalesce(F.sum("source_size").over(upward.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
         "_weight_left": F.sum("weight").over(upward.rowsBetween(0, Window.unboundedFollowing)),
     })
     # The level at which this source and all larger ones would stand if all smaller ones were full.
-    level = (F.col("_all") - most * F.col("_full_before")) / F.col("_weight_left")
+    level = F.try_divide(F.col("_all") - most * F.col("_full_before"), F.col("_weight_left"))
     d = d.withColumn("_open", F.when(level * F.col("weight") <= most * F.col("source_size"), level))
     # From the first source that stays below its brim on, all stand at that level.
     shared = F.first("_open", ignorenulls=True).over(upward.rowsBetween(Window.unboundedPreceding, 0))
-    target = F.coalesce(shared * F.col("weight"), (most * F.col("source_size")).cast("double"))
+    target = F.when(F.col("weight") == 0, 0.0).otherwise(F.coalesce(shared * F.col("weight"), (most * F.col("source_size")).cast("double")))
     return d.select("source", "source_size", "_from", "_to", target.alias("target"))
 
 
 def due(part: Column, start: Column, end: Column) -> Column:
     """The point in training (0 to 1) by which ``part`` of a source's demand has
     come, when its weight goes straight from ``start`` to ``end``."""
-    return part * (start + end) / (start + F.sqrt(start * start + part * (end * end - start * start)))
+    # Only a part of 0 with a start of 0 divides by 0.
+    return F.coalesce(F.try_divide(part * (start + end), start + F.sqrt(start * start + part * (end * end - start * start))), F.lit(0.0))
 
 
 def plan_mix(docs: DataFrame, schedule: Sequence[tuple[float, float]] = SCHEDULE, most: int = MOST_REPEATS, seed: int = 17) -> DataFrame:
@@ -85,14 +87,11 @@ def mix(docs: DataFrame, schedule: Sequence[tuple[float, float]] = SCHEDULE, mos
     """The documents in training order, one row each time one is due.
 
     The result has the columns of ``docs`` and is range-sorted by position.
-    Where a source's target ends within a document, its text ends there too.
+    Documents stay whole: one within which its source's target ends comes up
+    when at least half of it lies before that end.
     """
     rows = docs.select("doc_id", "source", "text", F.struct("*").alias("_row"))
-    due_rows = plan_mix(rows, schedule, most, seed).select("*", F.explode("uses").alias("_use"))
-    # Each piece is a word with the white space before it.
-    pieces = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    start = F.array_join(F.slice(pieces, F.lit(1), F.col("_use.words").cast("int")), "")
-    text = F.when(F.col("_use.words") < F.col("size"), start).otherwise(F.col("text"))
-    return (due_rows.withColumns({"_text": text, "_position": F.col("_use.position")})
+    due_rows = plan_mix(rows, schedule, most, seed).select("*", F.explode("uses").alias("_use")).where(2 * F.col("_use.words") >= F.col("size"))
+    return (due_rows.withColumn("_position", F.col("_use.position"))
             .repartitionByRange("_position", "doc_id").sortWithinPartitions("_position", "doc_id")
-            .select(*(F.col("_text" if c == "text" else f"_row.`{c}`").alias(c) for c in docs.columns)))
+            .select("_row.*"))
