@@ -24,7 +24,8 @@ from wardflow.llm.tokens import encoder
 from wardflow.session import work_dir
 
 INDEX = "file string, part int, doc_id long, at long, bytes long, n_tokens long"
-BLOCK = 4 << 20  # bytes of records that a reader checks at a time
+SLICE = 16 << 20  # bytes of records, about, that are read at a time
+MOST_TASKS = 10_000
 NO_ID = -(1 << 63)  # stands for a null document id
 
 _CHUNK = 256
@@ -77,20 +78,31 @@ def masked_crcs(payloads: list[bytes]) -> np.ndarray:
     return out
 
 
+def shared_place(spark: SparkSession, folder: str) -> str:
+    """``folder`` as every executor must name it: with the scheme and host that
+    Spark's file system adds, in the form that Arrow knows."""
+    there = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    full = there.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(there).toString()
+    scheme, rest = full.split(":", 1)
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest}"
+
+
 def write_records(spark: SparkSession, docs: DataFrame, tokenizer: str, folder: str, end: int = 2) -> DataFrame:
     """Write each document's ids, with ``end`` after them, in ascending ``doc_id`` order.
 
     Every task writes one file under ``folder``, and its rows of the index name
     that file; files of failed attempts are in no index row.  Null and empty
     texts consist of the end id.  Null ids come first.  Repeated rows each get a
-    record.  Returns the index, which is stored beside the files.
+    record.  Returns the index, which is stored beside the files.  The folder
+    may be local, or on HDFS, S3, Google or Azure storage.
     """
+    place = shared_place(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         encode, part, at, out = encoder(tokenizer).encode, TaskContext.get().partitionId(), 0, None
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = fs.FileSystem.from_uri(place)
         name = f"part-{part:06}-{uuid.uuid4().hex}.records"
         for batch in batches:
             if out is None:
@@ -120,52 +132,52 @@ def write_records(spark: SparkSession, docs: DataFrame, tokenizer: str, folder:
     return spark.read.schema(INDEX).parquet(f"{folder}/index")
 
 
-def records(path: str) -> Iterator[list[bytes]]:
-    """A file's payloads in order, in blocks; fails on a damaged record."""
+def records(path: str, at: int, size: int) -> list[bytes]:
+    """The payloads of the whole records in ``size`` bytes of a file from ``at`` on; fails on a damaged one."""
     store, base = fs.FileSystem.from_uri(path)
-    with store.open_input_stream(base, buffer_size=1 << 20) as f:
-        more = True
-        while more:
-            heads, sums, found, total = [], [], [], 0
-            while total < BLOCK:
-                head = f.read(12)
-                if not head:
-                    more = False
-                    break
-                payload = f.read(struct.unpack("<q", head[:8])[0] + 4)
-                heads.append(head[:8])
-                found.append(payload[:-4])
-                sums.append(head[8:] + payload[-4:])
-                total += len(payload)
-            if (masked_crcs(heads + found).tolist() != [x for k in (slice(4), slice(4, 8)) for (x,) in (struct.unpack("<I", s[k]) for s in sums)]):
-                raise ValueError(f"{path} is damaged")
-            yield found
+    with store.open_input_file(base) as f:
+        raw = f.read_at(size, at)
+    heads, sums, found, begin = [], [], [], 0
+    while begin < len(raw):
+        end = begin + 12 + int.from_bytes(raw[begin:begin + 8], "little")
+        if end + 4 > len(raw):
+            break
+        heads.append(raw[begin:begin + 8])
+        found.append(raw[begin + 12:end])
+        sums += [raw[begin + 8:begin + 12], raw[end:end + 4]]
+        begin = end + 4
+    if begin != size or np.stack([masked_crcs(heads), masked_crcs(found)], axis=1).astype("<u4").tobytes() != b"".join(sums):
+        raise ValueError(f"{path} is damaged between bytes {at} and {at + size}")
+    return found
 
 
 def read_digests(spark: SparkSession, index: DataFrame, folder: str, width: int) -> DataFrame:
-    """Read all files that the index names and describe each record.
+    """Read all records that the index names and describe each.
 
     ``start`` is the number of ids in all records before it, ``ids_crc32`` the
     CRC-32 of its ids as little-endian unsigned 32-bit numbers.  ``width`` is
-    the number of bytes an id takes.
+    the number of bytes an id takes.  By their offsets, files are read in slices
+    that are dealt evenly to tasks, whatever the number and size of files.
     """
-    files = index.groupBy("part", "file").agg(F.sum("n_tokens").alias("_n"))  # a row per file
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.select("file", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias("start"))
+    place = shared_place(spark, folder)
+    slices = index.groupBy("part", "file", F.floor(F.col("at") / SLICE).alias("_slice")).agg(
+        F.min("at").alias("at"), F.sum("bytes").alias("bytes"), F.sum("n_tokens").alias("_n"))
+    before = Window.orderBy("part", "_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select("file", "at", "bytes", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias("start"))
+    tasks = min(max(slices.count(), 1), MOST_TASKS)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, start in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for found in records(f"{folder}/{name}"):
-                    n = np.fromiter(((len(p) - 8) // width for p in found), np.int64, len(found))
-                    keys = [struct.unpack_from("<q", p)[0] for p in found]
-                    sums = [zlib.crc32(np.frombuffer(p, f"<u{width}", offset=8).astype("<u4")) for p in found]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([None if k == NO_ID else k for k in keys], pa.int64()), pa.array(start + np.cumsum(n) - n), pa.array(n), pa.array(sums, pa.int64())],
-                        ["doc_id", "start", "n_tokens", "ids_crc32"])
-                    start += int(n.sum())
-
-    return files.repartition("file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+            for name, at, size, start in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                found = records(f"{place}/{name}", at, size)
+                n = np.fromiter(((len(p) - 8) // width for p in found), np.int64, len(found))
+                keys = [struct.unpack_from("<q", p)[0] for p in found]
+                sums = [zlib.crc32(np.frombuffer(p, f"<u{width}", offset=8).astype("<u4")) for p in found]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([None if k == NO_ID else k for k in keys], pa.int64()), pa.array(start + np.cumsum(n) - n), pa.array(n), pa.array(sums, pa.int64())],
+                    ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return slices.repartition(tasks).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def store_records(spark: SparkSession, docs: DataFrame, tokenizer: str, folder: str | None = None, end: int = 2) -> DataFrame:
