@@ -22,6 +22,7 @@ from wardflow.llm.components import components, roots
 
 SAMPLE = 20_000  # vectors, picked by hash, from which the axes are computed
 TILE = 2048  # vectors compared at a time
+MANY = 32  # if more than one in so many pairs passes the first bound, all are multiplied
 SLACK = 1e-9  # for rounding in bounds, never in the final cosine
 
 
@@ -47,13 +48,19 @@ def principal_axes(rows: DataFrame, size: int) -> np.ndarray:
     return np.linalg.eigh(x.T @ x)[1][:, ::-1].copy()
 
 
-def similar(x: np.ndarray, y: np.ndarray, axes: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Places (i, j) of all pairs of rows with a cosine of ``least`` or more."""
+def similar(x: np.ndarray, y: np.ndarray, axes: np.ndarray, least: float) -> np.ndarray:
+    """Whether each row of ``x`` has a cosine of ``least`` or more with each of ``y``."""
     step = max(1, len(axes) // 4)
     a, b = x @ axes, y @ axes
     rest = [np.sqrt(np.maximum((v[:, step:] ** 2).sum(axis=1), 0)) for v in (a, b)]
-    i, j = np.nonzero(a[:, :step] @ b[:, :step].T + np.outer(*rest) >= least - SLACK)
-    found = []
+    open_ = a[:, :step] @ b[:, :step].T + np.outer(*rest) >= least - SLACK
+    if np.count_nonzero(open_) > open_.size // MANY:  # one product of matrices costs less than so many pairs
+        cosine = x @ y.T
+        near = cosine >= least + SLACK
+        i, j = np.nonzero(np.abs(cosine - least) < SLACK)
+    else:
+        near = np.zeros(open_.shape, bool)
+        i, j = np.nonzero(open_)
     for k in range(0, len(i), 1 << 17):  # some pairs at a time, to bound memory
         p, q = i[k:k + (1 << 17)], j[k:k + (1 << 17)]
         total = (a[p, :step] * b[q, :step]).sum(axis=1)
@@ -63,8 +70,24 @@ def similar(x: np.ndarray, y: np.ndarray, axes: np.ndarray, least: float) -> tup
             open_ = total + left >= least - SLACK
             p, q, total = p[open_], q[open_], total[open_]
         sure = np.einsum("ij,ij->i", x[p], y[q]) >= least
-        found.append((p[sure], q[sure]))
-    return tuple(np.concatenate(c) for c in zip(*found, strict=True)) if found else (i, j)
+        near[p[sure], q[sure]] = True
+    return near
+
+
+def connecting(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Few of the links in ``near`` that join the same groups as all of them.
+
+    Every row and column keeps its first link; of the others only those stay
+    that lead from one of the groups so made to another.
+    """
+    rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+    i = np.concatenate([rows, near.argmax(axis=0)[columns]])
+    j = np.concatenate([near.argmax(axis=1)[rows], columns])
+    nodes, root = roots(i, j + len(near))
+    group = np.full(sum(near.shape), -1)
+    group[nodes] = root
+    more = np.nonzero(near & (group[:len(near), None] != group[None, len(near):]))
+    return np.concatenate([i, more[0]]), np.concatenate([j, more[1]])
 
 
 def linked(spark: SparkSession, good: DataFrame, size: int, least: float) -> DataFrame:
@@ -89,7 +112,7 @@ def linked(spark: SparkSession, good: DataFrame, size: int, least: float) -> Dat
                      pa.array([b"".join(part.column(2).to_pylist())], pa.binary())], ["low", "high", "ids", "units"])
 
     placed = good.select("vec_id", "embedding").mapInArrow(place, "vec_id long, first double, unit binary")
-    cut = placed.repartitionByRange("first").sortWithinPartitions("first").mapInArrow(tile, "low double, high double, ids binary, units binary")
+    cut = placed.repartitionByRange("first", "vec_id").sortWithinPartitions("first", "vec_id").mapInArrow(tile, "low double, high double, ids binary, units binary")
     tiles = written(spark, cut.withColumn("tile", F.monotonically_increasing_id()), "tiles")
 
     # Unit vectors with this cosine are at most this far apart, on any axis.
@@ -105,13 +128,16 @@ def linked(spark: SparkSession, good: DataFrame, size: int, least: float) -> Dat
             for tile_a, tile_b, ids_a, units_a, ids_b, units_b in zip(*batch.columns, strict=True):
                 ids, other_ids = (np.frombuffer(v.as_py(), np.int64) for v in (ids_a, ids_b))
                 x, y = (np.frombuffer(v.as_py()).reshape(-1, size) for v in (units_a, units_b))
-                i, j = similar(x, y, axes.value, least)
+                near = similar(x, y, axes.value, least)
                 if tile_a == tile_b:
-                    i, j = i[i < j], j[i < j]
-                if not len(i):
+                    near = np.triu(near, 1)
+                if not near.any():
                     continue
+                i, j = connecting(near)
                 nodes, root = roots(ids[i], other_ids[j])
-                n = np.bincount(np.searchsorted(nodes, np.concatenate([ids[i], other_ids[j]])), minlength=len(nodes))
+                n = np.zeros(len(nodes), np.int64)
+                for names, links in ((ids, near.sum(axis=1)), (other_ids, near.sum(axis=0))):
+                    n[np.searchsorted(nodes, names[links > 0])] += links[links > 0]
                 yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(root), pa.array(n)], ["a", "b", "n"])
 
     data = tiles.select("tile", "ids", "units")
