@@ -15,15 +15,24 @@ def with_lengths(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
+def aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The text and the ``used`` columns; all others wait in ``_row``, where no stage overwrites them."""
+    return docs.select("text", *(c for c in used if c in docs.columns), F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("_row"))
+
+
+def restored(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*(F.col("text" if c == "text" else f"_row.`{c}`").alias(c) for c in columns))
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return quality.judge(docs).where("kept").select(*docs.columns)
+    return restored(quality.judge(aside(docs, "lang")).where("kept"), docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without later copies of repeated lines; those with no word left go."""
-    cut = lines.delete_repeats(spark, docs).where((F.col("n_deleted") == 0) | F.col("text").rlike(f"[^{WORD_GAP[1:]}"))
-    return with_lengths(cut.select(*docs.columns))
+    cut = lines.delete_repeats(spark, aside(docs, "doc_id")).where((F.col("n_deleted") == 0) | F.col("text").rlike(f"[^{WORD_GAP[1:]}"))
+    return with_lengths(restored(cut, docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
