@@ -90,7 +90,62 @@ def test_mix_meets_targets(docs):
         mine = list(mine)
         assert sum(r.taken for r in mine) == pytest.approx(mine[0].target, abs=1) and mine[0].target <= 3 * mine[0].source_size
     assert all(r.taken <= 3 * r.size and all(0 <= u.position <= 1 for u in r.uses) for r in rows)
-    assert mixing.mix(docs).agg(F.sum(F.size(F.split(F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")), " ")))).first()[0] == sum(r.taken for r in rows)
+
+
+def test_mix_keeps_documents_whole(docs):
+    whole = {r.doc_id: r.text for r in docs.collect()}
+    mixed, due = mixing.mix(docs).collect(), {}
+    assert all(r.text == whole[r.doc_id] for r in mixed)
+    for r in mixing.plan_mix(docs).collect():
+        due[r.doc_id] = sum(2 * u.words >= r.size for u in r.uses)
+    assert {i: sum(r.doc_id == i for r in mixed) for i in whole} == due
+
+
+def test_targets_follow_weights(spark):
+    """Worked out by hand: 1200 words at weights 1, 2, 3; c can give 3 * 100, and a and b share the other 900."""
+    sizes = spark.createDataFrame([("a", 600), ("b", 500), ("c", 100)], "source string, size long")
+    target = lambda schedule: {r.source: round(r.target, 6) for r in mixing.source_targets(sizes, schedule).collect()}
+    assert target(mixing.SCHEDULE) == {"a": 300, "b": 600, "c": 300}
+    assert target(((0.0, 0.0), (1.0, 1.0), (0.0, 2.0))) == {"a": 0, "b": 900, "c": 300}
+    assert target(((0.0, 0.0),)) == {"a": 0, "b": 0, "c": 0}
+
+
+def test_source_that_enters_later(docs):
+    """A weight that rises from 0 crowds a source's documents towards the end."""
+    rows = mixing.plan_mix(docs, ((0.0, 2.0),)).collect()
+    places = [u.position for r in rows for u in r.uses]
+    assert all(0 <= p <= 1 for p in places) and sum(r.taken for r in rows) == pytest.approx(sum(r.size for r in rows), abs=3)
+
+
+def test_languages_without_stop_words_are_kept(spark):
+    """The texts are made up: words of one kind in a row, which no rule but that of stop words can refuse."""
+    russian = " ".join(f"слово{chr(0x430 + k)}" for k in range(30))
+    chinese = " ".join("这是一个没有空格的很长很长的句子我们不应该把它当作垃圾" + chr(0x4E00 + k) for k in range(30))
+    names = " ".join(f"name{k}" for k in range(30))
+    rows = [(russian, "ru"), (russian, None), (chinese, "zh"), (names, "en"), (names, "pl"), ("the " + names, "EN-gb"), (names.replace(" ", "x" * 20 + " "), "pl")]
+    found = quality.judge(spark.createDataFrame(rows, "text string, lang string")).collect()
+    assert [r.kept for r in found] == [True, True, True, False, True, True, False]
+    assert quality.judge(spark.createDataFrame([(russian,)], "text string")).first().kept
+
+
+def test_records_in_slices(spark, docs, monkeypatch):
+    monkeypatch.setattr(records, "SLICE", 500)
+    whole = {tuple(r) for r in records.store_records(spark, docs, tokenizer_file()).collect()}
+    monkeypatch.undo()
+    assert whole == {tuple(r) for r in records.store_records(spark, docs, tokenizer_file()).collect()}
+
+
+def test_damaged_record(spark, docs, tmp_path):
+    """One byte is changed on purpose."""
+    index = records.write_records(spark, docs, tokenizer_file(), str(tmp_path / "data"))
+    row = index.where("bytes > 100").first()
+    path = tmp_path / "data" / row.file
+    assert len(records.records(f"file://{path}", row["at"], row.bytes)) == 1
+    raw = bytearray(path.read_bytes())
+    raw[row["at"] + 50] ^= 1
+    path.write_bytes(raw)
+    with pytest.raises(ValueError, match="damaged"):
+        records.records(f"file://{path}", row["at"], row.bytes)
 
 
 def test_slots_are_shared_evenly():
@@ -174,6 +229,17 @@ def test_vectors(spark):
     assert vectors.near_vectors(spark, rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("spread", [0.01, 0.3, 2.0])
+def test_groups_of_near_copies(spread):
+    """Tiles in which all, some or few pairs are near give the same links and groups as comparing all pairs."""
+    rng = np.random.default_rng(5)
+    x = vectors.unit(np.repeat(rng.normal(size=(3, 16)), 70, axis=0) + spread * rng.normal(size=(210, 16)))
+    near = vectors.similar(x, x, np.linalg.eigh(x.T @ x)[1][:, ::-1], 0.95)
+    assert (near == (x @ x.T >= 0.95)).all()
+    few, all_ = vectors.connecting(np.triu(near, 1)), np.nonzero(np.triu(near, 1))
+    assert [v.tolist() for v in vectors.roots(*few)] == [v.tolist() for v in vectors.roots(*all_)]
+
+
 def test_vectors_of_two_lengths(spark):
     rows = [(0, [1.0, 2.0, 3.0]), (1, [2.0, 4.0, 6.0]), (2, [3.0, -1.0, 0.0]), (3, [1.0, 5.0]), (4, [1.0, 5.0])]
     found = vectors.near_vectors(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
