@@ -27,7 +27,8 @@ ODD = ["periodic_feed", "roster_load", "roster_issues", "payload_validation",
        "payload_decode", "unmapped_labels", "readings_load", "labs_load", "dispatch_status", "shared_study_ids",
        "enrolment_overlaps", "setting_changes", "patient_timeline", "skipped_enrolments", "stream_readings_load",
        "gas_with_vitals", "gas_turnaround", "desaturation_episodes", "enrolment_coverage", "study_readings", "vitals_refresh", "feed_corrections",
-       "catalogue_impact", "vitals_grid", "privacy_audit"]
+       "catalogue_impact", "vitals_grid", "privacy_audit", "matched_controls", "daily_vitals", "status_history",
+       "periodic_snapshot"]
 
 
 @pytest.mark.parametrize("name", sorted(n for n in SQL if n not in SLOW))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardflow import jobs
 from wardflow.catalogue import Catalogue
+from wardflow.operators.nearest import nearest_profiles
 from wardflow.operators.sequences import running_total
 from wardflow.plans import clinical, corrections, estimates, gases, ledger, privacy, refresh, research, roster_slips
 from wardflow.plans.dispatch import feed_run, own_status
@@ -262,3 +263,39 @@ def empty_tables(spark, sf001):
                                   "vitals_grid", "setting_response", "catalogue_impact", "privacy_audit", "roster_suggestions", "desaturation_risk"])
 def test_empty_tables_give_no_rows(spark, empty_tables, name):
     assert getattr(jobs, name)(spark, empty_tables).count() == 0
+
+
+def test_matched_controls_by_hand(spark):
+    """Stay 1 is enrolled; 2 and 3 are as near as each other, 4 lacks the saturation, 5 differs most."""
+    rows = [(1, "08:00:00", "FC", 100.0, 0), (1, "08:00:00", "SpO2", 95.0, 0), (2, "08:00:00", "FC", 110.0, 0), (2, "08:00:00", "SpO2", 95.0, 0),
+            (3, "08:00:00", "FC", 90.0, 0), (3, "08:00:00", "FC", 90.0, 0), (3, "08:00:00", "SpO2", 95.0, 0), (4, "08:00:00", "FC", 100.0, 0),
+            (4, "08:01:00", "SpO2", float("nan"), 0), (5, "08:00:00", "FC", 150.0, 0), (5, "08:00:00", "SpO2", 95.0, 0), (6, "08:00:00", "FC", 100.0, 0)]
+    late = spark.createDataFrame([(1, at("08:00:01", "2024-03-02"), "FC", 500.0, at("09:00:00", "2024-03-02"))], READINGS)  # after the first day
+    stays = spark.createDataFrame([(n, f"R{n}") for n in range(1, 6)] + [(6, None), (7, "R7")], ENCOUNTERS)
+    roster = spark.createDataFrame([(" R1 ", "S1", "2020-01-01T00:00", "2020-01-02T00:00")], ROSTER_TEXT)
+    profiles = research.stay_profiles(readings(spark, rows).union(late), stays, roster, CAT)
+    spread = 440 ** 0.5  # heart rates 100, 110, 90, 100, 150
+    expected = [(1, 1, 2, round(10 / spread, 6)), (1, 2, 3, round(10 / spread, 6)), (1, 3, 4, 1.0), (1, 4, 5, round(50 / spread, 6))]
+    assert found(research.matched_controls(profiles, k=9)) == expected
+    assert found(research.matched_controls(profiles, k=1)) == expected[:1]
+    assert found(research.matched_controls(profiles.filter("enrolled"))) == []
+
+
+def test_nearest_profiles_do_not_depend_on_blocks(spark):
+    """Whole numbers, so that there are many ties, and missing values."""
+    def profile(n):
+        return float(n % 5), None if n % 7 == 0 else float(n % 3)
+
+    cases, others = ([(n, *profile(n)) for n in ids] for ids in (range(1, 12), range(100, 160)))
+
+    def apart(a, b):
+        return round(sum((x != y) if x is None or y is None else (x - y) ** 2 for x, y in zip(a, b, strict=True)) ** 0.5, 6)
+
+    expected = []
+    for n, *a in cases:
+        nearest = sorted((apart(a, b), other) for other, *b in others)[:4]
+        expected += [(n, other, near, place) for place, (near, other) in enumerate(nearest, 1)]
+    a, b = (spark.createDataFrame(rows, "id long, x double, y double") for rows in (cases, others))
+    for block_rows in (1000, 7):
+        got = nearest_profiles(a, b, "id", ["x", "y"], 4, block_rows)
+        assert found(got) == sorted(expected, key=str)

@@ -957,6 +957,18 @@ def setting_response(spark: SparkSession, source: str, delay_minutes: int = 15)
     return research.setting_response(spark.read.schema(changes.schema).parquet(path), t.readings, t.encounters, t.catalogue, delay_minutes)
 
 
+def matched_controls(spark: SparkSession, source: str, k: int = 3) -> DataFrame:
+    """For each stay of an enrolled patient, the ``k`` most similar stays of patients in no study."""
+    from .plans import research
+    from .session import work_dir
+
+    t = _tables(spark, source)
+    profiles = research.stay_profiles(t.readings, t.encounters, t.roster, t.catalogue)
+    path = f"{work_dir(spark, 'matched_controls')}/profiles"  # they are read several times
+    profiles.write.parquet(path)
+    return research.matched_controls(spark.read.schema(profiles.schema).parquet(path), k)
+
+
 def catalogue_impact(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
     """What the feed would send differently with a mended label catalogue."""
     from .plans import corrections

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.timefns import covered_ticks, epoch_micros, instant, minutes, shift, within
+from ..functions.timefns import covered_ticks, epoch_micros, floor_tick_us, instant, minutes, shift, within
 from ..schemas import LAB_COLUMN_NAMES, LAB_COLUMNS
 
 
@@ -79,15 +79,19 @@ def latest_lab_per_tick(labs: DataFrame, first_tick, last_tick, lookback_minutes
         "encounter_id", "tick", F.col("ts").alias("bloodgastime"), *LAB_COLUMN_NAMES)
 
 
-def labs_per_tick(labs: DataFrame, first_tick, last_tick, lookback_minutes: int = 3600) -> DataFrame:
-    """Every pivoted sample paired with each tick whose lookback holds it
-    (``tick - lookback <= ts <= tick``)."""
+def with_recent_labs(per_tick: DataFrame, labs: DataFrame, first_tick, last_tick, lookback_minutes: int = 3600,
+                     key: str = "patient") -> DataFrame:
+    """Each row of ``per_tick`` (``key``, ``tick``) with every pivoted sample of its stay that its
+    lookback holds (``tick - lookback <= ts <= tick``); rows without samples stay.
+
+    Ticks and samples meet by stay and time bucket, each as long as the lookback: a
+    sample travels twice, not once for every tick that it serves.
+    """
     lb = minutes(lookback_minutes)
-    lo, hi = instant(first_tick), instant(last_tick)
     samples = lab_pivot(within(labs, epoch_micros(first_tick) - lb, epoch_micros(last_tick)))
-    lo_c = F.greatest(F.col("ts"), lo)
-    hi_c = F.least(shift(F.col("ts"), lb), hi)
-    return (
-        samples.withColumn("tick", F.explode(covered_ticks(lo_c, hi_c)))
-        .select("encounter_id", "tick", F.col("ts").alias("bloodgastime"), *LAB_COLUMN_NAMES)
-    )
+    bucket = floor_tick_us(F.unix_micros("ts"), lb)
+    samples = samples.select(F.col("encounter_id").alias("_stay"), F.col("ts").alias("bloodgastime"), *LAB_COLUMN_NAMES,
+                             F.explode(F.array(bucket, bucket + F.lit(lb))).alias("_bucket"))
+    near = ((F.col(key) == F.col("_stay")) & (floor_tick_us(F.unix_micros("tick"), lb) == F.col("_bucket"))
+            & F.col("bloodgastime").between(shift(F.col("tick"), -lb), F.col("tick")))
+    return per_tick.join(samples, near, "left").drop("_stay", "_bucket")

@@ -6,11 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..catalogue import VENTILATOR_METRICS, Catalogue
+from ..catalogue import METRIC_COLUMN, VENTILATOR_METRICS, Catalogue
 from ..functions.timefns import LOOKBACK_MINUTES, instant, local_date, minutes, whole_minutes_between
 from ..operators.enrolments import active_enrolments, roster_load
 from ..operators.sequences import HOUR_US, bucket_extents, merged_periods, periods_from_extents, previous_in_sequence, runs_where
-from ..operators.vitals import accepted_readings, known_stays_only, pivot_vitals
+from ..operators.vitals import accepted_readings, harmonised_readings, known_stays_only, pivot_vitals
 from ..schemas import VITAL_COLUMNS
 from .snapshot import encounter_snapshot, feed_order
 
@@ -57,26 +57,28 @@ def hourly_vitals(readings, encounters, catalogue: Catalogue) -> DataFrame:
     return med.select(F.col("encounter_id").alias("patient"), "hour", "n_instants", *VITAL_COLUMNS)
 
 
-def _unpivot(df: DataFrame, keys: list[str], columns: list[str], name: str = "metric") -> DataFrame:
-    pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
-    return df.selectExpr(*[f"`{k}`" for k in keys], f"stack({len(columns)}, {pairs}) AS ({name}, value)")
-
-
 def daily_vitals(readings, encounters, catalogue: Catalogue) -> DataFrame:
-    """Per patient, Montreal day and metric: median, minimum, maximum, instants."""
+    """Per patient, Montreal day and metric: median, minimum, maximum, instants.
+
+    All metrics are reduced together, one row per patient and day, and listed apart after that.
+    """
     piv = pivot_vitals(accepted_readings(readings, catalogue), catalogue, ["encounter_id", "ts"])
     piv = piv.join(encounters.filter(F.col("record_no").isNotNull()), "encounter_id")
-    long = _unpivot(piv.withColumn("day", local_date(F.col("ts"))), ["record_no", "day"], VITAL_COLUMNS)
-    return (long.filter(F.col("value").isNotNull()).groupBy("record_no", "day", "metric")
-            .agg(F.median("value").alias("median"), F.min("value").alias("min"), F.max("value").alias("max"),
-                 F.count(F.lit(1)).alias("n")))
+    summaries = [F.struct(F.lit(v).alias("metric"), F.median(v).alias("median"), F.min(v).alias("min"), F.max(v).alias("max"),
+                          F.count(v).alias("n")).alias(v) for v in VITAL_COLUMNS]
+    days = piv.groupBy("record_no", local_date(F.col("ts")).alias("day")).agg(*summaries)
+    return days.select("record_no", "day", F.inline(F.array(*VITAL_COLUMNS))).filter(F.col("n") > 0)
 
 
 def setting_changes(readings, catalogue: Catalogue) -> DataFrame:
     """Each change of a ventilator setting per stay (NaN equals NaN)."""
-    piv = pivot_vitals(accepted_readings(readings, catalogue), catalogue, ["encounter_id", "ts"])
-    long = _unpivot(piv, ["encounter_id", "ts"], SETTINGS, "setting").filter(F.col("value").isNotNull())
-    seq = previous_in_sequence(long, ["encounter_id", "setting"], "ts", "value", bucket_us=HOUR_US)
+    metrics = [m for m, column in METRIC_COLUMN.items() if column in SETTINGS]
+    labels = sorted(lab for m in metrics for lab in catalogue.labels_for(m))
+    charted = harmonised_readings(readings.filter(F.col("label").isin(labels)), catalogue, accepted_only=True)
+    setting = F.create_map(*[F.lit(x) for m in metrics for x in (m, METRIC_COLUMN[m])])[F.col("metric")]
+    values = (charted.groupBy("encounter_id", setting.alias("setting"), "ts").agg(F.max("value").alias("value"))
+              .filter(F.col("value").isNotNull()))
+    seq = previous_in_sequence(values, ["encounter_id", "setting"], "ts", "value", bucket_us=HOUR_US)
     return (seq.filter(F.col("prev_value").isNotNull() & ~F.col("prev_value").eqNullSafe(F.col("value")))
             .select("encounter_id", "setting", "ts", "prev_value", F.col("value").alias("new_value")))
 

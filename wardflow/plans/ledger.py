@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.payloads import TIME_FORMAT, TIME_SHAPE, decode_payloads, one_json_value
-from ..functions.timefns import TICK_US, covered_ticks, floor_tick, floor_tick_us, instant, local_date, tick_range
+from ..functions.timefns import TICK_US, covered_ticks, floor_tick, floor_tick_us, instant, local_date, shift, tick_range, within
 from ..operators.enrolments import roster_load
+from ..operators.labs import next_sample_time
 from ..operators.ranking import latest_per_key
 from ..operators.sequences import DAY_US, running_total, silences
 from ..schemas import FEED_COLUMNS
@@ -99,9 +100,8 @@ def status_history(ledger: DataFrame, start, end) -> DataFrame:
     lo_ts, hi_ts = F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))
     best = latest_per_key(ledger.select("study_id", "record_no", "sent_at"), ["study_id", "sent_at"],
                           [F.col("record_no").asc()])
-    w = Window.partitionBy("study_id").orderBy("sent_at")
-    best = best.withColumn("_next", F.lead("sent_at").over(w))
-    until = F.coalesce(F.timestamp_micros(F.unix_micros("_next") - F.lit(1)), hi_ts)
+    best = next_sample_time(best, "study_id", "sent_at")
+    until = F.coalesce(shift(F.col("next_ts"), -1), hi_ts)
     return (best.filter(F.col("sent_at") <= hi_ts)
             .withColumn("tick", F.explode(covered_ticks(F.greatest("sent_at", lo_ts), F.least(until, hi_ts))))
             .select("tick", "study_id", "record_no", "sent_at"))
@@ -123,9 +123,8 @@ def ledger_reconcile(due: DataFrame, ledger: DataFrame, start, end) -> DataFrame
     """Compare records due per tick with what the ledger shows was sent."""
     lo, hi = tick_range(start, end)
     d = due.select("record_no", F.col("studyID").alias("study_id"), "tick").distinct().withColumn("_due", F.lit(True))
-    s = (ledger.select("record_no", "study_id", floor_tick(F.col("sent_at")).alias("tick"))
-         .filter(F.col("tick").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))))
-         .distinct().withColumn("_sent", F.lit(True)))
+    sent = within(ledger, lo, hi + TICK_US - 1, "sent_at")  # on the stored column, so that it reaches the scan
+    s = (sent.select("record_no", "study_id", floor_tick(F.col("sent_at")).alias("tick")).distinct().withColumn("_sent", F.lit(True)))
     j = d.join(s, ["record_no", "study_id", "tick"], "full")
     return j.select("record_no", "study_id", "tick",
                     F.when(F.col("_due") & F.col("_sent"), F.lit("both"))

@@ -3,8 +3,8 @@
 A reading is assigned to the tick(s) whose closed window holds it (two when
 it falls exactly on a tick), so one grouping by (stay, tick) replaces one run
 per tick.  Gas samples reach ticks through non-overlapping validity intervals
-(latest sample) or through their lookback span (every sample), always as an
-equi-join on (stay, tick).
+(latest sample), as an equi-join on (stay, tick), or by time buckets as long as
+the lookback (every sample).
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from ..functions.timefns import (LOOKBACK_MINUTES, WINDOW_MINUTES, covered_ticks
                                  window_ticks, within)
 from ..operators.enrolments import enrolled_stays, of_stays, roster_load
 from ..operators.feed import to_feed
-from ..operators.labs import labs_per_tick, latest_lab_per_tick
+from ..operators.labs import latest_lab_per_tick, with_recent_labs
 from ..operators.ranking import latest_per_key
 from ..operators.vitals import accepted_readings, known_stays_only, median_vitals, pivot_vitals
 from ..schemas import SNAPSHOT_COLUMNS, VITAL_COLUMNS
@@ -56,8 +56,7 @@ def periodic_snapshot(readings: DataFrame, labs: DataFrame, encounters: DataFram
     """The 26-column snapshot at every tick of the period, plus ``tick``."""
     lo, hi = tick_range(start, end)
     med = tick_medians(readings, encounters, catalogue, start, end, window_minutes)
-    gases = labs_per_tick(labs, _dt(lo), _dt(hi), lookback_minutes).withColumnRenamed("encounter_id", "patient")
-    return med.join(gases, ["patient", "tick"], "left").select("tick", *SNAPSHOT_COLUMNS)
+    return with_recent_labs(med, labs, _dt(lo), _dt(hi), lookback_minutes).select("tick", *SNAPSHOT_COLUMNS)
 
 
 def _dt(us: int):

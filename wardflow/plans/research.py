@@ -1,4 +1,4 @@
-"""Research data sets: readings under a study's pseudonym, responses to ventilator settings."""
+"""Research data sets: readings under a study's pseudonym, responses to ventilator settings, control groups."""
 
 from __future__ import annotations
 
@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from ..catalogue import Catalogue
 from ..functions.timefns import WINDOW_MINUTES, minutes, shift
 from ..operators.enrolments import enrolled_stays, roster_load
+from ..operators.nearest import nearest_profiles
+from ..operators.sequences import DAY_US
 from ..operators.timejoins import rows_up_to
-from ..operators.vitals import harmonised_readings, known_stays_only, pivot_vitals
+from ..operators.vitals import accepted_readings, harmonised_readings, known_stays_only, pivot_vitals
+from ..schemas import VITAL_COLUMNS
 
 RESPONSE_VITALS = ["spo2", "resp_rate", "hr", "vt", "etco2"]
 
@@ -63,3 +66,31 @@ def setting_response(changes: DataFrame, readings: DataFrame, encounters: DataFr
             .join(others, ["encounter_id", "setting", "ts"])
             .join(at("before"), ["encounter_id", "_before"], "left").join(at("after"), ["encounter_id", "_after"], "left")
             .select("encounter_id", "setting", "ts", "prev_value", "new_value", "n_other", *both))
+
+
+def stay_profiles(readings: DataFrame, encounters: DataFrame, roster_text: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Per stay of a known patient, the median vitals of its first 24 hours and whether the patient is in a study.
+
+    NaN and infinite values are left out; a vital without others is null.
+    """
+    accepted = accepted_readings(readings, catalogue).select("encounter_id", "ts", "label", "value")
+    first_day_end = accepted.groupBy("encounter_id").agg(shift(F.min("ts"), DAY_US).alias("_until"))
+    first_day = pivot_vitals(rows_up_to(first_day_end, accepted, "encounter_id", "_until", "ts", DAY_US), catalogue, ["encounter_id", "ts"])
+    finite = [F.median(F.when(F.abs(v) < float("inf"), F.col(v))).alias(v) for v in VITAL_COLUMNS]
+    enrolled = roster_load(roster_text).select("record_no").distinct().withColumn("_enrolled", F.lit(True))
+    stays = encounters.filter(F.col("record_no").isNotNull()).join(enrolled, "record_no", "left")
+    return (first_day.groupBy("encounter_id").agg(*finite).join(stays, "encounter_id")
+            .select("encounter_id", F.coalesce("_enrolled", F.lit(False)).alias("enrolled"), *VITAL_COLUMNS))
+
+
+def matched_controls(profiles: DataFrame, k: int = 3) -> DataFrame:
+    """For each stay of an enrolled patient, the ``k`` most similar stays of patients in no study.
+
+    ``profiles`` are written rows of :func:`stay_profiles`.  Each vital is divided by its
+    standard deviation over all stays, so that they weigh alike; a vital that never
+    differs counts for nothing where both stays have it.  A control can serve several stays.
+    """
+    deviations = profiles.agg(*[F.stddev_pop(v).alias(v) for v in VITAL_COLUMNS]).first()
+    scaled = profiles.select("encounter_id", "enrolled", *[(F.col(v) * 0 if not deviations[v] else F.col(v) / deviations[v]).alias(v) for v in VITAL_COLUMNS])
+    found = nearest_profiles(scaled.filter("enrolled"), scaled.filter("not enrolled"), "encounter_id", VITAL_COLUMNS, k)
+    return found.select("encounter_id", "match_no", F.col("other").alias("control_id"), "distance")

@@ -130,3 +130,21 @@ UNION ALL
 SELECT record_no, study_id, sent_at, 'identifier', n_rows FROM d WHERE EXISTS (
   SELECT 1 FROM p WHERE p.record_no = d.record_no AND p.study_id = d.study_id AND p.sent_at = d.sent_at AND trim(p."studyID") IN (SELECT id FROM i WHERE id IS NOT NULL))
 """
+
+_FINITE_MEDIANS = ", ".join(f"quantile_cont(CASE WHEN isfinite({v}) THEN {v} END, 0.5) AS {v}" for v in VITAL_NAMES)
+_DEVIATIONS = ", ".join(f"stddev_pop({v}) AS {v}" for v in VITAL_NAMES)
+_APART = " + ".join(f"""CASE WHEN a.{v} IS NULL AND b.{v} IS NULL THEN 0 WHEN a.{v} IS NULL OR b.{v} IS NULL THEN 1
+    WHEN s.{v} = 0 THEN 0 ELSE pow(a.{v} / s.{v} - b.{v} / s.{v}, 2) END""" for v in VITAL_NAMES)
+
+MATCHED_CONTROLS_SQL = f"""
+WITH x AS (SELECT encounter_id, ts, {VITAL_MAXIMA.format(v='value')} FROM {ACCEPTED} a GROUP BY encounter_id, ts),
+f AS (SELECT encounter_id, min(ts) AS first_ts FROM x GROUP BY encounter_id),
+p AS (SELECT x.encounter_id, e.record_no IN (SELECT record_no FROM {ROSTER_LOAD} r) AS enrolled, {_FINITE_MEDIANS}
+      FROM x JOIN f USING (encounter_id) JOIN encounters e ON e.encounter_id = x.encounter_id
+      WHERE e.record_no IS NOT NULL AND x.ts <= first_ts + INTERVAL 24 HOUR GROUP BY x.encounter_id, e.record_no),
+s AS (SELECT {_DEVIATIONS} FROM p),
+d AS (SELECT a.encounter_id, b.encounter_id AS control_id, round(sqrt({_APART}), 6) AS distance
+      FROM p a, p b, s WHERE a.enrolled AND NOT b.enrolled),
+r AS (SELECT *, row_number() OVER (PARTITION BY encounter_id ORDER BY distance, control_id) AS match_no FROM d)
+SELECT encounter_id, match_no, control_id, distance FROM r WHERE match_no <= 3
+"""
