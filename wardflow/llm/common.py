@@ -15,6 +15,8 @@ from wardflow.session import work_dir
 WORD_GAP = r"[\x20\x09-\x0D]"
 #: A key's rows are spread over this many ranges of their order before they are summed up.
 RANGES = 4096
+#: Small rows that one task sorts in memory.
+SORTED_AT_ONCE = 1 << 20
 
 
 def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -28,6 +30,14 @@ def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bucket_count(df: DataFrame, rows: Column) -> int:
+    """Into how many buckets to deal rows by hash, so that each fits one task however many there are.
+
+    ``rows`` is how many of them a row of ``df`` stands for.
+    """
+    return max(1, -(-int(df.agg(F.sum(rows)).first()[0] or 0) // SORTED_AT_ONCE))
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 

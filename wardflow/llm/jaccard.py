@@ -21,13 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from wardflow.llm.common import mixed, ragged, text_blocks, written
+from wardflow.llm.common import bucket_count, mixed, ragged, text_blocks, written
 from wardflow.llm.components import components
 from wardflow.llm.shingles import shingle_sets
 
 FREQUENT = 0.001  # share of the documents from which an n-gram is ordered by frequency
 SIGNATURE = 512  # bits at least; twice the size of the set otherwise
-BUCKETS = 1024  # of n-grams, by hash; tasks get whole buckets
 
 POSTING = np.dtype([("shingle", "<u8"), ("set", "<i8"), ("place", "<i4")])
 
@@ -96,7 +95,12 @@ def prefixes(docs: DataFrame, n: int, percent: int, frequent: tuple[np.ndarray,
 
 
 def repeated_postings(found: DataFrame) -> DataFrame:
-    """(shingle, set_id, place) of the n-grams that begin several different sets."""
+    """(shingle, set_id, place) of the n-grams that begin several different sets.
+
+    N-grams meet in buckets by hash, each one task's work.
+    """
+    found = found.where("set_id is not null")
+    buckets = bucket_count(found, F.size("head"))
 
     def unique(rows: np.ndarray) -> np.ndarray:
         rows = rows[np.lexsort((rows["set"], rows["shingle"]))]
@@ -111,9 +115,9 @@ def repeated_postings(found: DataFrame) -> DataFrame:
             rows["set"] = np.repeat(batch.column(0).to_numpy(), counts)
             rows["place"] = ragged(np.zeros(len(counts), np.int64), counts)
             rows = unique(rows)
-            bucket = (mixed(rows["shingle"]) % np.uint64(BUCKETS)).astype(np.int64)
+            bucket = (mixed(rows["shingle"]) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
-            rows, cuts = rows[order], np.searchsorted(bucket[order], np.arange(BUCKETS + 1))
+            rows, cuts = rows[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
             full = np.flatnonzero(np.diff(cuts))
             yield pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), pa.array([rows[cuts[k]:cuts[k + 1]].tobytes() for k in full.tolist()], pa.binary())], ["bucket", "rows"])
 
@@ -123,8 +127,8 @@ def repeated_postings(found: DataFrame) -> DataFrame:
         rows = rows[same | np.append(same[1:], False)[:len(rows)]]
         yield pa.RecordBatch.from_arrays([pa.array(rows["shingle"].view(np.int64)), pa.array(rows["set"]), pa.array(rows["place"])], ["shingle", "set_id", "place"])
 
-    return (found.where("set_id is not null").select("set_id", "head").mapInArrow(deal, "bucket int, rows binary")
-            .repartition("bucket").mapInArrow(meet, "shingle long, set_id long, place int"))
+    return (found.select("set_id", "head").mapInArrow(deal, "bucket int, rows binary")
+            .repartitionById(buckets, F.col("bucket")).mapInArrow(meet, "shingle long, set_id long, place int"))
 
 
 def whole_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:

@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import mixed, ragged, span_hashes, text_blocks, written
+from wardflow.llm.common import bucket_count, mixed, ragged, span_hashes, text_blocks, written
 
 ANCHOR = 24  # bytes
-BUCKETS = 1024  # by hash; tasks get whole buckets
+BYTES_PER_ANCHOR = 40  # of text, on average
 NO_ID = -(1 << 63)  # stands for a null document id
 
 #: Starts ``first`` to ``last`` of a document, and what they are compared by.
@@ -67,17 +67,17 @@ def later(runs: np.ndarray) -> np.ndarray:
     return (runs["doc"] != runs["doc"][begin]) | (runs["first"] != runs["first"][begin])
 
 
-def dealt(runs: np.ndarray) -> Iterator[tuple[int, bool, bytes]]:
+def dealt(runs: np.ndarray, buckets: int) -> Iterator[tuple[int, bool, bytes]]:
     """(bucket, settled, runs).  Of equal runs only the first is still to be compared;
     the others are settled as copies and go along with any bucket."""
     runs = _order(runs)
     copy = later(runs)
     if copy.any():
-        yield int(runs["key"][0] % np.uint64(BUCKETS)), True, runs[copy].tobytes()
+        yield int(runs["key"][0] % np.uint64(buckets)), True, runs[copy].tobytes()
     runs = runs[~copy]
-    bucket = (mixed(runs["key"]) % np.uint64(BUCKETS)).astype(np.int64)
+    bucket = (mixed(runs["key"]) % np.uint64(buckets)).astype(np.int64)
     runs = runs[np.argsort(bucket, kind="stable")]
-    cuts = np.searchsorted(np.sort(bucket), np.arange(BUCKETS + 1))
+    cuts = np.searchsorted(np.sort(bucket), np.arange(buckets + 1))
     for k in np.flatnonzero(np.diff(cuts)).tolist():
         yield k, False, runs[cuts[k]:cuts[k + 1]].tobytes()
 
@@ -94,7 +94,7 @@ def _spans(runs: np.ndarray, copy: np.ndarray) -> pa.RecordBatch:
         [pa.array(runs["doc"]), pa.array(runs["first"].astype(np.int64)), pa.array(last.astype(np.int64)), pa.array(copy)], ["doc", "first", "last", "copy"])
 
 
-def anchored(docs: DataFrame, least: int) -> DataFrame:
+def anchored(docs: DataFrame, least: int, buckets: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False)
@@ -108,12 +108,12 @@ def anchored(docs: DataFrame, least: int) -> DataFrame:
                 runs["doc"], runs["first"], runs["last"] = names[first + row], start - bounds[row], last - bounds[row]
                 held.append(runs)
             if held:
-                yield _rows(list(dealt(np.concatenate(held))))
+                yield _rows(list(dealt(np.concatenate(held), buckets)))
 
     return docs.mapInArrow(find, "bucket int, settled boolean, runs binary")
 
 
-def strings(docs: DataFrame, least: int) -> DataFrame:
+def strings(docs: DataFrame, least: int, buckets: int) -> DataFrame:
     """Every start of the documents' open ``runs`` on its own."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,13 +131,13 @@ def strings(docs: DataFrame, least: int) -> DataFrame:
                 runs = np.empty(len(start), START)
                 runs["key"] = span_hashes(data, bounds[row] + start, bounds[row] + start + least)
                 runs["doc"], runs["first"] = names[first + row], start
-                yield _rows(list(dealt(runs)))
+                yield _rows(list(dealt(runs, buckets)))
 
     return docs.mapInArrow(find, "bucket int, settled boolean, runs binary")
 
 
-def decided(found: DataFrame, kind: np.dtype) -> DataFrame:
-    """Compare the runs of each bucket: (doc, first, last, copy).
+def decided(found: DataFrame, kind: np.dtype, buckets: int) -> DataFrame:
+    """Compare the runs of each bucket, one task's work: (doc, first, last, copy).
 
     Of kind RUN, those that share an anchor but aren't equal come back as open.
     """
@@ -163,7 +163,7 @@ def decided(found: DataFrame, kind: np.dtype) -> DataFrame:
             chosen = copy
         yield _spans(runs[chosen], copy[chosen])
 
-    return found.repartition("bucket").mapInArrow(compare, "doc long, first long, last long, copy boolean")
+    return found.repartitionById(buckets, F.col("bucket")).mapInArrow(compare, "doc long, first long, last long, copy boolean")
 
 
 def per_document(runs: DataFrame) -> DataFrame:
@@ -180,10 +180,12 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, least: int = 100) -> Da
     doc_id count as one document: a string removed from one goes from all.
     """
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
-    first = written(spark, decided(anchored(texts, least), RUN), "runs")
+    buckets = bucket_count(texts, F.octet_length("text") / BYTES_PER_ANCHOR)
+    first = written(spark, decided(anchored(texts, least, buckets), RUN, buckets), "runs")
     # The texts are shuffled once: both joins below are part of one query and need them alike.
     open_runs = per_document(first.where("not copy"))
-    second = decided(strings(texts.join(open_runs, "doc").select("doc", "text", "runs"), least), START)
+    buckets = bucket_count(first.where("not copy"), F.col("last") - F.col("first") + 1)
+    second = decided(strings(texts.join(open_runs, "doc").select("doc", "text", "runs"), least, buckets), START, buckets)
     copies = first.where("copy").union(second.where("copy"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
