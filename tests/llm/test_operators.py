@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wardflow.llm import jaccard, lines, mixing, packing, quality, records, sharding, substrings, tokens, toxicity, vectors
+from wardflow.llm import common, jaccard, lines, mixing, packing, quality, records, sharding, substrings, tokens, toxicity, vectors
 from wardflow.llm.tokens import Encoder, encoder, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, kept string"
@@ -155,7 +155,9 @@ def test_slots_are_shared_evenly():
     assert sum(a != b for a, b in zip(table, more, strict=True)) < 1009 / 3
 
 
-def test_jaccard_groups(spark, docs):
+@pytest.mark.parametrize("at_once", [common.SORTED_AT_ONCE, 50])
+def test_jaccard_groups(spark, docs, at_once, monkeypatch):
+    monkeypatch.setattr(common, "SORTED_AT_ONCE", at_once)  # the number of buckets changes nothing
     sets = []
     for t in texts():
         w = [x for x in GAP.split((t or "").lower()) if x]
@@ -201,7 +203,9 @@ def test_records_come_back(spark, docs):
         start += len(ids)
 
 
-def test_repeated_strings(spark, docs):
+@pytest.mark.parametrize("at_once", [common.SORTED_AT_ONCE, 50])
+def test_repeated_strings(spark, docs, at_once, monkeypatch):
+    monkeypatch.setattr(common, "SORTED_AT_ONCE", at_once)
     seen, want = set(), {}
     for i, t in enumerate(texts()):
         raw = (t or "").encode()
