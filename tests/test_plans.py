@@ -4,6 +4,8 @@ no Cartesian products."""
 import contextlib
 import io
 
+import pytest
+
 from wardflow import jobs
 
 
@@ -27,3 +29,22 @@ def test_feed_plans_stay_in_the_jvm(spark, sf001):
         p = plan(df)
         assert "PythonUDF" not in p and "ArrowEvalPython" not in p and "BatchEvalPython" not in p
         assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+def broadcasts_generated_rows(df):
+    """Whether rows made by exploding others, whose size Spark can't estimate, are gathered for a broadcast."""
+    inside = None
+    for line in plan(df).split("\n\n")[0].splitlines():
+        depth = len(line) - len(line.lstrip(" :+-*"))
+        if inside is not None and depth <= inside:
+            inside = None
+        if "BroadcastExchange" in line and inside is None:
+            inside = depth
+        if "Generate" in line and inside is not None:
+            return True
+    return False
+
+
+@pytest.mark.parametrize("job", [jobs.periodic_feed])
+def test_gas_samples_shown_to_ticks_are_not_broadcast(spark, sf001, job):
+    assert not broadcasts_generated_rows(job(spark, sf001))

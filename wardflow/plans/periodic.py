@@ -2,9 +2,9 @@
 
 A reading is assigned to the tick(s) whose closed window holds it (two when
 it falls exactly on a tick), so one grouping by (stay, tick) replaces one run
-per tick.  Gas samples reach ticks through non-overlapping validity intervals
-(latest sample), as an equi-join on (stay, tick), or by time buckets as long as
-the lookback (every sample).
+per tick.  Gas samples reach ticks by equi-joins on (stay, time bucket): the
+latest sample by day, through non-overlapping validity intervals, every sample by
+buckets as long as the lookback.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from ..functions.timefns import (LOOKBACK_MINUTES, WINDOW_MINUTES, covered_ticks
                                  window_ticks, within)
 from ..operators.enrolments import enrolled_stays, of_stays, roster_load
 from ..operators.feed import to_feed
-from ..operators.labs import latest_lab_per_tick, with_recent_labs
+from ..operators.labs import with_latest_lab, with_recent_labs
 from ..operators.ranking import latest_per_key
 from ..operators.vitals import accepted_readings, known_stays_only, median_vitals, pivot_vitals
 from ..schemas import SNAPSHOT_COLUMNS, VITAL_COLUMNS
@@ -79,15 +79,12 @@ def feed_from_medians(med: DataFrame, labs: DataFrame, encounters: DataFrame, ro
                       first_tick, last_tick, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """Feed records from per-(stay, tick) medians.
 
-    Each (stay, tick) meets its latest gas sample by an equi-join on
-    (stay, tick).  Enrolment intervals are joined on the stay and filtered on
+    Each (stay, tick) meets its latest gas sample by stay and day.  Enrolment intervals are joined on the stay and filtered on
     the tick, so each tick sees the enrolments active at it; top-1 runs per
     (enrolment, tick), which spreads a hot patient over its ticks.
     """
     stays = enrolled_stays(roster_load(roster_text), encounters)
-    gas = latest_lab_per_tick(of_stays(labs, stays), first_tick, last_tick, lookback_minutes).withColumnRenamed(
-        "encounter_id", "patient")
-    snap = med.join(gas, ["patient", "tick"], "left")
+    snap = with_latest_lab(med, of_stays(labs, stays), first_tick, last_tick, lookback_minutes)
     named = stays.select(
         F.col("encounter_id").alias("patient"), "record_no", "study_id", "start_ts", "end_ts")
     j = snap.join(named, "patient").filter(F.col("tick").between(F.col("start_ts"), F.col("end_ts")))
