@@ -45,6 +45,6 @@ def broadcasts_generated_rows(df):
     return False
 
 
-@pytest.mark.parametrize("job", [jobs.periodic_feed])
+@pytest.mark.parametrize("job", [jobs.periodic_feed, jobs.feed_completeness])
 def test_gas_samples_shown_to_ticks_are_not_broadcast(spark, sf001, job):
     assert not broadcasts_generated_rows(job(spark, sf001))
