@@ -9,7 +9,7 @@ from ..catalogue import MAX_LITERAL_LABELS, Catalogue
 from ..functions.timefns import LOOKBACK_MINUTES, WINDOW_MINUTES, as_datetime_utc, minutes, tick_range, window_ticks, within
 from ..operators.enrolments import enrolled_stays, of_stays, roster_load
 from ..operators.feed import feed_values
-from ..operators.labs import latest_lab_per_tick
+from ..operators.labs import with_latest_lab
 from ..operators.vitals import accepted_readings, known_stays_only, vital_aggregates
 from ..schemas import VITAL_COLUMNS
 from .periodic import periodic_feed
@@ -36,8 +36,7 @@ def feed_corrections(readings: DataFrame, labs: DataFrame, encounters: DataFrame
     both = [c for v in VITAL_COLUMNS for c in (v, f"sent_{v}")]
     med = known_stays_only(instants.groupBy("encounter_id", "tick").agg(F.max("in_time").alias("in_time"), *[F.median(c).alias(c) for c in both]), encounters)
 
-    gas = latest_lab_per_tick(of_stays(labs, stays), as_datetime_utc(lo), as_datetime_utc(hi), lookback_minutes)
-    snap = med.join(gas.select("encounter_id", "tick", "bloodgastime", "vbg_pco2", "vbg_ph"), ["encounter_id", "tick"], "left")
+    snap = with_latest_lab(med, of_stays(labs, stays), as_datetime_utc(lo), as_datetime_utc(hi), lookback_minutes, "encounter_id")
     named = snap.join(stays, "encounter_id").filter(F.col("tick").between(F.col("start_ts"), F.col("end_ts")))
 
     final = F.struct(*[c.alias(n) for n, c in sorted(feed_values().items())])
