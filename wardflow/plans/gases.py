@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..catalogue import VENTILATOR_METRICS, Catalogue
-from ..functions.timefns import LOOKBACK_MINUTES, WINDOW_MINUTES, as_datetime_utc, minutes, tick_range
-from ..operators.labs import asof_per_tick, lab_pivot, latest_lab_per_tick, next_sample_time
-from ..operators.sequences import merged_periods
+from ..functions.timefns import LOOKBACK_MINUTES, WINDOW_MINUTES, as_datetime_utc, covered_ticks, minutes, shift, tick_range, within
+from ..operators.labs import days_touched, lab_pivot, latest_lab_per_tick, next_sample_time, valid_samples
+from ..operators.sequences import DAY_US, merged_periods
 from ..operators.timejoins import inside_periods, rows_up_to
 from ..operators.vitals import accepted_readings, known_stays_only, median_vitals, pivot_vitals
 from ..schemas import LAB_COLUMN_NAMES, VITAL_COLUMNS
@@ -26,15 +26,23 @@ def venous_masked_ticks(labs: DataFrame, start, end, lookback_minutes: int = LOO
     sample with a pH or pCO2 is still inside the lookback."""
     lo, hi = tick_range(start, end)
     first, last = as_datetime_utc(lo), as_datetime_utc(hi)
-    latest = latest_lab_per_tick(labs, first, last, lookback_minutes).filter(
+
+    def by_day(valid: DataFrame, name: str) -> DataFrame:
+        return valid.select("encounter_id", F.col("ts").alias(name), F.struct("valid_from", "valid_to").alias(f"_{name}"),
+                            F.explode(days_touched(F.col("valid_from"), F.col("valid_to"))).alias("_day"))
+
+    latest = valid_samples(lab_pivot(within(labs, lo - minutes(lookback_minutes), hi)), first, last, lookback_minutes).filter(
         F.col("vbg_ph").isNull() & F.col("vbg_pco2").isNull())
     venous = (labs.filter((F.col("site") == F.lit("VEINEUX"))
                           & (F.col("ph").isNotNull() | F.col("pco2").isNotNull()))
               .select("encounter_id", "ts").distinct())
-    venous = asof_per_tick(venous, first, last, lookback_minutes).select(
-        "encounter_id", "tick", F.col("ts").alias("venous_ts"))
-    return latest.join(venous, ["encounter_id", "tick"]).select(
-        "encounter_id", "tick", F.col("bloodgastime").alias("masked_by"), "venous_ts")
+    # Samples meet before they are shown to ticks, each day's part of their common time on its own.
+    venous = valid_samples(venous, first, last, lookback_minutes)
+    both = by_day(latest, "masked_by").join(by_day(venous, "venous_ts").hint("merge"), ["encounter_id", "_day"])
+    start_of_day = F.timestamp_micros("_day")
+    common = covered_ticks(F.greatest("_masked_by.valid_from", "_venous_ts.valid_from", start_of_day),
+                           F.least("_masked_by.valid_to", "_venous_ts.valid_to", shift(start_of_day, DAY_US - 1)))
+    return both.select("encounter_id", F.explode(common).alias("tick"), "masked_by", "venous_ts")
 
 
 def gas_with_vitals(readings: DataFrame, labs: DataFrame, encounters: DataFrame, catalogue: Catalogue,
