@@ -45,6 +45,6 @@ def broadcasts_generated_rows(df):
     return False
 
 
-@pytest.mark.parametrize("job", [jobs.periodic_feed, jobs.feed_completeness, jobs.feed_corrections, jobs.ledger_reconcile, jobs.venous_masked_ticks])
+@pytest.mark.parametrize("job", [jobs.periodic_feed, jobs.feed_completeness, jobs.feed_corrections, jobs.ledger_reconcile, jobs.venous_masked_ticks, jobs.catalogue_impact])
 def test_gas_samples_shown_to_ticks_are_not_broadcast(spark, sf001, job):
     assert not broadcasts_generated_rows(job(spark, sf001))
