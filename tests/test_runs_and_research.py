@@ -1,5 +1,6 @@
 """Feed runs, corrections and research data sets on rows made up for the tests, with results worked out by hand."""
 
+import json
 import os
 import tempfile
 from datetime import datetime, timedelta
@@ -70,6 +71,14 @@ def test_run_accounts_for_every_enrolment_and_can_be_repeated(spark):
     assert read_ledger(spark, f"{base}/out/ledger").count() == 6
 
 
+def test_status_of_own_runs_has_the_latest_gas_of_an_earlier_day(spark):
+    r, _, stays, roster = tables(spark)
+    labs = spark.createDataFrame([(2, at(t, d), "VEINEUX", ph, 50.0, 24.0, 40.0) for t, d, ph in [
+        ("08:00:00", "2024-02-29", 7.1), ("23:59:00", "2024-02-29", 7.2), ("12:01:00", "2024-03-01", 7.4)]], LABS)
+    got = own_status(r, labs, stays, roster, CAT, at("12:00:00"), at("12:00:00"), tempfile.mkdtemp(prefix="own-"))
+    assert [json.loads(x.payload)[0]["vbg_ph"] for x in got.collect() if x.study_id == "S2"] == [7.2]
+
+
 def test_status_of_own_runs_in_any_order(spark):
     r, labs, stays, roster = tables(spark)
     pieces = [("12:00:00", "12:05:00"), ("11:55:00", "12:00:00")]
