@@ -1,7 +1,7 @@
 """Find near-duplicate embedding vectors by tiled comparison in PCA order.
 
 Vectors are turned onto their principal axes and sorted along the first.  Tiles
-of neighbours are compared with each other, the leading axes first: a pair's
+of neighbours are compared with each other, many by one task, the leading axes first: a pair's
 cosine is at most its product so far plus the product of the lengths that are
 left, and most pairs stop there.  Tiles too far apart on the first axis never
 meet.
@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.common import written
@@ -22,6 +22,8 @@ from wardflow.llm.components import components, roots
 
 SAMPLE = 20_000  # vectors, picked by hash, from which the axes are computed
 TILE = 2048  # vectors compared at a time
+BLOCK = 65_536  # vectors of each side that one task compares
+BLOCKS = 8  # at least so many blocks, if there are as many tiles, so that several tasks share the work
 MANY = 32  # if more than one in so many pairs passes the first bound, all are multiplied
 SLACK = 1e-9  # for rounding in bounds, never in the final cosine
 
@@ -117,32 +119,49 @@ def linked(spark: SparkSession, good: DataFrame, size: int, least: float) -> Dat
 
     # Unit vectors with this cosine are at most this far apart, on any axis.
     reach = float(np.sqrt(max(2 - 2 * least, 0))) + 1e-6
-    cell = lambda x: F.floor(x / reach)
-    spans = tiles.select("tile", "low", "high")
-    own = spans.select("tile", "high", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high") + reach))).alias("cell"))
-    other = spans.select(F.col("tile").alias("tile_b"), F.col("low").alias("low_b"), cell(F.col("low")).alias("cell"))
-    pairs = own.join(other, "cell").where((F.col("tile") <= F.col("tile_b")) & (F.col("low_b") <= F.col("high") + reach)).select("tile", "tile_b")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tile_a, tile_b, ids_a, units_a, ids_b, units_b in zip(*batch.columns, strict=True):
-                ids, other_ids = (np.frombuffer(v.as_py(), np.int64) for v in (ids_a, ids_b))
-                x, y = (np.frombuffer(v.as_py()).reshape(-1, size) for v in (units_a, units_b))
+    # Neighbouring tiles form blocks.  A task compares two of these, so a vector travels once for each block, not for each tile.
+    spans = tiles.select("tile", "low", "high", (F.length("ids") / 8).cast("long").alias("size"))
+    most = max(TILE, min(BLOCK, -(-(spans.agg(F.sum("size")).first()[0] or 0) // BLOCKS)))
+    before = F.sum("size").over(Window.orderBy("low", "tile")) - F.col("size")  # over one small row per tile
+    spans = spans.select("tile", "low", "high", F.floor(before / most).alias("block"))
+    ends = spans.groupBy("block").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    pairs = ends.toDF("p", "low_p", "high_p").join(ends.toDF("q", "low_q", "high_q"), F.expr(f"p <= q and low_q <= high_p + {reach!r}")).select("p", "q")
+
+    def compare(mine: pa.Table, theirs: pa.Table) -> pa.Table:
+        def side(table: pa.Table) -> list[tuple]:
+            columns = (table.column(c).to_pylist() for c in ("tile", "low", "high", "ids", "units"))
+            return [(t, low, high, np.frombuffer(i, np.int64), np.frombuffer(u).reshape(-1, size)) for t, low, high, i, u in zip(*columns, strict=True)]
+
+        first = side(mine)
+        second = side(theirs) if theirs.num_rows else first  # a block compared with itself comes once
+        links, counts = [], []
+        for tile_a, low_a, high_a, ids, x in first:
+            for tile_b, low_b, high_b, other_ids, y in second:
+                if second is first and tile_b < tile_a or low_b > high_a + reach or low_a > high_b + reach:
+                    continue
                 near = similar(x, y, axes.value, least)
                 if tile_a == tile_b:
                     near = np.triu(near, 1)
                 if not near.any():
                     continue
                 i, j = connecting(near)
-                nodes, root = roots(ids[i], other_ids[j])
-                n = np.zeros(len(nodes), np.int64)
-                for names, links in ((ids, near.sum(axis=1)), (other_ids, near.sum(axis=0))):
-                    n[np.searchsorted(nodes, names[links > 0])] += links[links > 0]
-                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(root), pa.array(n)], ["a", "b", "n"])
-
-    data = tiles.select("tile", "ids", "units")
-    sides = pairs.join(data, "tile").join(data.toDF("tile_b", "ids_b", "units_b"), "tile_b").select("tile", "tile_b", "ids", "units", "ids_b", "units_b")
-    return written(spark, sides.mapInArrow(compare, "a long, b long, n long"), "vector-links")
+                links.append((ids[i], other_ids[j]))
+                for names, n in ((ids, near.sum(axis=1)), (other_ids, near.sum(axis=0))):
+                    counts.append((names[n > 0], n[n > 0]))
+        if not links:
+            return pa.table({c: pa.array([], pa.int64()) for c in ("a", "b", "n")})
+        nodes, root = roots(*(np.concatenate(ends) for ends in zip(*links, strict=True)))
+        n = np.zeros(len(nodes), np.int64)
+        for names, more in counts:
+            n[np.searchsorted(nodes, names)] += more
+        return pa.table({"a": nodes, "b": root, "n": n})
+
+    data = tiles.join(F.broadcast(spans.select("tile", "block")), "tile")
+    mine = data.join(F.broadcast(pairs), F.col("block") == F.col("p"))
+    theirs = data.join(F.broadcast(pairs.where("p < q")), F.col("block") == F.col("q"))
+    columns = ["p", "q", "tile", "low", "high", "ids", "units"]
+    found = mine.select(columns).groupBy("p", "q").cogroup(theirs.select(columns).groupBy("p", "q")).applyInArrow(compare, "a long, b long, n long")
+    return written(spark, found, "vector-links")
 
 
 def near_vectors(spark: SparkSession, vectors: DataFrame, least: float = 0.95) -> DataFrame:

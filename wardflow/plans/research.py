@@ -9,7 +9,7 @@ from ..catalogue import Catalogue
 from ..functions.timefns import WINDOW_MINUTES, minutes, shift
 from ..operators.enrolments import enrolled_stays, roster_load
 from ..operators.nearest import nearest_profiles
-from ..operators.sequences import DAY_US
+from ..operators.sequences import DAY_US, rows_from_to
 from ..operators.timejoins import rows_up_to
 from ..operators.vitals import accepted_readings, harmonised_readings, known_stays_only, pivot_vitals
 from ..schemas import VITAL_COLUMNS
@@ -51,19 +51,18 @@ def setting_response(changes: DataFrame, readings: DataFrame, encounters: DataFr
     later = shift(F.col("ts"), delay)
     points = changes.select("encounter_id", F.explode(F.array("ts", later)).alias("at")).distinct()
     labels = sorted(lab for v in RESPONSE_VITALS for lab in catalogue.labels_for(v))
-    near = rows_up_to(points, readings.filter(F.col("label").isin(labels)).select("encounter_id", "ts", "label", "value"), "encounter_id", "at", "ts",
-                      minutes(WINDOW_MINUTES))
-    medians = pivot_vitals(near, catalogue, ["encounter_id", "at", "ts"]).groupBy("encounter_id", "at").agg(*[F.median(v).alias(v) for v in RESPONSE_VITALS])
+    # Readings become one row per instant first, as a busy stay has many of both readings and changes.
+    instants = pivot_vitals(readings.filter(F.col("label").isin(labels)), catalogue, ["encounter_id", "ts"]).select("encounter_id", "ts", *RESPONSE_VITALS)
+    near = rows_up_to(points, instants, "encounter_id", "at", "ts", minutes(WINDOW_MINUTES))
+    medians = near.groupBy("encounter_id", "at").agg(*[F.median(v).alias(v) for v in RESPONSE_VITALS])
 
     def at(moment: str) -> DataFrame:
         return medians.select("encounter_id", F.col("at").alias(f"_{moment}"), *[F.col(v).alias(f"{v}_{moment}") for v in RESPONSE_VITALS])
 
-    spans = changes.select("encounter_id", "setting", "ts", later.alias("_until"))
-    others = (rows_up_to(spans, changes.select("encounter_id", F.col("ts").alias("_ts")), "encounter_id", "_until", "_ts", delay)
-              .groupBy("encounter_id", "setting", "ts").agg((F.count(F.lit(1)) - 1).alias("n_other")))
+    others = rows_from_to(changes, "encounter_id", "ts", delay).withColumn("n_other", F.col("n") - 1).drop("n")
     both = [F.col(f"{v}_{moment}") for v in RESPONSE_VITALS for moment in ("before", "after")]
     return (changes.withColumns({"_before": F.col("ts"), "_after": later})
-            .join(others, ["encounter_id", "setting", "ts"])
+            .join(others, ["encounter_id", "ts"])
             .join(at("before"), ["encounter_id", "_before"], "left").join(at("after"), ["encounter_id", "_after"], "left")
             .select("encounter_id", "setting", "ts", "prev_value", "new_value", "n_other", *both))
 
