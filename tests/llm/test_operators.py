@@ -244,6 +244,17 @@ def test_groups_of_near_copies(spread):
     assert [v.tolist() for v in vectors.roots(*few)] == [v.tolist() for v in vectors.roots(*all_)]
 
 
+def test_vectors_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "TILE", 16)
+    x = np.random.default_rng(2).normal(size=(150, 8))
+    x[100:] = x[:50] * 2
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    found = {r.vec_id: r for r in vectors.near_vectors(spark, rows).collect()}
+    assert [found[i].n_links for i in range(150)] == ((u @ u.T >= 0.95).sum(axis=1) - 1).tolist()
+    assert all(found[i].component_id == found[i - 100].component_id for i in range(100, 150))
+
+
 def test_vectors_of_two_lengths(spark):
     rows = [(0, [1.0, 2.0, 3.0]), (1, [2.0, 4.0, 6.0]), (2, [3.0, -1.0, 0.0]), (3, [1.0, 5.0]), (4, [1.0, 5.0])]
     found = vectors.near_vectors(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()

@@ -160,7 +160,8 @@ def linked(spark: SparkSession, good: DataFrame, size: int, least: float) -> Dat
     mine = data.join(F.broadcast(pairs), F.col("block") == F.col("p"))
     theirs = data.join(F.broadcast(pairs.where("p < q")), F.col("block") == F.col("q"))
     columns = ["p", "q", "tile", "low", "high", "ids", "units"]
-    found = mine.select(columns).groupBy("p", "q").cogroup(theirs.select(columns).groupBy("p", "q")).applyInArrow(compare, "a long, b long, n long")
+    theirs = theirs.select([F.col(c).alias(c) for c in columns])  # columns of its own, as both sides stem from the same tiles
+    found = mine.select(columns).groupBy("p", "q").cogroup(theirs.groupBy("p", "q")).applyInArrow(compare, "a long, b long, n long")
     return written(spark, found, "vector-links")
 
 
