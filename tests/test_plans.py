@@ -7,6 +7,8 @@ import io
 import pytest
 
 from wardflow import jobs
+from wardflow.sources.loaders import readings_landed
+from wardflow.sources.tables import load_tables
 
 
 def plan(df):
@@ -48,3 +50,13 @@ def broadcasts_generated_rows(df):
 @pytest.mark.parametrize("job", [jobs.periodic_feed, jobs.feed_completeness, jobs.feed_corrections, jobs.ledger_reconcile, jobs.venous_masked_ticks, jobs.catalogue_impact])
 def test_gas_samples_shown_to_ticks_are_not_broadcast(spark, sf001, job):
     assert not broadcasts_generated_rows(job(spark, sf001))
+
+
+
+def shuffles(df):
+    return plan(df).split("\n\n")[0].replace("BroadcastExchange", "").count("Exchange")
+
+
+def test_landed_readings_are_moved_once(spark, sf001):
+    assert shuffles(readings_landed(load_tables(spark, sf001).readings)[0]) == 1
+    assert shuffles(jobs.readings_load(spark, sf001)) == 0
