@@ -60,3 +60,7 @@ def shuffles(df):
 def test_landed_readings_are_moved_once(spark, sf001):
     assert shuffles(readings_landed(load_tables(spark, sf001).readings)[0]) == 1
     assert shuffles(jobs.readings_load(spark, sf001)) == 0
+
+
+def test_streamed_readings_of_one_batch_are_not_moved_again(spark, sf001):
+    assert shuffles(jobs.stream_readings_load(spark, sf001)) == 0

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timefns import ceil_tick, minutes, shift, utc_date
-from ..sources.loaders import READING_KEY
+from ..sources.loaders import READING_KEY, first_copies
 from .sources import StreamRun, read_batches, run_to_end, stream_table, write_batch
 
 
@@ -30,9 +30,7 @@ def stream_readings_load(spark: SparkSession, source: str, run: StreamRun,
     bad = readings.filter(F.col("encounter_id").isNull() | F.col("ts").isNull())
 
     def land(df: DataFrame, batch_id: int) -> None:
-        earliest = df.groupBy(*READING_KEY).agg(F.min("stored_at").alias("stored_at"))
-        write_batch(earliest.withColumn("day", utc_date(F.col("ts"))), run.out("readings"), batch_id,
-                    partition_by=["day"])
+        write_batch(first_copies(df).sortWithinPartitions("day", "ts"), run.out("readings"), batch_id, partition_by=["day"])
 
     def quarantine(df: DataFrame, batch_id: int) -> None:
         write_batch(df, run.out("quarantine"), batch_id)
@@ -44,6 +42,8 @@ def stream_readings_load(spark: SparkSession, source: str, run: StreamRun,
     if out is None:
         return spark.createDataFrame([], "encounter_id bigint, ts timestamp, label string, value double, "
                                          "stored_at timestamp, day date")
+    if out.select("batch_id").distinct().limit(2).count() == 1:  # one batch has no copies left
+        return out.select(*READING_KEY, "stored_at", "day")
     return (out.groupBy(*READING_KEY).agg(F.min("stored_at").alias("stored_at"))
             .withColumn("day", utc_date(F.col("ts"))))
 
