@@ -64,3 +64,7 @@ def test_landed_readings_are_moved_once(spark, sf001):
 
 def test_streamed_readings_of_one_batch_are_not_moved_again(spark, sf001):
     assert shuffles(jobs.stream_readings_load(spark, sf001)) == 0
+
+
+def test_refreshed_hours_are_computed_once(spark, sf001):
+    assert shuffles(jobs.vitals_refresh(spark, sf001)) == 0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..catalogue import Catalogue
 from ..functions.timefns import instant, utc_date
 from ..operators.vitals import accepted_readings
-from ..sources.loaders import merge_by_day
+from ..sources.loaders import merge_by_day, staged
 from .clinical import hourly_vitals
 
 
@@ -31,5 +31,6 @@ def refresh(spark: SparkSession, landed: DataFrame, encounters: DataFrame, catal
     a later one.  All other hours stay as they are.
     """
     rows = refreshed_hours(landed, encounters, catalogue, since, until).withColumns({"known_until": instant(until), "day": utc_date(F.col("hour"))})
+    rows = staged(rows, table)  # computed once, then merged and returned
     merge_by_day(rows, table, ["patient", "hour"], "known_until")
     return rows.drop("known_until", "day")
