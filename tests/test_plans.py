@@ -7,6 +7,7 @@ import io
 import pytest
 
 from wardflow import jobs
+from wardflow.plans.grid import vitals_grid
 from wardflow.sources.loaders import readings_landed
 from wardflow.sources.tables import load_tables
 
@@ -66,5 +67,11 @@ def test_streamed_readings_of_one_batch_are_not_moved_again(spark, sf001):
     assert shuffles(jobs.stream_readings_load(spark, sf001)) == 0
 
 
+def test_grid_moves_readings_once(spark, sf001):
+    t = load_tables(spark, sf001)
+    grid = vitals_grid(t.readings, t.encounters, t.catalogue, "2025-11-02T00:00:00", "2025-11-03T00:00:00")
+    assert shuffles(grid) == 2  # the other is that of the known stays' numbers
+
+
 def test_refreshed_hours_are_computed_once(spark, sf001):
     assert shuffles(jobs.vitals_refresh(spark, sf001)) == 0
