@@ -11,7 +11,7 @@ from ..operators.enrolments import enrolled_stays, roster_load
 from ..operators.nearest import nearest_profiles
 from ..operators.sequences import DAY_US, rows_from_to
 from ..operators.timejoins import rows_up_to
-from ..operators.vitals import accepted_readings, harmonised_readings, known_stays_only, pivot_vitals
+from ..operators.vitals import accepted_readings, harmonised_readings, known_stays_only, medians_of_few, pivot_vitals
 from ..schemas import VITAL_COLUMNS
 
 RESPONSE_VITALS = ["spo2", "resp_rate", "hr", "vt", "etco2"]
@@ -54,7 +54,7 @@ def setting_response(changes: DataFrame, readings: DataFrame, encounters: DataFr
     # Readings become one row per instant first, as a busy stay has many of both readings and changes.
     instants = pivot_vitals(readings.filter(F.col("label").isin(labels)), catalogue, ["encounter_id", "ts"]).select("encounter_id", "ts", *RESPONSE_VITALS)
     near = rows_up_to(points, instants, "encounter_id", "at", "ts", minutes(WINDOW_MINUTES))
-    medians = near.groupBy("encounter_id", "at").agg(*[F.median(v).alias(v) for v in RESPONSE_VITALS])
+    medians = medians_of_few(near, ["encounter_id", "at"], RESPONSE_VITALS)
 
     def at(moment: str) -> DataFrame:
         return medians.select("encounter_id", F.col("at").alias(f"_{moment}"), *[F.col(v).alias(f"{v}_{moment}") for v in RESPONSE_VITALS])
