@@ -7,6 +7,7 @@ import io
 import pytest
 
 from wardflow import jobs
+from wardflow.plans import research
 from wardflow.plans.grid import vitals_grid
 from wardflow.sources.loaders import readings_landed
 from wardflow.sources.tables import load_tables
@@ -53,7 +54,6 @@ def test_gas_samples_shown_to_ticks_are_not_broadcast(spark, sf001, job):
     assert not broadcasts_generated_rows(job(spark, sf001))
 
 
-
 def shuffles(df):
     return plan(df).split("\n\n")[0].replace("BroadcastExchange", "").count("Exchange")
 
@@ -75,3 +75,9 @@ def test_grid_moves_readings_once(spark, sf001):
 
 def test_refreshed_hours_are_computed_once(spark, sf001):
     assert shuffles(jobs.vitals_refresh(spark, sf001)) == 0
+
+
+def test_more_study_readings_make_more_tasks(spark, sf001, monkeypatch):
+    t = load_tables(spark, sf001)
+    monkeypatch.setattr(research, "READINGS_PER_TASK", t.readings.count() // 6)
+    assert ", 7), REPARTITION_BY_NUM" in plan(research.study_readings(t.readings, t.encounters, t.roster, t.catalogue))

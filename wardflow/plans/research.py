@@ -14,6 +14,7 @@ from ..operators.timejoins import rows_up_to
 from ..operators.vitals import accepted_readings, harmonised_readings, known_stays_only, medians_of_few, pivot_vitals
 from ..schemas import VITAL_COLUMNS
 
+READINGS_PER_TASK = 1 << 20  # of a study's readings that one task groups
 RESPONSE_VITALS = ["spo2", "resp_rate", "hr", "vt", "etco2"]
 
 
@@ -27,7 +28,9 @@ def study_readings(readings: DataFrame, encounters: DataFrame, roster_text: Data
     stays = enrolled_stays(roster_load(roster_text), encounters).select("encounter_id", "study_id", "start_ts", "end_ts").distinct()
     enrolled = (harmonised_readings(readings, catalogue).select("encounter_id", "ts", "metric", "value").join(stays, "encounter_id")
                 .filter(F.col("ts").between(F.col("start_ts"), F.col("end_ts"))))
-    rows = enrolled.groupBy("study_id", "encounter_id", "ts", "metric").agg(F.max("value").alias("value"))
+    # More readings make more tasks, not larger ones.
+    dealt = enrolled.repartition(readings.count() // READINGS_PER_TASK + 1, "study_id", "encounter_id", "ts")
+    rows = dealt.groupBy("study_id", "encounter_id", "ts", "metric").agg(F.max("value").alias("value"))
     # One row per study and stay is all that the numbering sorts.
     numbers = enrolled.select("study_id", "encounter_id").distinct().withColumn(
         "stay_no", F.row_number().over(Window.partitionBy("study_id").orderBy("encounter_id")).cast("bigint"))
