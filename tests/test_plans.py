@@ -81,3 +81,9 @@ def test_more_study_readings_make_more_tasks(spark, sf001, monkeypatch):
     t = load_tables(spark, sf001)
     monkeypatch.setattr(research, "READINGS_PER_TASK", t.readings.count() // 6)
     assert ", 7), REPARTITION_BY_NUM" in plan(research.study_readings(t.readings, t.encounters, t.roster, t.catalogue))
+
+
+def test_grid_shows_instants_to_ticks_without_comparing_them(spark, sf001):
+    t = load_tables(spark, sf001)
+    steps = plan(vitals_grid(t.readings, t.encounters, t.catalogue, "2025-11-02T00:00:00", "2025-11-03T00:00:00")).split("\n\n")[0]
+    assert "Aggregate" not in steps[:steps.index("Generate")]
