@@ -83,6 +83,11 @@ def test_more_study_readings_make_more_tasks(spark, sf001, monkeypatch):
     assert ", 7), REPARTITION_BY_NUM" in plan(research.study_readings(t.readings, t.encounters, t.roster, t.catalogue))
 
 
+def test_medians_of_a_period_merge_no_lists(spark, sf001):
+    for job in (jobs.periodic_feed, jobs.minute_ventilation_trend):
+        assert "ObjectHashAggregate" not in plan(job(spark, sf001))
+
+
 def test_grid_shows_instants_to_ticks_without_comparing_them(spark, sf001):
     t = load_tables(spark, sf001)
     steps = plan(vitals_grid(t.readings, t.encounters, t.catalogue, "2025-11-02T00:00:00", "2025-11-03T00:00:00")).split("\n\n")[0]
