@@ -121,3 +121,12 @@ def test_table_folder_that_only_spark_can_open(spark, sf001):
         conf.set("fs.defaultFS", before)
     for name in ("labs", "encounters"):
         assert spark.read.parquet(f"file://{out}/{name}").count() == spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).count()
+
+
+def test_readings_are_staged_by_the_tasks_that_read_them(spark, split_readings):
+    dst, files = split_readings
+    land(files, dst, "readings", 4)
+    run = StreamRun(tempfile.mkdtemp(prefix="run-"))
+    ticks.stream_window_medians(spark, dst, run)
+    staged = spark.read.parquet(run.out("staged"))
+    assert staged.select(F.regexp_extract(F.input_file_name(), "part-([0-9]+)-", 1).alias("task")).distinct().count() > 1

@@ -69,9 +69,13 @@ class TickFinaliser:
         self.delay_minutes = delay_minutes
 
     def stage(self, batch: DataFrame, batch_id: int) -> None:
-        """Keep a micro-batch's readings; a replayed batch replaces its own."""
+        """Keep a micro-batch's readings; a replayed batch replaces its own.
+
+        Readings arrive about in order of time, so each task writes a day or two and they
+        needn't be moved first.
+        """
         staged = stage_readings(batch, self.catalogue, self.delay_minutes)
-        (staged.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "tick_day").write
+        (staged.withColumn("batch_id", F.lit(batch_id)).write
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("tick_day", "batch_id").parquet(self.run.out("staged")))
         write_batch(batch.agg(F.max("stored_at").alias("high_water")), self.run.out("seen"), batch_id)
