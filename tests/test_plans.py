@@ -5,10 +5,13 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from wardflow import jobs
 from wardflow.plans import research
 from wardflow.plans.grid import vitals_grid
+from wardflow.plans.periodic import enrolment_ticks
+from wardflow.schemas import ROSTER_TEXT
 from wardflow.sources.loaders import readings_landed
 from wardflow.sources.tables import load_tables
 
@@ -92,3 +95,12 @@ def test_grid_shows_instants_to_ticks_without_comparing_them(spark, sf001):
     t = load_tables(spark, sf001)
     steps = plan(vitals_grid(t.readings, t.encounters, t.catalogue, "2025-11-02T00:00:00", "2025-11-03T00:00:00")).split("\n\n")[0]
     assert "Aggregate" not in steps[:steps.index("Generate")]
+
+
+def test_active_ticks_of_overlapping_enrolments_count_once(spark):
+    times = [("08:00", "08:20"), ("08:05", "08:10"), ("08:10", "08:32"), ("08:40", "08:40"), ("09:00", "08:30"), ("08:00", "08:20")]
+    roster = spark.createDataFrame([("R1", "S1", f"2025-11-02T{a}", f"2025-11-02T{b}") for a, b in times], ROSTER_TEXT)
+    ticks = enrolment_ticks(roster, "2025-11-02T08:05:00", "2025-11-02T09:30:00")
+    assert [r.at for r in ticks.select(F.date_format("tick", "HH:mm").alias("at")).orderBy("at").collect()] == [
+        "08:05", "08:10", "08:15", "08:20", "08:25", "08:30", "08:40"]
+    assert "tick" not in "".join(x for x in plan(ticks).splitlines() if "Aggregate" in x)

@@ -9,12 +9,12 @@ buckets as long as the lookback.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..catalogue import Catalogue
-from ..functions.timefns import (LOOKBACK_MINUTES, WINDOW_MINUTES, covered_ticks, local_date, minutes, tick_range,
-                                 window_ticks, within)
+from ..functions.timefns import (LOOKBACK_MINUTES, WINDOW_MINUTES, covered_ticks, local_date, minutes, shift,
+                                 tick_range, window_ticks, within)
 from ..operators.enrolments import enrolled_stays, of_stays, roster_load
 from ..operators.feed import to_feed
 from ..operators.labs import with_latest_lab, with_recent_labs
@@ -122,14 +122,21 @@ def metric_coverage(readings: DataFrame, encounters: DataFrame, catalogue: Catal
 
 
 def enrolment_ticks(roster_text: DataFrame, start, end) -> DataFrame:
-    """Every (record_no, study_id, tick) of the period at which the enrolment is active."""
+    """Every (record_no, study_id, tick) of the period at which the enrolment is active, once.
+
+    Where enrolments of a patient and study overlap, the later one counts from the end of
+    those before it, so no ticks need to be compared.
+    """
     lo, hi = tick_range(start, end)
     lo_ts, hi_ts = instant_us(lo), instant_us(hi)
-    e = roster_load(roster_text)
-    return (
-        e.withColumn("tick", F.explode(covered_ticks(F.greatest("start_ts", lo_ts), F.least("end_ts", hi_ts))))
-        .select("record_no", "study_id", "tick").distinct()
-    )
+    keys = ["record_no", "study_id"]
+    # A few enrolments give many ticks, so the number of tasks is given: Spark would merge them into one.
+    tasks = int(roster_text.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    e = roster_load(roster_text).filter(F.col("start_ts") <= F.col("end_ts")).repartition(tasks, *keys)
+    earlier = Window.partitionBy(*keys).orderBy("start_ts").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.greatest("start_ts", shift(F.max("end_ts").over(earlier), 1), lo_ts)
+    return (e.withColumn("_first", first)
+            .select(*keys, F.explode(covered_ticks(F.col("_first"), F.least("end_ts", hi_ts))).alias("tick")))
 
 
 def feed_completeness(readings: DataFrame, labs: DataFrame, encounters: DataFrame, roster_text: DataFrame,
