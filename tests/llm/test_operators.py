@@ -278,3 +278,25 @@ def test_toxicity_from_few_examples_and_shared_words(spark):
     found = toxicity.score(spark, docs, toxicity.fit(spark, docs, labels)).where(toxicity.held_out("doc_id")).collect()
     lowest = min(r.score for r in found if r.doc_id % 3 == 0)
     assert lowest > max(r.score for r in found if r.doc_id % 3 and r.doc_id % 50 != 1)
+
+
+def test_nearest_examples_equal_a_full_comparison(spark):
+    """More examples than one group of the search, some terms many times in a text, and an example without words."""
+    rows = [(i, sentence(i, 30) + " again" * (i % 7)) for i in range(500)] + [(500, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    index = toxicity.fit(spark, docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic")))
+    full = np.zeros((len(index.labels), len(index.terms)))
+    for t in range(len(index.terms)):
+        times = np.repeat(index.times[index.runs[t]:index.runs[t + 1]], index.sizes[index.runs[t]:index.runs[t + 1]])
+        full[index.example[index.starts[t]:index.starts[t + 1]], t] = index.worth[t] * (1 + np.log(times, dtype=float))
+    lengths = np.linalg.norm(full, axis=1)
+    assert np.allclose(lengths[lengths > 0], index.lengths[lengths > 0])
+    full /= index.lengths[:, None]
+    texts = [r[1].encode() for r in rows[::50]]
+    data, bounds = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    text, term, weight = index.vectors(data, bounds)
+    vectors_ = np.zeros((len(texts), len(index.terms)))
+    vectors_[text, term] = weight
+    for x, (who, cosine) in zip(vectors_, index.nearest(text, term, weight, len(texts), 10), strict=True):
+        expected = np.sort(full @ x)[::-1][:10]
+        assert np.allclose(cosine, expected[expected > 0], atol=1e-5) and np.allclose(full[who] @ x, cosine, atol=1e-5)

@@ -21,31 +21,45 @@ from wardflow.llm.shingles import word_spans
 
 BEGINNINGS = (4, 5, 6, 8)  # bytes
 DENSE = 1024  # most common terms, whose weights are kept for every example
-BATCH = 128  # texts compared at a time
+BATCH = 256  # texts compared at a time
 SLICES = 256  # of the terms, whose document counts are summed up apart
 
 
-def features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, word, hash) of all words and their beginnings, lower-cased; stops at a word's ends don't count."""
+def features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All words and their beginnings, lower-cased; stops at a word's ends don't count.
+
+    Gives each word's text and which distinct word it is, then (distinct word, hash) of
+    the terms.  Words recur, so their terms are worked out once.
+    """
     data, starts, ends, at = word_spans(data, bounds)
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(at))
     stop = np.isin(data, np.frombuffer(b".,;:!?\"'()", np.uint8))
     for _ in range(2):
         starts = starts + (stop[np.minimum(starts, len(data) - 1)] & (starts < ends))
         ends = ends - (stop[np.maximum(ends - 1, 0)] & (ends > starts))
-    found = [span_hashes(data, starts, ends)]
-    places = [np.arange(len(text))]
-    for n in BEGINNINGS:
-        long = ends - starts > n
-        found.append(span_hashes(data, starts[long], starts[long] + n) ^ np.uint64(n))
-        places.append(np.flatnonzero(long))
-    place = np.concatenate(places)
-    return text[place], place, np.concatenate(found)
+    whole, at, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    starts, sizes = starts[at], (ends - starts)[at]
+    longer = [np.flatnonzero(sizes > n) for n in BEGINNINGS]
+    owner, n = np.concatenate(longer), np.repeat(BEGINNINGS, [len(x) for x in longer])
+    beginnings = span_hashes(data, starts[owner], starts[owner] + n) ^ n.astype(np.uint64)
+    return text, word, np.concatenate([np.arange(len(whole)), owner]), np.concatenate([whole, beginnings])
+
+
+def per_text(text: np.ndarray, word: np.ndarray, owner: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text, term) of every word's terms, from those of the distinct words."""
+    order = np.argsort(owner, kind="stable")
+    cuts = np.searchsorted(owner[order], np.arange(word.max(initial=-1) + 2))
+    sizes = np.diff(cuts)[word]
+    return np.repeat(text, sizes), term[order][ragged(cuts[word], sizes)]
 
 
 @dataclass
 class Index:
-    """Examples by term: those of term t are at ``starts[t]`` to ``starts[t + 1]``."""
+    """Examples by term: those of term t are at ``starts[t]`` to ``starts[t + 1]``.
+
+    They are ordered by how often the term occurs in them.  Examples with the same number
+    are a run, so that weights are kept by run, not by example.
+    """
 
     terms: np.ndarray  # sorted hashes
     worth: np.ndarray  # weight of each term, before lengths are made 1
@@ -54,18 +68,20 @@ class Index:
     base: float  # share of label 1
     starts: np.ndarray
     example: np.ndarray
-    times: np.ndarray  # how often the term occurs in the example
+    runs: np.ndarray  # those of term t are at ``runs[t]`` to ``runs[t + 1]``
+    times: np.ndarray  # how often the term occurs in each example of a run
+    sizes: np.ndarray  # examples in a run
     lengths: np.ndarray  # of the examples' vectors
-    weight: np.ndarray | None = None  # made from these on first use, so that less is sent around
-    dense: np.ndarray | None = None  # common term by example
+    dense: np.ndarray | None = None  # common term by example; made on first use, so that less is sent around
     column: np.ndarray | None = None  # each term's row of ``dense``, or -1
 
     def known(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text, term, times) of the terms in each text."""
-        text, _, found = features(data, bounds)
+        text, word, owner, found = features(data, bounds)
         at = np.minimum(np.searchsorted(self.terms, found), len(self.terms) - 1)
         known = self.terms[at] == found
-        pair, times = np.unique(text[known] * len(self.terms) + at[known], return_counts=True)
+        text, term = per_text(text, word, owner[known], at[known])
+        pair, times = np.unique(text * len(self.terms) + term, return_counts=True)
         return pair // len(self.terms), pair % len(self.terms), times
 
     def vectors(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,15 +91,15 @@ class Index:
         return text, term, weight / np.sqrt(np.bincount(text, weight * weight, len(bounds)))[text]
 
     def spread(self) -> None:
-        """Compute all weights; lay out those of the most common terms for products of matrices."""
+        """Lay out how much the most common terms count in each example, for products of matrices."""
         sizes = np.diff(self.starts)
-        self.weight = (1 + np.log(self.times, dtype=np.float32)) * np.repeat(self.worth.astype(np.float32), sizes) / self.lengths.astype(np.float32)[self.example]
         common = np.sort(np.argsort(-sizes, kind="stable")[:DENSE])
-        self.column = np.full(len(self.terms), -1)
+        self.column = np.full(len(self.terms), -1, np.int32)
         self.column[common] = np.arange(len(common))
         self.dense = np.zeros((len(common), len(self.labels)), np.float32)
-        at = ragged(self.starts[common], sizes[common])
-        self.dense[np.repeat(np.arange(len(common)), sizes[common]), self.example[at]] = self.weight[at]
+        for row, t in zip(self.dense, common.tolist(), strict=True):
+            runs = slice(self.runs[t], self.runs[t + 1])
+            row[self.example[self.starts[t]:self.starts[t + 1]]] = np.repeat(self.worth[t] * (1 + np.log(self.times[runs], dtype=np.float64)), self.sizes[runs])
 
     def nearest(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, n: int, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each of n texts the k examples with the greatest cosine above 0, and their cosines."""
@@ -96,19 +112,34 @@ class Index:
             common = column[mine] >= 0
             x = np.zeros((last - first, len(self.dense)), np.float32)
             x[text[mine][common] - first, column[mine][common]] = weight[mine][common]
-            for i, cosine in enumerate(x @ self.dense, first):
-                own = slice(cuts[i], cuts[i + 1])
-                rare = column[own] < 0
-                t, w = term[own][rare], weight[own][rare]
-                sizes = self.starts[t + 1] - self.starts[t]
-                at = ragged(self.starts[t], sizes)
-                cosine = cosine + np.bincount(self.example[at], self.weight[at] * np.repeat(w, sizes), len(cosine))
-                who = np.flatnonzero(cosine >= np.partition(cosine, -k)[-k]) if len(cosine) > k else np.arange(len(cosine))
-                who = who[np.lexsort((who, -cosine[who]))][:k]
+            # The other terms' examples are listed once for all texts, and their weights worked out by run.
+            t, w = term[mine][~common], weight[mine][~common]
+            distinct, which = np.unique(t, return_inverse=True)
+            lists = [self.example[a:b] for a, b in zip(self.starts[distinct].tolist(), self.starts[distinct + 1].tolist(), strict=True)]
+            runs = self.runs[t + 1] - self.runs[t]
+            run = ragged(self.runs[t], runs)
+            part, sizes = np.repeat(w * self.worth[t], runs) * (1 + np.log(self.times[run], dtype=np.float64)), self.sizes[run]
+            at = np.searchsorted(text[mine][~common], np.arange(first, last + 1))
+            run_at = np.append(0, np.cumsum(runs))[at]
+            for i, product in enumerate(x @ self.dense):
+                examples = np.concatenate([self.example[:0], *map(lists.__getitem__, which[at[i]:at[i + 1]].tolist())])
+                own = slice(run_at[i], run_at[i + 1])
+                cosine = (product + np.bincount(examples, np.repeat(part[own], sizes[own]), len(product))) / self.lengths
+                who = greatest(cosine, k)
                 who = who[cosine[who] > 0]
                 yield who, cosine[who]
 
 
+def greatest(values: np.ndarray, k: int) -> np.ndarray:
+    """Where the k greatest values are, in descending order; of equal ones the earlier come first."""
+    who, groups = np.arange(len(values)), 16 * k
+    if len(values) > groups:
+        # The k-th greatest of the groups' maxima is reached by k values at least.
+        tops = values[:len(values) // groups * groups].reshape(-1, groups).max(axis=0)
+        who = np.flatnonzero(values >= np.partition(tops, -k)[-k])
+    return who[np.lexsort((who, -values[who]))][:k]
+
+
 def held_out(doc_id: str) -> Column:
     """The third of the documents from which no label is learnt."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
@@ -166,7 +197,8 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, toxic: int = 40
         for batch in batches:
             label = batch.column(0).to_numpy()
             for first, last, data, bounds in text_blocks(batch, "text"):
-                text, _, found = features(data, bounds)
+                text, word, owner, found = features(data, bounds)
+                text, found = per_text(text, word, owner, found)
                 order = np.lexsort((text, found))
                 text, found = text[order], found[order]
                 if not len(found):
@@ -183,7 +215,7 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, toxic: int = 40
     hashes, in_toxic, in_clean = (seen.column(k).to_numpy() for k in range(3))
     order = np.argsort(hashes.view(np.uint64))
     none = np.zeros(0)
-    index = Index(hashes.view(np.uint64)[order], none, none, none, 0.0, none, none, none, none)
+    index = Index(hashes.view(np.uint64)[order], none, none, none, 0.0, none, none, none, none, none, none)
     if not len(hashes):
         return index
     totals = {r[0]: r[1] for r in rows.groupBy("toxic").count().collect()}
@@ -209,7 +241,7 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, toxic: int = 40
     index.base = all_bad / (all_bad + all_good)
     index.starts = np.concatenate([[0], np.cumsum((in_toxic + in_clean)[order])])
     index.example = np.zeros(index.starts[-1], np.min_scalar_type(len(index.labels)))
-    index.times, index.lengths = np.zeros(index.starts[-1], np.uint8), np.zeros(len(index.labels))
+    all_times, index.lengths = np.zeros(index.starts[-1], np.uint8), np.zeros(len(index.labels))
     free, first = index.starts[:-1].copy(), 0
     for batch in found.to_batches(max_chunksize=1024):
         terms = [np.frombuffer(x.as_buffer(), np.int32) for x in batch.column(1)]
@@ -219,14 +251,33 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, toxic: int = 40
         order = np.argsort(term, kind="stable")
         distinct, start, n = np.unique(term[order], return_index=True, return_counts=True)
         at = free[term[order]] + np.arange(len(term)) - np.repeat(start, n)
-        if (kind := np.min_scalar_type(times.max(initial=0))).itemsize > index.times.itemsize:
-            index.times = index.times.astype(kind)
-        index.example[at], index.times[at] = who[order] + first, times[order]
+        if (kind := np.min_scalar_type(times.max(initial=0))).itemsize > all_times.itemsize:
+            all_times = all_times.astype(kind)
+        index.example[at], all_times[at] = who[order] + first, times[order]
         free[distinct] += n
         first += len(terms)
+    index.lengths[index.lengths == 0] = 1  # texts without words
+    index.runs, index.times, index.sizes = by_times(index.starts, index.example, all_times)
     return index
 
 
+def by_times(starts: np.ndarray, example: np.ndarray, times: np.ndarray, terms: int = 1 << 14) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order each term's examples by ``times``, in place and some terms at once; gives where
+    each term's runs of equal times start, and the runs' times and sizes."""
+    counts, kinds, sizes = [np.zeros(1, np.int64)], [times[:0]], [np.zeros(0, np.int32)]
+    for first in range(0, len(starts) - 1, terms):
+        cuts = starts[first:first + terms + 1]
+        mine = slice(cuts[0], cuts[-1])
+        term = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+        order = np.lexsort((times[mine], term))
+        example[mine], ordered = example[mine][order], times[mine][order]
+        new = np.flatnonzero(np.append(True, (ordered[1:] != ordered[:-1]) | (term[1:] != term[:-1]))[:len(term)])
+        counts.append(np.bincount(term[new], minlength=len(cuts) - 1))
+        kinds.append(ordered[new])
+        sizes.append(np.diff(new, append=len(term)).astype(np.int32))
+    return np.cumsum(np.concatenate(counts)), np.concatenate(kinds), np.concatenate(sizes)
+
+
 def score(spark: SparkSession, docs: DataFrame, index: Index, k: int = 15, prior: float = 0.5) -> DataFrame:
     """Per row: doc_id, score, evidence (the nearest examples' cosines and labels).
 
